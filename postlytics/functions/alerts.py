@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,16 +37,19 @@ def is_flagged() -> Column:
     return F.col("sensitive").eqNullSafe("true")
 
 
-def is_alert(phrases: Sequence[str] = SENSITIVE_PHRASES) -> Column:
-    """Whether a decoded post has a text and is flagged or holds one of ``phrases``; never null.
+def holds_phrase(phrases: Sequence[str] = SENSITIVE_PHRASES) -> Column:
+    """Whether the lower-cased ``text`` contains one of ``phrases``, with accents and spacing taken literally.
 
-    Phrases match anywhere in the lower-cased text, with accents and spacing taken literally. This suits a
-    handful of phrases; long lists belong in :mod:`postlytics.operators.watchlists`.
+    This suits a handful of phrases; long lists belong in :mod:`postlytics.operators.watchlists`.
     """
-    lowered = F.lower("text")
-    # An array lower-cases the text once, where a chain of ORs would do so again for every phrase.
-    found = F.array(*[lowered.contains(phrase) for phrase in phrases], is_flagged())
-    return F.col("text").isNotNull() & F.array_contains(found, True)
+    # Binding the text to a lambda lower-cases it once. In a filter, Spark would do so again for every phrase.
+    lowered = F.array(F.lower("text"))
+    return F.exists(lowered, lambda text: reduce(or_, map(text.contains, phrases), F.lit(False)))
+
+
+def is_alert(phrases: Sequence[str] = SENSITIVE_PHRASES) -> Column:
+    """Whether a decoded post has a text and is flagged or holds one of ``phrases``; never null."""
+    return F.isnotnull("text") & (is_flagged() | holds_phrase(phrases))
 
 
 def notification_body() -> Column:

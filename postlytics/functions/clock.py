@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 _LAST_MILLISECOND_OF_9999 = 253_402_300_799_999
 _ISO_DATE_AND_MINUTE = r"\+?\d{4,5}-\d\d-\d\dT\d\d:\d\d"
@@ -45,4 +48,4 @@ def parse_instant(text: Column) -> Column:
 def format_utc(time: Column | str) -> Column:
     """``time`` to the second in UTC, written like ``2025-03-01T00:05:00``."""
     wall_clock = F.timestamp_add("SECOND", F.unix_seconds(time), F.lit("1970-01-01").cast("timestamp_ntz"))
-    return F.translate(wall_clock.cast("string"), " ", "T")
+    return F.replace(wall_clock.cast("string"), F.lit(" "), F.lit("T"))

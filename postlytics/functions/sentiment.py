@@ -26,6 +26,10 @@ class Lexicon:
     positive: tuple[str, ...]
     negative: tuple[str, ...]
 
+    @property
+    def words(self) -> tuple[str, ...]:
+        return (*self.positive, *self.negative)
+
 
 # The default Spanish sentiment words. Accents matter, so some are listed in both spellings.
 DEFAULT_LEXICON = Lexicon(
@@ -40,15 +44,18 @@ DEFAULT_LEXICON = Lexicon(
 )
 
 
-def listed_words(words: Column, word_list: tuple[str, ...]) -> Column:
-    """The distinct elements of ``words`` that are in ``word_list``."""
-    return F.array_intersect(words, F.lit(list(word_list)).cast("array<string>"))
+def listed_words(words: Column, lexicon: Lexicon = DEFAULT_LEXICON) -> Column:
+    """The distinct elements of ``words`` that are in either list, at one hash lookup per element."""
+    return F.array_distinct(F.filter(words, lambda word: word.isin(*lexicon.words)))
 
 
 def word_balance(words: Column, lexicon: Lexicon = DEFAULT_LEXICON) -> Column:
     """Distinct positive minus distinct negative elements of ``words``; null for a null array."""
-    positive, negative = listed_words(words, lexicon.positive), listed_words(words, lexicon.negative)
-    return F.array_size(positive) - F.array_size(negative)
+
+    def add(balance: Column, word: Column) -> Column:
+        return balance + word.isin(*lexicon.positive).cast("int") - word.isin(*lexicon.negative).cast("int")
+
+    return F.aggregate(listed_words(words, lexicon), F.lit(0), add)
 
 
 def sentiment_score(text: Column | str = "text", lexicon: Lexicon = DEFAULT_LEXICON) -> Column:

@@ -24,7 +24,7 @@ def distinct_tokens(text: Column | str) -> Column:
 
 def letter_tokens(text: Column | str) -> Column:
     """The :func:`tokens` made of letters only, which leaves out tags, mentions, links and numbers."""
-    return _matches(text, r"(?<!\S)\p{L}++(?!\S)")
+    return _matches(text, r"(?:^|\s)(\p{L}+)(?!\S)", 1)
 
 
 def bare_words(text: Column | str) -> Column:
@@ -44,7 +44,7 @@ def terms(text: Column | str) -> Column:
 
 def without_tags(text: Column | str) -> Column:
     """The text without the tokens that contain a ``#``."""
-    return F.regexp_replace(text, r"(?<!\S)[^\s#]*+#\S*", "")
+    return F.regexp_replace(text, r"(?:^|\s)[^\s#]*#\S*", "")
 
 
 def mentions(text: Column | str) -> Column:
@@ -62,9 +62,9 @@ def tag_set(hashtags: Column | str = "hashtags") -> Column:
     return F.array_except(hashtags, F.array(F.lit(None), F.lit("")))
 
 
-def parse_integer(text: Column, data_type: str) -> Column:
-    """Optionally signed digits, outer spaces allowed, as ``data_type``; null if malformed or too large."""
-    return F.when(text.rlike(r"\A *[+-]?\d+ *\z"), text.try_cast(data_type))
+def is_integer(text: Column) -> Column:
+    """Whether ``text`` is optionally signed digits, outer spaces allowed. A cast alone accepts more."""
+    return text.rlike(r"\A *[+-]?\d+ *\z")
 
 
 def fingerprint(value: Column | str) -> Column:

@@ -8,7 +8,7 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.functions.clock import DAY, period_no, utc_day
+from postlytics.functions.clock import utc_day
 from postlytics.functions.sentiment import DEFAULT_LEXICON, Lexicon
 from postlytics.operators.messages import decode_trends
 from postlytics.operators.sentiment import relabelled_rows
@@ -16,14 +16,13 @@ from postlytics.operators.sketches import daily_author_sketches
 from postlytics.operators.trend_history import apply_newer_windows, compact_changelog, latest_stored_windows
 from postlytics.operators.trends import TrendRule, archive_trends
 from postlytics.schemas import STORED_TABLES
+from postlytics.sources.partitioning import ByTime
 from postlytics.sources.scratch import Scratch
 from postlytics.sources.tables import KeyedTable, PartitionedTable
 from postlytics.sources.topics import Topic
 
 BACKFILL_RULES = (TrendRule(30, 10), TrendRule(300, 300), TrendRule(10_800, 3_600))
 
-_WEEK = 7 * DAY
-
 
 def _posted_around(archive: DataFrame, days: Collection[date], overhang_seconds: int = 0) -> DataFrame:
     start, last = (datetime.combine(day, time(), UTC) for day in (min(days), max(days)))
@@ -33,7 +32,7 @@ def _posted_around(archive: DataFrame, days: Collection[date], overhang_seconds:
 
 def backfill_table(spark: SparkSession, path: str) -> PartitionedTable:
     schema = "size_seconds int, hashtag string, window_start timestamp, window_end timestamp, post_count bigint"
-    return PartitionedTable(spark, path, schema, utc_day("window_start"), keep=0)
+    return PartitionedTable(spark, path, schema, ByTime("window_start", "day"), keep=0)
 
 
 def backfill_trends(
@@ -54,8 +53,8 @@ def backfill_trends(
 
 
 def author_sketch_table(spark: SparkSession, path: str) -> PartitionedTable:
-    schema = "hashtag string, post_day date, post_count bigint, authors binary"
-    return PartitionedTable(spark, path, schema, F.col("post_day"), keep=0)
+    schema = "hashtag string, day_start timestamp, post_count bigint, authors binary"
+    return PartitionedTable(spark, path, schema, ByTime("day_start", "day"), keep=0)
 
 
 def save_author_sketches(archive: DataFrame, table: PartitionedTable, day: date | None = None) -> None:
@@ -69,7 +68,7 @@ def save_author_sketches(archive: DataFrame, table: PartitionedTable, day: date
 def keyed_trend_table(spark: SparkSession, path: str) -> PartitionedTable:
     """One row per hashtag and window; ``action`` says what last happened to it."""
     schema = "hashtag string, window_start timestamp, total_posts bigint, updated_at timestamp, action string"
-    return PartitionedTable(spark, path, schema, period_no("window_start", _WEEK))
+    return PartitionedTable(spark, path, schema, ByTime("window_start", "week"))
 
 
 def import_trend_rows(trend_rows: DataFrame, table: PartitionedTable) -> None:
@@ -87,7 +86,7 @@ def merge_trend_updates(topic: Topic, table: PartitionedTable, since: datetime |
 def relabelling_table(spark: SparkSession, path: str) -> KeyedTable:
     """The sentiment history, with each row's ``previous_sentiment`` and whether it ``changed``."""
     schema = f"{STORED_TABLES['sentiment_analysis']}, previous_sentiment string, changed boolean"
-    return KeyedTable(spark, path, schema, ["analysis_id"], F.zeroifnull(period_no("scored_at", _WEEK)))
+    return KeyedTable(spark, path, schema, ["analysis_id"], ByTime("scored_at", "week"))
 
 
 def import_sentiment_rows(sentiment_rows: DataFrame, table: KeyedTable) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from postlytics.operators.audits import differing_rows, with_faults
 from postlytics.operators.messages import decode_alerts, decode_posts, decode_sentiments, decode_trends
 from postlytics.operators.trends import WINDOW_KEY
+from postlytics.sources.scratch import Scratch
 from postlytics.sources.serving import Outputs
 from postlytics.sources.tables import SnapshotTable
 
@@ -40,9 +41,14 @@ def quarantine_table(spark: SparkSession, path: str) -> SnapshotTable:
 
 def quarantine_posts(messages: DataFrame, clean: SnapshotTable, quarantine: SnapshotTable) -> None:
     """Write faultless posts decoded and all other messages unchanged; fail unless the two add up."""
-    checked = with_faults(decode_posts(messages))
-    clean.replace(checked.where(F.array_size("faults") == 0))
-    quarantine.replace(checked.where(F.array_size("faults") > 0))
+    is_faulty = F.array_size("faults") > 0
+    verdicts = with_faults(decode_posts(messages)).select(
+        *clean.schema.names, "faults", F.when(is_faulty, F.col("msg_value")).alias("msg_value")
+    )
+    with Scratch(clean.spark) as scratch:
+        checked = scratch.keep(verdicts)
+        clean.replace(checked.where(~is_faulty))
+        quarantine.replace(checked.where(is_faulty))
 
     received, written = messages.count(), clean.read().count() + quarantine.read().count()
     if received != written:

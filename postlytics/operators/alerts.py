@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlytics.functions.alerts import (
@@ -19,6 +19,7 @@ from postlytics.functions.alerts import (
 from postlytics.functions.sentiment import DEFAULT_LEXICON, Lexicon, sentiment_score
 from postlytics.functions.text import mentions, without_accents
 from postlytics.operators.ordering import as_of_join
+from postlytics.operators.skew import salted_join
 from postlytics.sources.scratch import Scratch
 
 
@@ -46,7 +47,7 @@ def missed_by_spelling(posts: DataFrame, phrases: Sequence[str] = SENSITIVE_PHRA
         return "".join(char for char in decomposed if not unicodedata.category(char).startswith("M"))
 
     passed = posts.where(F.isnotnull("text") & ~is_alert(phrases))
-    folded = passed.withColumn("folded", F.regexp_replace(without_accents("text"), r"[\s ]+", " "))
+    folded = passed.withColumn("folded", F.regexp_replace(without_accents("text"), r"[\s\xA0]+", " "))
     found = F.array_min(F.array(*[F.when(F.col("folded").contains(fold(phrase)), phrase) for phrase in phrases]))
     # Exploding drops posts without a phrase; a filter would make the optimizer fold every text twice.
     phrase = F.explode(F.array_compact(F.array(found))).alias("phrase")
@@ -127,17 +128,15 @@ def author_context(
         )
         .where("is_needed")
     )
-    return (
-        judged.where("is_alert")
-        .join(contexts, ["username", "second"], "left")
-        .select("message_id", *[F.zeroifnull(name).alias(name) for name in counts], "previous_message_id")
+    return salted_join(judged.where("is_alert"), contexts, ["username", "second"], "left").select(
+        "message_id", *[F.zeroifnull(name).alias(name) for name in counts], "previous_message_id"
     )
 
 
 def alerts_and_mentions(posts: DataFrame, phrases: Sequence[str] = SENSITIVE_PHRASES) -> DataFrame:
     """One row for the ``account`` behind each alert, and one for each other account that a post mentions."""
 
-    def event(account, alert: bool):
+    def event(account: Column, alert: bool) -> Column:
         return F.struct(account.alias("account"), F.lit(alert).alias("is_alert"))
 
     author = F.lower("username")

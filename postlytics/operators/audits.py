@@ -84,7 +84,7 @@ def lateness_audit(
 ) -> DataFrame:
     """How many posts are further behind the newest event time before them than each candidate limit."""
     timed = plausibly_dated(posts).select("arrived_at", "message_id", F.unix_seconds("event_time").alias("second"))
-    scanned = running_max(timed, [], ["arrived_at", "message_id"], "second", "newest", scratch)
+    scanned = running_max(scratch.keep(timed), [], ["arrived_at", "message_id"], "second", "newest", scratch)
 
     def tally(limit: int) -> Column:
         return F.struct(

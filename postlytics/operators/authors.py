@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlytics.functions.clock import HOUR, period_no
+from postlytics.functions.clock import HOUR, period_no, period_start
 from postlytics.functions.sentiment import DEFAULT_LEXICON, Lexicon, sentiment_score
 from postlytics.functions.text import fingerprint
 from postlytics.operators.intervals import merge_intervals
@@ -75,7 +75,7 @@ def session_pieces(posts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     """
     return (
         posts.where("username IS NOT NULL AND event_time IS NOT NULL")
-        .groupBy("username", period_no("event_time", gap_seconds).alias("period"))
+        .groupBy("username", period_start("event_time", gap_seconds).alias("period_start"))
         .agg(
             F.min("event_time").alias("first_post_at"),
             F.max("event_time").alias("last_post_at"),

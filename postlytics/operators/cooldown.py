@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from postlytics.functions.clock import MICROS_PER_SECOND
 from postlytics.operators.ordering import as_of_join, running_max
+from postlytics.operators.skew import salted_join
 from postlytics.sources.scratch import Scratch
 
 MAX_ALERTS_IN_ARRAY = 20_000
@@ -33,8 +34,9 @@ def apply_cooldown(
     if prolific.isEmpty():
         covered = _cover_in_arrays(named, pause)
     else:
-        few, many = named.join(prolific, "username", "left_anti"), named.join(prolific, "username", "left_semi")
-        covered = _cover_in_arrays(few, pause).unionByName(_cover_by_doubling(scratch.keep(many), pause, scratch))
+        sized = scratch.keep(salted_join(named, prolific, ["username"], "left"))
+        few, many = (sized.where(size).drop("count") for size in ("count IS NULL", "count IS NOT NULL"))
+        covered = _cover_in_arrays(few, pause).unionByName(_cover_by_doubling(many, pause, scratch))
 
     anonymous = timed.where("username IS NULL").withColumn("covered_by", F.col("message_id"))
     return covered.unionByName(anonymous).select(
@@ -87,7 +89,7 @@ def _cover_by_doubling(alerts: DataFrame, pause: int, scratch: Scratch) -> DataF
     while not jumps.isEmpty():
         notified = scratch.keep(notified.union(notified.join(jumps, "message_id").select("target")))
         onward = jumps.selectExpr("message_id AS target", "target AS further")
-        jumps = scratch.keep(jumps.join(onward, "target").selectExpr("message_id", "further AS target"))
+        jumps = scratch.keep(salted_join(jumps, onward, ["target"]).selectExpr("message_id", "further AS target"))
 
     marked = alerts.join(notified.withColumn("is_notified", F.lit(True)), "message_id", "left").withColumn(
         "notice", F.when(F.col("is_notified"), F.struct("micros", "message_id"))

@@ -1,7 +1,8 @@
 """Iterative graph algorithms on DataFrames of edges.
 
-Every step is a join or an aggregation, and intermediate results are stored in shared scratch space, so a
-lost executor costs at most the steps since the last stored one. No node's neighbours are ever collected.
+Every step is a salted join or an aggregation, so no node's neighbours ever meet in one task. Each step's
+result is stored in shared scratch space, so a lost executor costs at most that step; all but the final
+result are deleted at the end.
 """
 
 from __future__ import annotations
@@ -11,11 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlytics.operators.skew import HotKeys, salted_join
 from postlytics.sources.scratch import Scratch
 
-_EDGES_PER_SHARD = 20_000
-_STEPS_BETWEEN_SAVES = 5
-
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """For each ``node`` that is not the smallest of its component, that smallest node as ``component``.
@@ -23,10 +22,11 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     ``edges`` has ``low`` and ``high``, with ``low < high``. Alternating large-star and small-star steps
     (Kiveris et al., 2014) flatten even a long chain in a logarithmic number of iterations.
     """
-    edges = scratch.keep(edges.select("high", "low"))
-    while not _is_star_forest(edges):
-        edges = scratch.keep(_small_star(_large_star(edges)))
-    return edges.toDF("node", "component")
+    with Scratch(edges.sparkSession) as steps:
+        edges = steps.keep(edges.select("high", "low"))
+        while not _is_star_forest(edges):
+            edges = steps.keep(_small_star(_large_star(edges), HotKeys(edges, ["high"])))
+        return scratch.keep(edges.toDF("node", "component"))
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
@@ -36,13 +36,13 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
     below = _smallest_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(below, "low", "left").select("high", F.coalesce("smallest", "low").alias("low"))
+    return salted_join(edges, below, ["low"], "left").select("high", F.coalesce("smallest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest among them."""
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(_smallest_neighbours(edges), "high").select(moved, "smallest").toDF("high", "low").distinct()
+    return hubs.join(edges, _smallest_neighbours(edges)).select(moved, "smallest").toDF("high", "low").distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -57,92 +57,51 @@ def tree_roots(links: DataFrame, keys: Sequence[str], scratch: Scratch) -> DataF
     Each iteration replaces a node's known ancestor by that ancestor's, which doubles the distance covered.
     """
     paths = links.selectExpr(*keys, "node", "parent AS root", "1 AS depth", "false AS is_done")
-    while True:
-        onward = paths.selectExpr(*keys, "node AS root", "struct(root, depth, is_done) AS onward")
-        extended = (
-            paths.where("NOT is_done")
-            .join(onward, [*keys, "root"], "left")
-            .selectExpr(
+    with Scratch(links.sparkSession) as steps:
+        while not paths.where("NOT is_done").isEmpty():
+            onward = paths.selectExpr(*keys, "node AS root", "struct(root, depth, is_done) AS onward")
+            extended = salted_join(paths.where("NOT is_done"), onward, [*keys, "root"], "left").selectExpr(
                 *keys,
                 "node",
                 "coalesce(onward.root, root) AS root",
                 "depth + coalesce(onward.depth, 0) AS depth",
                 "coalesce(onward.is_done, true) AS is_done",
             )
-        )
-        paths = scratch.keep(extended.unionByName(paths.where("is_done")))
-        if paths.where("NOT is_done").isEmpty():
-            return paths.drop("is_done")
-
-
-def page_rank(
-    edges: DataFrame,
-    scratch: Scratch,
-    iterations: int = 20,
-    damping: float = 0.85,
-    edges_per_shard: int = _EDGES_PER_SHARD,
-) -> DataFrame:
+            paths = steps.keep(extended.unionByName(paths.where("is_done")))
+        return scratch.keep(paths.drop("is_done"))
+
+
+def page_rank(edges: DataFrame, scratch: Scratch, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The ``rank`` and ``in_degree`` of every ``node`` on the weighted edges from ``source`` to ``target``.
 
-    Nodes without outgoing edges spread their rank over all nodes. Summing it after every step would stall
-    the job, so an extra *pool* node holds that sum: it receives a copy of whatever those nodes receive, and
-    has an edge to every node. The edges of the pool and of any other hub are split into shards, each of
-    which gets its own copy of the hub's rank.
+    A rank is what a node received over edges, damped, plus a base that all nodes have alike. Ranks add up
+    to 1, so the base follows from the total received; that also shares out the rank of nodes without edges.
     """
-    edges = scratch.keep(edges)
-    nodes = scratch.keep(
-        edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
-        .groupBy("node")
-        .agg(
-            F.sum("weight").alias("out_weight"),
-            F.ceil(F.count("weight") / edges_per_shard).alias("shards"),
-            F.count_if(F.isnull("weight")).alias("in_degree"),
-        )
-    )
-    node_count, dangling_count = nodes.agg(F.count("*"), F.count_if(F.col("shards") == 0)).first()
-    if not node_count:
-        return nodes.selectExpr("node", "0D AS rank", "in_degree")
-
-    # The pool is told from real nodes by a flag. A receiver's shards and size travel with each edge to it.
-    pool_shards = -(-node_count // edges_per_shard)
-    pool = f"named_struct('is_pool', true, 'node', '', 'shards', {pool_shards}L, 'size', {dangling_count}L)"
-    itself = "named_struct('is_pool', false, 'node', node, 'shards', shards, 'size', 1L)"
-    receivers = nodes.selectExpr("node AS target", f"if(shards = 0, array({itself}, {pool}), array({itself})) AS all")
-    from_nodes = (
-        edges.join(nodes.withColumnRenamed("node", "source"), "source")
-        .join(receivers, "target")
-        .selectExpr(
-            "false AS is_pool",
-            "source AS node",
-            "pmod(xxhash64(target), shards) AS shard",
-            "weight / out_weight AS share",
-            "explode(all) AS receiver",
-        )
-    )
-    from_pool = (
-        receivers.selectExpr("explode(all) AS receiver")
-        .distinct()
-        .selectExpr(
-            "true", "''", f"pmod(xxhash64(receiver.node), {pool_shards})", f"receiver.size / {node_count}", "receiver"
+    with Scratch(edges.sparkSession) as steps:
+        edges = steps.keep(edges)
+        nodes = steps.keep(
+            edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
+            .groupBy("node")
+            .agg(F.sum("weight").alias("out_weight"), F.count_if(F.isnull("weight")).alias("in_degree"))
         )
-    )
-    sender = ["is_pool", "node", "shard"]
-    flows = scratch.keep(from_nodes.union(from_pool)).repartition(*sender).persist()
-    try:
-        ranks = flows.where("is_pool").select("receiver", F.col("share").alias("rank"))
-        for step in range(1, iterations + 1):
-            copies = ranks.where("receiver.shards > 0").selectExpr(
-                "receiver.is_pool", "receiver.node", "explode(sequence(0, receiver.shards - 1)) AS shard", "rank"
-            )
-            base = F.col("receiver.size") * ((1 - damping) / node_count)
-            rank = base + damping * F.sum(F.col("rank") * F.col("share"))
-            ranks = flows.join(copies, sender).groupBy("receiver").agg(rank.alias("rank"))
-            if step % _STEPS_BETWEEN_SAVES == 0 or step == iterations:
-                ranks = scratch.keep(ranks)
-    finally:
-        flows.unpersist()
-    real = ranks.where("NOT receiver.is_pool").select("receiver.node", "rank")
-    return real.join(nodes.select("node", "in_degree"), "node")
+        node_count = max(nodes.count(), 1)
+
+        outgoing = edges.withColumnRenamed("source", "node")
+        hubs = HotKeys(outgoing, ["node"])
+        shares = hubs.join(outgoing, nodes).selectExpr("node", "target", "weight / out_weight AS share")
+        # Cached in the join's partitioning, so that an iteration shuffles ranks but no edges.
+        flows = hubs.spread(shares).repartition(*hubs.join_keys).persist()
+        try:
+            inflows, rank = nodes.selectExpr("node", "0D AS received").limit(0), F.lit(1 / node_count)
+            for _ in range(iterations):
+                sent = flows.join(hubs.replicate(inflows).hint("shuffle_hash"), hubs.join_keys, "left")
+                received = F.sum(rank * F.col("share")).alias("received")
+                inflows = steps.keep(sent.groupBy(F.col("target").alias("node")).agg(received))
+                base = (1 - damping * inflows.agg(F.sum("received")).scalar()) / node_count
+                rank = base + damping * F.zeroifnull("received")
+        finally:
+            flows.unpersist()
+        return scratch.keep(nodes.join(inflows, "node", "left").select("node", rank.alias("rank"), "in_degree"))
 
 
 def find_communities(edges: DataFrame, scratch: Scratch, sweeps: Sequence[int] = (6, 4)) -> DataFrame:
@@ -152,45 +111,53 @@ def find_communities(edges: DataFrame, scratch: Scratch, sweeps: Sequence[int] =
     the neighbouring community that adds most to modularity; after each entry of ``sweeps``, communities
     become the nodes of a smaller graph. Unlike plain label propagation, it does not let a hub swallow all.
     """
-    both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)", "weight")
-    graph = _with_degrees(both_ways, scratch)
-    total_degree = graph.agg(F.sum("weight")).first()[0] or 1
+    ties = edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)", "weight")
+    total_degree = ties.agg(F.sum("weight")).first()[0] or 1
     members = None
-    for level, sweep_count in enumerate(sweeps, start=1):
-        labels = graph.where("node = neighbour").selectExpr("node", "node AS community", "degree")
-        for sweep in range(sweep_count):
-            labels = scratch.keep(_move_nodes(graph, labels, total_degree, sweep))
-        labels = labels.drop("degree")
-        members = labels if members is None else _relabel(members, "community", labels)
-        if level < len(sweeps):
-            graph = _with_degrees(_relabel(_relabel(graph, "node", labels), "neighbour", labels), scratch)
-    return members
-
-
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    relabelled = rows.join(labels.toDF(column, "_label"), column).withColumn(column, F.col("_label"))
-    return relabelled.select(rows.columns)
+    with Scratch(edges.sparkSession) as steps:
+        for sweep_count in sweeps:
+            graph = _with_degrees(ties, steps)
+            hubs = HotKeys(graph, ["neighbour"])
+            labels = graph.where("node = neighbour").selectExpr("node", "node AS community", "degree")
+            for sweep in range(sweep_count):
+                labels = steps.keep(_move_nodes(graph, hubs, labels, total_degree, sweep))
+            members = labels.drop("degree") if members is None else _merge_members(members, labels)
+            ties = _between_communities(graph, hubs, labels)
+        return scratch.keep(members.select("node", "community"))
 
 
 def _with_degrees(ties: DataFrame, scratch: Scratch) -> DataFrame:
     """Sum parallel ties and note each node's ``degree`` on them. Every node gets a tie to itself."""
     with_loops = ties.selectExpr("node", "stack(2, neighbour, weight, node, 0L) AS (neighbour, weight)")
-    summed = with_loops.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
-    return scratch.keep(summed.join(summed.groupBy("node").agg(F.sum("weight").alias("degree")), "node"))
+    summed = scratch.keep(with_loops.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
+    return scratch.keep(salted_join(summed, summed.groupBy("node").agg(F.sum("weight").alias("degree")), ["node"]))
 
 
-def _move_nodes(graph: DataFrame, labels: DataFrame, total_degree: int, sweep: int) -> DataFrame:
+def _move_nodes(graph: DataFrame, hubs: HotKeys, labels: DataFrame, total_degree: int, sweep: int) -> DataFrame:
     """One sweep. Half of the nodes sit it out, or two neighbours would keep trading places."""
     has_turn = (F.xxhash64("node", F.lit(sweep // 2)) > 0) == bool(sweep % 2)
     volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
-    neighbours = labels.join(volumes, "community").selectExpr("node AS neighbour", "community", "volume")
+    neighbours = salted_join(labels, volumes, ["community"]).selectExpr("node AS neighbour", "community", "volume")
+    open_ties = graph.withColumn("is_loop", F.expr("node = neighbour")).where(F.col("is_loop") | has_turn)
     gain = f"sum(if(is_loop, 0, weight)) - degree / {total_degree} * (volume - if(any(is_loop), degree, 0))"
     return (
-        graph.withColumn("is_loop", F.expr("node = neighbour"))
-        .where(F.col("is_loop") | has_turn)
-        .join(neighbours, "neighbour")
+        hubs.join(open_ties, neighbours)
         .groupBy("node", "degree", "community", "volume")
         .agg(F.expr(gain).alias("gain"))
         .groupBy("node", "degree")
         .agg(F.max(F.struct("gain", "community")).community.alias("community"))
     )
+
+
+def _merge_members(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Move the members of each community along with the node that stood for it."""
+    merged = salted_join(members, labels.selectExpr("node AS community", "community AS joined"), ["community"])
+    return merged.selectExpr("node", "joined AS community")
+
+
+def _between_communities(graph: DataFrame, hubs: HotKeys, labels: DataFrame) -> DataFrame:
+    """The ties with a community at both ends: relabel the neighbour, turn the tie around, and do so again."""
+    communities = labels.selectExpr("node AS neighbour", "community")
+    for _ in range(2):
+        graph = hubs.join(graph, communities).selectExpr("community AS node", "node AS neighbour", "weight")
+    return graph

@@ -15,6 +15,7 @@ from postlytics.functions.clock import HOUR, period_start, utc_day
 from postlytics.functions.sentiment import DEFAULT_LEXICON, Lexicon, sentiment_score
 from postlytics.functions.text import letter_tokens, tag_set, without_accents, written_tags
 from postlytics.operators.ranking import top_per_group
+from postlytics.operators.skew import salted_join
 from postlytics.sources.scratch import Scratch
 
 
@@ -29,14 +30,14 @@ def tag_counts(archive: DataFrame) -> DataFrame:
     return tag_uses(archive).groupBy("hashtag").agg(F.count("*").alias("post_count"))
 
 
-def _tag_combinations(archive: DataFrame, min_tags: int) -> DataFrame:
-    """One row per tag of each distinct set of tags, weighted by the ``posts`` that have just that set."""
-    return (
-        archive.where(F.array_size("hashtags") >= min_tags)
-        .groupBy(F.sort_array(tag_set()).alias("tags"))
-        .agg(F.min("post_id").alias("combination"), F.count("*").alias("posts"))
-        .select("combination", "posts", F.explode("tags").alias("hashtag"))
-    )
+def _tag_combinations(archive: DataFrame) -> DataFrame:
+    """Each distinct set of ``tags`` with the number of ``posts`` that have just that set, and an id."""
+    sets = archive.groupBy(F.sort_array(tag_set()).alias("tags"))
+    return sets.agg(F.min("post_id").alias("combination"), F.count("*").alias("posts"))
+
+
+def _each_tag(combinations: DataFrame) -> DataFrame:
+    return combinations.select("combination", "posts", F.explode("tags").alias("hashtag"))
 
 
 def tags_in_text(posts: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def spelling_variants(archive: DataFrame, scratch: Scratch) -> DataFrame:
     folded = F.translate(without_accents("hashtag"), " #", "")
     counts_for_group = F.row_number().over(Window.partitionBy("combination", "folded").orderBy("hashtag")) == 1
     tags = scratch.keep(
-        _tag_combinations(archive, min_tags=1)
+        _each_tag(_tag_combinations(archive))
         .withColumn("folded", folded)
         .withColumn("group_posts", F.when(counts_for_group, F.col("posts")))
         .groupBy("hashtag", "folded")
@@ -77,7 +78,8 @@ def keywords(archive: DataFrame, scratch: Scratch, count: int = 5, min_posts: in
     all_tags = counts.agg(F.count_distinct("hashtag")).scalar()
     spread = counts.groupBy("word").agg(F.count("*").alias("tags_with_word"))
     weight = F.round(F.col("post_count") * F.ln(all_tags / F.col("tags_with_word")), 6)
-    weighted = counts.where(F.col("post_count") >= min_posts).join(spread, "word").withColumn("weight", weight)
+    common = counts.where(F.col("post_count") >= min_posts)
+    weighted = salted_join(common, spread, ["word"]).withColumn("weight", weight)
     return top_per_group(weighted, ["hashtag"], [F.desc("weight"), "word"], count).select(
         "hashtag", "place", "word", "post_count", "weight"
     )
@@ -132,16 +134,17 @@ def bursts(archive: DataFrame, baseline_hours: int = 24, factor: int = 4, thresh
     )
 
 
-def tag_pairs(archive: DataFrame, min_posts: int = 3) -> DataFrame:
+def tag_pairs(archive: DataFrame, scratch: Scratch, min_posts: int = 3) -> DataFrame:
     """Tags that share at least ``min_posts`` posts, with the ``lift`` over what chance would give.
 
     Pairs are formed only inside one post's tag list, once for all posts with the same list, and only among
     the tags that reach ``min_posts`` by themselves; a rarer tag cannot be part of a frequent pair.
     """
-    frequent = tag_counts(archive).where(F.col("post_count") >= min_posts)
+    combinations = scratch.keep(_tag_combinations(archive))
+    counts = _each_tag(combinations).groupBy("hashtag").agg(F.sum("posts").alias("post_count"))
+    accompanied = _each_tag(combinations.where(F.array_size("tags") > 1))
     lists = (
-        _tag_combinations(archive, min_tags=2)
-        .join(frequent, "hashtag")
+        salted_join(accompanied, counts.where(F.col("post_count") >= min_posts), ["hashtag"])
         .groupBy("combination", "posts")
         .agg(F.sort_array(F.collect_list(F.struct("hashtag", "post_count"))).alias("tags"))
     )
@@ -160,7 +163,7 @@ def tag_pairs(archive: DataFrame, min_posts: int = 3) -> DataFrame:
             "b.post_count AS posts_b",
         )
     )
-    tagged_posts = archive.agg(F.count_if(F.array_size(tag_set()) > 0).cast("double")).scalar()
+    tagged_posts = combinations.where(F.array_size("tags") > 0).agg(F.sum("posts").cast("double")).scalar()
     return pairs.withColumn("lift", F.col("pair_posts") * tagged_posts / F.expr("double(posts_a) * posts_b"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.functions.clock import from_epoch_millis, parse_instant
-from postlytics.functions.text import parse_integer
+from postlytics.functions.text import is_integer
 from postlytics.schemas import ALERT_PAYLOAD, POST_PAYLOAD, SENTIMENT_PAYLOAD, TREND_PAYLOAD
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -25,9 +25,9 @@ def with_payload(messages: DataFrame, payload_type: str) -> DataFrame:
     optimizer from copying the parse into every filter that mentions a field.
     """
     wrapped = F.concat(F.lit("["), "msg_value", F.lit(",null]"))
-    items = F.from_json(wrapped, f"array<{payload_type}>", _STRICT_JSON)
-    parsed = messages.select("*", F.explode(F.array(items)).alias("payload"))
-    return parsed.withColumn("payload", F.when(F.array_size("payload") == 2, F.get("payload", 0)))
+    parsed = messages.withColumn("_items", F.from_json(wrapped, f"array<{payload_type}>", _STRICT_JSON))
+    payload = F.expr("if(array_size(_items) = 2 AND _items[1] IS NULL, _items[0], NULL)")
+    return parsed.select(*messages.columns, F.explode(F.array(payload)).alias("payload"))
 
 
 def _with_fields(messages: DataFrame, fields: str) -> DataFrame:
@@ -42,10 +42,11 @@ def decode_posts(messages: DataFrame) -> DataFrame:
     ``raw_timestamp`` (the time as it was sent), ``sensitive`` and ``readable``.
     """
     posts = _with_fields(messages, POST_PAYLOAD)
+    likes, millis = F.col("likes"), F.col("raw_timestamp")
     return posts.withColumnsRenamed({"user": "username", "timestamp": "raw_timestamp"}).withColumns(
         {
-            "likes": parse_integer(F.col("likes"), "int"),
-            "event_time": from_epoch_millis(parse_integer(F.col("raw_timestamp"), "bigint")),
+            "likes": F.when(is_integer(likes), likes.try_cast("int")),
+            "event_time": F.when(is_integer(millis), from_epoch_millis(millis.try_cast("bigint"))),
         }
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postlytics.functions.text import mentions
 from postlytics.operators.graphs import connected_components, find_communities, page_rank, tree_roots
 from postlytics.operators.hashtags import tag_counts, tag_pairs, tag_uses
+from postlytics.operators.skew import HotKeys, salted_join
 from postlytics.sources.scratch import Scratch
 
 
@@ -16,17 +17,14 @@ def hashtag_clusters(archive: DataFrame, scratch: Scratch, min_posts: int = 3, o
 
     Two tags are linked if they share ``min_posts`` posts, and one in ``one_in`` of the posts with either.
     """
-    links = tag_pairs(archive, min_posts).where(f"pair_posts * {one_in} >= posts_a + posts_b - pair_posts")
-    members = connected_components(links.selectExpr("hashtag_a AS low", "hashtag_b AS high"), scratch)
-    members = members.toDF("hashtag", "cluster_name")
-    followers = members.groupBy("cluster_name").count()
-    return (
-        tag_counts(archive)
-        .join(members, "hashtag", "left")
-        .withColumn("cluster_name", F.coalesce("cluster_name", "hashtag"))
-        .join(followers, "cluster_name", "left")
-        .select("hashtag", "cluster_name", (F.zeroifnull("count") + 1).alias("cluster_size"))
+    links = tag_pairs(archive, scratch, min_posts).where(f"pair_posts * {one_in} >= posts_a + posts_b - pair_posts")
+    followers = connected_components(links.selectExpr("hashtag_a AS low", "hashtag_b AS high"), scratch)
+    followers = followers.toDF("hashtag", "cluster_name")
+    members = tag_counts(archive).join(followers, "hashtag", "left").select(
+        "hashtag", F.coalesce("cluster_name", "hashtag").alias("cluster_name")
     )
+    sized = HotKeys(followers, ["cluster_name"]).join(members, followers.groupBy("cluster_name").count(), "left")
+    return sized.select("hashtag", "cluster_name", (F.zeroifnull("count") + 1).alias("cluster_size"))
 
 
 def mention_edges(archive: DataFrame) -> DataFrame:
@@ -58,9 +56,9 @@ def hashtag_cascades(archive: DataFrame, scratch: Scratch) -> DataFrame:
         .select("hashtag", "account", F.col("first.posted_at").alias("adopted_at"), "first.mentioned")
     )
     earlier = adoptions.selectExpr("hashtag", "account AS parent", "adopted_at AS parent_adopted_at")
+    named = adoptions.select("hashtag", "account", "adopted_at", F.explode("mentioned").alias("parent"))
     parents = scratch.keep(
-        adoptions.select("hashtag", "account", "adopted_at", F.explode("mentioned").alias("parent"))
-        .join(earlier, ["hashtag", "parent"])
+        salted_join(named, earlier, ["hashtag", "parent"])
         .where("parent_adopted_at < adopted_at")
         .groupBy("hashtag", F.col("account").alias("node"))
         .agg(F.min(F.struct(-F.unix_micros("parent_adopted_at"), "parent")).parent.alias("parent"))
@@ -84,24 +82,34 @@ def author_communities(archive: DataFrame, scratch: Scratch) -> DataFrame:
     the tag for which its number of posts times its share of all the tag's posts is greatest.
     """
     edges = scratch.keep(mention_edges(archive))
-    members = scratch.keep(find_communities(edges, scratch).toDF("account", "circle"))
-    circles = members.groupBy("circle").agg(F.min("account").alias("community"), F.count("*").alias("community_size"))
+    members = find_communities(edges, scratch).toDF("account", "circle")
+    circles = (
+        members.groupBy("circle")
+        .agg(F.min("account").alias("community"), F.count("*").alias("community_size"))
+        .join(_internal_shares(edges, members), "circle")
+        .join(_signature_hashtags(archive, members, scratch), "circle", "left")
+    )
+    return salted_join(members, circles, ["circle"]).drop("circle")
 
-    cohesion = (
-        edges.join(members.toDF("source", "from_circle"), "source")
-        .join(members.toDF("target", "to_circle"), "target")
+
+def _internal_shares(edges: DataFrame, members: DataFrame) -> DataFrame:
+    sent = salted_join(edges, members.toDF("source", "from_circle"), ["source"])
+    return (
+        HotKeys(edges, ["target"])
+        .join(sent, members.toDF("target", "to_circle"))
         .withColumn("circle", F.explode(F.array_distinct(F.array("from_circle", "to_circle"))))
         .groupBy("circle")
         .agg(F.expr("sum(if(from_circle = to_circle, weight, 0)) / sum(weight) AS internal_share"))
     )
-    signatures = (
-        tag_uses(archive, F.lower("username").alias("account"))
-        .join(members, "account")
-        .groupBy("circle", "hashtag")
-        .count()
-        .join(tag_counts(archive), "hashtag")
+
+
+def _signature_hashtags(archive: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
+    uses = scratch.keep(tag_uses(archive, F.lower("username").alias("account")).groupBy("account", "hashtag").count())
+    by_circle = salted_join(uses, members, ["account"]).groupBy("circle", "hashtag").agg(F.sum("count").alias("posts"))
+    overall = uses.groupBy("hashtag").agg(F.sum("count").alias("all_posts"))
+    return (
+        HotKeys(uses, ["hashtag"])
+        .join(by_circle, overall)
         .groupBy("circle")
-        .agg(F.expr("min(struct(-count / post_count * count, hashtag)).hashtag AS signature_hashtag"))
+        .agg(F.expr("min(struct(-posts / all_posts * posts, hashtag)).hashtag AS signature_hashtag"))
     )
-    described = circles.join(cohesion, "circle").join(signatures, "circle", "left")
-    return members.join(described, "circle").drop("circle")

@@ -70,7 +70,7 @@ def latest_alerts(
 def sentiment_mix(labelled: DataFrame) -> DataFrame:
     """The all-time ``total`` and ``share`` of each label."""
     totals = labelled.groupBy("sentiment").agg(F.count("*").alias("total"))
-    return totals.withColumn("share", F.col("total") / F.sum("total").over(Window.partitionBy()))
+    return totals.withColumn("share", F.col("total") / totals.agg(F.sum("total")).scalar())
 
 
 def last_values(trend_rows: DataFrame) -> DataFrame:
@@ -116,31 +116,3 @@ def sentiment_history(sentiment_rows: DataFrame, span_minutes: int = 60) -> Data
         .groupBy(F.timestamp_seconds(F.col("minute") * MINUTE).alias("as_of"), "sentiment")
         .agg(F.sum("count").alias("post_count"))
     )
-
-
-def dashboard(
-    trend_rows: DataFrame,
-    sentiment_rows: DataFrame,
-    alert_rows: DataFrame,
-    scratch: Scratch,
-    as_of: datetime | None = None,
-) -> DataFrame:
-    """The four live panels in one table: ``panel``, ``place``, ``metric``, ``value`` and ``shown_time``."""
-    as_of = as_of or datetime.now(UTC)
-    panels = {
-        "top_hashtags": (top_trend_rows(trend_rows, as_of), "place", "metric", "value", "window_start"),
-        "sentiment": (recent_sentiment(sentiment_rows, as_of), "place", "metric", "value", "NULL"),
-        "volume": (window_volume(trend_rows, scratch, as_of), "point_no", "hashtag", "total_posts", "time"),
-        "alerts": (latest_alerts(alert_rows, as_of), "place", "username", "NULL", "alerted_at"),
-    }
-    stacked = None
-    for name, (rows, place, metric, value, shown_time) in panels.items():
-        shown = rows.selectExpr(
-            f"'{name}' AS panel",
-            f"CAST({place} AS bigint) AS place",
-            f"{metric} AS metric",
-            f"CAST({value} AS bigint) AS value",
-            f"CAST({shown_time} AS timestamp) AS shown_time",
-        )
-        stacked = shown if stacked is None else stacked.unionByName(shown)
-    return stacked

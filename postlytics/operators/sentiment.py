@@ -1,25 +1,20 @@
-"""Labelling posts with the word-list rule, and measuring and improving that rule."""
+"""Labelling posts with the word-list rule, and showing what that rule depends on."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.functions.sentiment import (
     DEFAULT_LEXICON,
-    LABELS,
-    NEGATIVE,
-    POSITIVE,
     RULE_CONFIDENCE,
     Lexicon,
-    label_counts,
     listed_words,
     sentiment_label,
     sentiment_score,
     word_balance,
 )
-from postlytics.functions.text import bare_words, distinct_tokens, tokens
-from postlytics.operators.ranking import top_per_group
+from postlytics.functions.text import bare_words, tokens
 
 
 def label_posts(posts: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
@@ -47,85 +42,21 @@ def punctuation_changes(archive: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON)
 
 def word_impact(archive: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
     """For every listed word, the posts that hold it and those whose label would change without it."""
-
-    def weighted(positive: Column, negative: Column) -> Column:
-        def entries(words: Column, weight: int) -> Column:
-            return F.transform(words, lambda word: F.struct(word.alias("word"), F.lit(weight).alias("weight")))
-
-        return F.inline(F.concat(entries(positive, 1), entries(negative, -1)))
-
-    hits = archive.select(
-        listed_words(tokens("text"), lexicon.positive).alias("positive"),
-        listed_words(tokens("text"), lexicon.negative).alias("negative"),
-    )
-    balance = (F.array_size("positive") - F.array_size("negative")).alias("balance")
-    uses = hits.select(weighted(F.col("positive"), F.col("negative")), balance)
-    every_word = archive.sparkSession.range(1, numPartitions=1).select(
-        weighted(F.lit(list(lexicon.positive)), F.lit(list(lexicon.negative)))
+    uses = (
+        archive.select(listed_words(tokens("text"), lexicon).alias("words"))
+        .withColumn("balance", word_balance(F.col("words"), lexicon))
+        .select("balance", F.explode_outer("words").alias("word"))
+        .groupBy("word", "balance")
+        .count()
     )
+    lists = F.create_map(F.lit(1), F.lit(list(lexicon.positive)), F.lit(-1), F.lit(list(lexicon.negative)))
+    every_word = archive.sparkSession.tvf.explode(lists).selectExpr("key AS weight", "explode(value) AS word")
     decides = F.signum("balance") != F.signum(F.col("balance") - F.col("weight"))
     return (
-        uses.unionByName(every_word, allowMissingColumns=True)
+        every_word.join(uses, "word", "left")
         .groupBy("word", F.when(F.col("weight") > 0, "positive").otherwise("negative").alias("polarity"))
-        .agg(F.count("balance").alias("post_count"), F.count_if(decides).alias("decisive_count"))
-    )
-
-
-def reviewed_posts(archive: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Posts with a text and a ``reviewed`` label: the one that strictly the most of their reviews give."""
-    votes = reviews.select("review_id", "post_id", "sentiment").distinct().groupBy("post_id").agg(*label_counts())
-
-    def wins(label: str) -> Column:
-        return F.when(F.col(label) > F.greatest(*[other for other in LABELS if other != label]), label)
-
-    verdicts = votes.select("post_id", F.coalesce(*map(wins, LABELS)).alias("reviewed"))
-    return archive.where("text IS NOT NULL").join(verdicts.where("reviewed IS NOT NULL"), "post_id")
-
-
-def rule_accuracy(reviewed: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
-    """Precision and recall of the rule for each label, judged on :func:`reviewed_posts`."""
-
-    def tally(label: str) -> Column:
-        by_review, by_rule = F.col("reviewed") == label, F.col("sentiment") == label
-        return F.struct(
-            F.lit(label).alias("sentiment"),
-            F.count_if(by_review).alias("reviewed_posts"),
-            F.count_if(by_rule).alias("rule_posts"),
-            F.count_if(by_review & by_rule).alias("agreed_posts"),
+        .agg(
+            F.sum(F.zeroifnull("count")).alias("post_count"),
+            F.sum(F.when(decides, F.col("count")).otherwise(0)).alias("decisive_count"),
         )
-
-    tallies = label_posts(reviewed, lexicon).agg(F.array(*map(tally, LABELS)).alias("tallies"))
-    return tallies.select(F.inline("tallies")).withColumns(
-        {
-            "rule_precision": F.try_divide("agreed_posts", "rule_posts"),
-            "rule_recall": F.try_divide("agreed_posts", "reviewed_posts"),
-        }
-    )
-
-
-def word_candidates(
-    reviewed: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON, min_posts: int = 5, count: int = 25
-) -> DataFrame:
-    """Unlisted tokens that lean most towards positively or negatively reviewed posts, by smoothed log ratio."""
-    polar = reviewed.where(F.col("reviewed").isin(POSITIVE, NEGATIVE))
-    tallies = [
-        F.count_if(F.col("reviewed") == POSITIVE).alias("positive_posts"),
-        F.count_if(F.col("reviewed") == NEGATIVE).alias("negative_posts"),
-    ]
-    all_positive, all_negative = polar.agg(*tallies).first()
-
-    # Each is a single division, so fractions that are equal give the very same double.
-    odds = (F.col("positive_posts") + 1) / (F.col("negative_posts") + 1)
-    even_odds = (all_positive + 2) / (all_negative + 2)
-    candidates = (
-        polar.select("reviewed", F.explode(distinct_tokens("text")).alias("word"))
-        .where(~F.col("word").isin(*lexicon.positive, *lexicon.negative))
-        .groupBy("word")
-        .agg(*tallies)
-        .where((F.col("positive_posts") + F.col("negative_posts") >= min_posts) & (odds != even_odds))
-        .withColumn("polarity", F.when(odds > even_odds, "positive").otherwise("negative"))
-    )
-    strongest_first = [F.when(odds > even_odds, -odds).otherwise(odds), "word"]
-    return top_per_group(candidates, ["polarity"], strongest_first, count).select(
-        "polarity", "place", "word", "positive_posts", "negative_posts", F.ln(odds / even_odds).alias("log_ratio")
     )

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlytics.functions.clock import period_start, utc_day
+from postlytics.functions.clock import DAY, period_start, utc_day
 from postlytics.functions.text import distinct_tokens
 from postlytics.operators.hashtags import tag_counts, tag_uses
 
@@ -20,7 +20,7 @@ _TRACKED_TOKENS = 12_000
 _TOKEN_SHARDS = 64
 
 
-def _author_sketch(author: str):
+def _author_sketch(author: str) -> Column:
     # Hashed first, because the sketch would skip an empty name.
     return F.hll_sketch_agg(F.xxhash64(author), _HLL_BITS)
 
@@ -29,8 +29,8 @@ def daily_author_sketches(archive: DataFrame) -> DataFrame:
     """Per tag and day: the exact ``post_count`` and a mergeable sketch of the ``authors``."""
     dated = archive.where("user_id IS NOT NULL AND posted_at IS NOT NULL")
     return (
-        tag_uses(dated, utc_day("posted_at").alias("post_day"), "user_id")
-        .groupBy("hashtag", "post_day")
+        tag_uses(dated, period_start("posted_at", DAY).alias("day_start"), "user_id")
+        .groupBy("hashtag", "day_start")
         .agg(F.count("*").alias("post_count"), _author_sketch("user_id").alias("authors"))
     )
 
@@ -39,7 +39,7 @@ def rolling_reach(daily_sketches: DataFrame, days: int = 7) -> DataFrame:
     """For each tag and active day, the estimated distinct authors of the ``days`` that end with it."""
     return (
         daily_sketches.withColumn("age", F.explode(F.lit(list(range(days)))))
-        .groupBy("hashtag", F.date_add("post_day", "age").alias("post_day"))
+        .groupBy("hashtag", F.date_add(utc_day("day_start"), "age").alias("post_day"))
         .agg(
             F.max(F.when(F.col("age") == 0, F.col("post_count"))).alias("post_count"),
             F.hll_sketch_estimate(F.hll_union_agg("authors")).alias("week_authors"),

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlytics.functions.clock import HOUR, period_no
+from postlytics.functions.clock import HOUR, MICROS_PER_SECOND, period_no
 from postlytics.operators.intervals import merge_intervals
 from postlytics.operators.ranking import top_per_group
 from postlytics.operators.reports import hashtag_totals, top_hashtags
+from postlytics.operators.skew import salted_join
 from postlytics.operators.trends import DEFAULT_RULE, WINDOW_KEY
 from postlytics.sources.scratch import Scratch
 
@@ -64,7 +65,7 @@ def corrected_top_hashtags(
 
     ``disjoint_posts`` sums only the windows that tile time without overlap, so it counts no post twice.
     """
-    tiles = F.pmod(F.unix_micros("window_start"), size_seconds * 1_000_000) == 0
+    tiles = F.pmod(F.unix_micros("window_start"), size_seconds * MICROS_PER_SECOND) == 0
     disjoint_posts = F.sum(F.when(tiles, F.col("post_count")).otherwise(0)).alias("disjoint_posts")
     return top_hashtags(hashtag_totals(windows, disjoint_posts), count)
 
@@ -86,7 +87,7 @@ def hourly_chart(windows: DataFrame, scratch: Scratch, count: int = 10) -> DataF
     rivals = totals.select("hour", F.col("hashtag").alias("rival"), F.col("total_posts").alias("rival_posts"))
     not_behind = F.expr("rival_posts > total_posts OR (rival_posts = total_posts AND rival <= hashtag)")
     previous_places = (
-        rivals.join(an_hour_before, "hour")
+        salted_join(rivals, an_hour_before, ["hour"])
         .groupBy((F.col("hour") + 1).alias("hour"), "hashtag")
         .agg(F.count_if(not_behind).cast("int").alias("previous_place"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlytics.functions.alerts import SENSITIVE_PHRASES, is_alert
-from postlytics.functions.clock import period_no, period_start
+from postlytics.functions.clock import period_no
 from postlytics.functions.sentiment import (
     DEFAULT_LEXICON,
     Lexicon,
@@ -97,6 +97,8 @@ def archive_trends(archive: DataFrame, rules: Sequence[TrendRule]) -> DataFrame:
     The archive is read once and counted in panes that suit every rule. Only those counts are multiplied
     into windows.
     """
+    if len({rule.size_seconds for rule in rules}) < len(rules):
+        raise ValueError("Each rule needs a window size of its own.")
     pane_seconds = math.gcd(*[rule.pane_seconds for rule in rules])
     pane = (period_no("posted_at", pane_seconds) * pane_seconds).alias("pane")
     uses = archive.where("posted_at IS NOT NULL").select(pane, F.explode(tag_set()).alias("hashtag"))
@@ -108,8 +110,6 @@ def archive_trends(archive: DataFrame, rules: Sequence[TrendRule]) -> DataFrame:
         shape = [F.lit(rule.size_seconds).alias("size_seconds"), F.lit(rule.threshold).alias("threshold")]
         return F.transform(starts, lambda start: F.struct(*shape, start.alias("start")))
 
-    if len({rule.size_seconds for rule in rules}) < len(rules):
-        raise ValueError("Each rule needs a window size of its own.")
     return (
         panes.select("hashtag", "count", F.inline(F.concat(*map(windows_of_pane, rules))))
         .groupBy("size_seconds", "threshold", "hashtag", "start")
@@ -155,15 +155,13 @@ def top_posts(posts: DataFrame, rule: TrendRule = DEFAULT_RULE, count: int = 3)
     def best_texts(rows: DataFrame, keys: list[str]) -> DataFrame:
         return top_per_group(top_per_group(rows, [*keys, "text"], order, 1), keys, order, count)
 
-    in_panes = _countable(posts).withColumn("pane", period_start("event_time", rule.pane_seconds))
-    candidates = (
-        best_texts(in_panes.where("text IS NOT NULL"), ["hashtag", "pane"])
-        .withColumn("window_start", rule.windows("pane").start)
-        .join(_trending(posts, rule), WINDOW_KEY, "left_semi")
-    )
-    return best_texts(candidates, WINDOW_KEY).select(
-        *WINDOW_KEY, "place", "message_id", "username", "text", "likes"
-    )
+    pane = period_no("event_time", rule.pane_seconds)
+    with_text = _countable(posts).where("text IS NOT NULL").withColumn("pane", pane)
+    first_pane, end_pane = (period_no(bound, rule.pane_seconds) for bound in ("window_start", "window_end"))
+    trending = _trending(posts, rule).select(*WINDOW_KEY, F.explode(F.sequence(first_pane, end_pane - 1)).alias("pane"))
+    # Only a few candidates per window are left, so both ranking steps can share one shuffle.
+    candidates = best_texts(with_text, ["hashtag", "pane"]).join(trending, ["hashtag", "pane"]).repartition(*WINDOW_KEY)
+    return best_texts(candidates, WINDOW_KEY).select(*WINDOW_KEY, "place", "message_id", "username", "text", "likes")
 
 
 def author_concentration(posts: DataFrame, rule: TrendRule = DEFAULT_RULE) -> DataFrame:

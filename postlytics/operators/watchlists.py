@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from postlytics.functions.sentiment import sentiment_label
 from postlytics.functions.text import distinct_tokens
+from postlytics.operators.skew import salted_join
 
-# The most characters of terms that each task may hold as an automaton, which takes about 40 bytes for each.
-MAX_AUTOMATON_CHARACTERS = 4_000_000
+# The most characters of terms that are sent to every task. In an automaton each takes about 40 bytes.
+MAX_BROADCAST_CHARACTERS = 4_000_000
 
 _ANCHOR_LENGTHS = (16, 8, 4, 2, 1)
 _MATCHES = "array<struct<list_name: string, matched_terms: int, first_term: string>>"
@@ -25,28 +26,35 @@ def _clean_terms(word_lists: DataFrame, *kinds: str) -> DataFrame:
     return terms.where(F.col("term") != "").select("list_name", "kind", "term").distinct()
 
 
-def label_with_lists(archive: DataFrame, word_lists: DataFrame) -> DataFrame:
+def _characters(terms: DataFrame) -> int:
+    return terms.agg(F.sum(F.length("term") + F.length("list_name"))).first()[0] or 0
+
+
+def label_with_lists(
+    archive: DataFrame, word_lists: DataFrame, max_broadcast_characters: int = MAX_BROADCAST_CHARACTERS
+) -> DataFrame:
     """Every post's hits and label under every list that has positive or negative terms.
 
-    Tokens are joined to terms, which Spark broadcasts only while they are small. Each post and each list
-    also gets the empty token, which no text has, so that posts without a hit keep their rows.
+    Tokens are joined to terms, which are broadcast while they are small and shuffled otherwise. Each post
+    and each list also gets the empty token, which no text has, so that posts without a hit keep their rows.
     """
     terms = _clean_terms(word_lists, "positive", "negative")
     placeholders = terms.select("list_name", F.lit("").alias("term")).distinct()
+    lookup = terms.unionByName(placeholders, allowMissingColumns=True)
     post_tokens = archive.select("post_id", F.explode(F.array_append(distinct_tokens("text"), "")).alias("term"))
-    hits = (
-        post_tokens.join(terms.unionByName(placeholders, allowMissingColumns=True), "term")
-        .groupBy("post_id", "list_name")
-        .agg(
-            F.count_if(F.col("kind") == "positive").cast("int").alias("positive_hits"),
-            F.count_if(F.col("kind") == "negative").cast("int").alias("negative_hits"),
-        )
+    if _characters(terms) <= max_broadcast_characters:
+        matches = post_tokens.join(F.broadcast(lookup), "term")
+    else:
+        matches = salted_join(post_tokens, lookup, ["term"])
+    hits = matches.groupBy("post_id", "list_name").agg(
+        F.count_if(F.col("kind") == "positive").cast("int").alias("positive_hits"),
+        F.count_if(F.col("kind") == "negative").cast("int").alias("negative_hits"),
     )
     return hits.withColumn("sentiment", sentiment_label(F.col("positive_hits") - F.col("negative_hits")))
 
 
 def screen_posts(
-    archive: DataFrame, word_lists: DataFrame, max_automaton_characters: int = MAX_AUTOMATON_CHARACTERS
+    archive: DataFrame, word_lists: DataFrame, max_broadcast_characters: int = MAX_BROADCAST_CHARACTERS
 ) -> DataFrame:
     """For each post and sensitive list that matches it: how many terms it holds, and the first of them.
 
@@ -55,8 +63,7 @@ def screen_posts(
     """
     terms = _clean_terms(word_lists, "sensitive").drop("kind")
     texts = archive.where("text IS NOT NULL").select("post_id", F.lower("text").alias("text"))
-    characters = terms.agg(F.sum(F.length("term") + F.length("list_name"))).first()[0]
-    if characters and characters <= max_automaton_characters:
+    if 0 < _characters(terms) <= max_broadcast_characters:
         return _screen_with_automaton(texts, terms.collect())
     return _screen_with_join(texts, terms)
 
@@ -95,12 +102,11 @@ def _screen_with_join(texts: DataFrame, terms: DataFrame) -> DataFrame:
     anchor_length = F.coalesce(*[F.when(F.length("term") >= length, length) for length in _ANCHOR_LENGTHS])
     anchored = terms.withColumn("piece", F.left("term", anchor_length))
     pieces = [F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{length}}}))."), 1) for length in _ANCHOR_LENGTHS]
-    candidates = texts.select("post_id", F.explode(F.array_distinct(F.concat(*pieces))).alias("piece")).join(
-        anchored, "piece"
-    )
+    text_pieces = texts.select("post_id", F.explode(F.array_distinct(F.concat(*pieces))).alias("piece"))
     earliest_longest = F.struct(F.position("term", "text"), -F.length("term"))
     return (
-        candidates.join(texts, "post_id")
+        salted_join(text_pieces, anchored, ["piece"])
+        .join(texts, "post_id")
         .where(F.contains("text", "term"))
         .groupBy("post_id", "list_name")
         .agg(

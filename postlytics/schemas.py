@@ -42,7 +42,8 @@ STORED_TABLES = {
         "alerted_at timestamp, created_at timestamp"
     ),
     "post_reviews": (
-        "review_id bigint, post_id bigint, sentiment string, is_sensitive boolean, reviewed_at timestamp"
+        "review_id bigint, post_id bigint, reviewer string, sentiment string, is_sensitive boolean, "
+        "reviewed_at timestamp"
     ),
     "word_lists": "list_name string, kind string, term string",
 }

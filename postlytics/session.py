@@ -10,11 +10,13 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Joins on a hot hashtag or author rely on adaptive execution to split the oversized partition.
+    # Adaptive execution splits the oversized partitions of rebalanced writes and of unsalted joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Every text rule lower-cases whole posts; the JVM's mapping is several times faster than ICU's.
+    # Spark's default, INT96, has no statistics, so time filters could not skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Every text rule lower-cases whole posts, which the JVM's mapping does twice as fast as ICU's.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of each expression dominates the planning of short micro-batches.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

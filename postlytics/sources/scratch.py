@@ -13,18 +13,12 @@ from postlytics.sources.folders import Folder, OwnedFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run inside the session's own process."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
-
-
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may leave it unset."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not is_local(spark):
+    if not spark.sparkContext.master.startswith("local"):
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     return Path(tempfile.gettempdir()).as_uri()
 

@@ -7,14 +7,13 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
-from postlytics.functions.clock import HOUR, period_no
 from postlytics.schemas import ALERTS_TOPIC, MAX_HASHTAG_LENGTH, MAX_USERNAME_LENGTH, SENTIMENT_TOPIC, TRENDS_TOPIC
 from postlytics.sources.jdbc import Database, JdbcTable
-from postlytics.sources.scratch import is_local
+from postlytics.sources.partitioning import ByTime
 from postlytics.sources.tables import AppendTable, KeyedTable
 from postlytics.sources.topics import FileTopic, KafkaTopic, Topic
 
-DATABASE_SETTING = "spark.postlytics.jdbc.url"
+DATABASE_SETTINGS = "spark.postlytics.jdbc."
 
 _TREND_ROW = (
     "trend_id bigint, hashtag string, total_posts bigint, window_start timestamp, window_end timestamp, "
@@ -47,14 +46,19 @@ class Outputs:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, path: str) -> Outputs:
-        """All seven as Parquet under ``path``."""
-        by_hour = period_no("window_start", HOUR)
+        """All seven as Parquet under ``path``. The tables are divided by hour, which is what panels ask for."""
+
+        def by_write_time(name: str, schema: str, time: str) -> AppendTable:
+            # The rows of a batch share their write time, so there is nothing to gain from a shuffle.
+            return AppendTable(spark, f"{path}/{name}", schema, ByTime(time, "hour"), rebalance=False)
+
+        by_window = ByTime("window_start", "hour")
         return cls(
             trend_table=KeyedTable(
-                spark, f"{path}/trending_hashtags", _TREND_ROW, ["hashtag", "window_start"], by_hour
+                spark, f"{path}/trending_hashtags", _TREND_ROW, ["hashtag", "window_start"], by_window
             ),
-            sentiment_table=AppendTable(spark, f"{path}/sentiment_analysis", _SENTIMENT_ROW),
-            alert_table=AppendTable(spark, f"{path}/alert_events", _ALERT_ROW),
+            sentiment_table=by_write_time("sentiment_analysis", _SENTIMENT_ROW, "scored_at"),
+            alert_table=by_write_time("alert_events", _ALERT_ROW, "alerted_at"),
             trend_topic=FileTopic(spark, f"{path}/topics/{TRENDS_TOPIC}"),
             sentiment_topic=FileTopic(spark, f"{path}/topics/{SENTIMENT_TOPIC}"),
             alert_topic=FileTopic(spark, f"{path}/topics/{ALERTS_TOPIC}"),
@@ -71,10 +75,13 @@ class Outputs:
             alert_topic=KafkaTopic(spark, servers, ALERTS_TOPIC),
         )
 
-    def with_database(self, database: Database, rejects_dir: str, time_column: str | None = None) -> Outputs:
+    def with_database(
+        self, database: Database, rejects_dir: str, id_column: str | None = None, time_column: str | None = None
+    ) -> Outputs:
         """The same outputs, but with the three tables in ``database``, which assigns ids and creation times.
 
-        ``time_column`` is for existing tables that have one common name for ``scored_at`` and ``alerted_at``.
+        ``id_column`` and ``time_column`` are for existing tables that have one common name for their ids, and
+        one for ``scored_at`` and ``alerted_at``.
         """
 
         def same(*names: str) -> dict[str, str]:
@@ -89,6 +96,8 @@ class Outputs:
                 database,
                 "trending_hashtags",
                 same("hashtag", "total_posts", "window_start", "window_end"),
+                row_id=id_column or "trend_id",
+                time="window_start",
                 keys=["hashtag", "window_start"],
                 max_lengths={"hashtag": MAX_HASHTAG_LENGTH},
                 rejects=rejects("trending_hashtags", _TREND_ROW),
@@ -97,11 +106,15 @@ class Outputs:
                 database,
                 "sentiment_analysis",
                 {**same("text", "sentiment", "confidence"), "scored_at": time_column or "scored_at"},
+                row_id=id_column or "analysis_id",
+                time="scored_at",
             ),
             alert_table=JdbcTable(
                 database,
                 "alert_events",
                 {**same("username", "text", "alert_reason"), "alerted_at": time_column or "alerted_at"},
+                row_id=id_column or "alert_id",
+                time="alerted_at",
                 max_lengths={"username": MAX_USERNAME_LENGTH},
                 rejects=rejects("alert_events", _ALERT_ROW),
             ),
@@ -150,16 +163,27 @@ def create_serving_tables(database: Database) -> None:
     database.execute(*statements)
 
 
-def configured_database(spark: SparkSession) -> Database:
-    """The database named by ``spark.postlytics.jdbc.url``.
+def configured_database(spark: SparkSession) -> Database | None:
+    """The database at ``spark.postlytics.jdbc.url``, if that is set.
+
+    All other settings with that prefix, such as ``user`` and ``password``, are connection properties.
+    """
+    properties = {
+        key.removeprefix(DATABASE_SETTINGS): value
+        for key, value in spark.conf.getAll.items()
+        if key.startswith(DATABASE_SETTINGS)
+    }
+    url = properties.pop("url", None)
+    return Database(spark, url, properties) if url else None
+
+
+def embedded_database(spark: SparkSession) -> Database:
+    """A new Derby database inside the session's own process, which needs no server.
 
-    A local session that leaves it unset gets a new Derby database inside its own process, which needs no
-    server. No other process can see that one, so a cluster must name a real database.
+    No other process can see it, so it serves only a session whose tasks all run in that process.
     """
-    url = spark.conf.get(DATABASE_SETTING, None)
-    if url:
-        return Database(spark, url)
-    if not is_local(spark):
-        raise ValueError(f"Set {DATABASE_SETTING} to a database that every executor can reach.")
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError(f"Set {DATABASE_SETTINGS}url to a database that every executor can reach.")
+    # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.field", "java.lang.System.err")
     return Database(spark, f"jdbc:derby:memory:postlytics{uuid.uuid4().hex};create=true")

@@ -8,25 +8,14 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Collection, Sequence
-from typing import Protocol
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from postlytics.sources.folders import Folder, OwnedFolder, staging
-
-_PARTITION = "part"
-
-
-class Appendable(Protocol):
-    def append(self, rows: DataFrame, write_id: str) -> None:
-        """Add ``rows``, unless a write with this id has succeeded before."""
-
-
-class Upsertable(Protocol):
-    def upsert(self, rows: DataFrame) -> None:
-        """Add ``rows`` in place of any with the same keys."""
+from postlytics.sources.partitioning import ByTime, Partitioning
 
 
 def new_write_id() -> str:
@@ -35,15 +24,31 @@ def new_write_id() -> str:
 
 
 class _ParquetTable:
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Column | None = None):
+    """``rebalance`` shuffles a write by partition, which pays when every task has rows for many of them."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partitioning: Partitioning | None = None,
+        rebalance: bool = True,
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema)
-        self._partition = None if partition_by is None else partition_by.cast("string").alias(_PARTITION)
+        self._partitioning = partitioning
+        self._rebalance = rebalance
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that ``rows`` belong to."""
-        return [row[_PARTITION] for row in rows.select(self._partition).distinct().collect()]
+        return [name for (name,) in rows.select(self._partitioning.value()).distinct().collect()]
+
+    @property
+    def _by_time(self) -> ByTime:
+        if not isinstance(self._partitioning, ByTime):
+            raise ValueError(f"The table in {self.folder.path} is not divided by time.")
+        return self._partitioning
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         casts = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema]
@@ -51,17 +56,20 @@ class _ParquetTable:
 
     def _write(self, rows: DataFrame, target: Folder) -> None:
         rows = self._conform(rows)
-        if self._partition is None:
+        if self._partitioning is None:
             rows.write.parquet(target.path)
-        else:
-            # Rebalancing gives small partitions one file each and still spreads a hot one over many tasks.
-            balanced = rows.select("*", self._partition).hint("rebalance", _PARTITION)
-            balanced.write.partitionBy(_PARTITION).parquet(target.path)
-
-    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
+            return
+        key = self._partitioning.key
+        rows = rows.withColumn(key, self._partitioning.value())
+        # Rebalancing gives small partitions one file each and still spreads a hot one over many tasks.
+        (rows.hint("rebalance", key) if self._rebalance else rows).write.partitionBy(key).parquet(target.path)
+
+    def _scan(self, folders: Sequence[Folder], *folder_keys: str) -> DataFrame:
+        schema = StructType([*self.schema, *(StructField(key, StringType()) for key in folder_keys)])
         if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*[folder.path for folder in folders])
+            # The limit shows the optimizer that there are no rows, so that it drops joins with them.
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*[folder.path for folder in folders])
 
 
 class AppendTable(_ParquetTable):
@@ -77,15 +85,28 @@ class AppendTable(_ParquetTable):
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or only those of the named partitions."""
-        rows = self._scan([self.folder] if self.folder.exists() else [])
-        if partitions is not None and _PARTITION in rows.columns:
-            rows = rows.where(F.col(_PARTITION).isin(list(partitions)))
-        return rows.select(self.schema.names)
+        if partitions is None:
+            return self._scan_all().select(self.schema.names)
+        return self._read_partitions(F.col(self._partitioning.key).isin(*partitions))
+
+    def read_since(self, moment: datetime) -> DataFrame:
+        """The rows dated at or after ``moment``; the files of earlier partitions are not opened."""
+        by_time = self._by_time
+        recent = self._read_partitions(F.col(by_time.key) >= by_time.value_at(moment))
+        return recent.where(F.col(by_time.column) >= moment)
 
     def greatest(self, column: str, write_id: str | None = None) -> int | None:
         """The maximum of ``column`` in the table, or in just one of its writes."""
+        if not self.folder.exists():
+            return None
         rows = self.read() if write_id is None else self._scan([self.folder / f"batch={write_id}"])
-        return rows.agg(F.max(column)).first()[0] if self.folder.exists() else None
+        return rows.agg(F.max(column)).first()[0]
+
+    def _scan_all(self, *folder_keys: str) -> DataFrame:
+        return self._scan([self.folder] if self.folder.exists() else [], *folder_keys)
+
+    def _read_partitions(self, wanted: Column) -> DataFrame:
+        return self._scan_all(self._partitioning.key).where(wanted).select(self.schema.names)
 
 
 class IdSequence:
@@ -166,31 +187,34 @@ class SnapshotTable(_ParquetTable):
 
 
 class PartitionedTable(_ParquetTable):
-    """A table that is replaced partition by partition, each in one atomic step.
+    """A table that is replaced partition by partition, each in one atomic step."""
 
-    ``partition_by`` must give a date or a number that is never null.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Column, keep: int = 1):
-        super().__init__(spark, path, schema, partition_by)
+    def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: Partitioning, keep: int = 1):
+        super().__init__(spark, path, schema, partitioning)
         self._versions = _Versions(keep)
 
-    def _home(self, partition: str) -> Folder:
-        return self.folder / f"{_PARTITION}={partition}"
-
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or only those of the named partitions."""
-        names = self.folder.values(_PARTITION) if partitions is None else partitions
-        return self._scan([folder for name in names for folder in self._versions.newest(self._home(name))])
+        names = self._names(self.folder) if partitions is None else partitions
+        homes = [self._partition(self.folder, name) for name in names]
+        return self._scan([version for home in homes for version in self._versions.newest(home)])
+
+    def read_since(self, moment: datetime) -> DataFrame:
+        """The rows dated at or after ``moment``; earlier partitions are not even listed."""
+        first = self._by_time.value_at(moment)
+        recent = self.read([name for name in self._names(self.folder) if name >= first])
+        return recent.where(F.col(self._by_time.column) >= moment)
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Make ``rows`` the content of the named partitions, or of the table; one without rows is emptied."""
         with staging(self.folder) as staged:
             self._write(rows, staged)
-            if partitions is None:
-                partitions = {*staged.values(_PARTITION), *self.folder.values(_PARTITION)}
-            for name in partitions:
-                self._versions.install((staged / f"{_PARTITION}={name}").create(), self._home(name))
+            written = set(self._names(staged))
+            replaced = written.union(self._names(self.folder)) if partitions is None else set(partitions)
+            if not written <= replaced:
+                raise ValueError(f"Rows lie outside the replaced partitions, in {sorted(written - replaced)}.")
+            for name in sorted(replaced):
+                self._versions.install(self._partition(staged, name).create(), self._partition(self.folder, name))
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite only the partitions that ``changes`` touch, as ``combine(their current rows)``.
@@ -200,14 +224,18 @@ class PartitionedTable(_ParquetTable):
         touched = self.partitions_of(changes) if self.folder.exists() else None
         self.replace(combine(self.read(touched)), touched)
 
+    def _names(self, parent: Folder) -> list[str]:
+        return parent.values(self._partitioning.key)
+
+    def _partition[AnyFolder: Folder](self, parent: AnyFolder, name: str) -> AnyFolder:
+        return parent / f"{self._partitioning.key}={name}"
+
 
 class KeyedTable(PartitionedTable):
-    """A table with one row per key. ``partition_by`` must never change for a key."""
+    """A table with one row per key. A key must never move to another partition."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partition_by: Column
-    ):
-        super().__init__(spark, path, schema, partition_by)
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partitioning: Partitioning):
+        super().__init__(spark, path, schema, partitioning)
         self._keys = list(keys)
 
     def upsert(self, rows: DataFrame) -> None:

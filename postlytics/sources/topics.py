@@ -20,9 +20,12 @@ from postlytics.sources.tables import AppendTable, IdSequence
 StartPosition = Literal["earliest", "latest"]
 
 _MAX_PARTITIONS = 1 << 20
+_BEGINNING = "beginning"
 
 
 class Topic(Protocol):
+    """What a job needs of a topic."""
+
     spark: SparkSession
 
     def read(self, since: datetime | None = None) -> DataFrame:
@@ -64,9 +67,12 @@ class FileTopic:
             reader = reader.option("maxFilesPerTrigger", batch_limit)
         messages = reader.parquet(self._stream_path())
 
-        skip_until = checkpoint.remember("skip_until", lambda: self._last_micros_to_skip(start))
-        if skip_until != "none":
-            messages = messages.where(F.col("arrived_at") > F.timestamp_micros(F.lit(int(skip_until))))
+        position = checkpoint.remember("start_after", lambda: self._position(start))
+        if position != _BEGINNING:
+            micros, message_id = map(int, position.split("_"))
+            arrival, skipped_until = F.col("arrived_at"), F.timestamp_micros(F.lit(micros))
+            is_tied = (arrival == skipped_until) & (F.col("message_id") > message_id)
+            messages = messages.where((arrival > skipped_until) | is_tied)
         return use_all_cores(messages, self.log.folder)
 
     def publish(self, messages: DataFrame, write_id: str) -> None:
@@ -91,11 +97,13 @@ class FileTopic:
         parent, separator, name = folder.path.rpartition("/")
         return f"{parent}{separator}{{{name}}}"
 
-    def _last_micros_to_skip(self, start: StartPosition) -> str:
+    def _position(self, start: StartPosition) -> str:
+        """The arrival time and id of the last message that a new stream skips."""
         if start == "earliest":
-            return "none"
-        newest = self.log.read().agg(F.unix_micros(F.max("arrived_at"))).first()[0]
-        return "none" if newest is None else str(newest)
+            return _BEGINNING
+        newest_first = self.log.read().orderBy(F.desc("arrived_at"), F.desc("message_id"))
+        newest = newest_first.select(F.concat_ws("_", F.unix_micros("arrived_at"), "message_id")).first()
+        return newest[0] if newest else _BEGINNING
 
 
 class KafkaTopic:
@@ -104,15 +112,15 @@ class KafkaTopic:
     Spark's Kafka writer has no transactions, so a batch that is repeated after a failure is sent twice.
     """
 
-    def __init__(
-        self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] | None = None
-    ):
+    connector = "kafka"
+
+    def __init__(self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] | None = None):
         self.spark = spark
         self._name = name
         self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def read(self, since: datetime | None = None) -> DataFrame:
-        reader = self.spark.read.format("kafka").options(**self._options)
+        reader = self.spark.read.format(self.connector).options(**self._options)
         if since is None:
             reader = reader.option("startingOffsets", "earliest")
         else:
@@ -123,14 +131,14 @@ class KafkaTopic:
 
     def stream(self, start: StartPosition, checkpoint: Folder, batch_limit: int | None = None) -> DataFrame:
         """``batch_limit`` counts messages. The connector notes its start in the stream's own checkpoint."""
-        reader = self.spark.readStream.format("kafka").options(**self._options)
+        reader = self.spark.readStream.format(self.connector).options(**self._options)
         if batch_limit:
             reader = reader.option("maxOffsetsPerTrigger", batch_limit)
         return self._envelope(reader.load(subscribe=self._name, startingOffsets=start))
 
     def publish(self, messages: DataFrame, write_id: str) -> None:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        records.write.format("kafka").options(topic=self._name, **self._options).mode("append").save()
+        records.write.format(self.connector).options(topic=self._name, **self._options).mode("append").save()
 
     @staticmethod
     def _envelope(records: DataFrame) -> DataFrame:
@@ -142,3 +150,13 @@ class KafkaTopic:
             F.col("key").cast("string").alias("msg_key"),
             F.col("value").cast("string").alias("msg_value"),
         )
+
+
+def open_topic(spark: SparkSession, address: str) -> Topic:
+    """The topic at ``kafka://<servers>/<name>``, or else in the folder or file ``address``."""
+    if not address.startswith("kafka://"):
+        return FileTopic(spark, address)
+    servers, _, name = address.removeprefix("kafka://").partition("/")
+    if not servers or not name:
+        raise ValueError(f"Expected kafka://<servers>/<topic>, not {address!r}.")
+    return KafkaTopic(spark, servers, name)

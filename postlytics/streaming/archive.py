@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postlytics.functions.clock import period_start, utc_day
+from postlytics.functions.clock import period_start
 from postlytics.operators.ordering import number_rows
 from postlytics.schemas import STORED_TABLES
+from postlytics.sources.partitioning import ByTime
 from postlytics.sources.scratch import Scratch
 from postlytics.sources.tables import AppendTable, IdSequence
 from postlytics.sources.topics import Topic
@@ -19,7 +20,7 @@ _IDENTITY = ["username", "text", "posted_at"]
 
 def archive_table(spark: SparkSession, path: str) -> AppendTable:
     """The archive, divided by day so that a batch is checked against only the days of its own posts."""
-    return AppendTable(spark, path, f"{STORED_TABLES['raw_posts']}, origin string", utc_day("posted_at"))
+    return AppendTable(spark, path, f"{STORED_TABLES['raw_posts']}, origin string", ByTime("posted_at", "day"))
 
 
 def import_archive(posts: DataFrame, archive: AppendTable) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postlytics.functions.clock import DAY, period_no, utc_day
+from postlytics.functions.clock import DAY, period_no
 from postlytics.operators.alerts import alerts_and_mentions, first_responses, raise_alerts
 from postlytics.operators.authors import (
     SESSION_GAP_SECONDS,
@@ -22,6 +22,7 @@ from postlytics.operators.authors import (
     session_pieces,
 )
 from postlytics.operators.cooldown import apply_cooldown
+from postlytics.sources.partitioning import ByTime
 from postlytics.sources.scratch import Scratch
 from postlytics.sources.tables import AppendTable, KeyedTable, SnapshotTable
 from postlytics.sources.topics import Topic
@@ -30,14 +31,15 @@ from postlytics.streaming.runner import Batch, StreamSettings, start_job
 
 _ARRIVAL = "message_id bigint, username string, arrived_at timestamp"
 _ACCOUNT_EVENT = "message_id bigint, account string, event_time timestamp"
+_BY_EVENT_DAY = ByTime("event_time", "day")
 
 
 def session_piece_table(spark: SparkSession, path: str) -> KeyedTable:
     schema = (
-        "username string, period bigint, first_post_at timestamp, last_post_at timestamp, post_count bigint, "
-        "total_likes bigint"
+        "username string, period_start timestamp, first_post_at timestamp, last_post_at timestamp, "
+        "post_count bigint, total_likes bigint"
     )
-    return KeyedTable(spark, path, schema, ["username", "period"], F.expr(f"period div {DAY // SESSION_GAP_SECONDS}"))
+    return KeyedTable(spark, path, schema, ["username", "period_start"], ByTime("period_start", "day"))
 
 
 def start_sessions(
@@ -114,7 +116,7 @@ def start_negative_streaks(
 
 def response_table(spark: SparkSession, path: str) -> KeyedTable:
     schema = f"{_ACCOUNT_EVENT}, response_message_id bigint, wait_seconds bigint"
-    return KeyedTable(spark, path, schema, ["message_id"], utc_day("event_time"))
+    return KeyedTable(spark, path, schema, ["message_id"], _BY_EVENT_DAY)
 
 
 def start_alert_responses(
@@ -131,9 +133,7 @@ def start_alert_responses(
     """
     if not 0 < max_wait_seconds <= DAY:
         raise ValueError("The waiting time must be between a second and a day.")
-    mention_log = AppendTable(
-        source.spark, settings.path("responses", "mentions"), _ACCOUNT_EVENT, utc_day("event_time")
-    )
+    mention_log = AppendTable(source.spark, settings.path("responses", "mentions"), _ACCOUNT_EVENT, _BY_EVENT_DAY)
     event = mention_log.schema.names
     period = period_no("event_time", max_wait_seconds)
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlytics.functions.text import fingerprint
@@ -11,19 +14,22 @@ from postlytics.sources.tables import AppendTable
 from postlytics.sources.topics import Topic
 from postlytics.streaming.runner import StreamSettings, start_job
 
-_LANES = 1024
 _POST_COLUMNS = ["message_id", "username", "text", "hashtag", "likes", "event_time"]
 
 
 def first_copies(rows: DataFrame, key: str) -> DataFrame:
     """One row per ``key`` for the whole life of a stream, across batches and restarts.
 
-    Streaming deduplication has no map-side step, so a flood of one message would all go to one task. Copies
-    are therefore thinned out in lanes first, and at most one per lane reaches the deciding step. The state
-    holds only keys, never whole rows.
+    Streaming deduplication has no map-side step, so a flood of one message would all go to one task. Each
+    task therefore drops the copies within every Arrow batch before the shuffle. The state holds only keys.
     """
-    in_lanes = rows.withColumn("_lane", F.pmod(F.xxhash64("message_id"), _LANES))
-    return in_lanes.dropDuplicates([key, "_lane"]).dropDuplicates([key]).drop("_lane")
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(key)
+            yield batch.take(pc.index_in(pc.unique(keys), keys))
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
 
 
 def unique_post_table(spark: SparkSession, path: str) -> AppendTable:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postlytics.functions.clock import HOUR, period_no
 from postlytics.operators.hashtags import known_tags, new_hashtags
 from postlytics.operators.reports import top_hashtags
 from postlytics.operators.trends import WINDOW_KEY, trending_moods, trending_windows, with_lateness_limit
+from postlytics.sources.partitioning import ByHash, ByTime
 from postlytics.sources.scratch import Scratch
 from postlytics.sources.tables import AppendTable, KeyedTable, SnapshotTable
 from postlytics.sources.topics import Topic
@@ -44,7 +44,7 @@ def trend_mood_table(spark: SparkSession, path: str) -> KeyedTable:
         "hashtag string, window_start timestamp, post_count bigint, positivo bigint, negativo bigint, "
         "neutro bigint, alert_count bigint"
     )
-    return KeyedTable(spark, path, schema, WINDOW_KEY, period_no("window_start", HOUR))
+    return KeyedTable(spark, path, schema, WINDOW_KEY, ByTime("window_start", "hour"))
 
 
 def start_trend_moods(
@@ -85,7 +85,7 @@ def start_leaderboard(
 
 def new_hashtag_table(spark: SparkSession, path: str, buckets: int = 4) -> KeyedTable:
     schema = "hashtag string, post_count bigint, first_seen timestamp, last_seen timestamp"
-    return KeyedTable(spark, path, schema, ["hashtag"], F.pmod(F.xxhash64("hashtag"), buckets))
+    return KeyedTable(spark, path, schema, ["hashtag"], ByHash("hashtag", buckets))
 
 
 def start_new_hashtags(

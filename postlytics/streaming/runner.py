@@ -19,8 +19,10 @@ _log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.2
 
-# Jobs that accept any lateness never forget a key, so their state is kept on disk and not on the heap.
-_STATE_STORE_DEFAULTS = {
+_STREAM_DEFAULTS = {
+    # A batch is cached only until its sinks are written, too briefly for compression to pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Jobs that accept any lateness never forget a key, so their state is kept on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -96,7 +98,7 @@ def start_job(
 
     messages = source.stream(settings.start_position, checkpoint, settings.batch_limit)
     trigger = {"availableNow": True} if settings.drain else {"processingTime": f"{settings.trigger_seconds} seconds"}
-    with _state_on_disk(source.spark):
+    with _stream_defaults(source.spark):
         return (
             transform(decode_posts(messages))
             .writeStream.queryName(f"{name}-{writer}")
@@ -120,11 +122,11 @@ def supervise(*queries: StreamingQuery) -> None:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state store defaults that the session leaves open. A query copies them as it starts."""
-    open_settings = [key for key in _STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the defaults that the session leaves open. A query copies them as it starts."""
+    open_settings = [key for key in _STREAM_DEFAULTS if spark.conf.get(key, None) is None]
     for key in open_settings:
-        spark.conf.set(key, _STATE_STORE_DEFAULTS[key])
+        spark.conf.set(key, _STREAM_DEFAULTS[key])
     try:
         yield
     finally:

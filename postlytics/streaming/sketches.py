@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from postlytics.functions.clock import DAY, period_no
 from postlytics.operators.sketches import active_authors, frequent_tokens, token_sketches
+from postlytics.sources.partitioning import ByTime
 from postlytics.sources.tables import KeyedTable, SnapshotTable
 from postlytics.sources.topics import Topic
 from postlytics.streaming.runner import Batch, StreamSettings, start_job
@@ -14,7 +14,7 @@ from postlytics.streaming.runner import Batch, StreamSettings, start_job
 
 def active_author_table(spark: SparkSession, path: str) -> KeyedTable:
     schema = "window_start timestamp, post_count bigint, author_count bigint"
-    return KeyedTable(spark, path, schema, ["window_start"], period_no("window_start", 365 * DAY))
+    return KeyedTable(spark, path, schema, ["window_start"], ByTime("window_start", "week"))
 
 
 def start_active_authors(
