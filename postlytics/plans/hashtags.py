@@ -99,7 +99,7 @@ HAVING now.post_count * 24 >= 4 * sum(coalesce(past.post_count, 0))
 
 def hashtag_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tags that are used together, and how much more often than by chance."""
-    return hashtags.tag_pairs(archived_posts(spark, sf_dir))
+    return hashtags.tag_pairs(archived_posts(spark, sf_dir), Scratch(spark))
 
 
 HASHTAG_PAIRS_SQL = f"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from postlytics.models import classifiers, likes, suggestions, topics
 from postlytics.models.forecast import forecast_volume
-from postlytics.operators.sentiment import reviewed_posts
+from postlytics.operators.reviews import reviewed_posts
 from postlytics.plans.inputs import archived_posts, live_posts, stored_topic
 from postlytics.sources.scratch import Scratch
 from postlytics.sources.stored import read_table

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlytics.jobs import maintenance
-from postlytics.operators import sentiment
+from postlytics.operators import reviews, sentiment
 from postlytics.operators.linking import link_posts
 from postlytics.operators.watchlists import label_with_lists
 from postlytics.plans.inputs import archived_posts
@@ -25,7 +25,7 @@ from postlytics.sources.stored import read_table
 
 
 def _reviewed_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return sentiment.reviewed_posts(archived_posts(spark, sf_dir), read_table(spark, sf_dir, "post_reviews"))
+    return reviews.reviewed_posts(archived_posts(spark, sf_dir), read_table(spark, sf_dir, "post_reviews"))
 
 
 def sentiment_rescore_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ GROUP BY word, polarity
 
 def sentiment_rule_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Precision and recall of the word-list rule against human reviews."""
-    return sentiment.rule_accuracy(_reviewed_posts(spark, sf_dir))
+    return reviews.rule_accuracy(_reviewed_posts(spark, sf_dir))
 
 
 SENTIMENT_RULE_ACCURACY_SQL = f"""
@@ -124,7 +124,7 @@ GROUP BY sentiment
 
 def sentiment_word_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The unlisted words that reviews most suggest adding to each list."""
-    return sentiment.word_candidates(_reviewed_posts(spark, sf_dir))
+    return reviews.word_candidates(_reviewed_posts(spark, sf_dir), Scratch(spark))
 
 
 SENTIMENT_WORD_CANDIDATES_SQL = f"""
