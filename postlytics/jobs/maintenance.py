@@ -14,10 +14,9 @@ from postlytics.operators.messages import decode_trends
 from postlytics.operators.sentiment import relabelled_rows
 from postlytics.operators.sketches import daily_author_sketches
 from postlytics.operators.trend_history import apply_newer_windows, compact_changelog, latest_stored_windows
-from postlytics.operators.trends import TrendRule, archive_trends
+from postlytics.operators.trends import WINDOW_KEY, TrendRule, archive_trends
 from postlytics.schemas import STORED_TABLES
 from postlytics.sources.partitioning import ByTime
-from postlytics.sources.scratch import Scratch
 from postlytics.sources.tables import KeyedTable, PartitionedTable
 from postlytics.sources.topics import Topic
 
@@ -78,9 +77,10 @@ def import_trend_rows(trend_rows: DataFrame, table: PartitionedTable) -> None:
 
 def merge_trend_updates(topic: Topic, table: PartitionedTable, since: datetime | None = None) -> None:
     """Merge the topic's last update of each window into the keyed table, unless the table's row is newer."""
-    with Scratch(table.spark) as scratch:
-        windows = scratch.keep(compact_changelog(decode_trends(topic.read(since))))
-        table.merge(windows, lambda stored: apply_newer_windows(stored, windows))
+    windows = compact_changelog(decode_trends(topic.read(since))).selectExpr(
+        *WINDOW_KEY, "post_count AS total_posts", "arrived_at AS updated_at", "'inserted' AS action"
+    )
+    table.merge(windows, apply_newer_windows)
 
 
 def relabelling_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -96,5 +96,4 @@ def import_sentiment_rows(sentiment_rows: DataFrame, table: KeyedTable) -> None:
 
 def rescore_sentiment(table: KeyedTable, lexicon: Lexicon = DEFAULT_LEXICON) -> None:
     """Update the rows that ``lexicon`` labels differently; weeks without such a row are not rewritten."""
-    with Scratch(table.spark) as scratch:
-        table.upsert(scratch.keep(relabelled_rows(table.read(), lexicon).withColumn("changed", F.lit(True))))
+    table.upsert(relabelled_rows(table.read(), lexicon).withColumn("changed", F.lit(True)))

@@ -22,16 +22,17 @@ MAX_VOCABULARY = 1 << 18
 _DIGITS = 6
 
 
-def _features(text: Column) -> Column:
-    """A text's terms, plus the word-list verdict on them, which gives a model a head start on few examples."""
-    return F.array_append(terms(text), F.concat(F.lit("rule:"), sentiment_label(word_balance(terms(text)))))
+def _with_terms(posts: DataFrame) -> DataFrame:
+    """Add the text's ``terms``, and among them the word-list verdict, a head start when examples are few."""
+    verdict = F.concat(F.lit("rule:"), sentiment_label(word_balance(F.col("terms"))))
+    return posts.withColumn("terms", terms("text")).withColumn("terms", F.array_append("terms", verdict))
 
 
 def _examples(labelled: DataFrame, label: Column, classes: int, scratch: Scratch) -> DataFrame:
     """Stored training rows. One empty text per class smooths the prior and keeps unseen classes possible."""
     rows = labelled.select(label.cast("double").alias("label"), "text")
     prior = labelled.sparkSession.range(0, classes, 1, 1).select(F.col("id").cast("double"), F.lit(""))
-    return scratch.keep(rows.union(prior).select("label", _features(F.col("text")).alias("terms")))
+    return scratch.keep(_with_terms(rows.union(prior)).drop("text"))
 
 
 def _fit(examples: DataFrame, classifier: Estimator) -> PipelineModel:
@@ -42,7 +43,7 @@ def _fit(examples: DataFrame, classifier: Estimator) -> PipelineModel:
 
 
 def _with_chances(posts: DataFrame, model: PipelineModel) -> DataFrame:
-    scored = model.transform(posts.where("text IS NOT NULL").withColumn("terms", _features(F.col("text"))))
+    scored = model.transform(_with_terms(posts.where("text IS NOT NULL")))
     return scored.select(*posts.columns, vector_to_array(F.col("probability")).alias("chances"))
 
 

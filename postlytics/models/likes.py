@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.functions.text import terms, without_tags
+from postlytics.operators.skew import HotKeys, salted_join
 from postlytics.sources.scratch import Scratch
 
 # How many average posts each mean starts from. Authors differ far more than words do.
@@ -21,48 +22,58 @@ _TERM_PRIOR_POSTS = 200
 
 @dataclass(frozen=True)
 class LikesModel:
+    """The overall mean, and stored tables of what each ``username`` and each ``term`` adds to it."""
+
     mean: float
     author_effects: DataFrame
     term_effects: DataFrame
 
 
 def liked_posts(posts: DataFrame) -> DataFrame:
-    """The decoded posts with a text and a usable count, with ``log_likes``: the logarithm of 1 plus likes."""
-    return posts.where("text IS NOT NULL AND likes >= 0").withColumn("log_likes", F.log1p("likes"))
-
-
-def _each_term() -> Column:
+    """Decoded posts with a text and a usable count, as ``terms`` and ``log_likes``, the log of 1 plus likes."""
     hashtag = F.concat_ws(":", F.lit("hashtag"), F.lower("hashtag"))
-    return F.explode(F.array_distinct(F.array_append(terms(without_tags("text")), hashtag))).alias("term")
+    return posts.where("text IS NOT NULL AND likes >= 0").select(
+        "message_id",
+        "arrived_at",
+        "username",
+        F.array_distinct(F.array_append(terms(without_tags("text")), hashtag)).alias("terms"),
+        F.log1p("likes").alias("log_likes"),
+    )
 
 
 def train_likes_model(posts: DataFrame, scratch: Scratch) -> LikesModel:
-    """Fit the author effects to :func:`liked_posts`, and then the hashtag and word effects to what is left."""
+    """Fit author effects to stored :func:`liked_posts`, and then hashtag and word effects to what is left."""
 
     def shrunk_mean(residual: Column, prior_posts: int) -> Column:
         return F.sum(residual) / (F.count("*") + prior_posts)
 
-    examples = scratch.keep(posts.select("username", "hashtag", "text", "log_likes"))
-    mean = examples.agg(F.avg("log_likes")).first()[0] or 0.0
+    mean = posts.agg(F.avg("log_likes")).first()[0] or 0.0
     centred = F.col("log_likes") - mean
-    authors = examples.groupBy("username").agg(shrunk_mean(centred, _AUTHOR_PRIOR_POSTS).alias("author_effect"))
+    authors = scratch.keep(
+        posts.groupBy("username").agg(
+            shrunk_mean(centred, _AUTHOR_PRIOR_POSTS).alias("author_effect"), F.count("*").alias("posts")
+        )
+    )
     words = (
-        examples.join(authors, "username", "left")
-        .select((centred - F.zeroifnull("author_effect")).alias("residual"), _each_term())
+        HotKeys(authors, ["username"], F.sum("posts"))
+        .join(posts, authors, "left")
+        .select((centred - F.zeroifnull("author_effect")).alias("residual"), F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(shrunk_mean(F.col("residual"), _TERM_PRIOR_POSTS).alias("term_effect"))
     )
-    return LikesModel(mean, authors, words)
+    return LikesModel(mean, authors.drop("posts"), scratch.keep(words))
 
 
 def predict_likes(posts: DataFrame, model: LikesModel) -> DataFrame:
-    """``predicted_log_likes`` beside the true ``log_likes``. Unseen authors, hashtags and words count as average."""
-    prediction = F.zeroifnull("author_effect") + F.zeroifnull("wording") + model.mean
+    """``predicted_log_likes`` of stored :func:`liked_posts`. Unseen authors and terms count as average."""
+    uses = posts.select("message_id", F.explode("terms").alias("term"))
+    by_terms = salted_join(uses, model.term_effects, ["term"]).selectExpr("message_id", "term_effect AS effect")
+    by_author = salted_join(posts.drop("terms"), model.author_effects, ["username"], "left").select(
+        "message_id", "log_likes", (F.zeroifnull("author_effect") + model.mean).alias("effect")
+    )
+    prediction = F.greatest(F.sum("effect"), F.lit(0.0))
     return (
-        posts.select("message_id", "username", "log_likes", _each_term())
-        .join(model.term_effects, "term", "left")
-        .groupBy("message_id", "username", "log_likes")
-        .agg(F.sum("term_effect").alias("wording"))
-        .join(model.author_effects, "username", "left")
-        .select("message_id", "log_likes", F.greatest(prediction, F.lit(0.0)).alias("predicted_log_likes"))
+        by_author.unionByName(by_terms, allowMissingColumns=True)
+        .groupBy("message_id")
+        .agg(F.max("log_likes").alias("log_likes"), prediction.alias("predicted_log_likes"))
     )

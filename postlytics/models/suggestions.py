@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from postlytics.functions.text import tag_set, terms, without_tags
 from postlytics.operators.ranking import top_per_group
+from postlytics.operators.skew import HotKeys, salted_join
 from postlytics.sources.scratch import Scratch
 
 # Every post counts as holding this word and this tag, which no real one equals. Pairs with them are the
@@ -27,7 +28,8 @@ def _each_word() -> Column:
 def learn_tag_rules(archive: DataFrame, scratch: Scratch, min_gain: float = 0.02, count: int = 3) -> DataFrame:
     """Rules for each word that raises the chance of a tag by at least ``min_gain``, from the tagged posts.
 
-    Tags written in a text are hidden from the model. The ``count`` most used tags apply to every post.
+    Tags written in a text are hidden from the model. The ``count`` most used tags apply to every post. A word's
+    chances add up to the mean number of tags per post, so it has at most that many rules per ``min_gain``.
     """
     tagged = archive.where(F.isnotnull("text") & (F.array_size(tag_set()) > 0))
     counts = scratch.keep(
@@ -39,22 +41,26 @@ def learn_tag_rules(archive: DataFrame, scratch: Scratch, min_gain: float = 0.02
     )
     any_word, any_tag = F.col("word") == _ANY, F.col("hashtag") == _ANY
     all_posts = counts.where(any_word & any_tag).select("count").scalar()
-    tags = counts.where(any_word & ~any_tag).select("hashtag", (F.col("count") / all_posts).alias("base_rate"))
+    tags = counts.where(any_word & ~any_tag).select(
+        "hashtag", F.col("count").alias("tag_posts"), (F.col("count") / all_posts).alias("base_rate")
+    )
     words = counts.where(any_tag & ~any_word).select("word", F.col("count").alias("word_posts"))
 
     # Three extra posts in the divisor keep a word that was seen once from outvoting well-known ones.
+    chance = F.expr("count / (word_posts + 3)")
     gain = F.expr("(count - word_posts * base_rate) / (word_posts + 3)")
-    learned = counts.join(words, "word").join(tags, "hashtag").where(gain >= min_gain).select("word", "hashtag", gain)
+    pairs = HotKeys(words, ["word"], F.sum("word_posts")).join(counts.where(~any_word & ~any_tag), words)
+    rated = HotKeys(tags, ["hashtag"], F.sum("tag_posts")).join(pairs.where(chance >= min_gain), tags)
+    learned = rated.where(gain >= min_gain).select("word", "hashtag", gain)
     popular = tags.orderBy(F.desc("base_rate"), "hashtag").limit(count).select(F.lit(_ANY), "hashtag", "base_rate")
     rules = learned.union(popular).toDF("word", "hashtag", "strength")
-    return rules.withColumn("strength", (F.col("strength") * _SCALE).cast("bigint"))
+    return scratch.keep(rules.withColumn("strength", (F.col("strength") * _SCALE).cast("bigint")))
 
 
 def suggest_tags(posts: DataFrame, rules: DataFrame, count: int = 3) -> DataFrame:
     """The ``count`` tags with the greatest summed strength for each post that has a text."""
     votes = (
-        posts.select("post_id", _each_word())
-        .join(rules, "word")
+        salted_join(posts.select("post_id", _each_word()), rules, ["word"])
         .groupBy("post_id", "hashtag")
         .agg(F.sum("strength").alias("strength"))
     )

@@ -68,11 +68,7 @@ def _median_gaps(posts: DataFrame) -> DataFrame:
 
 
 def session_pieces(posts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Each author's posts summed per period as long as the gap, from a batch or a stream.
-
-    The posts of one period always share a session, so a late post changes just one piece, even if it
-    joins two sessions together.
-    """
+    """Each author's posts summed per period as long as the gap, within which they always share a session."""
     return (
         posts.where("username IS NOT NULL AND event_time IS NOT NULL")
         .groupBy("username", period_start("event_time", gap_seconds).alias("period_start"))
@@ -86,7 +82,7 @@ def session_pieces(posts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
 
 
 def sessions(pieces: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Join :func:`session_pieces` into sessions, which end after more than the gap without a post."""
+    """Join :func:`session_pieces`, also overlapping ones, into sessions that more than the gap separates."""
     measures = [F.sum(name).alias(name) for name in ("post_count", "total_likes")]
     return merge_intervals(pieces, ["username"], "first_post_at", "last_post_at", measures, gap_seconds)
 

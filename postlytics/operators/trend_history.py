@@ -45,15 +45,15 @@ def latest_stored_windows(trend_rows: DataFrame) -> DataFrame:
     )
 
 
-def apply_newer_windows(stored: DataFrame, windows: DataFrame) -> DataFrame:
-    """Merge compacted ``windows`` into keyed ``stored`` rows where they are newer, noting the ``action``."""
-    is_newer = F.col("arrived_at") > F.col("updated_at")
-    takes_update = F.isnotnull("arrived_at") & (F.isnull("updated_at") | is_newer)
+def apply_newer_windows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Merge ``incoming`` into keyed ``stored`` rows where its ``updated_at`` is later, noting the ``action``."""
+    updates = incoming.selectExpr(*WINDOW_KEY, "total_posts AS new_posts", "updated_at AS new_time")
+    takes_update = F.expr("new_time IS NOT NULL AND (updated_at IS NULL OR new_time > updated_at)")
     action = F.when(F.isnull("action"), "inserted").when(takes_update, "updated").otherwise(F.col("action"))
-    return stored.join(windows, WINDOW_KEY, "full").select(
+    return stored.join(updates, WINDOW_KEY, "full").select(
         *WINDOW_KEY,
-        F.when(takes_update, F.col("post_count")).otherwise(F.col("total_posts")).alias("total_posts"),
-        F.greatest("arrived_at", "updated_at").alias("updated_at"),
+        F.when(takes_update, F.col("new_posts")).otherwise(F.col("total_posts")).alias("total_posts"),
+        F.greatest("new_time", "updated_at").alias("updated_at"),
         action.alias("action"),
     )
 

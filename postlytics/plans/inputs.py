@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,14 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from postlytics.operators.messages import decode_posts
 from postlytics.sources.scratch import Scratch
 from postlytics.sources.stored import read_table, table_path
-from postlytics.sources.topics import FileTopic, Topic
+from postlytics.sources.topics import Topic, open_topic
 from postlytics.streaming.runner import StreamSettings, supervise
 
-Table = TypeVar("Table")
 
-
-def stored_topic(spark: SparkSession, sf_dir: str, name: str = "post_messages") -> FileTopic:
-    return FileTopic(spark, table_path(sf_dir, name))
+def stored_topic(spark: SparkSession, sf_dir: str, name: str = "post_messages") -> Topic:
+    """One of the four stored message logs, as a topic that jobs can read or stream."""
+    return open_topic(spark, table_path(sf_dir, name))
 
 
 def live_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -27,10 +25,11 @@ def live_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def archived_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All rows of the post archive."""
     return read_table(spark, sf_dir, "raw_posts")
 
 
-def replay_posts(
+def replay_posts[Table](
     spark: SparkSession,
     sf_dir: str,
     start: Callable[[Topic, Table, StreamSettings], StreamingQuery],

@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlytics.jobs.training import load_model, save_risk_model, save_sentiment_model
 from postlytics.models import classifiers, likes, suggestions, topics
 from postlytics.models.forecast import forecast_volume
-from postlytics.operators.reviews import reviewed_posts
 from postlytics.plans.inputs import archived_posts, live_posts, stored_topic
 from postlytics.sources.scratch import Scratch
 from postlytics.sources.stored import read_table
 from postlytics.streaming.runner import StreamSettings, supervise
 from postlytics.streaming.scoring import risk_table, start_risk_scoring
 
-_log = logging.getLogger(__name__)
-
 ARCHIVE_START = date(2025, 2, 1)
 ARCHIVE_SPLIT = datetime(2025, 2, 22, tzinfo=UTC)
 STREAM_SPLIT = datetime(2025, 3, 1, 3, tzinfo=UTC)
@@ -30,31 +27,28 @@ def _split(rows: DataFrame, time: str, moment: datetime) -> tuple[DataFrame, Dat
 
 def sentiment_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The last week's posts labelled by a model that learned from the human reviews of earlier ones."""
-    workspace = Scratch(spark)
-    reviews = read_table(spark, sf_dir, "post_reviews")
-    earlier, later = _split(archived_posts(spark, sf_dir), "posted_at", ARCHIVE_SPLIT)
-    model = classifiers.train_sentiment_model(reviewed_posts(earlier, reviews))
-    model.save(workspace.path("model"))
-    accuracy = classifiers.sentiment_accuracy(reviewed_posts(later, reviews), model).first()
-    _log.info("Sentiment model saved to %s; held-out accuracy: %s", workspace.path("model"), accuracy.asDict())
-    return classifiers.predict_sentiment(later, model).select("post_id", "sentiment", "confidence")
+    archive, model_dir = archived_posts(spark, sf_dir), Scratch(spark).path("sentiment")
+    save_sentiment_model(archive, read_table(spark, sf_dir, "post_reviews"), ARCHIVE_SPLIT, model_dir)
+    later = archive.where(F.col("posted_at") >= ARCHIVE_SPLIT).select("post_id", "text")
+    return classifiers.predict_sentiment(later, load_model(spark, model_dir)).drop("text")
 
 
 def sensitive_model_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The risk of each post in the stream's last hour, by a saved model of what the source flagged before."""
     workspace = Scratch(spark)
-    earlier, _ = _split(live_posts(spark, sf_dir), "arrived_at", STREAM_SPLIT)
-    classifiers.train_risk_model(earlier).save(workspace.path("model"))
-    table = risk_table(spark, workspace.path("risks"))
+    save_risk_model(live_posts(spark, sf_dir), STREAM_SPLIT, workspace.path("risk"))
+    model = load_model(spark, workspace.path("risk"))
+    table = risk_table(spark, workspace.path("output"))
     settings = StreamSettings.replay(workspace.path("checkpoints"))
-    supervise(start_risk_scoring(stored_topic(spark, sf_dir), workspace.path("model"), table, settings, STREAM_SPLIT))
+    supervise(start_risk_scoring(stored_topic(spark, sf_dir), model, table, settings, STREAM_SPLIT))
     return table.read()
 
 
 def likes_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The likes expected of each post in the stream's last hour, as a yardstick for unusual engagement."""
-    earlier, later = _split(likes.liked_posts(live_posts(spark, sf_dir)), "arrived_at", STREAM_SPLIT)
-    return likes.predict_likes(later, likes.train_likes_model(earlier, Scratch(spark)))
+    scratch = Scratch(spark)
+    earlier, later = _split(scratch.keep(likes.liked_posts(live_posts(spark, sf_dir))), "arrived_at", STREAM_SPLIT)
+    return likes.predict_likes(later, likes.train_likes_model(earlier, scratch))
 
 
 def hashtag_volume_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:

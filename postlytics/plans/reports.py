@@ -16,12 +16,12 @@ from postlytics.plans.inputs import stored_topic
 from postlytics.plans.shared_sql import SENTIMENT_EVENTS, TREND_UPDATES
 from postlytics.sources.scratch import Scratch
 from postlytics.sources.stored import read_table
-from postlytics.sources.topics import FileTopic
+from postlytics.sources.topics import Topic
 
 REFRESH_TIMES = (datetime(2025, 2, 15, tzinfo=UTC), datetime(2025, 2, 28, 23, tzinfo=UTC), None)
 
 
-def _history(spark: SparkSession, sf_dir: str) -> tuple[FileTopic, FileTopic]:
+def _history(spark: SparkSession, sf_dir: str) -> tuple[Topic, Topic]:
     return stored_topic(spark, sf_dir, "trend_messages"), stored_topic(spark, sf_dir, "sentiment_messages")
 
 

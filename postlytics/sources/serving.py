@@ -20,11 +20,11 @@ _TREND_ROW = (
     "created_at timestamp"
 )
 _SENTIMENT_ROW = (
-    "analysis_id bigint, username string, hashtag string, text string, sentiment string, score double, "
-    "confidence double, scored_at timestamp, created_at timestamp"
+    "analysis_id bigint, post_id bigint, username string, hashtag string, text string, sentiment string, "
+    "score double, confidence double, scored_at timestamp, created_at timestamp"
 )
 _ALERT_ROW = (
-    "alert_id bigint, username string, text string, alert_reason string, event_time timestamp, "
+    "alert_id bigint, user_id string, username string, text string, alert_reason string, event_time timestamp, "
     "alerted_at timestamp, created_at timestamp"
 )
 _NOTIFICATION = (
@@ -184,6 +184,6 @@ def embedded_database(spark: SparkSession) -> Database:
     """
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError(f"Set {DATABASE_SETTINGS}url to a database that every executor can reach.")
-    # Derby would otherwise leave a log file in the working directory.
-    spark._jvm.System.setProperty("derby.stream.error.field", "java.lang.System.err")
+    # Derby would otherwise leave a log file in the working directory. Its errors still arrive as exceptions.
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     return Database(spark, f"jdbc:derby:memory:postlytics{uuid.uuid4().hex};create=true")

@@ -213,16 +213,25 @@ class PartitionedTable(_ParquetTable):
             replaced = written.union(self._names(self.folder)) if partitions is None else set(partitions)
             if not written <= replaced:
                 raise ValueError(f"Rows lie outside the replaced partitions, in {sorted(written - replaced)}.")
-            for name in sorted(replaced):
-                self._versions.install(self._partition(staged, name).create(), self._partition(self.folder, name))
+            self._install(staged, replaced)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite only the partitions that ``changes`` touch, as ``combine(their current rows)``.
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Add ``rows``. A partition that exists already becomes ``combine(its rows, its new rows)``.
 
-        ``changes`` is evaluated more than once, so it should be cached or stored.
+        ``rows`` is evaluated once, and partitions without new rows are neither read nor rewritten.
         """
-        touched = self.partitions_of(changes) if self.folder.exists() else None
-        self.replace(combine(self.read(touched)), touched)
+        with staging(self.folder) as staged:
+            self._write(rows, staged)
+            touched = set(self._names(staged))
+            existing = touched.intersection(self._names(self.folder))
+            if existing:
+                new_rows = self._scan([self._partition(staged, name) for name in existing])
+                self.replace(combine(self.read(existing), new_rows), existing)
+            self._install(staged, touched - existing)
+
+    def _install(self, staged: OwnedFolder, names: Collection[str]) -> None:
+        for name in sorted(names):
+            self._versions.install(self._partition(staged, name).create(), self._partition(self.folder, name))
 
     def _names(self, parent: Folder) -> list[str]:
         return parent.values(self._partitioning.key)
@@ -240,5 +249,4 @@ class KeyedTable(PartitionedTable):
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, whose keys must be distinct and not null, over any rows with the same keys."""
-        rows = self._conform(rows)
-        self.merge(rows, lambda current: current.join(rows, self._keys, "left_anti").unionByName(rows))
+        self.merge(rows, lambda old, new: old.join(new, self._keys, "left_anti").unionByName(new))

@@ -90,7 +90,7 @@ class FileTopic:
         self._offsets.append(with_envelope, write_id)
 
     def _stream_path(self) -> str:
-        folder = self.log.folder.create()
+        folder = self.log.folder
         if folder.file_size() is None:
             return folder.path
         # The file source accepts a single file only when it is named by a pattern.
@@ -152,9 +152,14 @@ class KafkaTopic:
         )
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://<servers>/<name>``, or else in the folder or file ``address``."""
+def open_topic(spark: SparkSession, address: str, must_exist: bool = True) -> Topic:
+    """The topic at ``kafka://<servers>/<name>``, or else in the folder or file ``address``.
+
+    A missing folder is an error by default, because a mistyped path would otherwise pass for an empty topic.
+    """
     if not address.startswith("kafka://"):
+        if must_exist and not Folder(spark, address).exists():
+            raise FileNotFoundError(f"There is no topic at {address}.")
         return FileTopic(spark, address)
     servers, _, name = address.removeprefix("kafka://").partition("/")
     if not servers or not name:

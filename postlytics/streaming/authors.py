@@ -34,27 +34,28 @@ _ACCOUNT_EVENT = "message_id bigint, account string, event_time timestamp"
 _BY_EVENT_DAY = ByTime("event_time", "day")
 
 
-def session_piece_table(spark: SparkSession, path: str) -> KeyedTable:
-    schema = (
-        "username string, period_start timestamp, first_post_at timestamp, last_post_at timestamp, "
-        "post_count bigint, total_likes bigint"
-    )
-    return KeyedTable(spark, path, schema, ["username", "period_start"], ByTime("period_start", "day"))
+def session_piece_table(spark: SparkSession, path: str) -> AppendTable:
+    """The output of :func:`start_sessions`."""
+    schema = "username string, first_post_at timestamp, last_post_at timestamp, post_count bigint, total_likes bigint"
+    return AppendTable(spark, path, schema)
 
 
 def start_sessions(
-    source: Topic, pieces: KeyedTable, settings: StreamSettings, gap_seconds: int = SESSION_GAP_SECONDS
+    source: Topic, pieces: AppendTable, settings: StreamSettings, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> StreamingQuery:
-    """Keep the pieces up to date that :func:`postlytics.operators.authors.sessions` joins into sessions.
+    """Append each batch's pieces of sessions, which :func:`postlytics.operators.authors.sessions` joins up.
 
-    Spark's session windows need a watermark or rewrite all sessions with each batch. Pieces accept any
-    lateness, and a batch rewrites only those it touches.
+    Spark's session windows either drop late posts or rewrite all sessions with each batch. Pieces accept any
+    lateness without state, and a batch costs the same however long the job has run.
     """
 
     def transform(posts: DataFrame) -> DataFrame:
-        return session_pieces(posts, gap_seconds)
+        return posts.select("username", "event_time", "likes").dropna(subset=["username", "event_time"])
 
-    return start_job("sessions", source, settings, transform, lambda batch: pieces.upsert(batch.rows), "update")
+    def write(batch: Batch) -> None:
+        pieces.append(session_pieces(batch.rows, gap_seconds), batch.write_id)
+
+    return start_job("sessions", source, settings, transform, write)
 
 
 def cooldown_table(spark: SparkSession, path: str) -> AppendTable:

@@ -48,6 +48,7 @@ def alert_table_rows(alerts: DataFrame, alerted_at: Column) -> DataFrame:
     """Alerts as rows of the alert table. The message's id is the row's, so a repeated batch gets the same."""
     return alerts.select(
         F.col("message_id").alias("alert_id"),
+        F.lit(None).cast("string").alias("user_id"),
         "username",
         "text",
         "alert_reason",
@@ -84,18 +85,19 @@ def start_sentiment(
 ) -> StreamingQuery:
     """Label every post that has a text, append it to the sentiment table and publish it."""
 
+    def transform(posts: DataFrame) -> DataFrame:
+        return label_posts(posts.select("message_id", "arrived_at", "username", "hashtag", "text"), rules.lexicon)
+
     def write(batch: Batch) -> None:
         table_columns = {
             "analysis_id": F.col("message_id"),
+            "post_id": F.lit(None),
             "scored_at": rules.write_time(),
             "created_at": F.current_timestamp(),
         }
         outputs.sentiment_table.append(batch.rows.withColumns(table_columns), batch.write_id)
         outputs.sentiment_topic.publish(batch.rows.select(sentiment_message()), batch.write_id)
 
-    def transform(posts: DataFrame) -> DataFrame:
-        return label_posts(posts.select("message_id", "arrived_at", "username", "hashtag", "text"), rules.lexicon)
-
     return start_job("sentiment", source, settings, transform, write)
 
 

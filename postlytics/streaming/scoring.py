@@ -16,14 +16,14 @@ from postlytics.streaming.runner import StreamSettings, start_job
 
 
 def risk_table(spark: SparkSession, path: str) -> AppendTable:
+    """The output of :func:`start_risk_scoring`."""
     return AppendTable(spark, path, "message_id bigint, risk double")
 
 
 def start_risk_scoring(
-    source: Topic, model_path: str, table: AppendTable, settings: StreamSettings, since: datetime | None = None
+    source: Topic, model: PipelineModel, table: AppendTable, settings: StreamSettings, since: datetime | None = None
 ) -> StreamingQuery:
     """Append the risk of every post with a text; ``since`` skips the messages that the model learned from."""
-    model = PipelineModel.read().session(source.spark).load(model_path)
 
     def transform(posts: DataFrame) -> DataFrame:
         unseen = posts if since is None else posts.where(F.col("arrived_at") >= since)
