@@ -30,6 +30,7 @@ def _posted_around(archive: DataFrame, days: Collection[date], overhang_seconds:
 
 
 def backfill_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The output of :func:`backfill_trends`."""
     schema = "size_seconds int, hashtag string, window_start timestamp, window_end timestamp, post_count bigint"
     return PartitionedTable(spark, path, schema, ByTime("window_start", "day"), keep=0)
 
@@ -52,6 +53,7 @@ def backfill_trends(
 
 
 def author_sketch_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The output of :func:`save_author_sketches`."""
     schema = "hashtag string, day_start timestamp, post_count bigint, authors binary"
     return PartitionedTable(spark, path, schema, ByTime("day_start", "day"), keep=0)
 

@@ -28,6 +28,7 @@ def _stack(tables: list[DataFrame]) -> DataFrame:
 
 
 def clean_post_table(spark: SparkSession, path: str) -> SnapshotTable:
+    """Where :func:`quarantine_posts` puts the faultless posts."""
     schema = (
         "message_id bigint, username string, text string, hashtag string, likes int, event_time timestamp, "
         "sensitive string"
@@ -36,6 +37,7 @@ def clean_post_table(spark: SparkSession, path: str) -> SnapshotTable:
 
 
 def quarantine_table(spark: SparkSession, path: str) -> SnapshotTable:
+    """Where :func:`quarantine_posts` puts each faulty message, with all its faults."""
     return SnapshotTable(spark, path, "message_id bigint, faults array<string>, msg_value string", keep=0)
 
 
@@ -56,6 +58,7 @@ def quarantine_posts(messages: DataFrame, clean: SnapshotTable, quarantine: Snap
 
 
 def difference_table(spark: SparkSession, path: str) -> SnapshotTable:
+    """The output of :func:`reconcile_sinks`. Columns that a product does not compare are null."""
     schema = (
         "product string, hashtag string, window_start timestamp, post_count bigint, username string, "
         "text string, sentiment string, topic_rows bigint, table_rows bigint"

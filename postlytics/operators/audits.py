@@ -79,6 +79,22 @@ def offset_audit(messages: DataFrame) -> DataFrame:
     return spans.drop("block").join(repeats, log)
 
 
+def key_load(messages: DataFrame) -> DataFrame:
+    """The size of each ``topic`` and ``partition_no``, and the share of it that its busiest key takes."""
+    log = ["topic", "partition_no"]
+    keys = messages.groupBy(*log, "msg_key").agg(
+        F.count("*").alias("messages"), F.sum(F.octet_length("msg_value")).alias("bytes")
+    )
+    busiest = F.min(F.when(F.isnotnull("msg_key"), F.struct((-F.col("messages")).alias("negated"), "msg_key")))
+    return keys.groupBy(*log).agg(
+        F.sum("messages").alias("message_count"),
+        F.zeroifnull(F.sum("bytes")).alias("value_bytes"),
+        F.count("msg_key").alias("key_count"),
+        busiest.msg_key.alias("busiest_key"),
+        (F.zeroifnull(-busiest.negated) / F.sum("messages")).alias("busiest_share"),
+    )
+
+
 def lateness_audit(
     posts: DataFrame, scratch: Scratch, limits_seconds: Sequence[int] = (0, 10, 60, 600, 3600)
 ) -> DataFrame:

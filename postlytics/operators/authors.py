@@ -1,4 +1,4 @@
-"""What authors do over time: profiles, sessions and streaks of negative posts."""
+"""What authors do over time: profiles, repeated texts, sessions and streaks of negative posts."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from postlytics.functions.clock import HOUR, period_no, period_start
 from postlytics.functions.sentiment import DEFAULT_LEXICON, Lexicon, sentiment_score
-from postlytics.functions.text import fingerprint
 from postlytics.operators.intervals import merge_intervals
 from postlytics.operators.ordering import with_preceding
 from postlytics.operators.ranking import top_per_group
@@ -24,13 +23,13 @@ def activity_profiles(posts: DataFrame, scratch: Scratch, lexicon: Lexicon = DEF
             "username",
             "hashtag",
             "event_time",
-            fingerprint("text").alias("text_id"),
+            "text",
             sentiment_score("text", lexicon).alias("score"),
         )
     )
     volume = facts.groupBy("username").agg(
         F.count("*").alias("post_count"),
-        F.count_distinct("text_id").alias("distinct_texts"),
+        F.count_distinct("text").alias("distinct_texts"),
         F.avg("score").alias("mean_score"),
     )
     favourites = (
@@ -67,6 +66,23 @@ def _median_gaps(posts: DataFrame) -> DataFrame:
     )
 
 
+def repeated_texts(posts: DataFrame, window_seconds: int = 300, threshold: int = 5) -> DataFrame:
+    """Texts posted more than ``threshold`` times in one tumbling window, and by how many authors.
+
+    Messages with the same author, text and timestamp are resends of one post and count once.
+    """
+    originals = (
+        posts.where("username IS NOT NULL AND text != '' AND event_time IS NOT NULL")
+        .select("text", period_start("event_time", window_seconds).alias("window_start"), "username", "raw_timestamp")
+        .distinct()
+    )
+    return (
+        originals.groupBy("text", "window_start")
+        .agg(F.count("*").alias("post_count"), F.count_distinct("username").alias("author_count"))
+        .where(F.col("post_count") > threshold)
+    )
+
+
 def session_pieces(posts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each author's posts summed per period as long as the gap, within which they always share a session."""
     return (

@@ -44,6 +44,8 @@ def running_max(
     ``order`` should tell all rows of a key apart, so that even equal times can be split between tasks.
     """
     sliced = scratch.keep(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+    # Placed by number, because hashing would give some tasks several slices and others none.
+    one_per_task = sliced.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _SLICE)
     key = F.struct(F.lit(0).alias("_any"), *keys)
 
     # Only the greatest key so far can reach into a later slice, so one maximum per slice carries enough.
@@ -51,7 +53,7 @@ def running_max(
     carried = tails.select(_SLICE, _over_earlier_slices(F.max("tail")).alias("_carried"))
 
     so_far = Window.partitionBy(_SLICE, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within = sliced.withColumn(name, F.max(value).over(so_far)).join(F.broadcast(carried), _SLICE)
+    within = one_per_task.withColumn(name, F.max(value).over(so_far)).join(F.broadcast(carried), _SLICE)
     from_before = F.when(F.col("_carried.key") == key, F.col("_carried")[value])
     return within.withColumn(name, F.greatest(name, from_before)).drop(_SLICE, "_carried")
 

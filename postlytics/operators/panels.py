@@ -1,6 +1,7 @@
 """The dashboard's panels, as queries over the serving tables.
 
-``as_of`` is the moment a panel is drawn for; it defaults to now and should carry a time zone.
+``as_of`` is the moment a panel is drawn for; it defaults to now and should carry a time zone. ``span`` is
+how far back the panel looks; with None it shows all time.
 """
 
 from __future__ import annotations
@@ -20,12 +21,12 @@ from postlytics.sources.scratch import Scratch
 DEFAULT_RANGE = timedelta(hours=1)
 
 
-def _recent(rows: DataFrame, time: str, as_of: datetime | None, span: timedelta) -> DataFrame:
-    return rows.where(F.col(time) >= (as_of or datetime.now(UTC)) - span)
+def _recent(rows: DataFrame, time: str, as_of: datetime | None, span: timedelta | None) -> DataFrame:
+    return rows if span is None else rows.where(F.col(time) >= (as_of or datetime.now(UTC)) - span)
 
 
 def top_trend_rows(
-    trend_rows: DataFrame, as_of: datetime | None = None, span: timedelta = DEFAULT_RANGE, count: int = 10
+    trend_rows: DataFrame, as_of: datetime | None = None, span: timedelta | None = DEFAULT_RANGE, count: int = 10
 ) -> DataFrame:
     """The biggest recent trend rows as stored, so one hashtag may fill several places."""
     recent = _recent(trend_rows, "window_start", as_of, span).select(
@@ -35,7 +36,7 @@ def top_trend_rows(
 
 
 def recent_sentiment(
-    sentiment_rows: DataFrame, as_of: datetime | None = None, span: timedelta = DEFAULT_RANGE
+    sentiment_rows: DataFrame, as_of: datetime | None = None, span: timedelta | None = DEFAULT_RANGE
 ) -> DataFrame:
     """Recent rows per stored label, placed from the most to the least frequent."""
     counts = (
@@ -48,18 +49,19 @@ def recent_sentiment(
 
 
 def window_volume(
-    trend_rows: DataFrame, scratch: Scratch, as_of: datetime | None = None, span: timedelta = DEFAULT_RANGE
+    trend_rows: DataFrame, scratch: Scratch, as_of: datetime | None = None, span: timedelta | None = DEFAULT_RANGE
 ) -> DataFrame:
     """One point per trend row that starts in the range, numbered in drawing order by ``point_no``."""
     as_of = as_of or datetime.now(UTC)
-    points = trend_rows.where(F.col("window_start").between(as_of - span, as_of)).select(
+    in_range = _recent(trend_rows, "window_start", as_of, span).where(F.col("window_start") <= as_of)
+    points = in_range.select(
         "trend_id", "hashtag", F.col("window_start").alias("time"), F.col("total_posts").cast("bigint")
     )
     return number_rows(points, ["time", F.asc_nulls_last("hashtag"), "trend_id"], "point_no", scratch)
 
 
 def latest_alerts(
-    alert_rows: DataFrame, as_of: datetime | None = None, span: timedelta = DEFAULT_RANGE, count: int = 20
+    alert_rows: DataFrame, as_of: datetime | None = None, span: timedelta | None = DEFAULT_RANGE, count: int = 20
 ) -> DataFrame:
     """The newest recent alerts, each with the ``shown_count`` for the panel's footer."""
     newest = top(_recent(alert_rows, "alerted_at", as_of, span), [F.desc("alerted_at"), F.desc("alert_id")], count)

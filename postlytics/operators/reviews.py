@@ -1,10 +1,13 @@
-"""What human reviews say about the sentiment rule and its word lists."""
+"""What human reviews say about the sentiment and alert rules and their lists."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlytics.functions.alerts import SENSITIVE_PHRASES, holds_phrase
 from postlytics.functions.sentiment import DEFAULT_LEXICON, LABELS, NEGATIVE, POSITIVE, Lexicon, label_counts
 from postlytics.functions.text import distinct_tokens
 from postlytics.operators.ranking import top_per_group
@@ -48,6 +51,33 @@ def rule_accuracy(reviewed: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> Da
     )
 
 
+def phrase_accuracy(archive: DataFrame, reviews: DataFrame, phrases: Sequence[str] = SENSITIVE_PHRASES) -> DataFrame:
+    """Precision and recall of each alert phrase, and of ``any phrase``, on posts whose reviews have a majority."""
+    verdicts = (
+        reviews.select("review_id", "post_id", "is_sensitive")
+        .distinct()
+        .groupBy("post_id")
+        .agg(F.expr("count_if(is_sensitive) - count_if(NOT is_sensitive) AS lead"))
+        .where("lead != 0")
+    )
+    is_sensitive = F.col("lead") > 0
+
+    def tally(name: str, matches: Column) -> Column:
+        confirmed = F.count_if(matches & is_sensitive)
+        return F.struct(
+            F.lit(name).alias("phrase"),
+            F.count_if(matches).alias("matched_posts"),
+            confirmed.alias("confirmed_posts"),
+            F.try_divide(confirmed, F.count_if(matches)).alias("phrase_precision"),
+            F.try_divide(confirmed, F.count_if(is_sensitive)).alias("phrase_recall"),
+        )
+
+    tallies = [tally(phrase, F.lower("text").contains(phrase)) for phrase in phrases]
+    judged = archive.where("text IS NOT NULL").join(verdicts, "post_id")
+    totals = judged.agg(F.array(*tallies, tally("any phrase", holds_phrase(phrases))).alias("tallies"))
+    return totals.select(F.inline("tallies"))
+
+
 def word_candidates(
     reviewed: DataFrame, scratch: Scratch, lexicon: Lexicon = DEFAULT_LEXICON, min_posts: int = 5, count: int = 25
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlytics.operators import alerts
 from postlytics.operators.linking import resolve_authors
+from postlytics.operators.reviews import phrase_accuracy
 from postlytics.operators.watchlists import screen_posts
 from postlytics.plans.inputs import archived_posts, live_posts, replay_posts
 from postlytics.plans.shared_sql import ALERT_ROWS, ARCHIVE, MENTIONS, PHRASES, POSTS
@@ -73,6 +74,28 @@ GROUP BY trigger_name
 """
 
 
+def alert_phrase_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often human reviews confirm each alert phrase, and how many of the sensitive posts it finds."""
+    return phrase_accuracy(archived_posts(spark, sf_dir), read_table(spark, sf_dir, "post_reviews"))
+
+
+ALERT_PHRASE_ACCURACY_SQL = f"""
+WITH judged AS (
+    SELECT [listed FOR listed IN {PHRASES} IF contains(lower(text), listed)] AS found, share > 0.5 AS is_sensitive
+    FROM raw_posts
+    JOIN (SELECT post_id, avg(is_sensitive::INTEGER) AS share FROM (SELECT DISTINCT * FROM post_reviews)
+          GROUP BY post_id) USING (post_id)
+    WHERE text IS NOT NULL AND share <> 0.5)
+SELECT phrase, count(*) FILTER (matches) AS matched_posts,
+       count(*) FILTER (matches AND is_sensitive) AS confirmed_posts,
+       confirmed_posts / nullif(matched_posts, 0) AS phrase_precision,
+       confirmed_posts / nullif(count(*) FILTER (is_sensitive), 0) AS phrase_recall
+FROM (SELECT *, if(phrase = 'any phrase', len(found) > 0, list_contains(found, phrase)) AS matches
+      FROM (SELECT unnest({PHRASES} || ['any phrase']) AS phrase) LEFT JOIN judged ON true)
+GROUP BY phrase
+"""
+
+
 def alert_author_context(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each alert with its author's activity and mood in the half hour before."""
     return alerts.author_context(live_posts(spark, sf_dir), Scratch(spark))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.jobs import quality
-from postlytics.operators.audits import lateness_audit, offset_audit, schema_drift
+from postlytics.operators.audits import key_load, lateness_audit, offset_audit, schema_drift
 from postlytics.plans.inputs import live_posts
 from postlytics.plans.shared_sql import POSTS, SENTIMENT_EVENTS, TREND_ROWS, TREND_UPDATES, objects
 from postlytics.sources.scratch import Scratch
@@ -22,6 +22,11 @@ _SINKS = {
 }
 
 
+def _all_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    logs = [read_table(spark, sf_dir, topic).withColumn("topic", F.lit(topic)) for topic in _TOPICS]
+    return reduce(DataFrame.unionByName, logs)
+
+
 def posts_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per fault of each message that validation set aside instead of passing it on."""
     workspace = Scratch(spark)
@@ -78,8 +83,7 @@ SINKS_RECONCILE_SQL = " UNION ALL ".join(
 
 def topic_offset_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lost messages and resends in every partition of the four topics."""
-    logs = [read_table(spark, sf_dir, topic).withColumn("topic", F.lit(topic)) for topic in _TOPICS]
-    return offset_audit(reduce(DataFrame.unionByName, logs))
+    return offset_audit(_all_messages(spark, sf_dir))
 
 
 TOPIC_OFFSET_AUDIT_SQL = " UNION ALL ".join(
@@ -98,6 +102,24 @@ TOPIC_OFFSET_AUDIT_SQL = " UNION ALL ".join(
 )
 
 
+def topic_key_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How evenly keying by author or hashtag loads the partitions of the four topics."""
+    return key_load(_all_messages(spark, sf_dir))
+
+
+TOPIC_KEY_LOAD_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{topic}' AS topic, partition_no, count(*) AS message_count,
+           coalesce(sum(strlen(msg_value)), 0)::BIGINT AS value_bytes, count(DISTINCT msg_key) AS key_count,
+           first(msg_key ORDER BY own_messages DESC, msg_key) AS busiest_key,
+           max(own_messages) / count(*) AS busiest_share
+    FROM (SELECT *, count(msg_key) OVER (PARTITION BY partition_no, msg_key) AS own_messages FROM {topic})
+    GROUP BY partition_no
+    """
+    for topic in _TOPICS
+)
+
+
 def late_posts_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many posts each candidate lateness limit of the trend job would put at risk."""
     return lateness_audit(live_posts(spark, sf_dir), Scratch(spark))

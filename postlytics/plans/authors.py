@@ -26,6 +26,19 @@ GROUP BY username
 """
 
 
+def repeated_text_campaigns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Texts posted more than five times in five minutes; with few authors behind one, it is being pushed."""
+    return authors.repeated_texts(live_posts(spark, sf_dir))
+
+
+REPEATED_TEXT_CAMPAIGNS_SQL = f"""
+SELECT text, time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start,
+       count(DISTINCT (username, raw_timestamp)) AS post_count, count(DISTINCT username) AS author_count
+FROM {POSTS} WHERE username IS NOT NULL AND text <> '' AND event_time IS NOT NULL
+GROUP BY text, window_start HAVING post_count > 5
+"""
+
+
 def author_sessions_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each author's streamed posts grouped into sessions that five quiet minutes end."""
     return authors.sessions(replay_posts(spark, sf_dir, start_sessions, session_piece_table))

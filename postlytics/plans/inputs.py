@@ -38,5 +38,5 @@ def replay_posts[Table](
     """Stream the whole post topic through a job into a new table, and return that table's rows."""
     workspace = Scratch(spark)
     table = open_table(spark, workspace.path("output"))
-    supervise(start(stored_topic(spark, sf_dir), table, StreamSettings.replay(workspace.path("checkpoints"))))
+    supervise([start(stored_topic(spark, sf_dir), table, StreamSettings.replay(workspace.path("checkpoints")))])
     return table.read()

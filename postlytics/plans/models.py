@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,9 @@ from pyspark.sql import functions as F
 from postlytics.jobs.training import load_model, save_risk_model, save_sentiment_model
 from postlytics.models import classifiers, likes, suggestions, topics
 from postlytics.models.forecast import forecast_volume
-from postlytics.plans.inputs import archived_posts, live_posts, stored_topic
+from postlytics.plans.inputs import archived_posts, live_posts, replay_posts
 from postlytics.sources.scratch import Scratch
 from postlytics.sources.stored import read_table
-from postlytics.streaming.runner import StreamSettings, supervise
 from postlytics.streaming.scoring import risk_table, start_risk_scoring
 
 ARCHIVE_START = date(2025, 2, 1)
@@ -35,13 +35,10 @@ def sentiment_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sensitive_model_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The risk of each post in the stream's last hour, by a saved model of what the source flagged before."""
-    workspace = Scratch(spark)
-    save_risk_model(live_posts(spark, sf_dir), STREAM_SPLIT, workspace.path("risk"))
-    model = load_model(spark, workspace.path("risk"))
-    table = risk_table(spark, workspace.path("output"))
-    settings = StreamSettings.replay(workspace.path("checkpoints"))
-    supervise(start_risk_scoring(stored_topic(spark, sf_dir), model, table, settings, STREAM_SPLIT))
-    return table.read()
+    model_dir = Scratch(spark).path("risk")
+    save_risk_model(live_posts(spark, sf_dir), STREAM_SPLIT, model_dir)
+    start = partial(start_risk_scoring, model=load_model(spark, model_dir), since=STREAM_SPLIT)
+    return replay_posts(spark, sf_dir, start, risk_table)
 
 
 def likes_model(spark: SparkSession, sf_dir: str) -> DataFrame:

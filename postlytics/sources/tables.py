@@ -17,6 +17,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from postlytics.sources.folders import Folder, OwnedFolder, staging
 from postlytics.sources.partitioning import ByTime, Partitioning
 
+# A rebalanced write shares each partition among at least this many tasks, and among more if it is large.
+_MIN_WRITERS = 8
+
 
 def new_write_id() -> str:
     """A name for a one-off append. Streams derive theirs from the batch number instead."""
@@ -61,8 +64,10 @@ class _ParquetTable:
             return
         key = self._partitioning.key
         rows = rows.withColumn(key, self._partitioning.value())
-        # Rebalancing gives small partitions one file each and still spreads a hot one over many tasks.
-        (rows.hint("rebalance", key) if self._rebalance else rows).write.partitionBy(key).parquet(target.path)
+        if self._rebalance:
+            writer = F.pmod(F.xxhash64(*self.schema.names), _MIN_WRITERS)
+            rows = rows.withColumn("_writer", writer).hint("rebalance", key, "_writer").drop("_writer")
+        rows.write.partitionBy(key).parquet(target.path)
 
     def _scan(self, folders: Sequence[Folder], *folder_keys: str) -> DataFrame:
         schema = StructType([*self.schema, *(StructField(key, StringType()) for key in folder_keys)])

@@ -59,6 +59,7 @@ def start_sessions(
 
 
 def cooldown_table(spark: SparkSession, path: str) -> AppendTable:
+    """The output of :func:`start_cooldown`."""
     return AppendTable(spark, path, "message_id bigint, username string, notified boolean, covered_by bigint")
 
 
@@ -91,6 +92,7 @@ def start_cooldown(
 
 
 def streak_table(spark: SparkSession, path: str) -> AppendTable:
+    """The output of :func:`start_negative_streaks`."""
     return AppendTable(spark, path, "message_id bigint, username string, first_message_id bigint, raised_at timestamp")
 
 
@@ -116,6 +118,7 @@ def start_negative_streaks(
 
 
 def response_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The output of :func:`start_alert_responses`."""
     schema = f"{_ACCOUNT_EVENT}, response_message_id bigint, wait_seconds bigint"
     return KeyedTable(spark, path, schema, ["message_id"], _BY_EVENT_DAY)
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -149,9 +148,4 @@ def run_streams(
     jobs: Sequence[str] = tuple(CORE_JOBS),
 ) -> None:
     """Run the named core streams side by side until all finish; the first error stops them all."""
-    with ExitStack() as cleanup:
-        queries = []
-        for job in jobs:
-            queries.append(CORE_JOBS[job](source, outputs, settings, rules))
-            cleanup.callback(queries[-1].stop)
-        supervise(*queries)
+    supervise(CORE_JOBS[job](source, outputs, settings, rules) for job in jobs)

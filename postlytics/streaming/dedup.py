@@ -33,6 +33,7 @@ def first_copies(rows: DataFrame, key: str) -> DataFrame:
 
 
 def unique_post_table(spark: SparkSession, path: str) -> AppendTable:
+    """The output of :func:`start_dedup`."""
     schema = "message_id bigint, username string, text string, hashtag string, likes int, event_time timestamp"
     return AppendTable(spark, path, schema)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postlytics.functions.clock import MINUTE
 from postlytics.operators.hashtags import known_tags, new_hashtags
 from postlytics.operators.reports import top_hashtags
 from postlytics.operators.trends import WINDOW_KEY, trending_moods, trending_windows, with_lateness_limit
@@ -18,17 +19,18 @@ from postlytics.streaming.runner import Batch, StreamSettings, start_job
 
 
 def closed_window_table(spark: SparkSession, path: str) -> AppendTable:
+    """The output of :func:`start_closed_windows`."""
     return AppendTable(spark, path, "hashtag string, window_start timestamp, window_end timestamp, post_count bigint")
 
 
 def start_closed_windows(
-    source: Topic,
-    table: AppendTable,
-    settings: StreamSettings,
-    rules: Rules = DEFAULT_RULES,
-    lateness_seconds: int = 60,
+    source: Topic, table: AppendTable, settings: StreamSettings, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
-    """Append each trending window once, when the watermark passes its end, and then forget it."""
+    """Append each trending window once, when the watermark passes its end, and then forget it.
+
+    Windows cannot close without a lateness limit, so it is a minute unless ``rules`` sets another.
+    """
+    lateness_seconds = MINUTE if rules.lateness_seconds is None else rules.lateness_seconds
 
     def transform(posts: DataFrame) -> DataFrame:
         return trending_windows(with_lateness_limit(posts, lateness_seconds), rules.trend)
@@ -40,6 +42,7 @@ def start_closed_windows(
 
 
 def trend_mood_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The output of :func:`start_trend_moods`."""
     schema = (
         "hashtag string, window_start timestamp, post_count bigint, positivo bigint, negativo bigint, "
         "neutro bigint, alert_count bigint"
@@ -59,6 +62,7 @@ def start_trend_moods(
 
 
 def leaderboard_table(spark: SparkSession, path: str) -> SnapshotTable:
+    """The output of :func:`start_leaderboard`."""
     return SnapshotTable(spark, path, "place int, hashtag string, total_posts bigint, total_likes bigint")
 
 
@@ -84,6 +88,7 @@ def start_leaderboard(
 
 
 def new_hashtag_table(spark: SparkSession, path: str, buckets: int = 4) -> KeyedTable:
+    """The output of :func:`start_new_hashtags`."""
     schema = "hashtag string, post_count bigint, first_seen timestamp, last_seen timestamp"
     return KeyedTable(spark, path, schema, ["hashtag"], ByHash("hashtag", buckets))
 

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,15 +110,18 @@ def start_job(
         )
 
 
-def supervise(*queries: StreamingQuery) -> None:
-    """Wait until all ``queries`` have finished. If one fails, stop the others and raise its error."""
-    try:
-        running = list(queries)
+def supervise(queries: Iterable[StreamingQuery]) -> None:
+    """Wait until all ``queries`` have finished. If one fails, stop the others and raise its error.
+
+    Pass a generator that starts them, and a failure to start stops those already running as well.
+    """
+    with ExitStack() as cleanup:
+        running = []
+        for query in queries:
+            cleanup.callback(query.stop)
+            running.append(query)
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-    finally:
-        for query in queries:
-            query.stop()
 
 
 @contextmanager

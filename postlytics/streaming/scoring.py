@@ -21,7 +21,7 @@ def risk_table(spark: SparkSession, path: str) -> AppendTable:
 
 
 def start_risk_scoring(
-    source: Topic, model: PipelineModel, table: AppendTable, settings: StreamSettings, since: datetime | None = None
+    source: Topic, table: AppendTable, settings: StreamSettings, model: PipelineModel, since: datetime | None = None
 ) -> StreamingQuery:
     """Append the risk of every post with a text; ``since`` skips the messages that the model learned from."""
 

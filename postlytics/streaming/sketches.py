@@ -13,6 +13,7 @@ from postlytics.streaming.runner import Batch, StreamSettings, start_job
 
 
 def active_author_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The output of :func:`start_active_authors`."""
     schema = "window_start timestamp, post_count bigint, author_count bigint"
     return KeyedTable(spark, path, schema, ["window_start"], ByTime("window_start", "week"))
 
@@ -29,6 +30,7 @@ def start_active_authors(
 
 
 def frequent_term_table(spark: SparkSession, path: str) -> SnapshotTable:
+    """The output of :func:`start_frequent_terms`."""
     return SnapshotTable(spark, path, "token string, post_count bigint")
 
 
