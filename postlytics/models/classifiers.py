@@ -25,7 +25,9 @@ _DIGITS = 6
 def _with_terms(posts: DataFrame) -> DataFrame:
     """Add the text's ``terms``, and among them the word-list verdict, a head start when examples are few."""
     verdict = F.concat(F.lit("rule:"), sentiment_label(word_balance(F.col("terms"))))
-    return posts.withColumn("terms", terms("text")).withColumn("terms", F.array_append("terms", verdict))
+    # A model fails on null terms, and the optimizer may run it ahead of the filter that drops null texts.
+    text = F.coalesce("text", F.lit(""))
+    return posts.withColumn("terms", terms(text)).withColumn("terms", F.array_append("terms", verdict))
 
 
 def _examples(labelled: DataFrame, label: Column, classes: int, scratch: Scratch) -> DataFrame:

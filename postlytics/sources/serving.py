@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -84,36 +85,36 @@ class Outputs:
         one for ``scored_at`` and ``alerted_at``.
         """
 
-        def same(*names: str) -> dict[str, str]:
-            return {name: name for name in names}
-
         def rejects(name: str, schema: str) -> AppendTable:
             return AppendTable(database.spark, f"{rejects_dir}/{name}", schema)
 
+        stored_as = {}
+        if id_column:
+            stored_as |= dict.fromkeys(["trend_id", "analysis_id", "alert_id"], id_column)
+        if time_column:
+            stored_as |= dict.fromkeys(["scored_at", "alerted_at"], time_column)
+        table = partial(JdbcTable, database, stored_as=stored_as)
         return replace(
             self,
-            trend_table=JdbcTable(
-                database,
+            trend_table=table(
                 "trending_hashtags",
-                same("hashtag", "total_posts", "window_start", "window_end"),
-                row_id=id_column or "trend_id",
+                ["hashtag", "total_posts", "window_start", "window_end"],
+                row_id="trend_id",
                 time="window_start",
                 keys=["hashtag", "window_start"],
                 max_lengths={"hashtag": MAX_HASHTAG_LENGTH},
                 rejects=rejects("trending_hashtags", _TREND_ROW),
             ),
-            sentiment_table=JdbcTable(
-                database,
+            sentiment_table=table(
                 "sentiment_analysis",
-                {**same("text", "sentiment", "confidence"), "scored_at": time_column or "scored_at"},
-                row_id=id_column or "analysis_id",
+                ["text", "sentiment", "confidence", "scored_at"],
+                row_id="analysis_id",
                 time="scored_at",
             ),
-            alert_table=JdbcTable(
-                database,
+            alert_table=table(
                 "alert_events",
-                {**same("username", "text", "alert_reason"), "alerted_at": time_column or "alerted_at"},
-                row_id=id_column or "alert_id",
+                ["username", "text", "alert_reason", "alerted_at"],
+                row_id="alert_id",
                 time="alerted_at",
                 max_lengths={"username": MAX_USERNAME_LENGTH},
                 rejects=rejects("alert_events", _ALERT_ROW),
