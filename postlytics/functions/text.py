@@ -24,7 +24,7 @@ def distinct_tokens(text: Column | str) -> Column:
 
 def letter_tokens(text: Column | str) -> Column:
     """The :func:`tokens` made of letters only, which leaves out tags, mentions, links and numbers."""
-    return _matches(text, r"(?:^|\s)(\p{L}+)(?!\S)", 1)
+    return _matches(text, r"(?:^|\s)(\p{L}++)(?!\S)", 1)
 
 
 def bare_words(text: Column | str) -> Column:
@@ -44,7 +44,7 @@ def terms(text: Column | str) -> Column:
 
 def without_tags(text: Column | str) -> Column:
     """The text without the tokens that contain a ``#``."""
-    return F.regexp_replace(text, r"(?:^|\s)[^\s#]*#\S*", "")
+    return F.regexp_replace(text, r"(?:^|\s)[^\s#]*+#\S*", "")
 
 
 def mentions(text: Column | str) -> Column:

@@ -19,6 +19,8 @@ from postlytics.sources.scratch import Scratch
 # Bounds the size of a model, which is sent to every task, however many posts it learns from.
 MAX_VOCABULARY = 1 << 18
 
+# A term that only one post holds says nothing about others.
+_MIN_POSTS = 2
 _DIGITS = 6
 
 
@@ -30,16 +32,16 @@ def _with_terms(posts: DataFrame) -> DataFrame:
     return posts.withColumn("terms", terms(text)).withColumn("terms", F.array_append("terms", verdict))
 
 
-def _examples(labelled: DataFrame, label: Column, classes: int, scratch: Scratch) -> DataFrame:
-    """Stored training rows. One empty text per class smooths the prior and keeps unseen classes possible."""
+def _examples(labelled: DataFrame, label: Column, classes: int) -> DataFrame:
+    """Training rows. One empty text per class smooths the prior and keeps unseen classes possible."""
     rows = labelled.select(label.cast("double").alias("label"), "text")
     prior = labelled.sparkSession.range(0, classes, 1, 1).select(F.col("id").cast("double"), F.lit(""))
-    return scratch.keep(_with_terms(rows.union(prior)).drop("text"))
+    return _with_terms(rows.union(prior)).drop("text")
 
 
-def _fit(examples: DataFrame, classifier: Estimator) -> PipelineModel:
+def _fit(examples: DataFrame, classifier: Estimator, min_rows: int) -> PipelineModel:
     vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=MAX_VOCABULARY, minDF=2, binary=True
+        inputCol="terms", outputCol="features", vocabSize=MAX_VOCABULARY, minDF=min_rows, binary=True
     )
     return Pipeline(stages=[vectorizer, classifier]).fit(examples)
 
@@ -53,12 +55,12 @@ def train_sentiment_model(reviewed: DataFrame, penalty: float = 2.0, iterations:
     """Fit a sparse multinomial logistic regression to the ``text`` and ``reviewed`` label of posts."""
     label = F.array_position(F.lit(list(LABELS)), F.col("reviewed")) - 1
     with Scratch(reviewed.sparkSession) as scratch:
-        examples = _examples(reviewed, label, len(LABELS), scratch)
+        examples = scratch.keep(_examples(reviewed, label, len(LABELS)))
         # Spark averages the loss, so dividing by the count lets the penalty fade as the evidence grows.
         classifier = LogisticRegression(
             regParam=penalty / examples.count(), elasticNetParam=0.75, standardization=False, maxIter=iterations
         )
-        return _fit(examples, classifier)
+        return _fit(examples, classifier, _MIN_POSTS)
 
 
 def predict_sentiment(posts: DataFrame, model: PipelineModel) -> DataFrame:
@@ -87,11 +89,22 @@ def sentiment_accuracy(reviewed: DataFrame, model: PipelineModel) -> DataFrame:
 def train_risk_model(posts: DataFrame) -> PipelineModel:
     """Learn the source's ``sensitive`` flag from the text of decoded posts that are clearly flagged either way.
 
-    Nearly every post is an example, so this uses naive Bayes, which needs only counts and no iterations.
+    Nearly every post is an example, so this uses naive Bayes. It needs only how often each term occurs under
+    each flag, so the posts are read once and the model is fitted to those counts.
     """
     flagged = posts.where("text IS NOT NULL AND sensitive IN ('true', 'false')")
+    counts = (
+        _examples(flagged, F.col("sensitive") == "true", 2)
+        .select("label", F.explode(F.array_distinct("terms")).alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("posts"), F.sum("label").alias("flagged"))
+        .where(F.col("posts") >= _MIN_POSTS)
+        .orderBy(F.desc("posts"), "term")
+        .limit(MAX_VOCABULARY)
+        .selectExpr("array(term) AS terms", "stack(2, 0D, posts - flagged, 1D, flagged) AS (label, weight)")
+    )
     with Scratch(posts.sparkSession) as scratch:
-        return _fit(_examples(flagged, F.col("sensitive") == "true", 2, scratch), NaiveBayes(smoothing=0.5))
+        return _fit(scratch.keep(counts), NaiveBayes(smoothing=0.5, weightCol="weight"), min_rows=1)
 
 
 def predict_risk(posts: DataFrame, model: PipelineModel) -> DataFrame:

@@ -7,8 +7,9 @@ result are deleted at the end.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,15 +21,39 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """For each ``node`` that is not the smallest of its component, that smallest node as ``component``.
 
     ``edges`` has ``low`` and ``high``, with ``low < high``. Alternating large-star and small-star steps
-    (Kiveris et al., 2014) flatten even a long chain in a logarithmic number of iterations.
+    (Kiveris et al., 2014) flatten even a long chain in a logarithmic number of iterations. Fewer are needed
+    because every task also flattens whatever its own edges connect.
     """
     with Scratch(edges.sparkSession) as steps:
-        edges = steps.keep(edges.select("high", "low"))
+        edges = steps.keep(_flatten_within_tasks(edges.select("high", "low").distinct()))
         while not _is_star_forest(edges):
-            edges = steps.keep(_small_star(_large_star(edges), HotKeys(edges, ["high"])))
+            edges = steps.keep(_flatten_within_tasks(_small_star(_large_star(edges), HotKeys(edges, ["high"]))))
         return scratch.keep(edges.toDF("node", "component"))
 
 
+def _flatten_within_tasks(edges: DataFrame) -> DataFrame:
+    """Replace each task's edges by one from every node to the smallest that they connect it with."""
+
+    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def root(node):
+            while node in parents:
+                parents[node] = parents.get(parents[node], parents[node])
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            for ends in zip(*batch.to_pydict().values(), strict=True):
+                low, high = sorted(map(root, ends))
+                if low != high:
+                    parents[high] = low
+        if parents:
+            yield pa.record_batch([list(parents), list(map(root, parents))], schema=batch.schema)
+
+    return edges.mapInArrow(union_find, edges.schema)
+
+
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("smallest"))
 
@@ -104,60 +129,40 @@ def page_rank(edges: DataFrame, scratch: Scratch, iterations: int = 20, damping:
         return scratch.keep(nodes.join(inflows, "node", "left").select("node", rank.alias("rank"), "in_degree"))
 
 
-def find_communities(edges: DataFrame, scratch: Scratch, sweeps: Sequence[int] = (6, 4)) -> DataFrame:
-    """A ``community`` for every ``node`` on the weighted edges, whose direction is ignored.
+def find_communities(edges: DataFrame, scratch: Scratch, sweeps: int = 8) -> DataFrame:
+    """A ``community`` for every ``node`` on the stored, weighted edges, whose direction is ignored.
 
-    This is the Louvain method (Blondel et al., 2008) with many nodes moving at once. In a sweep, nodes join
-    the neighbouring community that adds most to modularity; after each entry of ``sweeps``, communities
-    become the nodes of a smaller graph. Unlike plain label propagation, it does not let a hub swallow all.
+    In each sweep all nodes at once join the neighbouring community that adds most to modularity (Barber and
+    Clark, 2009), which unlike plain label propagation does not let a hub swallow all. Neighbours would keep
+    trading places, so a node may leave for a smaller community only in every third sweep.
     """
-    ties = edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)", "weight")
-    total_degree = ties.agg(F.sum("weight")).first()[0] or 1
-    members = None
+    both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)", "weight")
     with Scratch(edges.sparkSession) as steps:
-        for sweep_count in sweeps:
-            graph = _with_degrees(ties, steps)
-            hubs = HotKeys(graph, ["neighbour"])
-            labels = graph.where("node = neighbour").selectExpr("node", "node AS community", "degree")
-            for sweep in range(sweep_count):
-                labels = steps.keep(_move_nodes(graph, hubs, labels, total_degree, sweep))
-            members = labels.drop("degree") if members is None else _merge_members(members, labels)
-            ties = _between_communities(graph, hubs, labels)
-        return scratch.keep(members.select("node", "community"))
-
-
-def _with_degrees(ties: DataFrame, scratch: Scratch) -> DataFrame:
-    """Sum parallel ties and note each node's ``degree`` on them. Every node gets a tie to itself."""
-    with_loops = ties.selectExpr("node", "stack(2, neighbour, weight, node, 0L) AS (neighbour, weight)")
-    summed = scratch.keep(with_loops.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
-    return scratch.keep(salted_join(summed, summed.groupBy("node").agg(F.sum("weight").alias("degree")), ["node"]))
-
-
-def _move_nodes(graph: DataFrame, hubs: HotKeys, labels: DataFrame, total_degree: int, sweep: int) -> DataFrame:
-    """One sweep. Half of the nodes sit it out, or two neighbours would keep trading places."""
-    has_turn = (F.xxhash64("node", F.lit(sweep // 2)) > 0) == bool(sweep % 2)
+        nodes = steps.keep(both_ways.groupBy("node").agg(F.sum("weight").alias("degree"), F.count("*").alias("ties")))
+        total_degree = nodes.agg(F.sum("degree")).first()[0] or 1
+        hubs = HotKeys(nodes, ["node"], F.sum("ties"))
+        # A weightless tie to itself makes staying where it is one of each node's options.
+        ties = both_ways.union(nodes.selectExpr("node", "node", "0"))
+        labels = nodes.selectExpr("node", "degree", "node AS community")
+        for sweep in range(sweeps):
+            labels = steps.keep(_move_nodes(ties, hubs, labels, total_degree, freely=sweep > 0 and sweep % 3 == 0))
+        return scratch.keep(labels.drop("degree"))
+
+
+def _move_nodes(ties: DataFrame, hubs: HotKeys, labels: DataFrame, total_degree: int, freely: bool) -> DataFrame:
     volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
-    neighbours = salted_join(labels, volumes, ["community"]).selectExpr("node AS neighbour", "community", "volume")
-    open_ties = graph.withColumn("is_loop", F.expr("node = neighbour")).where(F.col("is_loop") | has_turn)
-    gain = f"sum(if(is_loop, 0, weight)) - degree / {total_degree} * (volume - if(any(is_loop), degree, 0))"
+    placed = salted_join(labels, volumes, ["community"])
+    options = (
+        hubs.join(ties, placed)
+        .groupBy("neighbour", "community", "volume")
+        .agg(F.sum("weight"))
+        .toDF("node", "option", "option_volume", "weight")
+    )
+    gain = F.expr(f"weight - degree / {total_degree} * (option_volume - if(option = community, degree, 0))")
+    is_no_smaller = F.expr("option_volume > volume OR (option_volume = volume AND option >= community)")
     return (
-        hubs.join(open_ties, neighbours)
-        .groupBy("node", "degree", "community", "volume")
-        .agg(F.expr(gain).alias("gain"))
+        hubs.join(options, placed)
+        .where(is_no_smaller | F.lit(freely))
         .groupBy("node", "degree")
-        .agg(F.max(F.struct("gain", "community")).community.alias("community"))
+        .agg(F.max(F.struct(gain, "option")).option.alias("community"))
     )
-
-
-def _merge_members(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Move the members of each community along with the node that stood for it."""
-    merged = salted_join(members, labels.selectExpr("node AS community", "community AS joined"), ["community"])
-    return merged.selectExpr("node", "joined AS community")
-
-
-def _between_communities(graph: DataFrame, hubs: HotKeys, labels: DataFrame) -> DataFrame:
-    """The ties with a community at both ends: relabel the neighbour, turn the tie around, and do so again."""
-    communities = labels.selectExpr("node AS neighbour", "community")
-    for _ in range(2):
-        graph = hubs.join(graph, communities).selectExpr("community AS node", "node AS neighbour", "weight")
-    return graph

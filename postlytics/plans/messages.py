@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from postlytics.operators.alerts import raise_alerts
-from postlytics.operators.messages import alert_message, encode_archive, sentiment_message, trend_message
-from postlytics.operators.sentiment import label_posts
-from postlytics.operators.trends import trending_windows
+from postlytics.operators.derived import derived_messages
+from postlytics.operators.messages import encode_archive
 from postlytics.plans.core import SENTIMENT_STREAM_SQL, TREND_STREAM_SQL
 from postlytics.plans.inputs import archived_posts, live_posts, replay_posts
-from postlytics.plans.shared_sql import ARCHIVE, POSTS
-from postlytics.schemas import ALERTS_TOPIC, POSTS_TOPIC, SENTIMENT_TOPIC, TRENDS_TOPIC
+from postlytics.plans.shared_sql import POSTS
+from postlytics.schemas import POSTS_TOPIC
 from postlytics.sources.scratch import Scratch
 from postlytics.sources.tables import AppendTable, new_write_id
 from postlytics.sources.topics import FileTopic
@@ -54,14 +49,7 @@ POSTS_ENCODE_SQL = f"SELECT post_id, username AS msg_key, {_ARCHIVED_JSON} AS ms
 
 def derived_messages_encode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The messages that the trend, sentiment and alert topics get for the posts, with final trend counts."""
-    posts = live_posts(spark, sf_dir)
-    topics = {
-        TRENDS_TOPIC: trending_windows(posts).select(trend_message()),
-        SENTIMENT_TOPIC: label_posts(posts).select(sentiment_message()),
-        ALERTS_TOPIC: raise_alerts(posts).select(alert_message()),
-    }
-    named = [messages.select(F.lit(name).alias("topic"), "*") for name, messages in topics.items()]
-    return reduce(DataFrame.unionByName, named)
+    return derived_messages(live_posts(spark, sf_dir))
 
 
 _TREND_JSON = _json_sql(

@@ -16,8 +16,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark's default, INT96, has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Every text rule lower-cases whole posts, which the JVM's mapping does twice as fast as ICU's.
-    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of each expression dominates the planning of short micro-batches.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

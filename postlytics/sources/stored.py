@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from postlytics.schemas import STORED_TABLES
 from postlytics.sources.folders import Folder
 
+# The tables whose rows are parsed or tokenised, which costs far more than reading them.
+_COSTLY_TABLES = ("post_messages", "trend_messages", "sentiment_messages", "alert_messages", "raw_posts")
 _WORTH_A_SHUFFLE_BYTES = 1 << 20
 _ROW_GROUP_BYTES = 128 << 20
 
@@ -18,7 +20,8 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of :data:`postlytics.schemas.STORED_TABLES`, read with its declared schema."""
     path = table_path(data_dir, name)
-    return use_all_cores(spark.read.schema(STORED_TABLES[name]).parquet(path), Folder(spark, path))
+    rows = spark.read.schema(STORED_TABLES[name]).parquet(path)
+    return use_all_cores(rows, Folder(spark, path)) if name in _COSTLY_TABLES else rows
 
 
 def use_all_cores(rows: DataFrame, origin: Folder) -> DataFrame:

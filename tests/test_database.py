@@ -65,7 +65,8 @@ def test_an_existing_table_is_matched_by_column_name_and_keeps_its_defaults(spar
     )
     table = Outputs.in_folder(spark, tmp_path).with_database(database, tmp_path, "id", "timestamp").alert_table
     table.append(alerts_by(spark, "ana"), "a")
-    assert rows(table.read(), "alert_id", "username", "text", "alerted_at", "state") == [(1, "ana", "hola", at(0), "open")]
+    stored = rows(table.read(), "alert_id", "username", "text", "alerted_at", "state")
+    assert stored == [(1, "ana", "hola", at(0), "open")]
 
 
 def test_the_dashboard_is_the_same_from_the_database_as_from_parquet(spark, outputs, scratch, tmp_path):

@@ -1,7 +1,6 @@
 """Estimates stay within their stated error, on inputs large enough that the sketches cannot be exact."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from postlytics.operators import sketches
 from postlytics.plans import estimates
@@ -35,7 +34,8 @@ def test_an_author_counts_once_however_many_days_they_post(spark):
 
 def test_small_audiences_are_compared_exactly(spark, awkward_dir):
     exact = f"""
-        WITH tags AS (SELECT hashtag, list(DISTINCT user_id) AS ids FROM {TAG_USES} WHERE user_id IS NOT NULL GROUP BY 1)
+        WITH tags AS (
+            SELECT hashtag, list(DISTINCT user_id) AS ids FROM {TAG_USES} WHERE user_id IS NOT NULL GROUP BY 1)
         SELECT a.hashtag AS hashtag_a, b.hashtag AS hashtag_b, len(list_distinct(a.ids || b.ids)) AS either_authors,
                len(list_intersect(a.ids, b.ids)) AS shared_authors
         FROM tags AS a JOIN tags AS b ON a.hashtag < b.hashtag"""
@@ -66,7 +66,7 @@ def test_quantiles_are_values_within_half_a_percent_of_their_rank(spark, stored_
 
 
 def test_frequent_tokens_stand_out_of_a_vocabulary_far_larger_than_the_sketches(spark):
-    word = F.expr("CASE WHEN id % 1000 < 2 THEN 'enough' WHEN id % 1100 = 2 THEN 'rare' ELSE 'usual' END")
-    written = spark.range(200_000).select(F.pmod("id", 3).alias("partition_no"), F.concat_ws(" ", "id", word).alias("text"))
+    word = "CASE WHEN id % 1000 < 2 THEN 'enough' WHEN id % 1100 = 2 THEN 'rare' ELSE 'usual' END"
+    written = spark.range(200_000).selectExpr("id % 3 AS partition_no", f"id || ' ' || {word} AS text")
     found = dict(rows(sketches.frequent_tokens(sketches.token_sketches(written))))
     assert found == pytest.approx({"enough": 400, "usual": 199_418}, abs=200)

@@ -17,7 +17,8 @@ def small_shards(configure):
     configure({SHARD_ROWS_SETTING: "10"})
 
 
-def test_components_are_named_by_their_smallest_node_however_long_the_chain(spark, scratch):
+def test_components_are_named_by_their_smallest_node_however_long_the_chain(spark, scratch, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     chain = random.Random(1).sample(range(100), 100)
     links = [*itertools.pairwise(chain), *((300, leaf) for leaf in range(200, 240)), (500, 501)]
     found = connected_components(frame(spark, "low int, high int", map(sorted, links)), scratch)

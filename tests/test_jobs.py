@@ -3,12 +3,10 @@
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from postlytics.jobs import maintenance, quality
 from postlytics.jobs.reports import SavedReports, refresh_reports, running_totals_table
 from postlytics.operators.trends import TrendRule
-from postlytics.sources.stored import read_table
 from postlytics.sources.topics import open_topic
 from tests.support import Feed, at, files_in, frame, messages, post, rows
 
@@ -61,7 +59,10 @@ def test_relabelling_keeps_other_columns_and_a_second_run_rewrites_nothing(spark
     table = maintenance.relabelling_table(spark, tmp_path)
     maintenance.import_sentiment_rows(frame(spark, "sentiment_analysis", stored), table)
     maintenance.rescore_sentiment(table)
-    assert rows(table.read()) == [(1, 5, "odio", "negativo", 0.8, at(0), at(1), None, True), (*stored[1], "mixto", False)]
+    assert rows(table.read()) == [
+        (1, 5, "odio", "negativo", 0.8, at(0), at(1), None, True),
+        (*stored[1], "mixto", False),
+    ]
     before = files_in(tmp_path)
     maintenance.rescore_sentiment(table)
     assert files_in(tmp_path) == before

@@ -24,7 +24,7 @@ def test_unquoted_values_read_as_text_and_field_names_keep_their_case(spark):
 
 @pytest.mark.parametrize(
     "value",
-    [None, "", "ping", "42", "null", "{'user':'a'}", '{"user":"a","text":"cut', f"[{post()}]", post() + "x", post() * 2],
+    [None, "", "ping", "42", "null", "{'user':'a'}", '{"user":"a","text":"', f"[{post()}]", post() + "x", post() * 2],
 )
 def test_anything_but_one_json_object_is_unreadable(spark, value):
     assert rows(posts(spark, [value]), "readable", *POST_FIELDS) == [(False, *[None] * 6)]

@@ -33,7 +33,8 @@ def test_flagged_posts_get_the_higher_risks(spark, stored_dir):
 
 
 def test_predicted_likes_beat_the_mean(spark, stored_dir):
-    mean = f"SELECT avg(ln(1.0 + likes)) FROM {POSTS} WHERE text IS NOT NULL AND likes >= 0 AND arrived_at < {LAST_HOUR}"
+    mean = f"""
+        SELECT avg(ln(1.0 + likes)) FROM {POSTS} WHERE text IS NOT NULL AND likes >= 0 AND arrived_at < {LAST_HOUR}"""
     check = f"SELECT avg(abs(log_likes - predicted_log_likes)) / avg(abs(log_likes - ({mean}))) FROM predicted"
     assert sql_row(stored_dir, check, predicted=models.likes_model(spark, stored_dir))[0] < 0.7
 
@@ -106,7 +107,8 @@ def test_planted_topics_are_found_also_where_no_hashtag_names_them(spark):
 
     archive = frame(spark, "raw_posts", [*map(written, list(themes) * 80), {"text": ""}, {}])
     model = topics.fit_topics(archive, topics=3)
-    found = rows(topics.describe_topics(archive, model, words=4), "top_hashtag", "sort_array(leading_words)", "is_named")
+    described = topics.describe_topics(archive, model, words=4)
+    found = rows(described, "top_hashtag", "sort_array(leading_words)", "is_named")
     assert found == [(tag, sorted(themes[tag].split()), tag is not None) for tag in (None, "#Cocina", "#Futbol")]
 
     unseen = frame(spark, "raw_posts", map(written, list(themes) * 10))

@@ -1,6 +1,7 @@
 """Stopping a stream between batches and starting it again does not change what it arrives at."""
 
 import itertools
+from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -97,8 +98,8 @@ def test_closed_windows_appear_once_with_all_posts_that_were_in_time(in_three_ru
             FROM {POSTS} WHERE hashtag IS NOT NULL AND event_time <= arrived_at + INTERVAL 5 SECOND),
         bounds AS (
             SELECT hashtag, window_start, count(*) FILTER (in_time) AS fewest, count(*) AS most
-            FROM (SELECT *, time_bucket(INTERVAL 10 SECOND, event_time) - to_seconds(unnest([0, 10, 20])) AS window_start
-                  FROM posts)
+            FROM (SELECT *, time_bucket(INTERVAL 10 SECOND, event_time) - to_seconds(unnest([0, 10, 20]))
+                  AS window_start FROM posts)
             WHERE window_start + INTERVAL 90 SECOND <= newest GROUP BY ALL)
         SELECT count(post_count), count(*) FILTER (post_count IS NULL AND fewest > 5),
                count(DISTINCT (hashtag, window_start)) FILTER (post_count BETWEEN greatest(fewest, 6) AND most)
@@ -127,10 +128,9 @@ def test_author_sketches_merge_across_batches(in_three_runs, awkward_dir):
 
 def test_token_sketches_merge_across_batches(in_three_runs, awkward_dir):
     found = dict(rows(in_three_runs(sketches.start_frequent_terms, sketches.frequent_term_table)))
-    counted = run_sql(awkward_dir, f"SELECT token, count(*) FROM (SELECT unnest({TOKENS}) token FROM {POSTS}) GROUP BY 1")
-    counts = dict(zip(*counted.to_pydict().values(), strict=True))
+    counts = Counter(run_sql(awkward_dir, f"SELECT unnest({TOKENS}) FROM {POSTS}")[0].to_pylist())
     assert found.items() <= counts.items()
-    assert found.keys() >= {token for token, count in counts.items() if count >= 0.001 * sum(counts.values())}
+    assert found.keys() >= {token for token, count in counts.items() if count >= 0.001 * counts.total()}
 
 
 @pytest.mark.parametrize(

@@ -38,7 +38,9 @@ def test_a_report_reads_one_column_and_aggregates_before_its_only_shuffle(spark,
     assert "partial_count" in plan and steps(plan, "Exchange") == 1
 
 
-@pytest.mark.parametrize(("name", "time"), [("panel_top_hashtags", "window_start"), ("panel_latest_alerts", "alerted_at")])
+@pytest.mark.parametrize(
+    ("name", "time"), [("panel_top_hashtags", "window_start"), ("panel_latest_alerts", "alerted_at")]
+)
 def test_a_top_panel_pushes_its_range_into_the_scan_and_sorts_nothing(spark, stored_dir, explain, name, time):
     plan = explain(QUERIES[name](spark, stored_dir))
     assert f"GreaterThanOrEqual({time}," in plan

@@ -103,7 +103,8 @@ def test_kafka_seeks_to_the_time_that_a_read_begins_at(kafka):
 def test_a_new_kafka_stream_starts_at_the_latest_offsets(kafka, tmp_path):
     seen = []
     settings = StreamSettings(f"{tmp_path}/checkpoints", drain=True, batch_limit=500)
-    supervise([start_job("probe", kafka, settings, lambda posts: posts, lambda batch: seen.extend(batch.rows.collect()))])
+    query = start_job("probe", kafka, settings, lambda posts: posts, lambda batch: seen.extend(batch.rows.collect()))
+    supervise([query])
     options = json.loads(seen[0].msg_value)
     assert (options["startingoffsets"], options["maxoffsetspertrigger"]) == ("latest", "500")
 
