@@ -16,9 +16,9 @@ from postlytics.functions.alerts import (
     is_flagged,
     notification_body,
 )
+from postlytics.functions.clock import period_no
 from postlytics.functions.sentiment import DEFAULT_LEXICON, Lexicon, sentiment_score
 from postlytics.functions.text import mentions, without_accents
-from postlytics.operators.ordering import as_of_join
 from postlytics.operators.skew import salted_join
 from postlytics.sources.scratch import Scratch
 
@@ -146,25 +146,32 @@ def alerts_and_mentions(posts: DataFrame, phrases: Sequence[str] = SENSITIVE_PHR
     return complete.select("message_id", "event_time", F.inline(events))
 
 
-def first_responses(
-    alerts: DataFrame, mentioning: DataFrame, scratch: Scratch, max_wait_seconds: int = 600
-) -> DataFrame:
-    """Add to each alert the earliest later mention of its account, if one comes within the waiting time.
+def first_mentions(mentioning: DataFrame) -> DataFrame:
+    """The first mention of each account in each second; no other can be the first response to anything."""
+    return mentioning.groupBy("account", "event_time").agg(F.min("message_id").alias("message_id"))
+
+
+def first_responses(alerts: DataFrame, mentioning: DataFrame, max_wait_seconds: int = 600) -> DataFrame:
+    """Add to each stored alert the earliest later mention of its account, if one comes within the waiting time.
 
     Both sides have ``message_id``, ``account`` and ``event_time``; the result adds ``response_message_id``
-    and ``wait_seconds``.
+    and ``wait_seconds``. As in :func:`author_context`, a window holds one row per second of a short stretch.
     """
-    second = F.unix_seconds("event_time")
-    facts = mentioning.select(
-        "account",
-        (-second).alias("at"),
-        F.bitwise_not("message_id").alias("precedence"),
-        F.struct("message_id", second.alias("second")).alias("match"),
+    second, own_stretch = F.unix_seconds("event_time"), period_no("event_time", max_wait_seconds)
+    asked = alerts.select("account", "event_time", own_stretch.alias("stretch"), F.lit(True).alias("has_alert"))
+    offered = mentioning.withColumn("stretch", F.explode(F.array(own_stretch, own_stretch - 1)))
+    seconds = (
+        asked.unionByName(offered, allowMissingColumns=True)
+        .groupBy("account", "stretch", "event_time")
+        .agg(F.min("message_id").alias("mention_id"), F.bool_or("has_alert").alias("has_alert"))
     )
-    matched = as_of_join(alerts.withColumn("at", -(second + 1)), facts, ["account"], "message_id", scratch)
-    wait = F.col("match.second") - second
-    return matched.select(
-        *alerts.columns,
-        F.when(wait <= max_wait_seconds, F.col("match.message_id")).alias("response_message_id"),
-        F.when(wait <= max_wait_seconds, wait).alias("wait_seconds"),
+    later = Window.partitionBy("account", "stretch").orderBy(F.desc("event_time"))
+    mention = F.when(F.isnotnull("mention_id"), F.struct(second.alias("second"), "mention_id"))
+    wait = F.col("next.second") - second
+    answers = (
+        seconds.withColumn("next", F.min(mention).over(later.rowsBetween(Window.unboundedPreceding, -1)))
+        .where(F.col("has_alert") & (wait <= max_wait_seconds))
+        .select("account", "event_time", "next.mention_id", wait)
+        .toDF("account", "event_time", "response_message_id", "wait_seconds")
     )
+    return salted_join(alerts, answers, ["account", "event_time"], "left")

@@ -9,7 +9,7 @@ from typing import ClassVar, Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from postlytics.functions.clock import DAY, EPOCH, HOUR, format_utc, period_start
+from postlytics.functions.clock import DAY, EPOCH, HOUR, period_no, period_start, utc_day
 
 _SECONDS = {"hour": HOUR, "day": DAY, "week": 7 * DAY}
 
@@ -23,17 +23,16 @@ class ByTime:
 
     def value(self) -> Column:
         start = period_start(F.coalesce(self.column, F.lit(EPOCH)), _SECONDS[self.key])
-        return F.substring_index(format_utc(start), self._ends_before, 1)
+        day = utc_day(start).cast("string")
+        if self.key != "hour":
+            return day
+        return F.concat_ws("T", day, F.lpad(F.pmod(period_no(start, HOUR), 24).cast("string"), 2, "0"))
 
     def value_at(self, moment: datetime) -> str:
         """The partition that holds ``moment``. Values sort like the times that they stand for."""
         seconds = _SECONDS[self.key]
         start = datetime.fromtimestamp(moment.timestamp() // seconds * seconds, UTC)
-        return start.isoformat().partition(self._ends_before)[0]
-
-    @property
-    def _ends_before(self) -> str:
-        return ":" if self.key == "hour" else "T"
+        return start.isoformat().partition(":" if self.key == "hour" else "T")[0]
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlytics.functions.clock import DAY, period_no
-from postlytics.operators.alerts import alerts_and_mentions, first_responses, raise_alerts
+from postlytics.operators.alerts import alerts_and_mentions, first_mentions, first_responses, raise_alerts
 from postlytics.operators.authors import (
     SESSION_GAP_SECONDS,
     STREAK_LENGTH,
@@ -22,6 +22,7 @@ from postlytics.operators.authors import (
     session_pieces,
 )
 from postlytics.operators.cooldown import apply_cooldown
+from postlytics.operators.skew import salted_join
 from postlytics.sources.partitioning import ByTime
 from postlytics.sources.scratch import Scratch
 from postlytics.sources.tables import AppendTable, KeyedTable, SnapshotTable
@@ -141,21 +142,23 @@ def start_alert_responses(
     event = mention_log.schema.names
     period = period_no("event_time", max_wait_seconds)
 
-    def near(rows: DataFrame, others: DataFrame, direction: int) -> DataFrame:
-        """The ``rows`` in the same or the adjacent period as one of their account's ``others``."""
+    def near(stored: KeyedTable | AppendTable, others: DataFrame, direction: int) -> DataFrame:
+        """The ``stored`` rows in the same or the adjacent period as one of their account's ``others``."""
+        if not stored.folder.exists():
+            return stored.read().select(event)
+        reach = F.timestamp_seconds(F.unix_seconds("event_time") + direction * max_wait_seconds)
+        days = stored.partitions_of(others.select(F.explode(F.array("event_time", reach)).alias("event_time")))
         wanted = others.select("account", F.explode(F.array(period, period + direction)).alias("period"))
-        return rows.withColumn("period", period).join(wanted.distinct(), wanted.columns, "left_semi").select(event)
+        candidates = stored.read(days).select(*event, period.alias("period"))
+        return salted_join(candidates, wanted.distinct(), wanted.columns).select(event)
 
     def write(batch: Batch) -> None:
-        new_alerts, new_mentions = (batch.rows.where(kind).select(event) for kind in ("is_alert", "NOT is_alert"))
-        in_reach = batch.rows.select(F.explode(F.sequence(period - 1, period + 2)).alias("period"))
-        days = table.partitions_of(
-            in_reach.select(F.timestamp_seconds(F.col("period") * max_wait_seconds).alias("event_time"))
-        )
-        alerts = near(table.read(days), new_mentions, -1).unionByName(new_alerts).distinct()
-        mentioning = near(mention_log.read(days), alerts, +1).unionByName(new_mentions)
         with Scratch(source.spark) as scratch:
-            table.upsert(scratch.keep(first_responses(alerts, mentioning, scratch, max_wait_seconds)))
-        mention_log.append(new_mentions, batch.write_id)
+            new_alerts = batch.rows.where("is_alert").select(event)
+            new_mentions = scratch.keep(first_mentions(batch.rows.where("NOT is_alert")))
+            alerts = scratch.keep(near(table, new_mentions, -1).unionByName(new_alerts).distinct())
+            mentioning = near(mention_log, alerts, +1).unionByName(new_mentions)
+            table.upsert(first_responses(alerts, mentioning, max_wait_seconds))
+            mention_log.append(new_mentions, batch.write_id)
 
     return start_job("responses", source, settings, lambda posts: alerts_and_mentions(posts, rules.phrases), write)

@@ -9,11 +9,23 @@ from postlytics.session import build_session
 from postlytics.sources.scratch import Scratch
 from tests.awkward import write_awkward_tables
 
+# The tests run thousands of tiny jobs on a local disk, so their time goes into start-up and file bookkeeping.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """Tasks get a second attempt, as they would on a cluster that loses an executor."""
     settings = {
+        **QUICK_START,
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -59,6 +59,16 @@ def test_responses_may_come_before_or_after_their_alert(in_three_runs, awkward_d
     assert_matches_sql(answered.drop("account", "event_time"), awkward_dir, sql_of("alert_responses_stream"))
 
 
+def test_a_late_but_earlier_response_revises_an_alert_across_midnight(spark, feed, tmp_path):
+    table = authors.response_table(spark, f"{tmp_path}/out")
+    answers = []
+    for value in (post("@ANA", "eva", second=590), post(second=-10, sensitive="true"), post("@ana", "ivo", second=5)):
+        feed.send([value], arrival=600)
+        feed.run(authors.start_alert_responses, table)
+        answers.append(rows(table.read(), "message_id", "response_message_id", "wait_seconds"))
+    assert answers == [[], [(1, 0, 600)], [(1, 2, 15)]]
+
+
 def test_new_hashtags_gather_their_posts_over_all_batches(spark, in_three_runs, awkward_dir):
     archived = read_table(spark, awkward_dir, "raw_posts")
     found = in_three_runs(hashtags.start_new_hashtags, hashtags.new_hashtag_table, archive=archived)
