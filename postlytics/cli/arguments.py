@@ -14,7 +14,7 @@ DATA = "folder with the stored tables, one <name>.parquet each"
 
 def add_command(commands, run: Callable[[SparkSession, Namespace], None], **required: str) -> ArgumentParser:
     """Offer ``run`` under its own name and docstring. ``required`` maps option names to their help."""
-    parser = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+    parser = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
     parser.set_defaults(run=run)
     for name, text in required.items():
         parser.add_argument(f"--{name}", required=True, help=text)

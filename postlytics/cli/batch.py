@@ -12,9 +12,10 @@ from postlytics.jobs import maintenance, quality, training
 from postlytics.jobs.reports import SavedReports, refresh_reports, running_totals_table, write_reports
 from postlytics.operators.messages import decode_posts, encode_archive
 from postlytics.plans.catalog import QUERIES
-from postlytics.sources.stored import read_table
+from postlytics.sources.stored import read_sinks, read_table
 from postlytics.sources.tables import new_write_id
 from postlytics.sources.topics import open_topic
+from postlytics.streaming import archive
 
 
 def reports(spark: SparkSession, options: Namespace) -> None:
@@ -49,11 +50,42 @@ def quarantine(spark: SparkSession, options: Namespace) -> None:
     )
 
 
+def reconcile(spark: SparkSession, options: Namespace) -> None:
+    """Save the rows that a derived topic and its serving table hold unequally often, and print the totals."""
+    quality.reconcile_sinks(read_sinks(spark, options.data), quality.difference_table(spark, options.output)).show()
+
+
+def merge_trends(spark: SparkSession, options: Namespace) -> None:
+    """Merge the trend topic into a keyed table, which the first run makes from the stored trend rows."""
+    table = maintenance.keyed_trend_table(spark, options.output)
+    maintenance.import_trend_rows(read_table(spark, options.data, "trending_hashtags"), table)
+    maintenance.merge_trend_updates(open_topic(spark, options.topic), table, options.since)
+
+
+def rescore(spark: SparkSession, options: Namespace) -> None:
+    """Relabel a copy of the sentiment history, which the first run makes, with the current word lists."""
+    table = maintenance.relabelling_table(spark, options.output)
+    maintenance.import_sentiment_rows(read_table(spark, options.data, "sentiment_analysis"), table)
+    maintenance.rescore_sentiment(table)
+
+
+def sketch_authors(spark: SparkSession, options: Namespace) -> None:
+    """Save each hashtag's daily summary of authors, from which its reach over any days can be estimated."""
+    table = maintenance.author_sketch_table(spark, options.output)
+    maintenance.save_author_sketches(read_table(spark, options.data, "raw_posts"), table, options.day)
+
+
+def import_archive(spark: SparkSession, options: Namespace) -> None:
+    """Copy the stored posts into the table that the archive stream then keeps up to date."""
+    table = archive.archive_table(spark, f"{options.output}/archive")
+    archive.import_archive(read_table(spark, options.data, "raw_posts"), table)
+
+
 def train(spark: SparkSession, options: Namespace) -> None:
     """Train the sentiment model on human reviews, or the risk model on the source's flags, and save it."""
     if options.kind == "sentiment":
-        archive, reviews = (read_table(spark, options.data, name) for name in ("raw_posts", "post_reviews"))
-        training.save_sentiment_model(archive, reviews, options.until, options.model)
+        posts, reviews = (read_table(spark, options.data, name) for name in ("raw_posts", "post_reviews"))
+        training.save_sentiment_model(posts, reviews, options.until, options.model)
     else:
         posts = decode_posts(read_table(spark, options.data, "post_messages"))
         training.save_risk_model(posts, options.until, options.model)
@@ -78,6 +110,15 @@ def add_commands(commands) -> None:
 
     add_command(commands, replay, data=DATA, topic=TOPIC)
     add_command(commands, quarantine, source=TOPIC, output="folder for both tables")
+    add_command(commands, reconcile, data=DATA, output="folder for the differences")
+    add_command(commands, rescore, data=DATA, output="folder of the table")
+    add_command(commands, import_archive, data=DATA, output="the output folder of the streams")
+
+    parser = add_command(commands, merge_trends, data=DATA, topic=TOPIC, output="folder of the table")
+    parser.add_argument("--since", type=instant, help="skip the messages that arrived before this time")
+
+    parser = add_command(commands, sketch_authors, data=DATA, output="folder of the table")
+    parser.add_argument("--day", type=date.fromisoformat, help="a UTC day; all by default")
 
     parser = add_command(commands, backfill, data=DATA, output="folder of the table")
     parser.add_argument("--days", nargs="+", type=date.fromisoformat, default=(), help="UTC days; all by default")

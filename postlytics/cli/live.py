@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from argparse import ArgumentParser, Namespace
 from datetime import timedelta
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from postlytics.cli.arguments import TOPIC, add_command, instant
+from postlytics.functions.alerts import SENSITIVE_PHRASES
+from postlytics.functions.sentiment import DEFAULT_LEXICON, Lexicon
 from postlytics.jobs.dashboard import read_dashboard
 from postlytics.jobs.training import load_model
 from postlytics.operators.trends import DEFAULT_RULE, TrendRule
@@ -46,8 +50,7 @@ def streams(spark: SparkSession, options: Namespace) -> None:
     if options.kafka:
         outputs = outputs.with_kafka(options.kafka)
     settings = StreamSettings(options.checkpoints, options.trigger, options.start, options.drain, options.batch_limit)
-    trend = TrendRule(options.window, options.slide, options.threshold)
-    rules = Rules(trend, options.lateness, stamp_with_arrival=options.stamp_with_arrival)
+    rules = _rules(options)
     extras = {
         "rules": rules,
         "archive": spark.read.parquet(options.archive) if options.archive else None,
@@ -73,6 +76,21 @@ def dashboard(spark: SparkSession, options: Namespace) -> None:
         panels.where(panels.place <= options.rows).orderBy("panel", "place").show(4 * options.rows, truncate=60)
 
 
+def _rules(options: Namespace) -> Rules:
+    own_lists = json.loads(options.words.read_text("utf-8")) if options.words else {}
+
+    def listed(kind: str, default: tuple[str, ...]) -> tuple[str, ...]:
+        return tuple(term.lower() for term in own_lists.get(kind, default))
+
+    return Rules(
+        trend=TrendRule(options.window, options.slide, options.threshold),
+        lateness_seconds=options.lateness,
+        lexicon=Lexicon(listed("positive", DEFAULT_LEXICON.positive), listed("negative", DEFAULT_LEXICON.negative)),
+        phrases=listed("sensitive", SENSITIVE_PHRASES),
+        stamp_with_arrival=options.stamp_with_arrival,
+    )
+
+
 def _outputs(spark: SparkSession, options: Namespace) -> Outputs:
     outputs = Outputs.in_folder(spark, options.output)
     if database := configured_database(spark):
@@ -101,6 +119,7 @@ def add_commands(commands) -> None:
     add("--slide", type=int, default=DEFAULT_RULE.slide_seconds, help="seconds between the starts of windows")
     add("--threshold", type=int, default=DEFAULT_RULE.threshold, help="a window trends with more posts than this")
     add("--lateness", type=int, help="seconds after which a window is closed and forgotten")
+    add("--words", type=Path, help="JSON whose lists 'positive', 'negative' and 'sensitive' replace the defaults")
     add("--stamp-with-arrival", action="store_true", help="date table rows by their message, for replays")
     add("--archive", help="Parquet with the archived posts, for new_hashtags")
     add("--model", help="folder that 'train risk' saved to, for risk")

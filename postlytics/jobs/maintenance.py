@@ -73,8 +73,8 @@ def keyed_trend_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def import_trend_rows(trend_rows: DataFrame, table: PartitionedTable) -> None:
-    """Fill the keyed table with the last row of each window in an append-only trend table."""
-    table.replace(latest_stored_windows(trend_rows).withColumn("action", F.lit("kept")))
+    """Start the keyed table off with the last row of each window in an append-only trend table."""
+    table.fill_once(latest_stored_windows(trend_rows).withColumn("action", F.lit("kept")))
 
 
 def merge_trend_updates(topic: Topic, table: PartitionedTable, since: datetime | None = None) -> None:
@@ -92,8 +92,8 @@ def relabelling_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def import_sentiment_rows(sentiment_rows: DataFrame, table: KeyedTable) -> None:
-    """Fill the table with a copy of the stored sentiment history."""
-    table.replace(sentiment_rows.withColumns({"previous_sentiment": F.col("sentiment"), "changed": F.lit(False)}))
+    """Start the table off with a copy of the stored sentiment history."""
+    table.fill_once(sentiment_rows.withColumns({"previous_sentiment": F.col("sentiment"), "changed": F.lit(False)}))
 
 
 def rescore_sentiment(table: KeyedTable, lexicon: Lexicon = DEFAULT_LEXICON) -> None:

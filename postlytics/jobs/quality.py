@@ -66,17 +66,17 @@ def difference_table(spark: SparkSession, path: str) -> SnapshotTable:
     return SnapshotTable(spark, path, schema, keep=0)
 
 
-def reconcile_sinks(
-    messages: Mapping[str, DataFrame], tables: Mapping[str, DataFrame], differences: SnapshotTable
-) -> DataFrame:
+def reconcile_sinks(sinks: Mapping[str, tuple[DataFrame, DataFrame]], differences: SnapshotTable) -> DataFrame:
     """Save what each product's topic and table hold unequally often, and return the totals per product.
 
-    Both mappings have the keys ``trends``, ``sentiment`` and ``alerts``. Unreadable messages are left out.
+    ``sinks`` has the messages and the table of ``trends``, ``sentiment`` and ``alerts``. Unreadable messages are
+    left out.
     """
     differing, sizes = [], []
     for product, (decode, fields) in _COMPARISONS.items():
-        published = decode(messages[product]).where("readable").select(*fields)
-        stored = tables[product].select(*fields.values()).toDF(*fields)
+        messages, table = sinks[product]
+        published = decode(messages).where("readable").select(*fields)
+        stored = table.select(*fields.values()).toDF(*fields)
         differing.append(differing_rows(published, stored).withColumn("product", F.lit(product)))
         sizes.append(stored.agg(F.lit(product).alias("product"), F.count("*").alias("table_size")))
     differences.replace(_stack(differing))

@@ -63,7 +63,8 @@ def spelling_variants(archive: DataFrame, scratch: Scratch) -> DataFrame:
         F.min(F.struct(-F.col("post_count"), "hashtag")).hashtag.alias("preferred"),
         F.sum("group_posts").alias("merged_post_count"),
     )
-    return tags.join(groups, "folded").select("hashtag", "folded", "preferred", "post_count", "merged_post_count")
+    variants = salted_join(tags, groups, ["folded"])
+    return variants.select("hashtag", "folded", "preferred", "post_count", "merged_post_count")
 
 
 def keywords(archive: DataFrame, scratch: Scratch, count: int = 5, min_posts: int = 3) -> DataFrame:

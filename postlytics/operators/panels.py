@@ -44,6 +44,7 @@ def recent_sentiment(
         .groupBy(F.col("sentiment").alias("metric"))
         .agg(F.count("*").alias("value"))
     )
+    # Only one row per label is left to rank.
     by_frequency = Window.orderBy(F.desc("value"), F.asc_nulls_last("metric"))
     return counts.withColumn("place", F.row_number().over(by_frequency))
 

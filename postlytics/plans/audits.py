@@ -12,14 +12,9 @@ from postlytics.operators.audits import key_load, lateness_audit, offset_audit,
 from postlytics.plans.inputs import live_posts
 from postlytics.plans.shared_sql import POSTS, SENTIMENT_EVENTS, TREND_ROWS, TREND_UPDATES, objects
 from postlytics.sources.scratch import Scratch
-from postlytics.sources.stored import read_table
+from postlytics.sources.stored import read_sinks, read_table
 
 _TOPICS = ("post_messages", "trend_messages", "sentiment_messages", "alert_messages")
-_SINKS = {
-    "trends": ("trend_messages", "trending_hashtags"),
-    "sentiment": ("sentiment_messages", "sentiment_analysis"),
-    "alerts": ("alert_messages", "alert_events"),
-}
 
 
 def _all_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -49,10 +44,8 @@ WHERE fault IS NOT NULL
 
 def sinks_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each product, the rows that its topic and its table share and those that only one of them has."""
-    messages = {product: read_table(spark, sf_dir, topic) for product, (topic, _) in _SINKS.items()}
-    tables = {product: read_table(spark, sf_dir, table) for product, (_, table) in _SINKS.items()}
     differences = quality.difference_table(spark, Scratch(spark).path("differences"))
-    return quality.reconcile_sinks(messages, tables, differences)
+    return quality.reconcile_sinks(read_sinks(spark, sf_dir), differences)
 
 
 SINKS_RECONCILE_SQL = " UNION ALL ".join(

@@ -48,6 +48,13 @@ STORED_TABLES = {
     "word_lists": "list_name string, kind string, term string",
 }
 
+# The stored topic and the serving table of each product.
+STORED_SINKS = {
+    "trends": ("trend_messages", "trending_hashtags"),
+    "sentiment": ("sentiment_messages", "sentiment_analysis"),
+    "alerts": ("alert_messages", "alert_events"),
+}
+
 # Column widths of the relational serving tables, in characters.
 MAX_USERNAME_LENGTH = 100
 MAX_HASHTAG_LENGTH = 255

@@ -20,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MIN_CLUSTER_CORES = 200
+
 
 def build_session(
     app_name: str = "postlytics", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -27,3 +29,13 @@ def build_session(
     """Return a session tuned for these jobs; without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def expected_cores(spark: SparkSession) -> int:
+    """The cores to size a long-running job for. A cluster may not have started its executors yet."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_on_one_machine(spark) else max(cores, _MIN_CLUSTER_CORES)

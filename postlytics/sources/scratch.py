@@ -8,6 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlytics.session import is_on_one_machine
 from postlytics.sources.folders import Folder, OwnedFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -18,7 +19,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_on_one_machine(spark):
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     return Path(tempfile.gettempdir()).as_uri()
 

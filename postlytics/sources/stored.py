@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlytics.schemas import STORED_TABLES
+from postlytics.schemas import STORED_SINKS, STORED_TABLES
 from postlytics.sources.folders import Folder
 
 # The tables whose rows are parsed or tokenised, which costs far more than reading them.
@@ -24,6 +24,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return use_all_cores(rows, Folder(spark, path)) if name in _COSTLY_TABLES else rows
 
 
+def read_sinks(spark: SparkSession, data_dir: str) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """The stored messages and the serving table of each product."""
+    return {
+        product: (read_table(spark, data_dir, topic), read_table(spark, data_dir, table))
+        for product, (topic, table) in STORED_SINKS.items()
+    }
+
+
 def use_all_cores(rows: DataFrame, origin: Folder) -> DataFrame:
     """Spread rows from a lone, small Parquet file over all cores, by their first column.
 

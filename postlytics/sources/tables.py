@@ -220,6 +220,13 @@ class PartitionedTable(_ParquetTable):
                 raise ValueError(f"Rows lie outside the replaced partitions, in {sorted(written - replaced)}.")
             self._install(staged, replaced)
 
+    def fill_once(self, rows: DataFrame) -> None:
+        """Start the table off with ``rows``. Once a call has succeeded, later ones do nothing."""
+        done = self.folder / "_filled"
+        if not done.exists():
+            self.replace(rows)
+            done.create()
+
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Add ``rows``. A partition that exists already becomes ``combine(its rows, its new rows)``.
 

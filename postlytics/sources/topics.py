@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.schemas import MESSAGE
+from postlytics.session import expected_cores
 from postlytics.sources.folders import Folder
 from postlytics.sources.stored import use_all_cores
 from postlytics.sources.tables import AppendTable, IdSequence
@@ -20,6 +21,7 @@ from postlytics.sources.tables import AppendTable, IdSequence
 StartPosition = Literal["earliest", "latest"]
 
 _MAX_PARTITIONS = 1 << 20
+_BATCH_BYTES_PER_CORE = 512 << 20
 _BEGINNING = "beginning"
 
 
@@ -31,8 +33,11 @@ class Topic(Protocol):
     def read(self, since: datetime | None = None) -> DataFrame:
         """Every message up to the latest, or only those that arrived at or after ``since``."""
 
-    def stream(self, start: StartPosition, checkpoint: Folder, batch_limit: int | None = None) -> DataFrame:
-        """The messages as a stream. ``start`` matters only to the first run under ``checkpoint``."""
+    def stream(self, start: StartPosition, checkpoint: Folder, batch_limit: int | None, in_order: bool) -> DataFrame:
+        """The messages as a stream. ``start`` matters only to the first run under ``checkpoint``.
+
+        ``in_order`` asks that no batch holds a message that arrived before one of an earlier batch.
+        """
 
     def publish(self, messages: DataFrame, write_id: str) -> None:
         """Add the ``msg_key`` and ``msg_value`` of every row."""
@@ -60,11 +65,16 @@ class FileTopic:
     def read(self, since: datetime | None = None) -> DataFrame:
         return _arrived_since(use_all_cores(self.log.read(), self.log.folder), since)
 
-    def stream(self, start: StartPosition, checkpoint: Folder, batch_limit: int | None = None) -> DataFrame:
-        """Without ``batch_limit``, counted in files, batches hold whole writes and so keep arrival order."""
+    def stream(self, start: StartPosition, checkpoint: Folder, batch_limit: int | None, in_order: bool) -> DataFrame:
+        """``batch_limit`` counts files; without one, a backlog is cut into batches that suit the cluster.
+
+        The files of one write are in no order, so with ``in_order`` a batch takes all that are waiting.
+        """
         reader = self.spark.readStream.schema(MESSAGE).option("recursiveFileLookup", True)
-        if batch_limit:
+        if batch_limit and not in_order:
             reader = reader.option("maxFilesPerTrigger", batch_limit)
+        elif not in_order:
+            reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * expected_cores(self.spark))
         messages = reader.parquet(self._stream_path())
 
         position = checkpoint.remember("start_after", lambda: self._position(start))
@@ -129,8 +139,8 @@ class KafkaTopic:
             )
         return _arrived_since(self._envelope(reader.load(subscribe=self._name, endingOffsets="latest")), since)
 
-    def stream(self, start: StartPosition, checkpoint: Folder, batch_limit: int | None = None) -> DataFrame:
-        """``batch_limit`` counts messages. The connector notes its start in the stream's own checkpoint."""
+    def stream(self, start: StartPosition, checkpoint: Folder, batch_limit: int | None, in_order: bool) -> DataFrame:
+        """``batch_limit`` counts messages. Order always holds within a partition, and so for each author."""
         reader = self.spark.readStream.format(self.connector).options(**self._options)
         if batch_limit:
             reader = reader.option("maxOffsetsPerTrigger", batch_limit)

@@ -67,4 +67,4 @@ def start_archive_merge(source: Topic, archive: AppendTable, settings: StreamSet
 
             post_ids.append(as_archive_rows, batch.write_id)
 
-    return start_job("archive", source, settings, transform, write)
+    return start_job("archive", source, settings, transform, write, in_order=True)

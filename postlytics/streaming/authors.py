@@ -71,7 +71,7 @@ def start_cooldown(
     rules: Rules = DEFAULT_RULES,
     pause_seconds: int = 600,
 ) -> StreamingQuery:
-    """Record every alert, marking at most one per author and pause as notified. Needs batches in arrival order."""
+    """Record every alert, marking at most one per author and pause as notified."""
     pauses = SnapshotTable(source.spark, settings.path("cooldown", "pauses"), _ARRIVAL)
 
     def transform(posts: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def start_cooldown(
             unexpired = latest.select("username", "notice.*").where(F.unix_seconds("arrived_at") >= expired_before)
             pauses.replace(unexpired, version=batch.number)
 
-    return start_job("cooldown", source, settings, transform, write)
+    return start_job("cooldown", source, settings, transform, write, in_order=True)
 
 
 def streak_table(spark: SparkSession, path: str) -> AppendTable:
@@ -104,7 +104,7 @@ def start_negative_streaks(
     rules: Rules = DEFAULT_RULES,
     length: int = STREAK_LENGTH,
 ) -> StreamingQuery:
-    """Warn once when an author writes ``length`` negative posts in a row. Needs batches in arrival order."""
+    """Warn once when an author writes ``length`` negative posts in a row."""
     tails = SnapshotTable(source.spark, settings.path("streaks", "open"), f"{_ARRIVAL}, is_negative boolean")
 
     def write(batch: Batch) -> None:
@@ -115,7 +115,7 @@ def start_negative_streaks(
             table.append(streaks.join(carried, "message_id", "left_anti"), batch.write_id)
         tails.replace(open_streaks(posts, length), version=batch.number)
 
-    return start_job("streaks", source, settings, lambda posts: moods(posts, rules.lexicon), write)
+    return start_job("streaks", source, settings, lambda posts: moods(posts, rules.lexicon), write, in_order=True)
 
 
 def response_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -61,9 +61,10 @@ def start_trends(
     source: Topic, outputs: Outputs, settings: StreamSettings, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Upsert every changed trending window into the trend table and publish it to the trend topic."""
+    drops_late_posts = rules.lateness_seconds is not None
 
     def transform(posts: DataFrame) -> DataFrame:
-        if rules.lateness_seconds is not None:
+        if drops_late_posts:
             posts = with_lateness_limit(posts, rules.lateness_seconds)
         return trending_windows(posts, rules.trend)
 
@@ -76,7 +77,7 @@ def start_trends(
         outputs.trend_table.upsert(batch.rows.withColumns(table_columns))
         outputs.trend_topic.publish(batch.rows.select(trend_message()), batch.write_id)
 
-    return start_job("trends", source, settings, transform, write, "update")
+    return start_job("trends", source, settings, transform, write, "update", in_order=drops_late_posts)
 
 
 def start_sentiment(

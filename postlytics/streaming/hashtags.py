@@ -38,7 +38,7 @@ def start_closed_windows(
     def write(batch: Batch) -> None:
         table.append(batch.rows, batch.write_id)
 
-    return start_job("closed_windows", source, settings, transform, write)
+    return start_job("closed_windows", source, settings, transform, write, in_order=True)
 
 
 def trend_mood_table(spark: SparkSession, path: str) -> KeyedTable:

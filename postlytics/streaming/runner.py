@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from postlytics.operators.messages import decode_posts
+from postlytics.session import expected_cores
 from postlytics.sources.folders import Folder
 from postlytics.sources.tables import new_write_id
 from postlytics.sources.topics import StartPosition, Topic
@@ -76,11 +77,13 @@ def start_job(
     transform: Callable[[DataFrame], DataFrame],
     write: Callable[[Batch], None],
     output_mode: str = "append",
+    in_order: bool = False,
 ) -> StreamingQuery:
     """Stream ``transform`` of the decoded posts into ``write``.
 
     A batch is computed once however many sinks ``write`` feeds, and an empty one is not passed on. Any error
-    stops the job with the batch unfinished, so that the next start repeats it.
+    stops the job with the batch unfinished, so that the next start repeats it. ``in_order`` is for jobs whose
+    result depends on batches following the order of arrival.
     """
     checkpoint = Folder(source.spark, settings.path(name))
     # Batch numbers restart with every new checkpoint, so alone they could be mistaken for earlier writes.
@@ -96,7 +99,7 @@ def start_job(
         finally:
             rows.unpersist()
 
-    messages = source.stream(settings.start_position, checkpoint, settings.batch_limit)
+    messages = source.stream(settings.start_position, checkpoint, settings.batch_limit, in_order)
     trigger = {"availableNow": True} if settings.drain else {"processingTime": f"{settings.trigger_seconds} seconds"}
     with _stream_defaults(source.spark):
         return (
@@ -127,9 +130,10 @@ def supervise(queries: Iterable[StreamingQuery]) -> None:
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the defaults that the session leaves open. A query copies them as it starts."""
-    open_settings = [key for key in _STREAM_DEFAULTS if spark.conf.get(key, None) is None]
+    defaults = {**_STREAM_DEFAULTS, "spark.sql.shuffle.partitions": expected_cores(spark)}
+    open_settings = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in open_settings:
-        spark.conf.set(key, _STREAM_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -3,8 +3,10 @@
 import pytest
 
 from postlytics.cli import main
+from postlytics.jobs.maintenance import keyed_trend_table
 from postlytics.jobs.training import saved_accuracy
 from postlytics.operators.messages import decode_posts
+from postlytics.plans.catalog import sql_of
 from postlytics.plans.shared_sql import ARCHIVE
 from postlytics.sources.topics import open_topic
 from tests.support import Feed, assert_matches_sql, post, rows
@@ -15,11 +17,13 @@ def run(command):
 
 
 def test_streams_feed_the_reports_and_the_dashboard(spark, capsys, tmp_path):
-    Feed(spark, tmp_path).send([post("genial")] * 2 + [post("fin de todo", "eva")])
+    Feed(spark, tmp_path).send([post("genial")] * 2 + [post("socorro", "eva")])
+    (tmp_path / "words.json").write_text('{"sensitive": ["SOCORRO"], "negative": []}')
     out = tmp_path / "out"
     run(
         f"streams --source {tmp_path}/posts --output {out} --checkpoints {tmp_path}/progress --start earliest "
-        "--drain --window 60 --slide 60 --threshold 2 --stamp-with-arrival --jobs trends sentiment alerts dedup"
+        "--drain --window 60 --slide 60 --threshold 2 --stamp-with-arrival --jobs trends sentiment alerts dedup "
+        f"--words {tmp_path}/words.json"
     )
     assert spark.read.parquet(f"{out}/dedup").count() == 2
 
@@ -47,6 +51,32 @@ def test_training_saves_the_held_out_accuracy_with_the_model(spark, awkward_dir,
     assert reviewed_posts > 0 and all(0 < accuracy < 1 for accuracy in accuracies)
 
 
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("backfill --days 2025-02-28", ""),
+        ("sketch-authors --day 2025-02-28", ""),
+        ("quarantine", "quarantine"),
+        ("reconcile", ""),
+        ("import-archive", "archive"),
+    ],
+)
+def test_a_second_run_leaves_as_many_rows_as_the_first(spark, awkward_dir, tmp_path, command, table):
+    source = f"--source {awkward_dir}/post_messages.parquet" if command == "quarantine" else f"--data {awkward_dir}"
+    counts = []
+    for _ in range(2):
+        run(f"{command} {source} --output {tmp_path}")
+        counts.append(spark.read.parquet(f"{tmp_path}/{table}").count())
+    assert counts[0] == counts[1] > 0
+
+
+def test_a_later_merge_builds_on_the_table_of_the_one_before(spark, awkward_dir, tmp_path):
+    command = f"merge-trends --data {awkward_dir} --topic {awkward_dir}/trend_messages.parquet --output {tmp_path}"
+    run(command)
+    run(f"{command} --since 2025-02-28")
+    assert_matches_sql(keyed_trend_table(spark, tmp_path).read(), awkward_dir, sql_of("trend_table_upsert"))
+
+
 def test_a_query_saves_its_result(spark, awkward_dir, tmp_path):
     run(f"query report_top_hashtags --data {awkward_dir} --output {tmp_path}/result")
     assert spark.read.parquet(f"{tmp_path}/result").count() == 10

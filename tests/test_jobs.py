@@ -84,8 +84,8 @@ def test_reconciling_saves_what_needs_repair(spark, tmp_path):
         "alerts": frame(spark, "alert_events", [{}, {"text": "lost"}]),
     }
     differences = quality.difference_table(spark, tmp_path)
-    topics = {product: messages(spark, values) for product, values in published.items()}
-    totals = quality.reconcile_sinks(topics, tables, differences)
+    sinks = {product: (messages(spark, values), tables[product]) for product, values in published.items()}
+    totals = quality.reconcile_sinks(sinks, differences)
     assert rows(totals) == [("alerts", 1, 0, 1), ("sentiment", 0, 0, 0), ("trends", 1, 2, 0)]
     assert rows(differences.read(), "hashtag", "text", "topic_rows", "table_rows") == [
         (None, "lost", 0, 1),

@@ -97,6 +97,37 @@ def test_every_later_post_gets_a_valid_prediction_however_awkward(spark, awkward
     assert_matches_sql(predicted.where(is_valid).select(predicted.columns[0]), awkward_dir, expected)
 
 
+SPOIL_LATER_MESSAGES = (
+    f"if(arrived_at < {LAST_HOUR}, msg_value, "
+    """regexp_replace(replace(msg_value, '"true"', '"false"'), '"likes": "[05]"', '"likes": "77"'))"""
+)
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "column", "spoiled"),
+    [
+        (models.likes_model, "post_messages", "msg_value", SPOIL_LATER_MESSAGES),
+        (models.sensitive_model_stream, "post_messages", "msg_value", SPOIL_LATER_MESSAGES),
+        (models.hashtag_suggestions, "raw_posts", "hashtags", f"if(posted_at < {LAST_WEEK}, hashtags, array('#z'))"),
+    ],
+    ids=["likes", "risk", "suggestions"],
+)
+def test_the_answers_of_later_posts_change_no_prediction(spark, awkward_dir, tmp_path, query, table, column, spoiled):
+    def predictions(data_dir):
+        return [value for row in rows(query(spark, data_dir).drop("log_likes")) for value in row]
+
+    changed = read_table(spark, awkward_dir, table).withColumn(column, F.expr(spoiled))
+    changed.write.parquet(f"{tmp_path}/{table}.parquet")
+    assert predictions(tmp_path) == pytest.approx(predictions(awkward_dir))
+
+
+def test_nearly_every_post_belongs_to_a_topic_with_leading_words(spark, stored_dir):
+    found = rows(models.post_topics(spark, stored_dir), "post_count", "size(leading_words)")
+    (with_text,) = sql_row(stored_dir, "SELECT count(text) FROM raw_posts")
+    assert 0.95 * with_text < sum(count for count, _ in found) <= with_text
+    assert {words for _, words in found} == {10}
+
+
 def test_planted_topics_are_found_also_where_no_hashtag_names_them(spark):
     chance = random.Random(3)
     themes = {"#Futbol": "gol balón equipo liga", "#Cocina": "sopa horno receta sal", None: "lluvia nube viento frío"}

@@ -2,13 +2,14 @@
 
 import itertools
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from postlytics.operators.authors import sessions
-from postlytics.plans.catalog import sql_of
+from postlytics.plans.catalog import QUERIES, sql_of
 from postlytics.plans.shared_sql import ARCHIVE, POSTS, TOKENS
 from postlytics.sources.stored import read_table
 from postlytics.sources.tables import SnapshotTable
@@ -36,6 +37,16 @@ def in_three_runs(spark, feed, awkward_dir, tmp_path):
     return run
 
 
+@pytest.fixture(params=["in one run", "in three runs"])
+def either_way(request, spark, awkward_dir, in_three_runs):
+    """A function that gives the result of a ready-made query, or that of its job fed in three parts."""
+
+    def run(query, start, open_table):
+        return QUERIES[query](spark, awkward_dir) if request.param == "in one run" else in_three_runs(start, open_table)
+
+    return run
+
+
 @pytest.mark.parametrize(
     ("query", "start", "open_table"),
     [
@@ -49,6 +60,17 @@ def test_state_carries_over(in_three_runs, awkward_dir, query, start, open_table
     assert_matches_sql(in_three_runs(start, open_table), awkward_dir, sql_of(query))
 
 
+def test_a_batch_limit_splits_a_backlog_unless_the_job_depends_on_order(spark, feed, tmp_path):
+    feed.settings = replace(feed.settings, batch_limit=1)
+    for arrival in (10, 0):
+        feed.send([post(sensitive="true")], arrival)
+    board, table = hashtags.leaderboard_table(spark, tmp_path / "top"), authors.cooldown_table(spark, tmp_path / "out")
+    assert len(feed.run(hashtags.start_leaderboard, board).recentProgress) > 1
+    assert rows(board.read()) == [(1, "#x", 2, 2)]
+    feed.run(authors.start_cooldown, table)
+    assert rows(table.read(), "message_id", "covered_by") == [(0, 1), (1, 1)]
+
+
 def test_late_posts_join_sessions_of_earlier_batches(in_three_runs, awkward_dir):
     pieces = in_three_runs(authors.start_sessions, authors.session_piece_table)
     assert_matches_sql(sessions(pieces), awkward_dir, sql_of("author_sessions_stream"))
@@ -75,17 +97,17 @@ def test_new_hashtags_gather_their_posts_over_all_batches(spark, in_three_runs,
     assert_matches_sql(found, awkward_dir, sql_of("new_hashtags_stream"))
 
 
-def test_each_distinct_message_is_kept_once(in_three_runs, awkward_dir):
-    unique = in_three_runs(dedup.start_dedup, dedup.unique_post_table)
+def test_each_distinct_message_is_kept_once(either_way, awkward_dir):
+    unique = either_way("posts_dedup_stream", dedup.start_dedup, dedup.unique_post_table)
     expected = f"""
         SELECT DISTINCT ON (msg_value) username, text, hashtag, likes, event_time
         FROM {POSTS} WHERE event_time IS NOT NULL"""
     assert_matches_sql(unique.drop("message_id"), awkward_dir, expected)
 
 
-def test_the_archive_gains_the_first_message_of_each_post_that_it_lacks(spark, in_three_runs, awkward_dir, tmp_path):
+def test_the_archive_gains_the_first_message_of_each_post_that_it_lacks(spark, either_way, awkward_dir, tmp_path):
     archive.import_archive(read_table(spark, awkward_dir, "raw_posts"), archive.archive_table(spark, f"{tmp_path}/out"))
-    merged = in_three_runs(archive.start_archive_merge, archive.archive_table)
+    merged = either_way("archive_merge_stream", archive.start_archive_merge, archive.archive_table)
     expected = f"""
         SELECT user_id, username, text, hashtags, posted_at, 'archive' AS origin FROM {ARCHIVE}
         UNION ALL
@@ -95,12 +117,13 @@ def test_the_archive_gains_the_first_message_of_each_post_that_it_lacks(spark, i
             USING (username, text, event_time)
         WHERE username IS NOT NULL AND text IS NOT NULL AND event_time IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY username, text, event_time ORDER BY arrived_at, message_id) = 1"""
-    assert_matches_sql(merged.drop("post_id", "created_at"), awkward_dir, expected)
+    content = merged.select("user_id", "username", "text", "hashtags", "posted_at", "origin")
+    assert_matches_sql(content, awkward_dir, expected)
     assert merged.agg(F.count_distinct("post_id") == F.count("*")).first()[0]
 
 
-def test_closed_windows_appear_once_with_all_posts_that_were_in_time(in_three_runs, awkward_dir):
-    closed = in_three_runs(hashtags.start_closed_windows, hashtags.closed_window_table)
+def test_closed_windows_appear_once_with_all_posts_that_were_in_time(either_way, awkward_dir):
+    closed = either_way("trend_closed_windows_stream", hashtags.start_closed_windows, hashtags.closed_window_table)
     check = f"""
         WITH posts AS (
             SELECT hashtag, event_time, max(event_time) OVER () AS newest,
@@ -127,17 +150,18 @@ def test_the_state_of_closed_windows_is_dropped(spark, feed, configure, tmp_path
     assert query.lastProgress.stateOperators[0].numRowsTotal == 3
 
 
-def test_author_sketches_merge_across_batches(in_three_runs, awkward_dir):
+def test_author_sketches_merge_across_batches(either_way, awkward_dir):
     expected = f"""
         SELECT time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start, count(*) AS post_count,
                count(DISTINCT username) AS author_count
         FROM {POSTS} WHERE username IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL"""
-    counted = in_three_runs(sketches.start_active_authors, sketches.active_author_table)
+    counted = either_way("active_authors_stream_approx", sketches.start_active_authors, sketches.active_author_table)
     assert_matches_sql(counted, awkward_dir, expected)
 
 
-def test_token_sketches_merge_across_batches(in_three_runs, awkward_dir):
-    found = dict(rows(in_three_runs(sketches.start_frequent_terms, sketches.frequent_term_table)))
+def test_token_sketches_merge_across_batches(either_way, awkward_dir):
+    terms = either_way("frequent_terms_stream_approx", sketches.start_frequent_terms, sketches.frequent_term_table)
+    found = dict(rows(terms))
     counts = Counter(run_sql(awkward_dir, f"SELECT unnest({TOKENS}) FROM {POSTS}")[0].to_pylist())
     assert found.items() <= counts.items()
     assert found.keys() >= {token for token, count in counts.items() if count >= 0.001 * counts.total()}
