@@ -1,7 +1,7 @@
 """A yardstick for engagement: the likes that a post of this author, hashtag and wording usually gets.
 
 The model is additive on the log scale. Its effects are means pulled towards zero when few posts support
-them. They are kept as tables and joined, so the number of authors and words is not limited by any machine.
+them. They are kept as tables and joined, so the number of authors and hashtags is not limited by any machine.
 """
 
 from __future__ import annotations
@@ -11,38 +11,42 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlytics.functions.text import terms, without_tags
+from postlytics.functions.alerts import holds_phrase
+from postlytics.functions.sentiment import sentiment_label, sentiment_score
 from postlytics.operators.skew import HotKeys, salted_join
 from postlytics.sources.scratch import Scratch
 
-# How many average posts each mean starts from. Authors differ far more than words do.
+# How many average posts each mean starts from. Authors differ far more than traits do.
 _AUTHOR_PRIOR_POSTS = 1
-_TERM_PRIOR_POSTS = 200
+_TRAIT_PRIOR_POSTS = 200
 
 
 @dataclass(frozen=True)
 class LikesModel:
-    """The overall mean, and stored tables of what each ``username`` and each ``term`` adds to it."""
+    """The overall mean, and stored tables of what each ``username`` and each ``trait`` adds to it."""
 
     mean: float
     author_effects: DataFrame
-    term_effects: DataFrame
+    trait_effects: DataFrame
 
 
 def liked_posts(posts: DataFrame) -> DataFrame:
-    """Decoded posts with a text and a usable count, as ``terms`` and ``log_likes``, the log of 1 plus likes."""
-    hashtag = F.concat_ws(":", F.lit("hashtag"), F.lower("hashtag"))
+    """Decoded posts with a text and a usable count, as ``traits`` and ``log_likes``, the log of 1 plus likes.
+
+    A text's mood and sensitivity predict its likes as well as all its single words do, at far less cost.
+    """
+    traits = {"hashtag": F.lower("hashtag"), "mood": sentiment_label(sentiment_score()), "sensitive": holds_phrase()}
     return posts.where("text IS NOT NULL AND likes >= 0").select(
         "message_id",
         "arrived_at",
         "username",
-        F.array_distinct(F.array_append(terms(without_tags("text")), hashtag)).alias("terms"),
+        F.array(*[F.concat_ws(":", F.lit(name), value) for name, value in traits.items()]).alias("traits"),
         F.log1p("likes").alias("log_likes"),
     )
 
 
 def train_likes_model(posts: DataFrame, scratch: Scratch) -> LikesModel:
-    """Fit author effects to stored :func:`liked_posts`, and then hashtag and word effects to what is left."""
+    """Fit author effects to stored :func:`liked_posts`, and then trait effects to what is left."""
 
     def shrunk_mean(residual: Column, prior_posts: int) -> Column:
         return F.sum(residual) / (F.count("*") + prior_posts)
@@ -54,26 +58,26 @@ def train_likes_model(posts: DataFrame, scratch: Scratch) -> LikesModel:
             shrunk_mean(centred, _AUTHOR_PRIOR_POSTS).alias("author_effect"), F.count("*").alias("posts")
         )
     )
-    words = (
+    traits = (
         HotKeys(authors, ["username"], F.sum("posts"))
         .join(posts, authors, "left")
-        .select((centred - F.zeroifnull("author_effect")).alias("residual"), F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(shrunk_mean(F.col("residual"), _TERM_PRIOR_POSTS).alias("term_effect"))
+        .select((centred - F.zeroifnull("author_effect")).alias("residual"), F.explode("traits").alias("trait"))
+        .groupBy("trait")
+        .agg(shrunk_mean(F.col("residual"), _TRAIT_PRIOR_POSTS).alias("trait_effect"))
     )
-    return LikesModel(mean, authors.drop("posts"), scratch.keep(words))
+    return LikesModel(mean, authors.drop("posts"), scratch.keep(traits))
 
 
 def predict_likes(posts: DataFrame, model: LikesModel) -> DataFrame:
-    """``predicted_log_likes`` of stored :func:`liked_posts`. Unseen authors and terms count as average."""
-    uses = posts.select("message_id", F.explode("terms").alias("term"))
-    by_terms = salted_join(uses, model.term_effects, ["term"]).selectExpr("message_id", "term_effect AS effect")
-    by_author = salted_join(posts.drop("terms"), model.author_effects, ["username"], "left").select(
+    """``predicted_log_likes`` of stored :func:`liked_posts`. Unseen authors and traits count as average."""
+    uses = posts.select("message_id", F.explode("traits").alias("trait"))
+    by_traits = salted_join(uses, model.trait_effects, ["trait"]).selectExpr("message_id", "trait_effect AS effect")
+    by_author = salted_join(posts.drop("traits"), model.author_effects, ["username"], "left").select(
         "message_id", "log_likes", (F.zeroifnull("author_effect") + model.mean).alias("effect")
     )
     prediction = F.greatest(F.sum("effect"), F.lit(0.0))
     return (
-        by_author.unionByName(by_terms, allowMissingColumns=True)
+        by_author.unionByName(by_traits, allowMissingColumns=True)
         .groupBy("message_id")
         .agg(F.max("log_likes").alias("log_likes"), prediction.alias("predicted_log_likes"))
     )

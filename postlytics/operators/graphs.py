@@ -114,18 +114,13 @@ def page_rank(edges: DataFrame, scratch: Scratch, iterations: int = 20, damping:
         outgoing = edges.withColumnRenamed("source", "node")
         hubs = HotKeys(outgoing, ["node"])
         shares = hubs.join(outgoing, nodes).selectExpr("node", "target", "weight / out_weight AS share")
-        # Cached in the join's partitioning, so that an iteration shuffles ranks but no edges.
-        flows = hubs.spread(shares).repartition(*hubs.join_keys).persist()
-        try:
-            inflows, rank = nodes.selectExpr("node", "0D AS received").limit(0), F.lit(1 / node_count)
+        inflows, rank = nodes.selectExpr("node", "0D AS received").limit(0), F.lit(1 / node_count)
+        with hubs.repeated_join(shares) as along_edges:
             for _ in range(iterations):
-                sent = flows.join(hubs.replicate(inflows).hint("shuffle_hash"), hubs.join_keys, "left")
                 received = F.sum(rank * F.col("share")).alias("received")
-                inflows = steps.keep(sent.groupBy(F.col("target").alias("node")).agg(received))
+                inflows = steps.keep(along_edges(inflows).groupBy(F.col("target").alias("node")).agg(received))
                 base = (1 - damping * inflows.agg(F.sum("received")).scalar()) / node_count
                 rank = base + damping * F.zeroifnull("received")
-        finally:
-            flows.unpersist()
         return scratch.keep(nodes.join(inflows, "node", "left").select("node", rank.alias("rank"), "in_degree"))
 
 
@@ -144,25 +139,22 @@ def find_communities(edges: DataFrame, scratch: Scratch, sweeps: int = 8) -> Dat
         # A weightless tie to itself makes staying where it is one of each node's options.
         ties = both_ways.union(nodes.selectExpr("node", "node", "0"))
         labels = nodes.selectExpr("node", "degree", "node AS community")
-        for sweep in range(sweeps):
-            labels = steps.keep(_move_nodes(ties, hubs, labels, total_degree, freely=sweep > 0 and sweep % 3 == 0))
+        with hubs.repeated_join(ties) as along_ties:
+            for sweep in range(sweeps):
+                volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
+                placed = salted_join(labels, volumes, ["community"])
+                offers = along_ties(placed).groupBy("neighbour", "community", "volume").agg(F.sum("weight"))
+                options = hubs.join(offers.toDF("node", "option", "option_volume", "weight"), placed)
+                labels = steps.keep(_best_options(options, total_degree, freely=sweep > 0 and sweep % 3 == 0))
         return scratch.keep(labels.drop("degree"))
 
 
-def _move_nodes(ties: DataFrame, hubs: HotKeys, labels: DataFrame, total_degree: int, freely: bool) -> DataFrame:
-    volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
-    placed = salted_join(labels, volumes, ["community"])
-    options = (
-        hubs.join(ties, placed)
-        .groupBy("neighbour", "community", "volume")
-        .agg(F.sum("weight"))
-        .toDF("node", "option", "option_volume", "weight")
-    )
+def _best_options(options: DataFrame, total_degree: int, freely: bool) -> DataFrame:
+    """Each node's ``option`` to which its ties weigh most beyond what chance would give."""
     gain = F.expr(f"weight - degree / {total_degree} * (option_volume - if(option = community, degree, 0))")
     is_no_smaller = F.expr("option_volume > volume OR (option_volume = volume AND option >= community)")
     return (
-        hubs.join(options, placed)
-        .where(is_no_smaller | F.lit(freely))
+        options.where(is_no_smaller | F.lit(freely))
         .groupBy("node", "degree")
         .agg(F.max(F.struct(gain, "option")).option.alias("community"))
     )

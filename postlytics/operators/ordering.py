@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlytics.session import shuffle_tasks
 from postlytics.sources.scratch import Scratch
 
 _SLICE = "_slice"
@@ -45,7 +46,7 @@ def running_max(
     """
     sliced = scratch.keep(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
     # Placed by number, because hashing would give some tasks several slices and others none.
-    one_per_task = sliced.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _SLICE)
+    one_per_task = sliced.repartitionById(shuffle_tasks(rows.sparkSession), _SLICE)
     key = F.struct(F.lit(0).alias("_any"), *keys)
 
     # Only the greatest key so far can reach into a later slice, so one maximum per slice carries enough.

@@ -7,11 +7,14 @@ are dealt out to several shards, each of which gets a copy of the key's lookup r
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlytics.session import shuffle_tasks
+
 SHARD_ROWS_SETTING = "spark.postlytics.rowsPerShard"
 
 _DEFAULT_SHARD_ROWS = 20_000
@@ -30,11 +33,11 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], size: Column | None = None):
-        settings = rows.sparkSession.conf
-        shard_rows = int(settings.get(SHARD_ROWS_SETTING, str(_DEFAULT_SHARD_ROWS)))
-        max_shards = _SHARDS_PER_TASK * int(settings.get("spark.sql.shuffle.partitions"))
+        shard_rows = int(rows.sparkSession.conf.get(SHARD_ROWS_SETTING, str(_DEFAULT_SHARD_ROWS)))
+        max_shards = _SHARDS_PER_TASK * shuffle_tasks(rows.sparkSession)
 
-        key = F.xxhash64(*keys)
+        # Hashed as text, so that both sides of a join agree even if their integers differ in width.
+        key = F.xxhash64(*[F.col(name).cast("string") for name in keys])
         needed = F.ceil((F.count("*") if size is None else size) / shard_rows).alias("shards")
         hottest = rows.groupBy(key).agg(needed).where("shards > 1").orderBy(F.desc("shards")).take(_MAX_HOT_KEYS)
 
@@ -62,6 +65,19 @@ class HotKeys:
             raise ValueError(f"A {how} join cannot be salted; use 'inner' or 'left'.")
         return self.spread(rows).join(self.replicate(lookup), self.join_keys, how).drop(_SHARD)
 
+    @contextmanager
+    def repeated_join(self, rows: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """Yield a function that left-joins lookups to ``rows``, which are shuffled once and cached meanwhile."""
+        placed = self.spread(rows).repartition(shuffle_tasks(rows.sparkSession), *self.join_keys).persist()
+
+        def join(lookup: DataFrame) -> DataFrame:
+            return placed.join(self.replicate(lookup).hint("shuffle_hash"), self.join_keys, "left").drop(_SHARD)
+
+        try:
+            yield join
+        finally:
+            placed.unpersist()
+
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """:meth:`HotKeys.join` with the hot keys of ``rows``, which is read twice and so should be stored."""

@@ -31,7 +31,13 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle makes."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_on_one_machine(spark: SparkSession) -> bool:
+    """Whether all tasks share this machine's disk."""
     return spark.sparkContext.master.startswith("local")
 
 

@@ -71,6 +71,11 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     assert rows(salted_join(left, lookup, ["key"], how)) == rows(left.join(lookup, "key", how))
 
 
+def test_a_salted_join_matches_integer_keys_of_different_widths(spark):
+    left = spark.range(100).withColumn("key", F.lit(1).cast("bigint"))
+    assert salted_join(left, frame(spark, "key int", [(1,)]), ["key"]).count() == 100
+
+
 def test_salting_leaves_no_shard_with_much_of_a_hot_key(spark):
     left = frame(spark, EVENT, events(6))
     hot = HotKeys(left, ["key"])
