@@ -15,7 +15,8 @@ from postlytics.operators.ordering import as_of_join, running_max
 from postlytics.operators.skew import salted_join
 from postlytics.sources.scratch import Scratch
 
-MAX_ALERTS_IN_ARRAY = 20_000
+# An array of this many alerts takes about 3 MB.
+MAX_ALERTS_IN_ARRAY = 100_000
 
 
 def apply_cooldown(
@@ -67,7 +68,8 @@ def _cover_in_arrays(alerts: DataFrame, pause: int) -> DataFrame:
     return (
         chains.withColumn("starts", starts)
         .select("username", F.explode(pauses).alias("pause"))
-        .select("username", F.col("pause")[0].message_id.alias("covered_by"), F.inline("pause"))
+        .withColumn("covered_by", F.col("pause")[0].message_id)
+        .select("username", "covered_by", F.inline("pause"))
     )
 
 

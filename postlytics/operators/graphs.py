@@ -114,13 +114,16 @@ def page_rank(edges: DataFrame, scratch: Scratch, iterations: int = 20, damping:
         outgoing = edges.withColumnRenamed("source", "node")
         hubs = HotKeys(outgoing, ["node"])
         shares = hubs.join(outgoing, nodes).selectExpr("node", "target", "weight / out_weight AS share")
-        inflows, rank = nodes.selectExpr("node", "0D AS received").limit(0), F.lit(1 / node_count)
+        # The base is applied after the sums, so that the pass over the edges is the same compiled code each time.
+        sums = F.sum("share").alias("shares"), F.sum(F.zeroifnull("received") * F.col("share")).alias("passed_on")
+        inflows, base = nodes.selectExpr("node", "0D AS received").limit(0), 1 / node_count
         with hubs.repeated_join(shares) as along_edges:
             for _ in range(iterations):
-                received = F.sum(rank * F.col("share")).alias("received")
-                inflows = steps.keep(along_edges(inflows).groupBy(F.col("target").alias("node")).agg(received))
-                base = (1 - damping * inflows.agg(F.sum("received")).scalar()) / node_count
-                rank = base + damping * F.zeroifnull("received")
+                summed = steps.keep(along_edges(inflows).groupBy("target").agg(*sums))
+                received = base * F.col("shares") + damping * F.col("passed_on")
+                inflows = summed.select("target", received).toDF("node", "received")
+                base = (1 - damping * (inflows.agg(F.sum("received")).first()[0] or 0)) / node_count
+        rank = base + damping * F.zeroifnull("received")
         return scratch.keep(nodes.join(inflows, "node", "left").select("node", rank.alias("rank"), "in_degree"))
 
 
