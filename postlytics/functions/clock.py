@@ -42,7 +42,7 @@ def parse_instant(text: Column) -> Column:
     """Read ISO 8601 text with a zone; anything else, a time without a zone included, is null."""
     with_seconds = F.regexp_replace(text, rf"\A({_ISO_DATE_AND_MINUTE})(?!:)", "$1:00")
     is_instant = text.rlike(rf"\A{_ISO_DATE_AND_MINUTE}(?::\d\d(?:\.\d+)?)?{_ISO_ZONE}\z")
-    return F.when(is_instant, with_seconds.try_cast("timestamp"))
+    return F.when(is_instant, F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp")))
 
 
 def format_utc(time: Column | str) -> Column:

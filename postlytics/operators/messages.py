@@ -9,7 +9,7 @@ from postlytics.functions.clock import from_epoch_millis, parse_instant
 from postlytics.functions.text import is_integer
 from postlytics.schemas import ALERT_PAYLOAD, POST_PAYLOAD, SENTIMENT_PAYLOAD, TREND_PAYLOAD
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 _WIRE_FORMAT = {
     "ignoreNullFields": "true",
     "timeZone": "UTC",
@@ -20,13 +20,16 @@ _WIRE_FORMAT = {
 def with_payload(messages: DataFrame, payload_type: str) -> DataFrame:
     """Add ``payload``: ``msg_value`` read as ``payload_type``, or null unless it is exactly one JSON object.
 
-    ``from_json`` ignores whatever follows the first object, so the value is parsed as the array
-    ``[<value>,null]``, which has two elements only if nothing follows. The one-row ``explode`` keeps the
-    optimizer from copying the parse into every filter that mentions a field.
+    ``from_json`` alone is too lenient. It ignores whatever follows the first object, so the value is wrapped
+    and the parser must reach the wrapper's end. It also reads on after an error, so a value that had one is
+    parsed again, to tell a field of the wrong type from broken syntax.
     """
-    wrapped = F.concat(F.lit("["), "msg_value", F.lit(",null]"))
-    parsed = messages.withColumn("_items", F.from_json(wrapped, f"array<{payload_type}>", _STRICT_JSON))
-    payload = F.expr("if(array_size(_items) = 2 AND _items[1] IS NULL, _items[0], NULL)")
+    wrapped = F.concat(F.lit('{"items":['), "msg_value", F.lit('],"ended":true}'))
+    wrapper_type = f"items array<{payload_type}>, ended boolean, error string"
+    parsed = messages.withColumn("_json", F.from_json(wrapped, wrapper_type, _STRICT_JSON))
+    is_well_formed = "_json.ended AND (_json.error IS NULL OR try_parse_json(msg_value) IS NOT NULL)"
+    payload = F.expr(f"if(array_size(_json.items) = 1 AND {is_well_formed}, _json.items[0], NULL)")
+    # The one-row explode keeps the optimizer from copying the parse into every filter that mentions a field.
     return parsed.select(*messages.columns, F.explode(F.array(payload)).alias("payload"))
 
 

@@ -1,6 +1,7 @@
 """Decoding and encoding messages. The corrupted values are made up for the tests."""
 
 import json
+import random
 from datetime import UTC, datetime
 
 import pytest
@@ -30,6 +31,26 @@ def test_anything_but_one_json_object_is_unreadable(spark, value):
     assert rows(posts(spark, [value]), "readable", *POST_FIELDS) == [(False, *[None] * 6)]
 
 
+def test_a_damaged_value_is_readable_exactly_if_a_strict_parser_accepts_it(spark):
+    chance = random.Random(1)
+    intact = [post("é \n", likes=12, geo={"at": [1, 2.5, None]}), '{"text":"a","user":{"n":[1]}}', '{"text":"a"}']
+    noise = [*'{}[]",:\\ \t\n\x00-.e/0', "null", ",null]", "true"]
+
+    def damaged(value):
+        cut = chance.randrange(len(value) + 1)
+        return value[:cut] + chance.choice(["", value[cut + 1 :], chance.choice(noise) + value[cut:], value[cut:]])
+
+    def is_object(value):
+        try:
+            return isinstance(json.loads(value), dict)
+        except ValueError:
+            return False
+
+    values = sorted({damaged(damaged(damaged(chance.choice(intact)))) for _ in range(40_000)})
+    readable = {value for (value,) in rows(posts(spark, values).where("readable"), "msg_value")}
+    assert readable == set(filter(is_object, values))
+
+
 def test_likes_must_be_a_32_bit_integer(spark):
     cases = {" 12 ": 12, "+7": 7, "-3": -3, "007": 7, "3000000000": None, "1.0": None, "1.2k": None, "5\n": None}
     decoded = posts(spark, [post(likes=likes) for likes in cases])
