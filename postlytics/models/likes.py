@@ -33,7 +33,7 @@ class LikesModel:
 def liked_posts(posts: DataFrame) -> DataFrame:
     """Decoded posts with a text and a usable count, as ``traits`` and ``log_likes``, the log of 1 plus likes.
 
-    A text's mood and sensitivity predict its likes as well as all its single words do, at far less cost.
+    The text counts through its mood and sensitivity, which costs far less than an effect for every word.
     """
     traits = {"hashtag": F.lower("hashtag"), "mood": sentiment_label(sentiment_score()), "sensitive": holds_phrase()}
     return posts.where("text IS NOT NULL AND likes >= 0").select(

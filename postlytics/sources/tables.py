@@ -64,7 +64,7 @@ class _ParquetTable:
             return
         key = self._partitioning.key
         rows = rows.withColumn(key, self._partitioning.value())
-        # Rebalancing needs adaptive execution, which Spark turns off when it resumes a stateful stream.
+        # Rebalancing needs adaptive execution, which Spark turns off for the batches of a stateful stream.
         if self._rebalance and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             writer = F.pmod(F.xxhash64(*self.schema.names), _MIN_WRITERS)
             rows = rows.withColumn("_writer", writer).hint("rebalance", key, "_writer").drop("_writer")

@@ -3,7 +3,7 @@
 import pytest
 
 from postlytics.cli import main
-from postlytics.jobs.maintenance import keyed_trend_table
+from postlytics.jobs.maintenance import keyed_trend_table, relabelling_table
 from postlytics.jobs.training import saved_accuracy
 from postlytics.operators.messages import decode_posts
 from postlytics.plans.catalog import sql_of
@@ -77,6 +77,14 @@ def test_a_later_merge_builds_on_the_table_of_the_one_before(spark, awkward_dir,
     assert_matches_sql(keyed_trend_table(spark, tmp_path).read(), awkward_dir, sql_of("trend_table_upsert"))
 
 
+def test_rescoring_twice_keeps_the_first_previous_label(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        run(f"rescore --data {awkward_dir} --output {tmp_path}")
+    relabelled = relabelling_table(spark, tmp_path).read()
+    labels = relabelled.select("analysis_id", "previous_sentiment", "sentiment", "confidence", "changed")
+    assert_matches_sql(labels, awkward_dir, sql_of("sentiment_rescore_merge"))
+
+
 def test_a_query_saves_its_result(spark, awkward_dir, tmp_path):
     run(f"query report_top_hashtags --data {awkward_dir} --output {tmp_path}/result")
     assert spark.read.parquet(f"{tmp_path}/result").count() == 10

@@ -1,13 +1,14 @@
 """Parquet tables and scratch space under repeated, failed and retried writes."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from postlytics.sources.partitioning import ByHash, ByTime
-from postlytics.sources.scratch import Scratch
+from postlytics.sources.scratch import Scratch, shared_root
 from postlytics.sources.tables import AppendTable, KeyedTable, PartitionedTable, SnapshotTable
 from tests.support import at, files_in, frame, rows
 
@@ -106,6 +107,12 @@ def test_versions_of_an_earlier_run_are_hidden_but_not_deleted(spark, tmp_path):
     assert files_in(tmp_path / "_superseded-0")
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_removes_only_itself(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())

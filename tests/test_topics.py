@@ -13,9 +13,11 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from postlytics.sources.serving import Outputs
 from postlytics.sources.topics import FileTopic, KafkaTopic, open_topic
+from postlytics.streaming.core import start_sentiment
 from postlytics.streaming.runner import StreamSettings, start_job, supervise
-from tests.support import at, frame, rows
+from tests.support import Feed, at, frame, post, rows
 
 
 def keyed(spark, *values):
@@ -109,10 +111,13 @@ def test_a_new_kafka_stream_starts_at_the_latest_offsets(kafka, tmp_path):
     assert (options["startingoffsets"], options["maxoffsetspertrigger"]) == ("latest", "500")
 
 
-def test_messages_go_to_kafka_as_key_and_value(spark, kafka, tmp_path):
-    kafka.publish(keyed(spark, "{}"), "a")
+def test_a_stream_publishes_to_kafka_as_key_and_value(spark, kafka, tmp_path):
+    feed = Feed(spark, tmp_path)
+    feed.send([post("genial", hashtag=None)])
+    feed.run(start_sentiment, Outputs.in_folder(spark, tmp_path / "out").with_kafka("one:9092"))
     sent = [json.loads(file.read_text()) for file in tmp_path.glob("*.json")]
-    assert sent == [["raw-posts", {"key": "k", "value": "{}"}]]
+    value = '{"user":"ana","sentiment":"positivo","score":1.0,"text":"genial"}'
+    assert sent == [["sentiment-events", {"key": "ana", "value": value}]]
 
 
 def test_a_kafka_address_needs_a_topic(spark):
