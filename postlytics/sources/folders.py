@@ -1,10 +1,10 @@
-"""The few file-system calls that the Parquet sinks need, on any storage that Hadoop can reach."""
+"""The few file-system calls that Parquet tables need, on any storage that Hadoop can reach."""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cached_property
 from typing import Self
 
@@ -38,6 +38,13 @@ class Folder:
             return None
         return self._file_system.getFileStatus(self._location).getLen()
 
+    def row_groups(self) -> int:
+        """The number of row groups in a single Parquet file: the most tasks that can share its reading."""
+        parquet = self.spark._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._location, self._file_system.getConf())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return reader.getRowGroups().size()
+
     def create(self) -> Self:
         if not self.exists():
             self._file_system.mkdirs(self._location)

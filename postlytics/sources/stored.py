@@ -9,8 +9,7 @@ from postlytics.sources.folders import Folder
 
 # The tables whose rows are parsed or tokenised, which costs far more than reading them.
 _COSTLY_TABLES = ("post_messages", "trend_messages", "sentiment_messages", "alert_messages", "raw_posts")
-_WORTH_A_SHUFFLE_BYTES = 1 << 20
-_ROW_GROUP_BYTES = 128 << 20
+_MIN_TASK_BYTES = 200_000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -33,11 +32,11 @@ def read_sinks(spark: SparkSession, data_dir: str) -> dict[str, tuple[DataFrame,
 
 
 def use_all_cores(rows: DataFrame, origin: Folder) -> DataFrame:
-    """Spread rows from a lone, small Parquet file over all cores, by their first column.
+    """Spread the rows of a lone Parquet file by their first column, if its row groups would leave most cores idle.
 
-    Such a file is usually one row group, which one core would have to parse and tokenise alone. Larger
-    files and folders split by themselves and are not shuffled.
+    Folders, and files with enough row groups, split by themselves and are not shuffled.
     """
-    if _WORTH_A_SHUFFLE_BYTES <= (origin.file_size() or 0) <= _ROW_GROUP_BYTES:
-        return rows.repartition(origin.spark.sparkContext.defaultParallelism, rows.columns[0])
+    tasks = min(origin.spark.sparkContext.defaultParallelism, (origin.file_size() or 0) // _MIN_TASK_BYTES)
+    if tasks and tasks > 2 * origin.row_groups():
+        return rows.repartition(tasks, rows.columns[0])
     return rows

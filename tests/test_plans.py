@@ -1,7 +1,9 @@
 """Properties of the physical plans that small data cannot reveal and large data depends on."""
 
+import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from postlytics.operators.alerts import raise_alerts
@@ -9,6 +11,8 @@ from postlytics.operators.sentiment import label_posts
 from postlytics.operators.trends import trending_windows
 from postlytics.plans.catalog import QUERIES
 from postlytics.plans.inputs import live_posts
+from postlytics.schemas import MESSAGE
+from tests.support import arrow_table
 
 
 @pytest.fixture
@@ -31,6 +35,14 @@ def test_the_core_rules_parse_each_message_once_and_stay_in_the_jvm(spark, store
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize("row_groups", [1, 10])
+def test_a_lone_file_is_spread_only_if_it_has_too_few_row_groups(spark, tmp_path, explain, row_groups):
+    records = [{"message_id": n, "msg_value": random.Random(n).randbytes(1000).hex()} for n in range(1000)]
+    pq.write_table(arrow_table(MESSAGE, records), tmp_path / "post_messages.parquet", 1000 // row_groups)
+    is_spread = row_groups == 1 and spark.sparkContext.defaultParallelism > 2
+    assert steps(explain(live_posts(spark, tmp_path)), "Exchange") == is_spread
+
+
 @pytest.mark.parametrize("name", ["report_top_hashtags", "report_sentiment_by_hashtag"])
 def test_a_report_reads_one_column_and_aggregates_before_its_only_shuffle(spark, stored_dir, explain, name):
     plan = explain(QUERIES[name](spark, stored_dir))
