@@ -31,6 +31,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's settings whose keys start with ``prefix``, without it."""
+    return {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of partitions that a shuffle makes."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from postlytics.schemas import ALERTS_TOPIC, MAX_HASHTAG_LENGTH, MAX_USERNAME_LENGTH, SENTIMENT_TOPIC, TRENDS_TOPIC
+from postlytics.session import settings_under
 from postlytics.sources.jdbc import Database, JdbcTable
 from postlytics.sources.partitioning import ByTime
 from postlytics.sources.tables import AppendTable, KeyedTable
@@ -169,11 +170,7 @@ def configured_database(spark: SparkSession) -> Database | None:
 
     All other settings with that prefix, such as ``user`` and ``password``, are connection properties.
     """
-    properties = {
-        key.removeprefix(DATABASE_SETTINGS): value
-        for key, value in spark.conf.getAll.items()
-        if key.startswith(DATABASE_SETTINGS)
-    }
+    properties = settings_under(spark, DATABASE_SETTINGS)
     url = properties.pop("url", None)
     return Database(spark, url, properties) if url else None
 

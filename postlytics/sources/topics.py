@@ -5,7 +5,6 @@ Both kinds present the columns of :data:`postlytics.schemas.MESSAGE`, so jobs ne
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime
 from typing import Literal, Protocol
 
@@ -13,13 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.schemas import MESSAGE
-from postlytics.session import expected_cores
+from postlytics.session import expected_cores, settings_under
 from postlytics.sources.folders import Folder
 from postlytics.sources.stored import use_all_cores
 from postlytics.sources.tables import AppendTable, IdSequence
 
 StartPosition = Literal["earliest", "latest"]
 
+KAFKA_SETTINGS = "spark.postlytics.kafka."
+
 _MAX_PARTITIONS = 1 << 20
 _BATCH_BYTES_PER_CORE = 512 << 20
 _BEGINNING = "beginning"
@@ -119,15 +120,17 @@ class FileTopic:
 class KafkaTopic:
     """A Kafka topic; needs Spark's ``spark-sql-kafka`` package.
 
+    Settings under ``spark.postlytics.kafka.``, such as ``security.protocol``, are passed on to Kafka's clients.
     Spark's Kafka writer has no transactions, so a batch that is repeated after a failure is sent twice.
     """
 
     connector = "kafka"
 
-    def __init__(self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] | None = None):
+    def __init__(self, spark: SparkSession, servers: str, name: str):
         self.spark = spark
         self._name = name
-        self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
+        properties = {**settings_under(spark, KAFKA_SETTINGS), "bootstrap.servers": servers}
+        self._options = {f"kafka.{key}": value for key, value in properties.items()}
 
     def read(self, since: datetime | None = None) -> DataFrame:
         reader = self.spark.read.format(self.connector).options(**self._options)

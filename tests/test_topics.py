@@ -25,7 +25,7 @@ def keyed(spark, *values):
 
 
 @pytest.fixture
-def kafka(spark, monkeypatch, tmp_path):
+def kafka(spark, configure, monkeypatch, tmp_path):
     """A topic whose only record holds the options that it was read with, and which writes records to files."""
     arrival = at(0)
 
@@ -71,6 +71,7 @@ def kafka(spark, monkeypatch, tmp_path):
         def writer(self, schema, overwrite):
             return Writer(self.options)
 
+    configure({"spark.postlytics.kafka.security.protocol": "SSL"})
     spark.dataSource.register(StandIn)
     monkeypatch.setattr(KafkaTopic, "connector", StandIn.name())
     return open_topic(spark, "kafka://one:9092,two:9092/raw-posts")
@@ -86,11 +87,12 @@ def test_offsets_grow_from_write_to_write_and_across_restarts(spark, tmp_path):
     assert len(dict(published)) == 41
 
 
-def test_a_kafka_topic_is_read_from_earliest_to_latest(kafka):
+def test_a_kafka_topic_is_read_from_earliest_to_latest_with_the_configured_properties(kafka):
     ((*envelope, value),) = rows(kafka.read(), "partition_no", "log_offset", "arrived_at", "msg_key", "msg_value")
     assert envelope == [2, 7, at(0), "key"]
     assert json.loads(value) == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
+        "kafka.security.protocol": "SSL",
         "subscribe": "raw-posts",
         "startingoffsets": "earliest",
         "endingoffsets": "latest",
