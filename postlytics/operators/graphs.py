@@ -7,9 +7,8 @@ result are deleted at the end.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,39 +20,15 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """For each ``node`` that is not the smallest of its component, that smallest node as ``component``.
 
     ``edges`` has ``low`` and ``high``, with ``low < high``. Alternating large-star and small-star steps
-    (Kiveris et al., 2014) flatten even a long chain in a logarithmic number of iterations. Fewer are needed
-    because every task also flattens whatever its own edges connect.
+    (Kiveris et al., 2014) flatten even a long chain in a logarithmic number of iterations.
     """
     with Scratch(edges.sparkSession) as steps:
-        edges = steps.keep(_flatten_within_tasks(edges.select("high", "low").distinct()))
+        edges = steps.keep(edges.select("high", "low").distinct())
         while not _is_star_forest(edges):
-            edges = steps.keep(_flatten_within_tasks(_small_star(_large_star(edges), HotKeys(edges, ["high"]))))
+            edges = steps.keep(_small_star(_large_star(edges), HotKeys(edges, ["high"])))
         return scratch.keep(edges.toDF("node", "component"))
 
 
-def _flatten_within_tasks(edges: DataFrame) -> DataFrame:
-    """Replace each task's edges by one from every node to the smallest that they connect it with."""
-
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def root(node):
-            while node in parents:
-                parents[node] = parents.get(parents[node], parents[node])
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for ends in zip(*batch.to_pydict().values(), strict=True):
-                low, high = sorted(map(root, ends))
-                if low != high:
-                    parents[high] = low
-        if parents:
-            yield pa.record_batch([list(parents), list(map(root, parents))], schema=batch.schema)
-
-    return edges.mapInArrow(union_find, edges.schema)
-
-
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("smallest"))
 

@@ -18,60 +18,64 @@ from postlytics.session import shuffle_tasks
 SHARD_ROWS_SETTING = "spark.postlytics.rowsPerShard"
 
 _DEFAULT_SHARD_ROWS = 20_000
-# Any key beyond these holds less than a thousandth of the rows, and is joined without salt.
-_MAX_HOT_KEYS = 1_000
 # Shards are hashed to tasks, so it takes several per task to load the tasks evenly.
-_SHARDS_PER_TASK = 8
-_SHARD = "_shard"
+_SHARDS_PER_TASK = 4
+_KEY_HASH, _SHARD = "_key_hash", "_shard"
+_SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
 class HotKeys:
-    """The most frequent values of ``keys`` in ``rows``. They decide how a join is spread, never its result.
+    """The values of ``keys`` that fill more than a shard. They decide how a join is spread, never its result.
+
+    A shard is a quarter of a shuffle partition's even share of ``rows``, and at least ``rowsPerShard`` rows. So
+    whatever the data, there are at most four hot keys per partition, which is what gets collected and broadcast.
 
     Finding them takes one pass over ``rows``. Where counts are at hand already, pass those instead, with the
     aggregate that reads them as ``size``.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], size: Column | None = None):
-        shard_rows = int(rows.sparkSession.conf.get(SHARD_ROWS_SETTING, str(_DEFAULT_SHARD_ROWS)))
-        max_shards = _SHARDS_PER_TASK * shuffle_tasks(rows.sparkSession)
+        spark = rows.sparkSession
+        least_rows = int(spark.conf.get(SHARD_ROWS_SETTING, str(_DEFAULT_SHARD_ROWS)))
 
         # Hashed as text, so that both sides of a join agree even if their integers differ in width.
-        key = F.xxhash64(*[F.col(name).cast("string") for name in keys])
-        needed = F.ceil((F.count("*") if size is None else size) / shard_rows).alias("shards")
-        hottest = rows.groupBy(key).agg(needed).where("shards > 1").orderBy(F.desc("shards")).take(_MAX_HOT_KEYS)
+        self._key_hash = F.xxhash64(*[F.col(name).cast("string") for name in keys])
+        counts = rows.groupBy(self._key_hash).agg(F.count("*") if size is None else size).toDF(_KEY_HASH, "size")
+        even_share = counts.select(F.sum("size") / (_SHARDS_PER_TASK * shuffle_tasks(spark))).scalar()
+        shards = F.ceil(F.col("size") / F.greatest(even_share, F.lit(least_rows)))
+        hot = counts.select(_KEY_HASH, shards.alias(_SHARD)).where(F.col(_SHARD) > 1).toArrow()
+
+        self._hot = spark.createDataFrame(hot) if hot.num_rows else None
+        self.join_keys = [*keys, _SHARD] if hot.num_rows else list(keys)
 
-        self.join_keys = [*keys, _SHARD] if hottest else list(keys)
-        self._shards = None
-        if hottest:
-            entries = ", ".join(f"{key_hash}L, {min(shards, max_shards)}L" for key_hash, shards in hottest)
-            self._shards = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key), F.lit(1))
+    def _with_shard(self, rows: DataFrame, shard_among: Callable[[Column], Column]) -> DataFrame:
+        if self._hot is None:
+            return rows
+        sized = rows.withColumn(_KEY_HASH, self._key_hash).join(F.broadcast(self._hot), _KEY_HASH, "left")
+        return sized.withColumn(_SHARD, shard_among(F.coalesce(_SHARD, F.lit(1)))).drop(_KEY_HASH)
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Deal the rows of each hot key out to its shards, by their content, so that a retry deals alike."""
-        if self._shards is None:
-            return rows
-        return rows.withColumn(_SHARD, F.pmod(F.xxhash64(*rows.columns), self._shards))
+        return self._with_shard(rows, lambda shards: F.pmod(F.xxhash64(*rows.columns), shards))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Copy the rows of each hot key to all of its shards."""
-        if self._shards is None:
-            return lookup
-        return lookup.withColumn(_SHARD, F.explode(F.sequence(F.lit(0), self._shards - 1)))
+        return self._with_shard(lookup, lambda shards: F.explode(F.sequence(F.lit(0), shards - 1)))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """The inner or left join of ``rows`` with a ``lookup`` that has few rows per key."""
-        if how not in ("inner", "left"):
-            raise ValueError(f"A {how} join cannot be salted; use 'inner' or 'left'.")
+        """The inner, left, semi or anti join of ``rows`` with a ``lookup`` that has few rows per key."""
+        if how not in _SALTABLE_JOINS:
+            raise ValueError(f"A {how} join cannot be salted; use one of {_SALTABLE_JOINS}.")
         return self.spread(rows).join(self.replicate(lookup), self.join_keys, how).drop(_SHARD)
 
     @contextmanager
     def repeated_join(self, rows: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-        """Yield a function that left-joins lookups to ``rows``, which are shuffled once and cached meanwhile."""
-        placed = self.spread(rows).repartition(shuffle_tasks(rows.sparkSession), *self.join_keys).persist()
+        """Yield a function that left-joins lookups to ``rows``, which are shuffled, sorted and cached only once."""
+        dealt = self.spread(rows).repartition(shuffle_tasks(rows.sparkSession), *self.join_keys)
+        placed = dealt.sortWithinPartitions(*self.join_keys).persist()
 
         def join(lookup: DataFrame) -> DataFrame:
-            return placed.join(self.replicate(lookup).hint("shuffle_hash"), self.join_keys, "left").drop(_SHARD)
+            return placed.join(self.replicate(lookup), self.join_keys, "left").drop(_SHARD)
 
         try:
             yield join

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +37,17 @@ def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
     return {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
 
 
+@contextmanager
+def using_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one of Spark's own settings until the end of the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of partitions that a shuffle makes."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

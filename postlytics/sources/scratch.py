@@ -8,11 +8,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlytics.session import is_on_one_machine
+from postlytics.session import is_on_one_machine, using_setting
 from postlytics.sources.folders import Folder, OwnedFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may leave it unset."""
@@ -42,9 +44,13 @@ class Scratch:
         return (self._folder / name).path
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once and return them read back, with their lineage cut and their size known."""
+        """Compute ``rows`` once and return them read back, with their lineage cut and their size known.
+
+        Nothing needs the shuffle files behind them afterwards, so Spark is told to release those at once.
+        """
         path = self.path(f"kept-{next(self._numbers)}")
-        rows.write.parquet(path)
+        with using_setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
+            rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Scratch:
