@@ -50,6 +50,12 @@ class Folder:
             self._file_system.mkdirs(self._location)
         return self
 
+    def write_bytes(self, content: bytes) -> Self:
+        """Make this path a small new file."""
+        with closing(self._file_system.create(self._location, False)) as file:
+            file.write(content)
+        return self
+
     def values(self, key: str) -> list[str]:
         """The sorted values of the ``key=value`` entries directly inside this folder."""
         if not self.exists():

@@ -62,6 +62,8 @@ def configure(spark):
 
 @pytest.fixture(scope="session")
 def stored_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.01 to run the tests on the stored tables.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
