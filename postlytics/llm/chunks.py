@@ -13,9 +13,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from postlytics.llm.hashing import hash_ranges, offsets_of, places_in_groups
+from postlytics.llm.shipping import ship_package
 
 CHUNK_BYTES = 1 << 20
 
+Batches = Iterable[pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class Pieces:
@@ -98,9 +101,15 @@ def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[Chunk]:
         yield from map(Chunk, slices(batch, pc.binary_length(batch["text"]).to_numpy(), CHUNK_BYTES))
 
 
+def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` with a function of this package."""
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(transform, schema)
+
+
 def map_chunks(docs: DataFrame, columns_of: Callable[[Chunk], dict], schema: str) -> DataFrame:
     """The rows that ``columns_of`` makes of each chunk of ``docs``, whose texts must not be null."""
-    return docs.mapInArrow(lambda batches: (pa.record_batch(columns_of(chunk)) for chunk in chunks(batches)), schema)
+    return map_batches(docs, lambda batches: (pa.record_batch(columns_of(chunk)) for chunk in chunks(batches)), schema)
 
 
 def flatten(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:

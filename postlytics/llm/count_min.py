@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from postlytics.llm.chunks import as_lists
+from postlytics.llm.chunks import as_lists, map_batches
 from postlytics.llm.hashing import mix, offsets_of, places_in_groups
 from postlytics.session import shuffle_tasks
 
@@ -50,10 +50,10 @@ def estimate_repeats(docs: DataFrame, items_of: ItemReader, expected_items: int,
         raise ValueError("The ceiling must lie between 2 and 127.")
     shards = max(shuffle_tasks(docs.sparkSession), expected_items // _ITEMS_PER_SHARD + 1)
     width_bits = (_COUNTERS_PER_ITEM * max(expected_items // shards, 1)).bit_length()
+    # What a task sends where depends on the order of its rows, which must be the same if it is run again.
+    ordered = docs.sortWithinPartitions("doc_id")
     return (
-        # What a task sends where depends on the order of its rows, which must be the same if it is run again.
-        docs.sortWithinPartitions("doc_id")
-        .mapInArrow(lambda batches: _sketch_partition(items_of(batches), shards, ceiling), _QUESTIONS)
+        map_batches(ordered, lambda batches: _sketch_partition(items_of(batches), shards, ceiling), _QUESTIONS)
         .repartitionById(shards, "shard")
         .mapInArrow(partial(_merge_and_answer, shards=shards, width_bits=width_bits, ceiling=ceiling), _ANSWERS)
         .repartitionById(shards, "shard")

@@ -89,7 +89,8 @@ class OnePermutationMinHash:
             probes = [F.get(by_bin, self._bin(F.xxhash64(number, F.lit(-1 - n)))) for n in range(_DIRECT_PROBES)]
             turns = F.transform(minima, lambda hashed: F.xxhash64(number, self._bin(hashed)))
             earliest = once(turns, lambda known: F.array_position(known, F.array_min(known)).cast("int"))
-            return F.coalesce(F.get(by_bin, number), *probes, F.element_at(minima, earliest))
+            # Hashed with the bin, or two short texts whose low bits agree by chance would agree in all borrowing bins.
+            return F.xxhash64(number, F.coalesce(F.get(by_bin, number), *probes, F.element_at(minima, earliest)))
 
         numbers = F.sequence(F.lit(0), F.lit(self.bins - 1))
         sparse = F.flatten(F.transform(minima, after_its_gap))

@@ -129,7 +129,7 @@ def _adjusted_counts(docs: DataFrame, order: int) -> DataFrame:
         map_chunks(docs.select("doc_id", "text"), partial(_list_grams, order=order), schema)
         .groupBy("n", "gram", "context", "suffix")
         .agg(F.count("*").alias("occurrences"), F.count_distinct(F.nullif("before", F.lit(_EMPTY))).alias("count"))
-        .withColumn("count", F.coalesce(F.nullifzero("count"), "occurrences"))
+        .withColumn("count", F.expr(f"CASE WHEN gram = {_START} THEN 0 WHEN count = 0 THEN occurrences ELSE count END"))
     )
 
 
