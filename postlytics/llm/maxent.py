@@ -20,7 +20,7 @@ SLOTS = WIDTH * WIDTH
 
 # Each feature's learning rate: the previous word, the slots of the previous two words together, and the slot
 # one, two and three words back. Sparse features learn more slowly, since most of what they see is chance.
-_RATES = np.array([0.08, 0.04, 0.2, 0.2, 0.2], np.float32)[:, None]
+_RATES = np.array([0.08, 0.04, 0.7, 0.7, 0.7], np.float32)[:, None]
 _ROWS_PER_FEATURE = 1 << 14
 TABLE_ROWS = 2 * len(_RATES) * _ROWS_PER_FEATURE
 _TOKENS_PER_STEP = 2048
