@@ -115,19 +115,20 @@ def lateness_audit(
 
 def schema_drift(messages: DataFrame, declared_payload: str = POST_PAYLOAD) -> DataFrame:
     """Every top-level field and JSON type in the messages, with how often and since when it occurs."""
+    # Once every string starts with a letter of ours, the first character of a value's text tells its type.
+    marked = F.regexp_replace("msg_value", r'"((?:[^"\\]++|\\.)*+")', '"s$1')
 
     def json_type(value: Column) -> Column:
-        kind = F.left(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), F.lit(3))
-        names = "map('STR', 'string', 'BOO', 'boolean', 'VOI', 'null', 'ARR', 'array', 'OBJ', 'object')"
-        return F.coalesce(F.try_element_at(F.expr(names), kind), F.lit("number"))
+        names = "map('s', 'string', 't', 'boolean', 'f', 'boolean', '', 'null', '[', 'array', '{', 'object')"
+        return F.coalesce(F.try_element_at(F.expr(names), F.left(F.concat_ws("", value), F.lit(1))), F.lit("number"))
 
-    fields = F.transform(
-        F.map_entries("payload"),
-        lambda field: F.struct(field.key.alias("field_name"), json_type(field.value).alias("json_type")),
-    )
+    def described(field: Column) -> Column:
+        return F.struct(F.substr(field.key, F.lit(2)).alias("field_name"), json_type(field.value).alias("json_type"))
+
+    fields = F.transform(F.map_entries("payload"), described)
     declared = F.col("field_name").isin(StructType.fromDDL(declared_payload).names).alias("declared")
     return (
-        with_payload(messages, "map<string, variant>")
+        with_payload(messages, "map<string, string>", marked)
         .select("arrived_at", F.inline(F.array_distinct(fields)))
         .groupBy("field_name", "json_type")
         .agg(declared, F.count("*").alias("message_count"), F.min("arrived_at").alias("first_seen"))

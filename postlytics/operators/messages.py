@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,34 +19,55 @@ _WIRE_FORMAT = {
 }
 
 
-def with_payload(messages: DataFrame, payload_type: str) -> DataFrame:
-    """Add ``payload``: ``msg_value`` read as ``payload_type``, or null unless it is exactly one JSON object.
+def with_payload(messages: DataFrame, payload_type: str, value: Column | str = "msg_value") -> DataFrame:
+    """Add ``payload``: the ``value`` read as ``payload_type``, or null unless it is exactly one JSON object.
 
-    ``from_json`` alone is too lenient. It ignores whatever follows the first object, so the value is wrapped
-    and the parser must reach the wrapper's end. It also reads on after an error, so a value that had one is
-    parsed again, to tell a field of the wrong type from broken syntax.
+    ``from_json`` alone is too lenient. It ignores whatever follows the first object, so the value is wrapped in an
+    array and the parser must reach the wrapper's end. It also reads on after an error. So a value that had an error,
+    or that could close the array by itself, is checked again in a wrapper of the other kind.
     """
-    wrapped = F.concat(F.lit('{"items":['), "msg_value", F.lit('],"ended":true}'))
-    wrapper_type = f"items array<{payload_type}>, ended boolean, error string"
-    parsed = messages.withColumn("_json", F.from_json(wrapped, wrapper_type, _STRICT_JSON))
-    is_well_formed = "_json.ended AND (_json.error IS NULL OR try_parse_json(msg_value) IS NOT NULL)"
-    payload = F.expr(f"if(array_size(_json.items) = 1 AND {is_well_formed}, _json.items[0], NULL)")
+
+    def parse(opening: str, closing: str, content: str) -> Column:
+        wrapped = F.concat(F.lit(f'{{"items":{opening}'), value, F.lit(f'{closing},"ended":true}}'))
+        return F.from_json(wrapped, f"{content} ended boolean, error string", _STRICT_JSON)
+
+    parsed = messages.withColumn("_json", parse("[", "]", f"items array<{payload_type}>,"))
+    is_beyond_doubt = F.expr("_json.error IS NULL AND NOT contains(msg_value, ']')")
+    passes_check = parse("", "", "") == F.expr("named_struct('ended', true, 'error', string(NULL))")
+    is_one_object = F.expr("_json.ended AND array_size(_json.items) = 1") & (is_beyond_doubt | passes_check)
+    payload = F.when(is_one_object, F.expr("_json.items[0]"))
     # The one-row explode keeps the optimizer from copying the parse into every filter that mentions a field.
     return parsed.select(*messages.columns, F.explode(F.array(payload)).alias("payload"))
 
 
-def _with_fields(messages: DataFrame, fields: str) -> DataFrame:
-    parsed = with_payload(messages, f"struct<{fields}>")
-    return parsed.select("*", "payload.*", F.col("payload").isNotNull().alias("readable")).drop("payload")
+def _with_fractions_quoted(names: Collection[str]) -> Column:
+    """``msg_value`` with quotes around the fractions in the named fields, or the parser would make ``1.50`` ``1.5``.
+
+    A name between two unescaped quotes cannot be part of a string, so no text is ever changed.
+    """
+    field = rf'("(?<!\\")(?:{"|".join(names)})"\s*:\s*)'
+    fraction = r"(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)"
+    return F.regexp_replace("msg_value", field + fraction, '$1"$2"')
+
+
+def _with_fields(messages: DataFrame, declared: str, only: Collection[str] | None) -> DataFrame:
+    """The ``declared`` fields as columns. Those that ``only`` leaves out are skipped by the parser, and are null."""
+    types = dict(field.split() for field in declared.split(","))
+    wanted = {name: types[name] for name in only or types}
+    value = _with_fractions_quoted([name for name, kind in wanted.items() if kind == "string"])
+    parsed = with_payload(messages, f"struct<{', '.join(map(' '.join, wanted.items()))}>", value)
+    fields = [f"payload.{name}" if name in wanted else f"CAST(NULL AS {kind}) {name}" for name, kind in types.items()]
+    return parsed.selectExpr("* EXCEPT (payload)", *fields, "payload IS NOT NULL AS readable")
 
 
-def decode_posts(messages: DataFrame) -> DataFrame:
+def decode_posts(messages: DataFrame, only: Collection[str] | None = None) -> DataFrame:
     """Add a post's typed fields to each message. No value fails the query; bad fields become null.
 
     The new columns are ``username``, ``text``, ``hashtag``, ``likes``, ``event_time`` (whole seconds),
-    ``raw_timestamp`` (the time as it was sent), ``sensitive`` and ``readable``.
+    ``raw_timestamp`` (the time as it was sent), ``sensitive`` and ``readable``. Like all decoders, it can be told
+    to parse ``only`` some of the JSON fields.
     """
-    posts = _with_fields(messages, POST_PAYLOAD)
+    posts = _with_fields(messages, POST_PAYLOAD, only)
     likes, millis = F.col("likes"), F.col("raw_timestamp")
     return posts.withColumnsRenamed({"user": "username", "timestamp": "raw_timestamp"}).withColumns(
         {
@@ -54,20 +77,20 @@ def decode_posts(messages: DataFrame) -> DataFrame:
     )
 
 
-def decode_trends(messages: DataFrame) -> DataFrame:
+def decode_trends(messages: DataFrame, only: Collection[str] | None = None) -> DataFrame:
     """Add ``hashtag``, ``post_count``, ``total_likes``, the window's bounds and ``readable``."""
     bounds = {name: parse_instant(F.col(name)) for name in ("window_start", "window_end")}
-    return _with_fields(messages, TREND_PAYLOAD).withColumns(bounds)
+    return _with_fields(messages, TREND_PAYLOAD, only).withColumns(bounds)
 
 
-def decode_sentiments(messages: DataFrame) -> DataFrame:
+def decode_sentiments(messages: DataFrame, only: Collection[str] | None = None) -> DataFrame:
     """Add ``username``, ``hashtag``, ``sentiment``, ``score``, ``text`` and ``readable``."""
-    return _with_fields(messages, SENTIMENT_PAYLOAD).withColumnRenamed("user", "username")
+    return _with_fields(messages, SENTIMENT_PAYLOAD, only).withColumnRenamed("user", "username")
 
 
-def decode_alerts(messages: DataFrame) -> DataFrame:
+def decode_alerts(messages: DataFrame, only: Collection[str] | None = None) -> DataFrame:
     """Add ``username``, ``text``, ``raw_timestamp`` and ``readable``."""
-    alerts = _with_fields(messages, ALERT_PAYLOAD)
+    alerts = _with_fields(messages, ALERT_PAYLOAD, only)
     return alerts.withColumnsRenamed({"user": "username", "timestamp": "raw_timestamp"})
 
 

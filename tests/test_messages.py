@@ -31,10 +31,30 @@ def test_anything_but_one_json_object_is_unreadable(spark, value):
     assert rows(posts(spark, [value]), "readable", *POST_FIELDS) == [(False, *[None] * 6)]
 
 
-def test_a_damaged_value_is_readable_exactly_if_a_strict_parser_accepts_it(spark):
+def test_a_value_cannot_close_the_wrapper_that_it_is_parsed_in(spark):
+    values = [
+        '{"user":"a","text":"suicidio"}],"x":[1',
+        '{"user":"a","text":"b"}],"ended":true} junk',
+        '],"items":[{"user":"z","text":"q"}',
+        '{"user":"a"},"ended":true} junk',
+        '{"user":"a"},"x":[1]',
+        '{"user":"a","text":"[1]","x":[[]]}',
+    ]
+    assert rows(posts(spark, values).where("readable"), "text") == [("[1]",)]
+
+
+def test_an_unquoted_number_keeps_its_spelling(spark):
+    numbers = ["1.50", "1e3", "-0.10E-2", "0.12345678901234567890123", "12345678901234567890123"]
+    values = [f'{{"user" : {number},"text":"\\"text\\":1.50"}}' for number in [*numbers, "01.5", "1.", "1.5.5"]]
+    decoded = posts(spark, values).where("readable")
+    assert rows(decoded, "message_id", "username", "text") == [(*each, '"text":1.50') for each in enumerate(numbers)]
+
+
+@pytest.mark.parametrize("only", [None, ["likes"]], ids=["all fields", "one field"])
+def test_a_damaged_value_is_readable_exactly_if_a_strict_parser_accepts_it(spark, only):
     chance = random.Random(1)
     intact = [post("é \n", likes=12, geo={"at": [1, 2.5, None]}), '{"text":"a","user":{"n":[1]}}', '{"text":"a"}']
-    noise = [*'{}[]",:\\ \t\n\x00-.e/0', "null", ",null]", "true"]
+    noise = [*'{}[]",:\\ \t\n\x00-.e/0', "null", ",null]", "true", '],"x":[', ',"ended":true}', ',"x":1']
 
     def damaged(value):
         cut = chance.randrange(len(value) + 1)
@@ -47,7 +67,7 @@ def test_a_damaged_value_is_readable_exactly_if_a_strict_parser_accepts_it(spark
             return False
 
     values = sorted({damaged(damaged(damaged(chance.choice(intact)))) for _ in range(40_000)})
-    readable = {value for (value,) in rows(posts(spark, values).where("readable"), "msg_value")}
+    readable = {value for (value,) in rows(decode_posts(messages(spark, values), only).where("readable"), "msg_value")}
     assert readable == set(filter(is_object, values))
 
 
