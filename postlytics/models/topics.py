@@ -3,13 +3,15 @@
 A short post is about one thing, so the model is a mixture of unigrams (Nigam et al., 2000) rather than LDA,
 with half of every post's words drawn from a background that all topics share. It is fitted by expectation
 maximisation. Each iteration is one pass over the posts, in which every task sums its own expected counts;
-only those sums are shuffled. The model's size is fixed by ``max_vocabulary`` and ``topics``.
+only those sums are shuffled. Words are hashed to a fixed number of buckets, which bounds the model's size without
+leaving any out.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,13 @@ _TINY = 1e-12
 
 @dataclass(frozen=True)
 class TopicModel:
-    """``counts`` holds the expected uses of each word of ``vocabulary`` (rows) in each topic (columns)."""
+    """``counts`` holds the expected uses of each of the used ``buckets`` (rows) in each topic (columns).
 
+    ``vocabulary`` has the most used word of each, and ``bucket_count`` is the number that words are hashed to.
+    """
+
+    bucket_count: int
+    buckets: np.ndarray
     vocabulary: list[str]
     counts: np.ndarray
 
@@ -51,67 +58,93 @@ class TopicModel:
 
 
 def _words() -> Column:
-    return F.array_distinct(plain_words("text")).alias("words")
+    """A post's distinct words, but for Spanish stop words and mood words."""
+    ignored = [*StopWordsRemover.loadDefaultStopWords("spanish"), *DEFAULT_LEXICON.positive, *DEFAULT_LEXICON.negative]
+    return F.filter(F.array_distinct(plain_words("text")), lambda word: ~word.isin(ignored)).alias("words")
+
+
+def _bucket(word: Column, bucket_count: int) -> Column:
+    return F.pmod(F.xxhash64(word), bucket_count)
+
+
+def _buckets(words: Column, bucket_count: int) -> Column:
+    return F.transform(words, lambda word: _bucket(word, bucket_count)).alias("words")
 
 
 def _posterior(spark: SparkSession, model: TopicModel) -> Callable:
-    """A function for tasks: from a batch of word lists to its known words, their posts and the topic chances."""
+    """A function for tasks: from a batch of word lists to its known words, their posts and each topic's log odds."""
     log_prior = np.log(model.counts.sum(axis=0) + _TINY)
-    shared = spark.sparkContext.broadcast(
-        (pa.array(model.vocabulary, pa.string()), _SHARPNESS * model.log_lifts(), log_prior)
-    )
+    log_prior -= np.logaddexp.reduce(log_prior)
+    shared = spark.sparkContext.broadcast((pa.array(model.buckets), _SHARPNESS * model.log_lifts(), log_prior))
 
     def posterior(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        vocabulary, log_lifts, log_prior = shared.value
-        found = pc.index_in(pc.list_flatten(lists), vocabulary)
+        buckets, log_lifts, log_prior = shared.value
+        found = pc.index_in(pc.list_flatten(lists), buckets)
         words = found.drop_null().to_numpy()
         posts = pc.list_parent_indices(lists).filter(found.is_valid()).to_numpy()
         scores = log_prior + np.column_stack([np.bincount(posts, lifts[words], len(lists)) for lifts in log_lifts.T])
-        chances = np.exp(scores - scores.max(axis=1, keepdims=True))
-        return words, posts, chances / chances.sum(axis=1, keepdims=True)
+        return words, posts, scores
 
     return posterior
 
 
-def _expected_counts(posts: DataFrame, model: TopicModel) -> np.ndarray:
+def _expected_counts(posts: DataFrame, model: TopicModel) -> tuple[np.ndarray, float]:
+    """The next iteration's counts, and how well this one explains the posts: their log odds against the background."""
     posterior = _posterior(posts.sparkSession, model)
     size, topics = model.counts.shape
-    names = [f"topic_{topic}" for topic in range(topics)]
+    names = [*(f"topic_{topic}" for topic in range(topics)), "evidence"]
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((topics, size))
+        counts, evidence = np.zeros((topics, size)), 0.0
         for batch in batches:
-            words, owners, chances = posterior(batch.column("words"))
-            counts += [np.bincount(words, in_topic[owners], size) for in_topic in chances.T]
-        yield pa.record_batch([np.arange(size), *counts], ["word", *names])
+            words, owners, scores = posterior(batch.column("words"))
+            totals = np.logaddexp.reduce(scores, axis=1, keepdims=True)
+            counts += [np.bincount(words, in_topic[owners], size) for in_topic in np.exp(scores - totals).T]
+            evidence += totals.sum()
+        used = np.flatnonzero(counts.any(axis=0))
+        # The evidence is shared out over the rows, so that it is summed along with them.
+        shares = np.full(len(used), evidence / max(len(used), 1))
+        yield pa.record_batch([used, *counts[:, used], shares], ["word", *names])
 
     partial = posts.mapInArrow(count_in_task, ", ".join(["word bigint", *(f"{name} double" for name in names)]))
     totals = partial.groupBy("word").sum(*names).toArrow().sort_by("word")
-    return np.column_stack([column.to_numpy() for column in totals.columns[1:]])
+    *counts, evidence = (column.to_numpy() for column in totals.columns[1:])
+    return np.column_stack(counts), evidence.sum()
 
 
 def fit_topics(
     archive: DataFrame,
     topics: int = 20,
-    iterations: int = 10,
-    max_vocabulary: int = 50_000,
+    tolerance: float = 0.002,
+    bucket_count: int = 1 << 20,
     min_posts: int = 3,
     seed: int = 7,
 ) -> TopicModel:
-    """Fit the model to the most used words of the posts, leaving out Spanish stop words and mood words."""
-    ignored = {*StopWordsRemover.loadDefaultStopWords("spanish"), *DEFAULT_LEXICON.positive, *DEFAULT_LEXICON.negative}
+    """Fit the model until an iteration adds less than ``tolerance`` to what it explains.
+
+    Buckets used by fewer than ``min_posts`` posts connect too few of them to say anything about a topic.
+    """
     with Scratch(archive.sparkSession) as scratch:
-        posts = scratch.keep(archive.where("text IS NOT NULL").select(_words()))
-        uses = posts.select(F.explode("words").alias("word")).groupBy("word").count()
-        common = uses.where(F.col("count") >= min_posts).orderBy(F.desc("count"), "word").limit(max_vocabulary)
-        vocabulary = {word: count for word, count in common.collect() if word not in ignored}
+        listed = scratch.keep(archive.where("text IS NOT NULL").select(_words()))
+        uses = listed.select(F.explode("words").alias("word")).groupBy("word").count()
+        used = (
+            uses.groupBy(_bucket(F.col("word"), bucket_count).alias("bucket"))
+            .agg(F.max_by("word", F.struct("count", "word")).alias("word"), F.sum("count").alias("posts"))
+            .where(F.col("posts") >= min_posts)
+            .toArrow()
+            .sort_by([("posts", "descending"), ("word", "ascending")])
+        )
+        random_shares = np.random.default_rng(seed).dirichlet(np.full(topics, 5.0), len(used))
+        counts = random_shares * used["posts"].to_numpy()[:, None]
+        model = TopicModel(bucket_count, used["bucket"].to_numpy(), used["word"].to_pylist(), counts)
 
-        random_shares = np.random.default_rng(seed).dirichlet(np.full(topics, 5.0), len(vocabulary))
-        model = TopicModel(list(vocabulary), random_shares * np.array(list(vocabulary.values()))[:, None])
-        for _ in range(iterations if vocabulary else 0):
-            model = TopicModel(model.vocabulary, _expected_counts(posts, model))
-    largest_first = np.argsort(-model.counts.sum(axis=0), kind="stable")
-    return TopicModel(model.vocabulary, model.counts[:, largest_first])
+        posts = scratch.keep(listed.select(_buckets(F.col("words"), bucket_count)))
+        explained, is_improving = -math.inf, len(used) > 0
+        while is_improving:
+            counts, evidence = _expected_counts(posts, model)
+            is_improving = evidence - explained > tolerance * abs(evidence)
+            model, explained = replace(model, counts=counts), evidence
+    return replace(model, counts=counts[:, np.argsort(-counts.sum(axis=0), kind="stable")])
 
 
 def assign_topics(posts: DataFrame, model: TopicModel) -> DataFrame:
@@ -120,24 +153,26 @@ def assign_topics(posts: DataFrame, model: TopicModel) -> DataFrame:
 
     @F.arrow_udf("int")
     def likeliest(lists: pa.Array) -> pa.Array:
-        _, owners, chances = posterior(lists)
+        _, owners, scores = posterior(lists)
         has_no_word = np.bincount(owners, minlength=len(lists)) == 0
-        return pa.array(chances.argmax(axis=1) + 1, pa.int32(), mask=has_no_word)
+        return pa.array(scores.argmax(axis=1) + 1, pa.int32(), mask=has_no_word)
 
     # Marked non-deterministic only so that the optimizer does not score again inside a filter.
-    return posts.withColumn("topic", likeliest.asNondeterministic()(_words()))
+    return posts.withColumn("topic", likeliest.asNondeterministic()(_buckets(_words(), model.bucket_count)))
 
 
 def describe_topics(archive: DataFrame, model: TopicModel, words: int = 10, naming_share: float = 0.25) -> DataFrame:
-    """Each topic's posts, leading words and most used tag. It ``is_named`` if that tag covers enough posts."""
+    """Each topic's posts, leading words and most used tag. It ``is_named`` if that tag covers enough posts.
+
+    Every post with a text counts once: those without a word that the model knows are in a row without a topic.
+    """
     # Every post also counts under the empty tag, which no real tag equals, to give the topic's size.
-    uses = assign_topics(archive, model).select(
+    uses = assign_topics(archive.where("text IS NOT NULL"), model).select(
         "topic", F.explode(F.array_append(F.coalesce(tag_set(), F.array()), "")).alias("hashtag")
     )
     is_tag = F.col("hashtag") != ""
     summaries = (
-        uses.where("topic IS NOT NULL")
-        .groupBy("topic", "hashtag")
+        uses.groupBy("topic", "hashtag")
         .count()
         .groupBy("topic")
         .agg(
@@ -149,7 +184,7 @@ def describe_topics(archive: DataFrame, model: TopicModel, words: int = 10, nami
     listed = F.element_at(F.lit([" ".join(leading) for leading in model.leading_words(words)]), F.col("topic"))
     return summaries.select(
         "topic",
-        F.array_remove(F.split(listed, " "), "").alias("leading_words"),
+        F.array_remove(F.split(F.concat_ws("", listed), " "), "").alias("leading_words"),
         "post_count",
         "top_hashtag",
         "top_hashtag_share",

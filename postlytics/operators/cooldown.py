@@ -1,13 +1,13 @@
 """Limiting notifications to one per author and pause.
 
-Whether an alert is notified depends on the last notified one, so an author's alerts form a chain. Authors
-with few alerts have theirs followed in a small array. For the others, the chain is found by pointer
-doubling, which keeps all their alerts spread over the cluster.
+Whether an alert is notified depends on the last notified one, so an author's alerts form a chain. The chain is
+found by pointer doubling, which keeps even a bot's alerts spread over the cluster. A batch that spans less than a
+pause has no links at all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.functions.clock import MICROS_PER_SECOND
@@ -15,13 +15,8 @@ from postlytics.operators.ordering import as_of_join, running_max
 from postlytics.operators.skew import salted_join
 from postlytics.sources.scratch import Scratch
 
-# An array of this many alerts takes about 3 MB.
-MAX_ALERTS_IN_ARRAY = 100_000
 
-
-def apply_cooldown(
-    alerts: DataFrame, scratch: Scratch, pause_seconds: int = 600, max_in_array: int = MAX_ALERTS_IN_ARRAY
-) -> DataFrame:
+def apply_cooldown(alerts: DataFrame, scratch: Scratch, pause_seconds: int = 600) -> DataFrame:
     """Add ``notified`` and ``covered_by``, the id of the author's last notified alert, to each alert.
 
     An alert is notified if it arrives at least the pause after its author's last notified one, or has no
@@ -29,16 +24,7 @@ def apply_cooldown(
     """
     pause = pause_seconds * MICROS_PER_SECOND
     timed = alerts.select("message_id", "username", F.unix_micros("arrived_at").alias("micros"))
-    named = timed.where("username IS NOT NULL")
-    prolific = named.groupBy("username").count().where(F.col("count") > max_in_array)
-
-    if prolific.isEmpty():
-        covered = _cover_in_arrays(named, pause)
-    else:
-        sized = scratch.keep(salted_join(named, prolific, ["username"], "left"))
-        few, many = (sized.where(size).drop("count") for size in ("count IS NULL", "count IS NOT NULL"))
-        covered = _cover_in_arrays(few, pause).unionByName(_cover_by_doubling(many, pause, scratch))
-
+    covered = _cover_by_doubling(timed.where("username IS NOT NULL"), pause, scratch)
     anonymous = timed.where("username IS NULL").withColumn("covered_by", F.col("message_id"))
     return covered.unionByName(anonymous).select(
         "message_id",
@@ -49,30 +35,6 @@ def apply_cooldown(
     )
 
 
-def _cover_in_arrays(alerts: DataFrame, pause: int) -> DataFrame:
-    chains = alerts.groupBy("username").agg(
-        F.sort_array(F.collect_list(F.struct("micros", "message_id"))).alias("alerts")
-    )
-
-    def arrival(position: Column) -> Column:
-        return F.element_at("alerts", position).micros
-
-    def note_if_due(notified: Column, position: Column) -> Column:
-        is_due = arrival(position) - arrival(F.element_at(notified, -1)) >= pause
-        return F.when(is_due, F.array_append(notified, position)).otherwise(notified)
-
-    size = F.array_size("alerts")
-    starts = F.aggregate(F.slice(F.sequence(F.lit(1), size), 2, size), F.array(F.lit(1)), note_if_due)
-    ends = F.array_append(F.slice("starts", 2, size), size + 1)
-    pauses = F.zip_with("starts", ends, lambda start, end: F.slice("alerts", start, end - start))
-    return (
-        chains.withColumn("starts", starts)
-        .select("username", F.explode(pauses).alias("pause"))
-        .withColumn("covered_by", F.col("pause")[0].message_id)
-        .select("username", "covered_by", F.inline("pause"))
-    )
-
-
 def _cover_by_doubling(alerts: DataFrame, pause: int, scratch: Scratch) -> DataFrame:
     # Each alert points at the one that would be notified next if it were notified itself.
     successors = alerts.select(

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from postlytics.operators.skew import HotKeys, salted_join
 from postlytics.sources.scratch import Scratch
 
+_SWEEPS_PER_CYCLE = 3
+
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """For each ``node`` that is not the smallest of its component, that smallest node as ``component``.
@@ -102,37 +104,66 @@ def page_rank(edges: DataFrame, scratch: Scratch, iterations: int = 20, damping:
         return scratch.keep(nodes.join(inflows, "node", "left").select("node", rank.alias("rank"), "in_degree"))
 
 
-def find_communities(edges: DataFrame, scratch: Scratch, sweeps: int = 8) -> DataFrame:
+def find_communities(edges: DataFrame, scratch: Scratch, min_gain: float = 0.01) -> DataFrame:
     """A ``community`` for every ``node`` on the stored, weighted edges, whose direction is ignored.
 
+    Nodes move between communities for as long as that gains modularity. The communities then become the nodes of a
+    smaller graph, on which the same is done (Blondel et al., 2008), until a level adds less than ``min_gain``.
+    """
+    ties = edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)", "weight")
+    with Scratch(edges.sparkSession) as steps:
+        members, gain = _move_nodes(ties, min_gain, steps)
+        labels = members
+        while gain >= min_gain:
+            hubs = HotKeys(ties, ["node"])
+            for _ in ("node", "neighbour"):
+                ties = hubs.join(ties, labels).selectExpr("neighbour AS node", "community AS neighbour", "weight")
+            ties = steps.keep(ties.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
+            labels, gain = _move_nodes(ties, min_gain, steps)
+            merged = salted_join(members, labels.toDF("community", "merged"), ["community"])
+            members = steps.keep(merged.selectExpr("node", "merged AS community"))
+        return scratch.keep(members)
+
+
+def _move_nodes(ties: DataFrame, min_gain: float, scratch: Scratch) -> tuple[DataFrame, float]:
+    """The best ``community`` of each ``node`` that sweeps reach, and how much modularity that gains over none.
+
     In each sweep all nodes at once join the neighbouring community that adds most to modularity (Barber and
     Clark, 2009), which unlike plain label propagation does not let a hub swallow all. Neighbours would keep
-    trading places, so a node may leave for a smaller community only in every third sweep.
+    trading places, so a node may leave for a smaller community only once in a cycle of sweeps. They end when a
+    whole cycle has gained less than ``min_gain``.
     """
-    both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)", "weight")
-    with Scratch(edges.sparkSession) as steps:
-        nodes = steps.keep(both_ways.groupBy("node").agg(F.sum("weight").alias("degree"), F.count("*").alias("ties")))
-        total_degree = nodes.agg(F.sum("degree")).first()[0] or 1
-        hubs = HotKeys(nodes, ["node"], F.sum("ties"))
-        # A weightless tie to itself makes staying where it is one of each node's options.
-        ties = both_ways.union(nodes.selectExpr("node", "node", "0"))
-        labels = nodes.selectExpr("node", "degree", "node AS community")
-        with hubs.repeated_join(ties) as along_ties:
-            for sweep in range(sweeps):
-                volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
-                placed = salted_join(labels, volumes, ["community"])
-                offers = along_ties(placed).groupBy("neighbour", "community", "volume").agg(F.sum("weight"))
-                options = hubs.join(offers.toDF("node", "option", "option_volume", "weight"), placed)
-                labels = steps.keep(_best_options(options, total_degree, freely=sweep > 0 and sweep % 3 == 0))
-        return scratch.keep(labels.drop("degree"))
+    nodes = scratch.keep(ties.groupBy("node").agg(F.sum("weight").alias("degree"), F.count("*").alias("ties")))
+    total_degree = nodes.agg(F.sum("degree")).first()[0] or 1
+    hubs = HotKeys(nodes, ["node"], F.sum("ties"))
+    # A node's tie to itself goes wherever it goes, so it weighs nothing here. It makes staying one of the options.
+    options_of = ties.where("node != neighbour").union(nodes.selectExpr("node", "node", "0"))
+    labels = nodes.selectExpr("node", "degree", "node AS community")
+    modularities, tried = [], []
+    with hubs.repeated_join(options_of) as along_ties:
+        while len(tried) <= _SWEEPS_PER_CYCLE or max(modularities) - max(modularities[:-_SWEEPS_PER_CYCLE]) >= min_gain:
+            volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
+            placed = salted_join(labels, volumes, ["community"])
+            offers = along_ties(placed).groupBy("neighbour", "community", "volume").agg(F.sum("weight"))
+            options = hubs.join(offers.toDF("node", "option", "option_volume", "weight"), placed)
+            freely = bool(tried) and len(tried) % _SWEEPS_PER_CYCLE == 0
+            moved = scratch.keep(_best_options(options, total_degree, freely))
+            modularities.append((moved.agg(F.sum("surplus")).first()[0] or 0) / total_degree)
+            tried.append(labels.drop("degree"))
+            labels = moved.drop("surplus")
+    return tried[modularities.index(max(modularities))], max(modularities) - modularities[0]
 
 
 def _best_options(options: DataFrame, total_degree: int, freely: bool) -> DataFrame:
-    """Each node's ``option`` to which its ties weigh most beyond what chance would give."""
+    """Each node's ``option`` to which its ties weigh most beyond what chance would give.
+
+    ``surplus`` is that weight for the community that it has been in. Over all nodes, it adds up to the modularity.
+    """
     gain = F.expr(f"weight - degree / {total_degree} * (option_volume - if(option = community, degree, 0))")
+    surplus = F.expr(f"if(option = community, weight - degree / {total_degree} * volume, 0)")
     is_no_smaller = F.expr("option_volume > volume OR (option_volume = volume AND option >= community)")
     return (
         options.where(is_no_smaller | F.lit(freely))
         .groupBy("node", "degree")
-        .agg(F.max(F.struct(gain, "option")).option.alias("community"))
+        .agg(F.max(F.struct(gain, "option")).option.alias("community"), F.sum(surplus).alias("surplus"))
     )

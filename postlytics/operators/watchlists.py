@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
-
-import ahocorasick
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.functions.sentiment import sentiment_label
 from postlytics.functions.text import distinct_tokens
 from postlytics.operators.skew import salted_join
 
-# The most characters of terms that are sent to every task. In an automaton each takes about 40 bytes.
+# The most characters of terms that are sent to every task.
 MAX_BROADCAST_CHARACTERS = 4_000_000
 
-_ANCHOR_LENGTHS = (16, 8, 4, 2, 1)
-_MATCHES = "array<struct<list_name: string, matched_terms: int, first_term: string>>"
+_ANCHOR_BYTES = (8, 4, 2, 1)
 
 
 def _clean_terms(word_lists: DataFrame, *kinds: str) -> DataFrame:
@@ -26,8 +20,12 @@ def _clean_terms(word_lists: DataFrame, *kinds: str) -> DataFrame:
     return terms.where(F.col("term") != "").select("list_name", "kind", "term").distinct()
 
 
-def _characters(terms: DataFrame) -> int:
-    return terms.agg(F.sum(F.length("term") + F.length("list_name"))).first()[0] or 0
+def _look_up(rows: DataFrame, terms: DataFrame, key: str, max_broadcast_characters: int) -> DataFrame:
+    """Join ``rows`` with the ``terms``, which are broadcast while they are small and shuffled otherwise."""
+    characters = terms.agg(F.sum(F.length("term") + F.length("list_name"))).first()[0] or 0
+    if characters <= max_broadcast_characters:
+        return rows.join(F.broadcast(terms), key)
+    return salted_join(rows, terms, [key])
 
 
 def label_with_lists(
@@ -35,17 +33,13 @@ def label_with_lists(
 ) -> DataFrame:
     """Every post's hits and label under every list that has positive or negative terms.
 
-    Tokens are joined to terms, which are broadcast while they are small and shuffled otherwise. Each post
-    and each list also gets the empty token, which no text has, so that posts without a hit keep their rows.
+    Each post and each list also gets the empty token, which no text has, so that posts without a hit keep their rows.
     """
     terms = _clean_terms(word_lists, "positive", "negative")
     placeholders = terms.select("list_name", F.lit("").alias("term")).distinct()
     lookup = terms.unionByName(placeholders, allowMissingColumns=True)
     post_tokens = archive.select("post_id", F.explode(F.array_append(distinct_tokens("text"), "")).alias("term"))
-    if _characters(terms) <= max_broadcast_characters:
-        matches = post_tokens.join(F.broadcast(lookup), "term")
-    else:
-        matches = salted_join(post_tokens, lookup, ["term"])
+    matches = _look_up(post_tokens, lookup, "term", max_broadcast_characters)
     hits = matches.groupBy("post_id", "list_name").agg(
         F.count_if(F.col("kind") == "positive").cast("int").alias("positive_hits"),
         F.count_if(F.col("kind") == "negative").cast("int").alias("negative_hits"),
@@ -58,54 +52,26 @@ def screen_posts(
 ) -> DataFrame:
     """For each post and sensitive list that matches it: how many terms it holds, and the first of them.
 
-    Terms match literally anywhere in the lower-cased text. While they fit in a task's memory, one pass with
-    an Aho-Corasick automaton finds them all without a shuffle. Larger lists are joined instead.
+    Terms match literally anywhere in the lower-cased text. Each term's opening bytes are its anchor. The texts' pieces
+    of those lengths are looked up among the anchors, and only the terms found that way are searched for.
     """
-    terms = _clean_terms(word_lists, "sensitive").drop("kind")
+    anchor_length = F.coalesce(*[F.when(F.octet_length("term") >= length, length) for length in _ANCHOR_BYTES])
+    terms = _clean_terms(word_lists, "sensitive").select("list_name", "term", anchor_length.alias("length"))
+    lengths = [length for (length,) in terms.select("length").distinct().collect()] or [1]
+    anchored = terms.selectExpr("list_name", "term", "xxhash64(substring(binary(term), 1, length)) AS piece")
+
     texts = archive.where("text IS NOT NULL").select("post_id", F.lower("text").alias("text"))
-    if 0 < _characters(terms) <= max_broadcast_characters:
-        return _screen_with_automaton(texts, terms.collect())
-    return _screen_with_join(texts, terms)
-
-
-def _screen_with_automaton(texts: DataFrame, terms: list[Row]) -> DataFrame:
-    lists_of_term = defaultdict(list)
-    for list_name, term in terms:
-        lists_of_term[term].append(list_name)
-    automaton = ahocorasick.Automaton()
-    for term, list_names in lists_of_term.items():
-        automaton.add_word(term, (term, list_names))
-    automaton.make_automaton()
-    shared = texts.sparkSession.sparkContext.broadcast(automaton)
-
-    def summarise(text: str) -> list[tuple[str, int, str]]:
-        starts = defaultdict(dict)
-        for end, (term, list_names) in shared.value.iter(text):
-            for list_name in list_names:
-                starts[list_name].setdefault(term, (end - len(term), -len(term)))
-        return [(list_name, len(found), min(found, key=found.get)) for list_name, found in starts.items()]
-
-    @F.arrow_udf(_MATCHES)
-    def matches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        match = pa.struct({"list_name": pa.string(), "matched_terms": pa.int32(), "first_term": pa.string()})
-        for batch in batches:
-            yield pa.array([summarise(text) for text in batch.to_pylist()], pa.list_(match))
-
-    # Marked non-deterministic only so that the optimizer does not run the search again inside a filter.
-    return texts.select("post_id", matches.asNondeterministic()("text").alias("matches")).select(
-        "post_id", F.inline("matches")
+    pieces = ", ".join(f"xxhash64(substring(bytes, start, {length}))" for length in lengths)
+    text_pieces = (
+        texts.selectExpr("post_id", "binary(text) AS bytes")
+        .selectExpr("*", "explode(sequence(1, length(bytes) + 1)) AS start")
+        .selectExpr("post_id", f"stack({len(lengths)}, {pieces}) AS piece")
     )
-
-
-def _screen_with_join(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """Join each term's opening characters to the texts' pieces of that length, then verify the whole term."""
-    anchor_length = F.coalesce(*[F.when(F.length("term") >= length, length) for length in _ANCHOR_LENGTHS])
-    anchored = terms.withColumn("piece", F.left("term", anchor_length))
-    pieces = [F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{length}}}))."), 1) for length in _ANCHOR_LENGTHS]
-    text_pieces = texts.select("post_id", F.explode(F.array_distinct(F.concat(*pieces))).alias("piece"))
     earliest_longest = F.struct(F.position("term", "text"), -F.length("term"))
     return (
-        salted_join(text_pieces, anchored, ["piece"])
+        _look_up(text_pieces, anchored, "piece", max_broadcast_characters)
+        .select("post_id", "list_name", "term")
+        .distinct()
         .join(texts, "post_id")
         .where(F.contains("text", "term"))
         .groupBy("post_id", "list_name")

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from postlytics.operators.graphs import connected_components, page_rank, tree_roots
+from postlytics.operators.graphs import connected_components, find_communities, page_rank, tree_roots
 from postlytics.operators.networks import author_communities
 from postlytics.operators.skew import SHARD_ROWS_SETTING
 from tests.support import frame, rows
@@ -69,3 +69,14 @@ def test_circles_stay_apart_although_everybody_mentions_one_account(spark, scrat
     }
     sizes = Counter(row["community"] for row in result)
     assert all(row["community_size"] == sizes[row["community"]] and row["internal_share"] > 0.6 for row in result)
+
+
+def test_communities_are_merged_until_the_modularity_is_near_its_greatest(spark, scratch):
+    ring = random.Random(3).sample(range(100), 100)
+    links = list(itertools.pairwise([*ring, ring[0]]))
+    edges = frame(spark, "source int, target int, weight bigint", [(*link, 1) for link in links])
+    community = dict(rows(find_communities(scratch.keep(edges), scratch)))
+    inside = sum(community[one] == community[other] for one, other in links) / len(links)
+    by_chance = sum((size / len(ring)) ** 2 for size in Counter(community.values()).values())
+    # Ten arcs of ten nodes are best, with 0.8. Moving single nodes ends near 0.55.
+    assert inside - by_chance > 0.76

@@ -64,7 +64,7 @@ def test_an_as_of_join_takes_the_last_fact_that_is_not_later(spark, scratch):
     assert rows(joined) == [(*probe, match(*probe[:2])) for probe in probes]
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, how):
     left = frame(spark, EVENT, events(5) + [(None, 0, 0, 0)] * 30)
     lookup = frame(spark, "key string, label int", [("h", 1), ("h", 2), ("a", 3), ("q", 4), (None, 5)])
@@ -82,6 +82,14 @@ def test_salting_leaves_no_shard_with_much_of_a_hot_key(spark):
     assert max(Counter(rows(hot.spread(left), *hot.join_keys)).values()) <= 25
 
 
+def test_every_hot_key_is_split_however_many_there_are(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "1000", "spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    left = spark.range(0, 60_000, 1, 2).withColumn("key", F.col("id") % 1500)
+    hot = HotKeys(left, ["key"])
+    shards = Counter(key for key, _ in set(rows(hot.spread(left), *hot.join_keys)))
+    assert len(shards) == 1500 and min(shards.values()) > 1
+
+
 def test_intervals_merge_across_hours_and_inside_longer_ones(spark):
     spans = [(0, 9000), (10, 20), (4000, 4010), (9060, 9070), (9131, 9140), (20_000, 20_000)]
     intervals = [("k", at(first), at(last), 1) for first, last in spans]
@@ -94,8 +102,7 @@ def test_intervals_merge_across_hours_and_inside_longer_ones(spark):
     ]
 
 
-@pytest.mark.parametrize("max_in_array", [1000, 70], ids=["arrays only", "pointer doubling for the bot"])
-def test_suppressed_alerts_do_not_prolong_the_pause(spark, scratch, max_in_array):
+def test_suppressed_alerts_do_not_prolong_the_pause(spark, scratch):
     alerts = sorted((time * 100, number, None if key == "z" else key) for key, time, number, _ in events(7))
     notices, expected = {}, []
     for second, number, author in alerts:
@@ -105,5 +112,5 @@ def test_suppressed_alerts_do_not_prolong_the_pause(spark, scratch, max_in_array
 
     schema = "arrived_at timestamp, message_id bigint, username string"
     timed = frame(spark, schema, [(at(second), *rest) for second, *rest in alerts])
-    decided = apply_cooldown(timed, scratch, 600, max_in_array)
+    decided = apply_cooldown(timed, scratch, 600)
     assert rows(decided, "message_id", "notified", "covered_by") == sorted(expected)

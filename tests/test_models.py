@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from postlytics.models import topics
+from postlytics.models import classifiers, topics
 from postlytics.models.forecast import forecast_volume
 from postlytics.plans import models
 from postlytics.plans.shared_sql import ARCHIVE, POSTS, REVIEWED_POSTS, SCORE, TAG_USES, label
@@ -121,11 +121,23 @@ def test_the_answers_of_later_posts_change_no_prediction(spark, awkward_dir, tmp
     assert predictions(tmp_path) == pytest.approx(predictions(awkward_dir))
 
 
-def test_nearly_every_post_belongs_to_a_topic_with_leading_words(spark, stored_dir):
-    found = rows(models.post_topics(spark, stored_dir), "post_count", "size(leading_words)")
+def test_a_rare_telling_word_moves_the_risk_among_a_great_many_commoner_terms(spark):
+    def flagged_as(flag, texts):
+        return texts.toDF("text").withColumn("sensitive", F.lit(flag))
+
+    tags = "array_join(transform(sequence(0, 999), n -> concat('#t', id % 270 * 1000 + n)), ' ')"
+    common, telling = spark.range(3 * 270).selectExpr(tags), frame(spark, "text string", [("raro",)] * 2)
+    training = flagged_as("false", common).union(flagged_as("true", common.union(telling)))
+    probes = frame(spark, "text string", [("raro",), ("nuevo",)])
+    risks = dict(rows(classifiers.predict_risk(probes, classifiers.train_risk_model(training))))
+    assert risks["raro"] > risks["nuevo"] + 0.1
+
+
+def test_every_post_is_counted_and_nearly_every_one_has_a_topic_with_leading_words(spark, stored_dir):
+    unassigned, *found = rows(models.post_topics(spark, stored_dir), "topic", "post_count", "size(leading_words)")
     (with_text,) = sql_row(stored_dir, "SELECT count(text) FROM raw_posts")
-    assert 0.95 * with_text < sum(count for count, _ in found) <= with_text
-    assert {words for _, words in found} == {10}
+    assert unassigned == (None, with_text - sum(count for _, count, _ in found), 0)
+    assert unassigned[1] < 0.05 * with_text and {words for *_, words in found} == {10}
 
 
 def test_planted_topics_are_found_also_where_no_hashtag_names_them(spark):
