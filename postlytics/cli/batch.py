@@ -9,9 +9,18 @@ from pyspark.sql import SparkSession
 
 from postlytics.cli.arguments import DATA, TOPIC, add_command, instant
 from postlytics.jobs import maintenance, quality, training
-from postlytics.jobs.reports import SavedReports, refresh_reports, running_totals_table, write_reports
+from postlytics.jobs.repair import repair_table, repaired_table
+from postlytics.jobs.reports import (
+    SavedReports,
+    publish_top_hashtags,
+    refresh_reports,
+    running_totals_table,
+    top_hashtag_table,
+    write_reports,
+)
 from postlytics.operators.messages import decode_posts, encode_archive
 from postlytics.plans.catalog import QUERIES
+from postlytics.sources.serving import configured_database
 from postlytics.sources.stored import read_sinks, read_table
 from postlytics.sources.tables import new_write_id
 from postlytics.sources.topics import open_topic
@@ -19,13 +28,15 @@ from postlytics.streaming import archive
 
 
 def reports(spark: SparkSession, options: Namespace) -> None:
-    """Save the top-hashtag and sentiment reports from the derived topics, and print their first rows."""
+    """Save both reports from the derived topics, the top hashtags also in a configured database, and print them."""
     topics = open_topic(spark, options.trends), open_topic(spark, options.sentiment)
     saved = SavedReports(spark, options.output)
     if options.incremental:
         refresh_reports(*topics, running_totals_table(spark, f"{options.output}/totals"), saved, options.until)
     else:
         write_reports(*topics, saved, options.last_updates_only)
+    if database := configured_database(spark):
+        publish_top_hashtags(saved.top_hashtags.read().drop("place"), top_hashtag_table(database))
     saved.preview()
 
 
@@ -55,6 +66,12 @@ def reconcile(spark: SparkSession, options: Namespace) -> None:
     quality.reconcile_sinks(read_sinks(spark, options.data), quality.difference_table(spark, options.output)).show()
 
 
+def repair(spark: SparkSession, options: Namespace) -> None:
+    """Restore to copies of the serving tables, which the first run makes, the rows that only their topics hold."""
+    for product, (messages, stored) in read_sinks(spark, options.data).items():
+        repair_table(product, messages, stored, repaired_table(spark, options.output, product))
+
+
 def merge_trends(spark: SparkSession, options: Namespace) -> None:
     """Merge the trend topic into a keyed table, which the first run makes from the stored trend rows."""
     table = maintenance.keyed_trend_table(spark, options.output)
@@ -111,6 +128,7 @@ def add_commands(commands) -> None:
     add_command(commands, replay, data=DATA, topic=TOPIC)
     add_command(commands, quarantine, source=TOPIC, output="folder for both tables")
     add_command(commands, reconcile, data=DATA, output="folder for the differences")
+    add_command(commands, repair, data=DATA, output="folder for the three tables")
     add_command(commands, rescore, data=DATA, output="folder of the table")
     add_command(commands, import_archive, data=DATA, output="the output folder of the streams")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 from argparse import ArgumentParser, Namespace
 from datetime import timedelta
@@ -14,13 +15,14 @@ from postlytics.cli.arguments import TOPIC, add_command, instant
 from postlytics.functions.alerts import SENSITIVE_PHRASES
 from postlytics.functions.sentiment import DEFAULT_LEXICON, Lexicon
 from postlytics.jobs.dashboard import read_dashboard
+from postlytics.jobs.maintenance import compact_serving_tables, publish_trend_snapshot, trend_snapshot_table
 from postlytics.jobs.training import load_model
 from postlytics.operators.trends import DEFAULT_RULE, TrendRule
 from postlytics.sources.scratch import Scratch
-from postlytics.sources.serving import Outputs, configured_database, create_serving_tables
+from postlytics.sources.serving import Naming, Outputs, configured_database, create_serving_tables
 from postlytics.sources.topics import open_topic
 from postlytics.streaming import archive, authors, dedup, hashtags, scoring, sketches
-from postlytics.streaming.core import CORE_JOBS, Rules
+from postlytics.streaming.core import CORE_JOBS, Rules, start_streams
 from postlytics.streaming.runner import StreamSettings, supervise
 
 # The jobs with one table of their own: how to start each, how to open that table, and what else it needs.
@@ -31,7 +33,7 @@ _TABLE_JOBS = {
     "trend_moods": (hashtags.start_trend_moods, hashtags.trend_mood_table, ("rules",)),
     "leaderboard": (hashtags.start_leaderboard, hashtags.leaderboard_table, ()),
     "new_hashtags": (hashtags.start_new_hashtags, hashtags.new_hashtag_table, ("archive",)),
-    "sessions": (authors.start_sessions, authors.session_piece_table, ()),
+    "sessions": (authors.start_sessions, authors.session_table, ()),
     "cooldown": (authors.start_cooldown, authors.cooldown_table, ("rules",)),
     "streaks": (authors.start_negative_streaks, authors.streak_table, ("rules",)),
     "responses": (authors.start_alert_responses, authors.response_table, ("rules",)),
@@ -45,11 +47,13 @@ def streams(spark: SparkSession, options: Namespace) -> None:
     """Run streaming jobs side by side; the first error stops them all, and a new start resumes them."""
     source = open_topic(spark, options.source)
     if database := configured_database(spark):
-        create_serving_tables(database)
+        create_serving_tables(database, _naming(options))
     outputs = _outputs(spark, options)
     if options.kafka:
         outputs = outputs.with_kafka(options.kafka)
-    settings = StreamSettings(options.checkpoints, options.trigger, options.start, options.drain, options.batch_limit)
+    settings = StreamSettings(
+        options.checkpoints, options.trigger, options.start, options.drain, options.batch_limit, options.compact_every
+    )
     rules = _rules(options)
     extras = {
         "rules": rules,
@@ -58,15 +62,24 @@ def streams(spark: SparkSession, options: Namespace) -> None:
     }
 
     def start(job: str) -> StreamingQuery:
-        if job in CORE_JOBS:
-            return CORE_JOBS[job](source, outputs, settings, rules)
         start_job, open_table, needs = _TABLE_JOBS[job]
         if missing := [need for need in needs if extras[need] is None]:
             raise SystemExit(f"The job {job} needs --{missing[0]}.")
         table = open_table(spark, f"{options.output}/{job}")
         return start_job(source, table, settings, **{need: extras[need] for need in needs})
 
-    supervise(map(start, options.jobs))
+    core_queries = start_streams(source, outputs, settings, rules, [job for job in options.jobs if job in CORE_JOBS])
+    supervise(itertools.chain(core_queries, (start(job) for job in options.jobs if job in _TABLE_JOBS)))
+
+
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files of the sentiment and alert tables and of the outbox."""
+    compact_serving_tables(_outputs(spark, options), options.target_mb << 20)
+
+
+def snapshot(spark: SparkSession, options: Namespace) -> None:
+    """Publish the trend table as plain Parquet, with one row per hashtag and window."""
+    publish_trend_snapshot(_outputs(spark, options), trend_snapshot_table(spark, options.to))
 
 
 def dashboard(spark: SparkSession, options: Namespace) -> None:
@@ -91,17 +104,21 @@ def _rules(options: Namespace) -> Rules:
     )
 
 
+def _naming(options: Namespace) -> Naming:
+    return Naming(options.id_column, options.time_column)
+
+
 def _outputs(spark: SparkSession, options: Namespace) -> Outputs:
     outputs = Outputs.in_folder(spark, options.output)
     if database := configured_database(spark):
-        return outputs.with_database(database, f"{options.output}/rejects", options.id_column, options.time_column)
+        return outputs.with_database(database, f"{options.output}/rejects", _naming(options))
     return outputs
 
 
 def _add_output_options(parser: ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="folder for every output that is not in Kafka or a database")
-    parser.add_argument("--id-column", help="the id column of existing database tables, if they share a name")
-    parser.add_argument("--time-column", help="their write-time column, if they share a name")
+    parser.add_argument("--id-column", help="one name for the id column of all database tables")
+    parser.add_argument("--time-column", help="one name for their write-time column")
 
 
 def add_commands(commands) -> None:
@@ -115,6 +132,7 @@ def add_commands(commands) -> None:
     add("--drain", action="store_true", help="stop at the end of the topic")
     add("--trigger", type=int, default=StreamSettings.trigger_seconds, help="seconds between batches")
     add("--batch-limit", type=int, help="the most Kafka messages or files in a batch")
+    add("--compact-every", type=int, default=StreamSettings.compact_every, help="batches between merges of files")
     add("--window", type=int, default=DEFAULT_RULE.size_seconds, help="seconds that a trend window lasts")
     add("--slide", type=int, default=DEFAULT_RULE.slide_seconds, help="seconds between the starts of windows")
     add("--threshold", type=int, default=DEFAULT_RULE.threshold, help="a window trends with more posts than this")
@@ -124,6 +142,12 @@ def add_commands(commands) -> None:
     add("--archive", help="Parquet with the archived posts, for new_hashtags")
     add("--model", help="folder that 'train risk' saved to, for risk")
 
+    parser = add_command(commands, compact)
+    _add_output_options(parser)
+    parser.add_argument("--target-mb", type=int, default=128, help="the size to merge files to")
+
+    _add_output_options(add_command(commands, snapshot, to="folder for the snapshot"))
+
     parser = add_command(commands, dashboard)
     _add_output_options(parser)
     parser.add_argument("--as-of", type=instant, help="the moment to draw the panels for; now by default")

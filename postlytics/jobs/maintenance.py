@@ -1,4 +1,4 @@
-"""Jobs that rebuild or repair stored tables: backfills, merges, relabelling and daily summaries."""
+"""Jobs that rebuild or repair stored tables: backfills, merges, relabelling, daily summaries and compaction."""
 
 from __future__ import annotations
 
@@ -13,11 +13,14 @@ from postlytics.functions.sentiment import DEFAULT_LEXICON, Lexicon
 from postlytics.operators.messages import decode_trends
 from postlytics.operators.sentiment import relabelled_rows
 from postlytics.operators.sketches import daily_author_sketches
-from postlytics.operators.trend_history import apply_newer_windows, compact_changelog, latest_stored_windows
+from postlytics.operators.trend_history import compact_changelog, latest_stored_windows, newer_windows
 from postlytics.operators.trends import WINDOW_KEY, TrendRule, archive_trends
 from postlytics.schemas import STORED_TABLES
+from postlytics.sources.keyed import KeyedTable
 from postlytics.sources.partitioning import ByTime
-from postlytics.sources.tables import KeyedTable, PartitionedTable
+from postlytics.sources.scratch import Scratch
+from postlytics.sources.serving import TREND_ROW, Outputs
+from postlytics.sources.tables import AppendTable, PartitionedTable, SnapshotTable
 from postlytics.sources.topics import Topic
 
 BACKFILL_RULES = (TrendRule(30, 10), TrendRule(300, 300), TrendRule(10_800, 3_600))
@@ -66,23 +69,30 @@ def save_author_sketches(archive: DataFrame, table: PartitionedTable, day: date
         table.replace(daily_author_sketches(_posted_around(archive, [day])), [day.isoformat()])
 
 
-def keyed_trend_table(spark: SparkSession, path: str) -> PartitionedTable:
+def keyed_trend_table(spark: SparkSession, path: str) -> KeyedTable:
     """One row per hashtag and window; ``action`` says what last happened to it."""
     schema = "hashtag string, window_start timestamp, total_posts bigint, updated_at timestamp, action string"
-    return PartitionedTable(spark, path, schema, ByTime("window_start", "week"))
+    return KeyedTable(spark, path, schema, WINDOW_KEY, ByTime("window_start", "week"))
 
 
-def import_trend_rows(trend_rows: DataFrame, table: PartitionedTable) -> None:
+def import_trend_rows(trend_rows: DataFrame, table: KeyedTable) -> None:
     """Start the keyed table off with the last row of each window in an append-only trend table."""
     table.fill_once(latest_stored_windows(trend_rows).withColumn("action", F.lit("kept")))
 
 
-def merge_trend_updates(topic: Topic, table: PartitionedTable, since: datetime | None = None) -> None:
-    """Merge the topic's last update of each window into the keyed table, unless the table's row is newer."""
+def merge_trend_updates(topic: Topic, table: KeyedTable, since: datetime | None = None) -> None:
+    """Merge the topic's last update of each window into the keyed table, unless the table's row is newer.
+
+    All changes become visible in one step, so a failed merge leaves the previous table.
+    """
     windows = compact_changelog(decode_trends(topic.read(since))).selectExpr(
-        *WINDOW_KEY, "post_count AS total_posts", "arrived_at AS updated_at", "'inserted' AS action"
+        *WINDOW_KEY, "post_count AS total_posts", "arrived_at AS updated_at"
     )
-    table.merge(windows, apply_newer_windows)
+    with Scratch(table.spark) as scratch:
+        windows = scratch.keep(windows)
+        changes = scratch.keep(newer_windows(table.read(table.partitions_of(windows)), windows))
+        if not changes.isEmpty():
+            table.upsert(changes)
 
 
 def relabelling_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -97,5 +107,25 @@ def import_sentiment_rows(sentiment_rows: DataFrame, table: KeyedTable) -> None:
 
 
 def rescore_sentiment(table: KeyedTable, lexicon: Lexicon = DEFAULT_LEXICON) -> None:
-    """Update the rows that ``lexicon`` labels differently; weeks without such a row are not rewritten."""
-    table.upsert(relabelled_rows(table.read(), lexicon).withColumn("changed", F.lit(True)))
+    """Update the rows that ``lexicon`` labels differently; nothing else is written."""
+    with Scratch(table.spark) as scratch:
+        changes = scratch.keep(relabelled_rows(table.read(), lexicon).withColumn("changed", F.lit(True)))
+        if not changes.isEmpty():
+            table.upsert(changes)
+
+
+def trend_snapshot_table(spark: SparkSession, path: str) -> SnapshotTable:
+    """The output of :func:`publish_trend_snapshot`."""
+    return SnapshotTable(spark, path, TREND_ROW, keep=0)
+
+
+def publish_trend_snapshot(outputs: Outputs, snapshot: SnapshotTable) -> None:
+    """Save the running trend table so that any Parquet reader sees one row per hashtag and window."""
+    snapshot.replace(outputs.trend_table.read())
+
+
+def compact_serving_tables(outputs: Outputs, target_bytes: int = 128 << 20) -> None:
+    """Merge the small files that the streams have appended to Parquet tables. The streams can go on afterwards."""
+    for table in (outputs.sentiment_table, outputs.alert_table, outputs.outbox):
+        if isinstance(table, AppendTable):
+            table.compact(target_bytes)

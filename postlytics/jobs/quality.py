@@ -16,7 +16,7 @@ from postlytics.sources.serving import Outputs
 from postlytics.sources.tables import SnapshotTable
 
 # For each product: how to read its messages, and the table column that each compared field is stored in.
-_COMPARISONS = {
+COMPARISONS = {
     "trends": (decode_trends, {"hashtag": "hashtag", "window_start": "window_start", "post_count": "total_posts"}),
     "sentiment": (decode_sentiments, {"text": "text", "sentiment": "sentiment"}),
     "alerts": (decode_alerts, {"username": "username", "text": "text"}),
@@ -73,7 +73,7 @@ def reconcile_sinks(sinks: Mapping[str, tuple[DataFrame, DataFrame]], difference
     left out.
     """
     differing, sizes = [], []
-    for product, (decode, fields) in _COMPARISONS.items():
+    for product, (decode, fields) in COMPARISONS.items():
         messages, table = sinks[product]
         published = decode(messages).where("readable").select(*fields)
         stored = table.select(*fields.values()).toDF(*fields)
@@ -98,7 +98,7 @@ def count_outputs(outputs: Outputs) -> DataFrame:
     """The ``record_count`` of each ``product`` and ``sink``. The trend topic counts windows, not updates."""
     records = {
         ("trends", "table"): outputs.trend_table.read(),
-        ("trends", "topic"): decode_trends(outputs.trend_topic.read()).select(WINDOW_KEY).distinct(),
+        ("trends", "topic"): decode_trends(outputs.trend_topic.read(), WINDOW_KEY).select(WINDOW_KEY).distinct(),
         ("sentiment", "table"): outputs.sentiment_table.read(),
         ("sentiment", "topic"): outputs.sentiment_topic.read(),
         ("alerts", "table"): outputs.alert_table.read(),

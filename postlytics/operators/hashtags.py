@@ -195,12 +195,9 @@ def known_tags(archive: DataFrame) -> DataFrame:
     return tag_uses(archive).select(F.lower("hashtag").alias("hashtag")).distinct()
 
 
-def new_hashtags(posts: DataFrame, known: DataFrame, threshold: int = 5) -> DataFrame:
-    """Lower-cased hashtags of more than ``threshold`` posts that are not ``known``; batch or stream.
-
-    Posts are counted before the lookup, so the join sees a hot hashtag as a single row.
-    """
-    counts = (
+def gaining_hashtags(posts: DataFrame, threshold: int = 5) -> DataFrame:
+    """Lower-cased hashtags of more than ``threshold`` posts, with their first and last arrival; batch or stream."""
+    return (
         posts.where(F.col("hashtag") != "")
         .groupBy(F.lower("hashtag").alias("hashtag"))
         .agg(
@@ -208,8 +205,5 @@ def new_hashtags(posts: DataFrame, known: DataFrame, threshold: int = 5) -> Data
             F.min("arrived_at").alias("first_seen"),
             F.max("arrived_at").alias("last_seen"),
         )
+        .where(F.col("post_count") > threshold)
     )
-    checked = counts.where(F.col("post_count") > threshold).join(
-        known.withColumn("is_known", F.lit(True)), "hashtag", "left"
-    )
-    return checked.where("is_known IS NULL").drop("is_known")

@@ -45,17 +45,11 @@ def latest_stored_windows(trend_rows: DataFrame) -> DataFrame:
     )
 
 
-def apply_newer_windows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge ``incoming`` into keyed ``stored`` rows where its ``updated_at`` is later, noting the ``action``."""
-    updates = incoming.selectExpr(*WINDOW_KEY, "total_posts AS new_posts", "updated_at AS new_time")
-    takes_update = F.expr("new_time IS NOT NULL AND (updated_at IS NULL OR new_time > updated_at)")
-    action = F.when(F.isnull("action"), "inserted").when(takes_update, "updated").otherwise(F.col("action"))
-    return stored.join(updates, WINDOW_KEY, "full").select(
-        *WINDOW_KEY,
-        F.when(takes_update, F.col("new_posts")).otherwise(F.col("total_posts")).alias("total_posts"),
-        F.greatest("new_time", "updated_at").alias("updated_at"),
-        action.alias("action"),
-    )
+def newer_windows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The ``incoming`` windows that ``stored`` lacks or has an earlier update of, with the ``action`` to take."""
+    known = stored.selectExpr(*WINDOW_KEY, "updated_at AS stored_at", "'updated' AS action")
+    newer = incoming.join(known, WINDOW_KEY, "left").where("stored_at IS NULL OR updated_at > stored_at")
+    return newer.drop("stored_at").fillna({"action": "inserted"})
 
 
 def corrected_top_hashtags(

@@ -8,7 +8,7 @@ from postlytics.operators import authors, networks
 from postlytics.plans.inputs import archived_posts, live_posts, replay_posts
 from postlytics.plans.shared_sql import MENTIONS, POSTS
 from postlytics.sources.scratch import Scratch
-from postlytics.streaming.authors import session_piece_table, start_negative_streaks, start_sessions, streak_table
+from postlytics.streaming.authors import session_table, start_negative_streaks, start_sessions, streak_table
 
 
 def author_activity_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ GROUP BY text, window_start HAVING post_count > 5
 
 def author_sessions_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each author's streamed posts grouped into sessions that five quiet minutes end."""
-    return authors.sessions(replay_posts(spark, sf_dir, start_sessions, session_piece_table))
+    return replay_posts(spark, sf_dir, start_sessions, session_table)
 
 
 AUTHOR_SESSIONS_STREAM_SQL = f"""

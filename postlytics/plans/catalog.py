@@ -20,11 +20,26 @@ from postlytics.plans import (
     reports,
     sentiment,
     trends,
+    upkeep,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (core, reports, panels, messages, audits, trends, sentiment, alerts, hashtags, authors, estimates, models)
+_MODULES = (
+    core,
+    reports,
+    panels,
+    messages,
+    audits,
+    upkeep,
+    trends,
+    sentiment,
+    alerts,
+    hashtags,
+    authors,
+    estimates,
+    models,
+)
 
 QUERIES: dict[str, Query] = {
     name: function

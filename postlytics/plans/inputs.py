@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from postlytics.operators.messages import decode_posts
+from postlytics.sources.jdbc import Database
 from postlytics.sources.scratch import Scratch
+from postlytics.sources.serving import OWN_NAMES, Naming, configured_database, embedded_database
 from postlytics.sources.stored import read_table, table_path
 from postlytics.sources.topics import Topic, open_topic
 from postlytics.streaming.runner import StreamSettings, supervise
@@ -29,6 +31,12 @@ def archived_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "raw_posts")
 
 
+def private_database(spark: SparkSession, naming: Naming = OWN_NAMES) -> tuple[Database, Naming]:
+    """Where a query can start with empty tables: under new names in the configured database, or in an embedded one."""
+    configured = configured_database(spark)
+    return (configured, naming.for_one_run()) if configured else (embedded_database(spark), naming)
+
+
 def replay_posts[Table](
     spark: SparkSession,
     sf_dir: str,

@@ -72,7 +72,7 @@ SELECT *, count(*) OVER () AS shown_count FROM (
 
 def panel_sentiment_all_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mix of labels in the whole history of the sentiment topic."""
-    return panels.sentiment_mix(decode_sentiments(read_table(spark, sf_dir, "sentiment_messages")))
+    return panels.sentiment_mix(decode_sentiments(read_table(spark, sf_dir, "sentiment_messages"), ["sentiment"]))
 
 
 PANEL_SENTIMENT_ALL_TIME_SQL = f"""

@@ -8,9 +8,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.jobs.reports import SavedReports, refresh_reports, running_totals_table, write_reports
-from postlytics.operators.messages import decode_sentiments, decode_trends
-from postlytics.operators.reports import hashtag_totals, sentiment_by_hashtag, top_hashtags
+from postlytics.jobs.reports import (
+    SavedReports,
+    refresh_reports,
+    running_totals_table,
+    sentiment_totals,
+    trend_totals,
+    write_reports,
+)
+from postlytics.operators.reports import top_hashtags
 from postlytics.plans.core import SENTIMENT_STREAM_SQL, TREND_STREAM_SQL, replay_core_streams
 from postlytics.plans.inputs import stored_topic
 from postlytics.plans.shared_sql import SENTIMENT_EVENTS, TREND_UPDATES
@@ -25,7 +31,7 @@ def _history(spark: SparkSession, sf_dir: str) -> tuple[Topic, Topic]:
     return stored_topic(spark, sf_dir, "trend_messages"), stored_topic(spark, sf_dir, "sentiment_messages")
 
 
-def _top_hashtags_sql(trends: str) -> str:
+def top_hashtags_sql(trends: str) -> str:
     return f"""
     SELECT (row_number() OVER (ORDER BY sum(post_count) DESC NULLS LAST, hashtag NULLS LAST))::INTEGER AS place,
            hashtag, sum(post_count)::BIGINT AS total_posts, sum(total_likes)::BIGINT AS total_likes,
@@ -44,7 +50,7 @@ def _sentiment_by_hashtag_sql(sentiments: str) -> str:
 
 def _both_reports_sql(trends: str, sentiments: str) -> str:
     return f"""
-    SELECT 'top_hashtags' AS report, * EXCLUDE (place) FROM ({_top_hashtags_sql(trends)})
+    SELECT 'top_hashtags' AS report, * EXCLUDE (place) FROM ({top_hashtags_sql(trends)})
     UNION ALL BY NAME
     SELECT 'sentiment_by_hashtag' AS report, * FROM ({_sentiment_by_hashtag_sql(sentiments)})
     """
@@ -52,15 +58,15 @@ def _both_reports_sql(trends: str, sentiments: str) -> str:
 
 def report_top_hashtags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten hashtags with the greatest summed counts over all messages of the trend topic."""
-    return top_hashtags(hashtag_totals(decode_trends(read_table(spark, sf_dir, "trend_messages"))))
+    return top_hashtags(trend_totals(read_table(spark, sf_dir, "trend_messages")))
 
 
-REPORT_TOP_HASHTAGS_SQL = _top_hashtags_sql(TREND_UPDATES)
+REPORT_TOP_HASHTAGS_SQL = top_hashtags_sql(TREND_UPDATES)
 
 
 def report_sentiment_by_hashtag(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each hashtag's positive, negative and neutral messages in the sentiment topic."""
-    return sentiment_by_hashtag(decode_sentiments(read_table(spark, sf_dir, "sentiment_messages")))
+    return sentiment_totals(read_table(spark, sf_dir, "sentiment_messages"))
 
 
 REPORT_SENTIMENT_BY_HASHTAG_SQL = _sentiment_by_hashtag_sql(SENTIMENT_EVENTS)

@@ -32,18 +32,8 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
-    def file_size(self) -> int | None:
-        """The size in bytes if the path is a single file, else None."""
-        if not self._file_system.isFile(self._location):
-            return None
-        return self._file_system.getFileStatus(self._location).getLen()
-
-    def row_groups(self) -> int:
-        """The number of row groups in a single Parquet file: the most tasks that can share its reading."""
-        parquet = self.spark._jvm.org.apache.parquet.hadoop
-        file = parquet.util.HadoopInputFile.fromPath(self._location, self._file_system.getConf())
-        with closing(parquet.ParquetFileReader.open(file)) as reader:
-            return reader.getRowGroups().size()
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._location)
 
     def create(self) -> Self:
         if not self.exists():
@@ -56,12 +46,35 @@ class Folder:
             file.write(content)
         return self
 
-    def values(self, key: str) -> list[str]:
-        """The sorted values of the ``key=value`` entries directly inside this folder."""
+    def read_bytes(self) -> bytes:
+        with closing(self._file_system.open(self._location)) as file:
+            return bytes(file.readAllBytes())
+
+    def set_modified(self, epoch_millis: int) -> None:
+        self._file_system.setTimes(self._location, epoch_millis, -1)
+
+    def names(self, prefix: str = "") -> list[str]:
+        """The sorted names directly inside this folder that start with ``prefix``."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._file_system.listStatus(self._location))
-        return sorted(name.removeprefix(f"{key}=") for name in names if name.startswith(f"{key}="))
+        wanted = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(f"{prefix}*")
+        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._location, wanted))
+
+    def values(self, key: str) -> list[str]:
+        """The sorted values of the ``key=value`` entries directly inside this folder."""
+        return [name.removeprefix(f"{key}=") for name in self.names(f"{key}=")]
+
+    def ranges(self, key: str) -> list[range]:
+        """The ranges of the ``key=<start>-<stop>`` entries."""
+        return [range(*map(int, value.split("-"))) for value in self.values(key)]
+
+    def outermost_ranges(self, key: str) -> list[range]:
+        """Those of the :meth:`ranges` that lie in no other, in order."""
+        outermost = []
+        for each in sorted(self.ranges(key), key=lambda each: (each.start, -each.stop)):
+            if not outermost or each.start >= outermost[-1].stop:
+                outermost.append(each)
+        return outermost
 
     def remember(self, key: str, first_value: Callable[[], str]) -> str:
         """The value noted here under ``key``. Only the first call ever asks ``first_value`` for it."""

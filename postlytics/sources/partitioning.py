@@ -34,6 +34,10 @@ class ByTime:
         start = datetime.fromtimestamp(moment.timestamp() // seconds * seconds, UTC)
         return start.isoformat().partition(":" if self.key == "hour" else "T")[0]
 
+    def is_since(self, moment: datetime) -> Column:
+        """Whether a row is dated at or after ``moment``, in a form that prunes the earlier partitions."""
+        return (F.col(self.key) >= self.value_at(moment)) & (F.col(self.column) >= moment)
+
 
 @dataclass(frozen=True)
 class ByHash:

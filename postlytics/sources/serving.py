@@ -4,20 +4,20 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import SparkSession
 
 from postlytics.schemas import ALERTS_TOPIC, MAX_HASHTAG_LENGTH, MAX_USERNAME_LENGTH, SENTIMENT_TOPIC, TRENDS_TOPIC
 from postlytics.session import settings_under
 from postlytics.sources.jdbc import Database, JdbcTable
+from postlytics.sources.keyed import KeyedTable
 from postlytics.sources.partitioning import ByTime
-from postlytics.sources.tables import AppendTable, KeyedTable
+from postlytics.sources.tables import AppendTable
 from postlytics.sources.topics import FileTopic, KafkaTopic, Topic
 
 DATABASE_SETTINGS = "spark.postlytics.jdbc."
 
-_TREND_ROW = (
+TREND_ROW = (
     "trend_id bigint, hashtag string, total_posts bigint, window_start timestamp, window_end timestamp, "
     "created_at timestamp"
 )
@@ -30,10 +30,37 @@ _ALERT_ROW = (
     "alerted_at timestamp, created_at timestamp"
 )
 _NOTIFICATION = (
-    "notification_id string, username string, text string, raw_timestamp string, subject string, body string"
+    "notification_id string, username string, text string, raw_timestamp string, event_time timestamp, "
+    "subject string, body string"
 )
 
 
+@dataclass(frozen=True)
+class Naming:
+    """What a database calls the serving tables and their columns.
+
+    ``id_column`` is one common name for all row ids, and ``time_column`` one for ``posted_at``, ``scored_at`` and
+    ``alerted_at``. ``suffix`` ends every table's name, so that several installations can share a database.
+    """
+
+    id_column: str | None = None
+    time_column: str | None = None
+    suffix: str = ""
+
+    def for_one_run(self) -> Naming:
+        """The same columns in tables that nobody else uses."""
+        return replace(self, suffix=f"_{uuid.uuid4().hex[:12]}")
+
+    def columns(self) -> dict[str, str]:
+        """The database's name for each column that may have another one there."""
+        ids = {name: self.id_column or name for name in ("post_id", "trend_id", "analysis_id", "alert_id")}
+        return ids | {name: self.time_column or name for name in ("posted_at", "scored_at", "alerted_at")}
+
+
+OWN_NAMES = Naming()
+DASHBOARD_NAMES = Naming("id", "timestamp")
+
+
 @dataclass(frozen=True)
 class Outputs:
     """Where the trend, sentiment and alert streams write."""
@@ -57,14 +84,14 @@ class Outputs:
         by_window = ByTime("window_start", "hour")
         return cls(
             trend_table=KeyedTable(
-                spark, f"{path}/trending_hashtags", _TREND_ROW, ["hashtag", "window_start"], by_window
+                spark, f"{path}/trending_hashtags", TREND_ROW, ["hashtag", "window_start"], by_window
             ),
             sentiment_table=by_write_time("sentiment_analysis", _SENTIMENT_ROW, "scored_at"),
             alert_table=by_write_time("alert_events", _ALERT_ROW, "alerted_at"),
             trend_topic=FileTopic(spark, f"{path}/topics/{TRENDS_TOPIC}"),
             sentiment_topic=FileTopic(spark, f"{path}/topics/{SENTIMENT_TOPIC}"),
             alert_topic=FileTopic(spark, f"{path}/topics/{ALERTS_TOPIC}"),
-            outbox=AppendTable(spark, f"{path}/outbox", _NOTIFICATION),
+            outbox=AppendTable(spark, f"{path}/outbox", _NOTIFICATION, ByTime("event_time", "day")),
         )
 
     def with_kafka(self, servers: str) -> Outputs:
@@ -77,89 +104,82 @@ class Outputs:
             alert_topic=KafkaTopic(spark, servers, ALERTS_TOPIC),
         )
 
-    def with_database(
-        self, database: Database, rejects_dir: str, id_column: str | None = None, time_column: str | None = None
-    ) -> Outputs:
-        """The same outputs, but with the three tables in ``database``, which assigns ids and creation times.
+    def with_database(self, database: Database, rejects_dir: str, naming: Naming = OWN_NAMES) -> Outputs:
+        """The same outputs, but with the three tables in ``database``, which assigns ids and creation times."""
 
-        ``id_column`` and ``time_column`` are for existing tables that have one common name for their ids, and
-        one for ``scored_at`` and ``alerted_at``.
-        """
+        def table(name: str, schema: str, columns: list[str], **options) -> JdbcTable:
+            rejects = AppendTable(database.spark, f"{rejects_dir}/{name}", schema)
+            return JdbcTable(
+                database, name + naming.suffix, columns, stored_as=naming.columns(), rejects=rejects, **options
+            )
 
-        def rejects(name: str, schema: str) -> AppendTable:
-            return AppendTable(database.spark, f"{rejects_dir}/{name}", schema)
-
-        stored_as = {}
-        if id_column:
-            stored_as |= dict.fromkeys(["trend_id", "analysis_id", "alert_id"], id_column)
-        if time_column:
-            stored_as |= dict.fromkeys(["scored_at", "alerted_at"], time_column)
-        table = partial(JdbcTable, database, stored_as=stored_as)
         return replace(
             self,
             trend_table=table(
                 "trending_hashtags",
+                TREND_ROW,
                 ["hashtag", "total_posts", "window_start", "window_end"],
                 row_id="trend_id",
                 time="window_start",
                 keys=["hashtag", "window_start"],
                 max_lengths={"hashtag": MAX_HASHTAG_LENGTH},
-                rejects=rejects("trending_hashtags", _TREND_ROW),
             ),
             sentiment_table=table(
                 "sentiment_analysis",
+                _SENTIMENT_ROW,
                 ["text", "sentiment", "confidence", "scored_at"],
                 row_id="analysis_id",
                 time="scored_at",
             ),
             alert_table=table(
                 "alert_events",
+                _ALERT_ROW,
                 ["username", "text", "alert_reason", "alerted_at"],
                 row_id="alert_id",
                 time="alerted_at",
                 max_lengths={"username": MAX_USERNAME_LENGTH},
-                rejects=rejects("alert_events", _ALERT_ROW),
             ),
         )
 
 
-def create_serving_tables(database: Database) -> None:
-    """Create whichever of the three relational serving tables are missing, each indexed by its time."""
-    is_derby = database.url.startswith("jdbc:derby:")
-    long_text = "CLOB" if is_derby else "TEXT"
+def create_serving_tables(database: Database, naming: Naming = OWN_NAMES) -> None:
+    """Create whichever of the four relational serving tables are missing, each indexed by its time."""
+    named, text = naming.columns(), database.long_text
 
     def short_text(name: str, characters: int) -> str:
-        if not is_derby:
+        if not database.is_derby:
             return f"{name} VARCHAR({characters})"
         # Derby measures VARCHAR in UTF-16 units, of which an emoji takes two.
         return f"{name} VARCHAR({2 * characters}) CHECK (code_points({name}) <= {characters})"
 
+    author = [short_text(name, MAX_USERNAME_LENGTH) for name in ("user_id", "username")]
     tables = {
+        ("raw_posts", "post_id", "posted_at"): [
+            *author,
+            f"text {text}, hashtags {text if database.is_derby else 'TEXT[]'}",
+        ],
         ("trending_hashtags", "trend_id", "window_start"): [
             short_text("hashtag", MAX_HASHTAG_LENGTH),
-            "total_posts BIGINT, window_start TIMESTAMP, window_end TIMESTAMP",
+            "total_posts BIGINT, window_end TIMESTAMP",
         ],
         ("sentiment_analysis", "analysis_id", "scored_at"): [
-            f"post_id BIGINT, text {long_text}, sentiment VARCHAR(20), confidence DOUBLE PRECISION",
-            "scored_at TIMESTAMP",
-        ],
-        ("alert_events", "alert_id", "alerted_at"): [
-            short_text("user_id", MAX_USERNAME_LENGTH),
-            short_text("username", MAX_USERNAME_LENGTH),
-            f"text {long_text}, alert_reason VARCHAR(255), alerted_at TIMESTAMP",
+            f"post_id BIGINT, text {text}, sentiment VARCHAR(20), confidence DOUBLE PRECISION"
         ],
+        ("alert_events", "alert_id", "alerted_at"): [*author, f"text {text}, alert_reason VARCHAR(255)"],
     }
     statements = []
-    if is_derby and not database.number("SELECT COUNT(*) FROM sys.sysaliases WHERE alias = 'CODE_POINTS'"):
+    if database.is_derby and not database.number("SELECT COUNT(*) FROM sys.sysaliases WHERE alias = 'CODE_POINTS'"):
         statements.append(
             "CREATE FUNCTION code_points(content VARCHAR(32000)) RETURNS INT LANGUAGE JAVA PARAMETER STYLE JAVA "
             "NO SQL DETERMINISTIC RETURNS NULL ON NULL INPUT EXTERNAL NAME 'com.ibm.icu.text.UTF16.countCodePoint'"
         )
-    for (name, row_id, time), columns in tables.items():
+    for (table, row_id, own_time), columns in tables.items():
+        name, time = table + naming.suffix, named.get(own_time, own_time)
         if not database.has_table(name):
             statements += [
-                f"CREATE TABLE {name} ({row_id} BIGINT GENERATED ALWAYS AS IDENTITY PRIMARY KEY, "
-                f"{', '.join(columns)}, created_at TIMESTAMP NOT NULL DEFAULT CURRENT_TIMESTAMP)",
+                f"CREATE TABLE {name} ({named[row_id]} BIGINT GENERATED ALWAYS AS IDENTITY PRIMARY KEY, "
+                f"{', '.join(columns)}, {time} TIMESTAMP DEFAULT CURRENT_TIMESTAMP, "
+                "created_at TIMESTAMP NOT NULL DEFAULT CURRENT_TIMESTAMP)",
                 f"CREATE INDEX {name}_by_time ON {name} ({time})",
             ]
     database.execute(*statements)

@@ -5,11 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlytics.schemas import STORED_SINKS, STORED_TABLES
-from postlytics.sources.folders import Folder
-
-# The tables whose rows are parsed or tokenised, which costs far more than reading them.
-_COSTLY_TABLES = ("post_messages", "trend_messages", "sentiment_messages", "alert_messages", "raw_posts")
-_MIN_TASK_BYTES = 200_000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,9 +13,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of :data:`postlytics.schemas.STORED_TABLES`, read with its declared schema."""
-    path = table_path(data_dir, name)
-    rows = spark.read.schema(STORED_TABLES[name]).parquet(path)
-    return use_all_cores(rows, Folder(spark, path)) if name in _COSTLY_TABLES else rows
+    return spark.read.schema(STORED_TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_sinks(spark: SparkSession, data_dir: str) -> dict[str, tuple[DataFrame, DataFrame]]:
@@ -29,14 +22,3 @@ def read_sinks(spark: SparkSession, data_dir: str) -> dict[str, tuple[DataFrame,
         product: (read_table(spark, data_dir, topic), read_table(spark, data_dir, table))
         for product, (topic, table) in STORED_SINKS.items()
     }
-
-
-def use_all_cores(rows: DataFrame, origin: Folder) -> DataFrame:
-    """Spread the rows of a lone Parquet file by their first column, if its row groups would leave most cores idle.
-
-    Folders, and files with enough row groups, split by themselves and are not shuffled.
-    """
-    tasks = min(origin.spark.sparkContext.defaultParallelism, (origin.file_size() or 0) // _MIN_TASK_BYTES)
-    if tasks and tasks > 2 * origin.row_groups():
-        return rows.repartition(tasks, rows.columns[0])
-    return rows

@@ -7,6 +7,7 @@ see half of one. Each table expects one writer at a time.
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 
@@ -22,11 +23,11 @@ _MIN_WRITERS = 8
 
 
 def new_write_id() -> str:
-    """A name for a one-off append. Streams derive theirs from the batch number instead."""
+    """A name for a one-off write. Streams add a dash and the batch number to theirs."""
     return f"w{time.time_ns()}"
 
 
-class _ParquetTable:
+class ParquetTable:
     """``rebalance`` shuffles a write by partition, which pays when every task has rows for many of them."""
 
     def __init__(
@@ -39,9 +40,10 @@ class _ParquetTable:
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.schema = StructType.fromDDL(schema)
+        self.schema = self._file_schema = StructType.fromDDL(schema)
         self._partitioning = partitioning
         self._rebalance = rebalance
+        self._written: dict[str, OwnedFolder] = {}
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that ``rows`` belong to."""
@@ -53,12 +55,9 @@ class _ParquetTable:
             raise ValueError(f"The table in {self.folder.path} is not divided by time.")
         return self._partitioning
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        casts = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema]
-        return rows.selectExpr(*casts)
-
     def _write(self, rows: DataFrame, target: Folder) -> None:
-        rows = self._conform(rows)
+        casts = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self._file_schema]
+        rows = rows.selectExpr(*casts)
         if self._partitioning is None:
             rows.write.parquet(target.path)
             return
@@ -71,48 +70,108 @@ class _ParquetTable:
         rows.write.partitionBy(key).parquet(target.path)
 
     def _scan(self, folders: Sequence[Folder], *folder_keys: str) -> DataFrame:
-        schema = StructType([*self.schema, *(StructField(key, StringType()) for key in folder_keys)])
+        """The rows in ``folders``, with a column for each named ``key=value`` level between the table and them."""
+        schema = StructType([*self._file_schema, *(StructField(key, StringType()) for key in folder_keys)])
         if not folders:
             # The limit shows the optimizer that there are no rows, so that it drops joins with them.
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*[folder.path for folder in folders])
+        reader = self.spark.read.schema(schema).options(**{"basePath": self.folder.path} if folder_keys else {})
+        return reader.parquet(*[folder.path for folder in folders])
+
+    def _install(self, staged: OwnedFolder, target: Folder) -> None:
+        self._written[target.path] = staged.move_to(target)
+
+    def _retire(self, write: Folder, part: str = "") -> None:
+        """Delete a superseded write, or a part of it, if this run made it. Those of earlier runs are only hidden."""
+        if write.path in self._written:
+            ((self._written[write.path] / part) if part else self._written.pop(write.path)).delete()
+        elif (write / part).exists():
+            (write / part).move_to((self.folder / "_superseded").create() / uuid.uuid4().hex)
 
 
-class AppendTable(_ParquetTable):
+class AppendTable(ParquetTable):
     """A table that only grows, by one ``batch=<write id>`` folder per write."""
 
     def append(self, rows: DataFrame, write_id: str) -> None:
         """Add ``rows``, matched to the schema by name, unless ``write_id`` has been written before."""
-        target = self.folder / f"batch={write_id}"
-        if not target.exists():
+        if not self._batch(write_id).exists():
             with staging(self.folder) as staged:
                 self._write(rows, staged)
-                staged.move_to(target)
+                self._install(staged, self._batch(write_id))
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """All rows, or only those of the named partitions."""
-        if partitions is None:
-            return self._scan_all().select(self.schema.names)
-        return self._read_partitions(F.col(self._partitioning.key).isin(*partitions))
+    def read(self, partitions: Collection[str] | None = None, among: DataFrame | None = None) -> DataFrame:
+        """All rows, or only those of the named partitions; with ``among``, only those that match one of its rows."""
+        rows = self._current(F.lit(True) if partitions is None else F.col(self._partitioning.key).isin(*partitions))
+        return (rows if among is None else rows.join(among, among.columns, "left_semi")).select(self.schema.names)
 
     def read_since(self, moment: datetime) -> DataFrame:
         """The rows dated at or after ``moment``; the files of earlier partitions are not opened."""
-        by_time = self._by_time
-        recent = self._read_partitions(F.col(by_time.key) >= by_time.value_at(moment))
-        return recent.where(F.col(by_time.column) >= moment)
+        return self._current(self._by_time.is_since(moment)).select(self.schema.names)
 
     def greatest(self, column: str, write_id: str | None = None) -> int | None:
         """The maximum of ``column`` in the table, or in just one of its writes."""
         if not self.folder.exists():
             return None
-        rows = self.read() if write_id is None else self._scan([self.folder / f"batch={write_id}"])
+        rows = self.read() if write_id is None else self._scan([self._batch(write_id)])
         return rows.agg(F.max(column)).first()[0]
 
-    def _scan_all(self, *folder_keys: str) -> DataFrame:
-        return self._scan([self.folder] if self.folder.exists() else [], *folder_keys)
+    def compact(self, target_bytes: int = 128 << 20) -> None:
+        """Rewrite the partitions that have gained rows since the last time into files of about ``target_bytes``.
+
+        The new files arrive as one write, which carries a list of the writes that it replaces. Readers go by that
+        list until the old files are gone, so an interruption loses and doubles nothing; the next call tidies up.
+        """
+        if not self.folder.exists():
+            return
+        self._remove_replaced()
+        key = self._partitioning.key
+        files = self._current(F.lit(True)).select(key, "batch", "_metadata.file_name", "_metadata.file_size")
+        sizes = files.distinct().groupBy(key).agg(F.sum("file_size"), F.expr("every(batch LIKE 'merged%') AS is_done"))
+        wanted_files = {name: -(-size // target_bytes) for name, size, _ in sizes.where("NOT is_done").collect()}
+        if not wanted_files:
+            return
+        counts = self.spark.createDataFrame(wanted_files.items(), f"{key} string, _files bigint")
+        rows = self._current(F.col(key).isin(*wanted_files)).join(F.broadcast(counts), key)
+        dealt = rows.repartition(sum(wanted_files.values()), key, F.pmod(F.xxhash64(*self.schema.names), "_files"))
+        with staging(self.folder) as staged:
+            dealt.select(*self.schema.names, key).write.partitionBy(key).parquet(staged.path)
+            merged = f"merged{time.time_ns()}"
+            (staged / "_replaces").write_bytes("\n".join(self.folder.values("batch")).encode())
+            with staging(self.folder) as note:
+                self._install(note.create(), self.folder / f"_tidying={merged}")
+            self._install(staged, self._batch(merged))
+        self._remove_replaced()
+
+    def _batch(self, write_id: str) -> Folder:
+        return self.folder / f"batch={write_id}"
+
+    def _replaced_by(self, merged: str) -> tuple[list[str], list[str]]:
+        """The writes and the partitions whose files a compaction replaces; none if it never arrived."""
+        partitions = self._batch(merged).values(self._partitioning.key)
+        return ((self._batch(merged) / "_replaces").read_bytes().decode().split("\n") if partitions else []), partitions
+
+    def _current(self, wanted: Column) -> DataFrame:
+        folders = [self.folder] if self.folder.exists() else []
+        if self._partitioning is None:
+            return self._scan(folders).where(wanted)
+        for writes, partitions in map(self._replaced_by, self.folder.values("_tidying")):
+            wanted &= ~(F.col("batch").isin(writes) & F.col(self._partitioning.key).isin(partitions))
+        return self._scan(folders, "batch", self._partitioning.key).where(wanted)
 
-    def _read_partitions(self, wanted: Column) -> DataFrame:
-        return self._scan_all(self._partitioning.key).where(wanted).select(self.schema.names)
+    def _remove_replaced(self) -> None:
+        key = self._partitioning.key
+        for merged in self.folder.values("_tidying"):
+            writes, partitions = self._replaced_by(merged)
+            # A stream repeats only its last batch, so only that one's emptied folder must stay to show that it is done.
+            last_writes = {write.partition("-")[0]: write for write in writes if not write.startswith("merged")}
+            for write in writes:
+                present = set(self._batch(write).values(key))
+                if present <= set(partitions) and write not in last_writes.values():
+                    self._retire(self._batch(write))
+                else:
+                    for name in present.intersection(partitions):
+                        self._retire(self._batch(write), f"{key}={name}")
+            self._retire(self.folder / f"_tidying={merged}")
 
 
 class IdSequence:
@@ -136,80 +195,58 @@ class IdSequence:
         self._latest_write = write_id
 
 
-class _Versions:
+class _VersionedTable(ParquetTable):
     """Replaces a folder's content by renaming a finished ``version=N`` folder into it.
 
-    The ``keep`` versions before the newest stay in place for queries that are still reading them. Older
-    ones are deleted if this run wrote them. Those of earlier runs are never deleted, only hidden from
-    readers under the name ``_superseded-N``.
+    The ``keep`` versions before the newest stay in place for queries that are still reading them.
     """
 
-    def __init__(self, keep: int):
+    def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: Partitioning | None, keep: int):
+        super().__init__(spark, path, schema, partitioning)
         self._keep = keep
-        self._written: dict[str, OwnedFolder] = {}
 
     @staticmethod
-    def numbers(home: Folder) -> list[int]:
+    def _versions(home: Folder) -> list[int]:
         return sorted(int(value) for value in home.values("version"))
 
-    def newest(self, home: Folder, before: int | None = None) -> list[Folder]:
-        numbers = [number for number in self.numbers(home) if before is None or number < before]
+    def _newest(self, home: Folder, before: int | None = None) -> list[Folder]:
+        numbers = [number for number in self._versions(home) if before is None or number < before]
         return [home / f"version={number}" for number in numbers[-1:]]
 
-    def install(self, staged: OwnedFolder, home: Folder, version: int | None = None) -> None:
-        earlier = self.numbers(home.create())
-        number = max(earlier, default=-1) + 1 if version is None else version
-        installed = staged.move_to(home / f"version={number}")
-        self._written[installed.path] = installed
+    def _install_version(self, staged: OwnedFolder, home: Folder, version: int | None = None) -> None:
+        earlier = self._versions(home.create())
+        self._install(staged, home / f"version={max(earlier, default=-1) + 1 if version is None else version}")
         for old_number in earlier[: max(len(earlier) - self._keep, 0)]:
-            old = home / f"version={old_number}"
-            if old.path in self._written:
-                self._written.pop(old.path).delete()
-            else:
-                old.move_to(home / f"_superseded-{old_number}")
+            self._retire(home / f"version={old_number}")
 
 
-class SnapshotTable(_ParquetTable):
+class SnapshotTable(_VersionedTable):
     """A table that is replaced as a whole. With ``keep=0`` any Parquet reader sees just the current rows."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keep: int = 1):
-        super().__init__(spark, path, schema)
-        self._versions = _Versions(keep)
-
-    def version(self) -> int | None:
-        """The number of the current version; None before the first write."""
-        return max(self._versions.numbers(self.folder), default=None)
+        super().__init__(spark, path, schema, None, keep)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the content. Naming the ``version`` turns a repeated call into a no-op."""
-        if version not in self._versions.numbers(self.folder):
+        if version not in self._versions(self.folder):
             with staging(self.folder) as staged:
                 self._write(rows, staged)
-                self._versions.install(staged, self.folder, version)
+                self._install_version(staged, self.folder, version)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those of the newest version below ``before``; empty if there is none."""
-        return self._scan(self._versions.newest(self.folder, before))
+        return self._scan(self._newest(self.folder, before))
 
 
-class PartitionedTable(_ParquetTable):
-    """A table that is replaced partition by partition, each in one atomic step."""
+class PartitionedTable(_VersionedTable):
+    """A table of independent partitions, each of which is replaced in one atomic step."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: Partitioning, keep: int = 1):
-        super().__init__(spark, path, schema, partitioning)
-        self._versions = _Versions(keep)
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """All rows, or only those of the named partitions."""
-        names = self._names(self.folder) if partitions is None else partitions
-        homes = [self._partition(self.folder, name) for name in names]
-        return self._scan([version for home in homes for version in self._versions.newest(home)])
+        super().__init__(spark, path, schema, partitioning, keep)
 
-    def read_since(self, moment: datetime) -> DataFrame:
-        """The rows dated at or after ``moment``; earlier partitions are not even listed."""
-        first = self._by_time.value_at(moment)
-        recent = self.read([name for name in self._names(self.folder) if name >= first])
-        return recent.where(F.col(self._by_time.column) >= moment)
+    def read(self) -> DataFrame:
+        homes = [self._partition(self.folder, name) for name in self._names(self.folder)]
+        return self._scan([version for home in homes for version in self._newest(home)])
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Make ``rows`` the content of the named partitions, or of the table; one without rows is emptied."""
@@ -219,47 +256,11 @@ class PartitionedTable(_ParquetTable):
             replaced = written.union(self._names(self.folder)) if partitions is None else set(partitions)
             if not written <= replaced:
                 raise ValueError(f"Rows lie outside the replaced partitions, in {sorted(written - replaced)}.")
-            self._install(staged, replaced)
-
-    def fill_once(self, rows: DataFrame) -> None:
-        """Start the table off with ``rows``. Once a call has succeeded, later ones do nothing."""
-        done = self.folder / "_filled"
-        if not done.exists():
-            self.replace(rows)
-            done.create()
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Add ``rows``. A partition that exists already becomes ``combine(its rows, its new rows)``.
-
-        ``rows`` is evaluated once, and partitions without new rows are neither read nor rewritten.
-        """
-        with staging(self.folder) as staged:
-            self._write(rows, staged)
-            touched = set(self._names(staged))
-            existing = touched.intersection(self._names(self.folder))
-            if existing:
-                new_rows = self._scan([self._partition(staged, name) for name in existing])
-                self.replace(combine(self.read(existing), new_rows), existing)
-            self._install(staged, touched - existing)
-
-    def _install(self, staged: OwnedFolder, names: Collection[str]) -> None:
-        for name in sorted(names):
-            self._versions.install(self._partition(staged, name).create(), self._partition(self.folder, name))
+            for name in sorted(replaced):
+                self._install_version(self._partition(staged, name).create(), self._partition(self.folder, name))
 
     def _names(self, parent: Folder) -> list[str]:
         return parent.values(self._partitioning.key)
 
     def _partition[AnyFolder: Folder](self, parent: AnyFolder, name: str) -> AnyFolder:
         return parent / f"{self._partitioning.key}={name}"
-
-
-class KeyedTable(PartitionedTable):
-    """A table with one row per key. A key must never move to another partition."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partitioning: Partitioning):
-        super().__init__(spark, path, schema, partitioning)
-        self._keys = list(keys)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert ``rows``, whose keys must be distinct and not null, over any rows with the same keys."""
-        self.merge(rows, lambda old, new: old.join(new, self._keys, "left_anti").unionByName(new))

@@ -5,43 +5,50 @@ Both kinds present the columns of :data:`postlytics.schemas.MESSAGE`, so jobs ne
 
 from __future__ import annotations
 
+import itertools
+import time
 from datetime import datetime
 from typing import Literal, Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlytics.schemas import MESSAGE
 from postlytics.session import expected_cores, settings_under
-from postlytics.sources.folders import Folder
-from postlytics.sources.stored import use_all_cores
-from postlytics.sources.tables import AppendTable, IdSequence
+from postlytics.sources.folders import Folder, staging
+from postlytics.sources.tables import AppendTable, IdSequence, SnapshotTable
 
 StartPosition = Literal["earliest", "latest"]
 
 KAFKA_SETTINGS = "spark.postlytics.kafka."
+SLICE_SETTING = "spark.postlytics.messagesPerSlice"
 
 _MAX_PARTITIONS = 1 << 20
 _BATCH_BYTES_PER_CORE = 512 << 20
-_BEGINNING = "beginning"
+_BATCH_MESSAGES_PER_CORE = 1_000_000
+_RECORD_HEADER = "record-id"
 
 
 class Topic(Protocol):
-    """What a job needs of a topic."""
+    """What a job needs of a topic. If it ``keeps_order``, no batch holds an author's messages before earlier ones."""
 
     spark: SparkSession
+    keeps_order: bool
 
     def read(self, since: datetime | None = None) -> DataFrame:
         """Every message up to the latest, or only those that arrived at or after ``since``."""
 
-    def stream(self, start: StartPosition, checkpoint: Folder, batch_limit: int | None, in_order: bool) -> DataFrame:
-        """The messages as a stream. ``start`` matters only to the first run under ``checkpoint``.
+    def read_from(self, moment: datetime | None) -> DataFrame:
+        """At least each partition's first message from ``moment`` on and all after it, whatever their times."""
 
-        ``in_order`` asks that no batch holds a message that arrived before one of an earlier batch.
-        """
+    def stream(self, start: StartPosition, checkpoint: Folder, batch_limit: int | None) -> DataFrame:
+        """The messages as a stream. ``start`` matters only to the first run under ``checkpoint``."""
 
     def publish(self, messages: DataFrame, write_id: str) -> None:
-        """Add the ``msg_key`` and ``msg_value`` of every row."""
+        """Add the ``msg_key`` and ``msg_value`` of every row. Readers see a repeated ``write_id`` once.
+
+        ``record_id`` tells the rows of one write apart, and must be the same when the write is repeated.
+        """
 
 
 def _message_id(partition: str, offset: str) -> Column:
@@ -55,76 +62,97 @@ def _arrived_since(messages: DataFrame, since: datetime | None) -> DataFrame:
 class FileTopic:
     """A topic kept as Parquet: a folder that jobs publish to, or a stored log in a single file.
 
-    Publishing is atomic and happens once per write id. Offsets grow from write to write but are not dense.
+    Publishing is atomic. What is published forms one partition, whose offsets have no gaps.
     """
 
+    keeps_order = False
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.log = AppendTable(spark, path, MESSAGE)
         self._offsets = IdSequence(self.log, "log_offset")
 
     def read(self, since: datetime | None = None) -> DataFrame:
-        return _arrived_since(use_all_cores(self.log.read(), self.log.folder), since)
+        return _arrived_since(self.log.read(), since)
 
-    def stream(self, start: StartPosition, checkpoint: Folder, batch_limit: int | None, in_order: bool) -> DataFrame:
+    def read_from(self, moment: datetime | None) -> DataFrame:
+        return self.log.read()
+
+    def stream(self, start: StartPosition, checkpoint: Folder, batch_limit: int | None) -> DataFrame:
         """``batch_limit`` counts files; without one, a backlog is cut into batches that suit the cluster.
 
-        The files of one write are in no order, so with ``in_order`` a batch takes all that are waiting.
+        Starting at the latest skips the files that are there, so a later message counts whatever its time.
         """
         reader = self.spark.readStream.schema(MESSAGE).option("recursiveFileLookup", True)
-        if batch_limit and not in_order:
+        if batch_limit:
             reader = reader.option("maxFilesPerTrigger", batch_limit)
-        elif not in_order:
+        else:
             reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * expected_cores(self.spark))
         messages = reader.parquet(self._stream_path())
+        if checkpoint.remember("start", lambda: start) == "earliest":
+            return messages
 
-        position = checkpoint.remember("start_after", lambda: self._position(start))
-        if position != _BEGINNING:
-            micros, message_id = map(int, position.split("_"))
-            arrival, skipped_until = F.col("arrived_at"), F.timestamp_micros(F.lit(micros))
-            is_tied = (arrival == skipped_until) & (F.col("message_id") > message_id)
-            messages = messages.where((arrival > skipped_until) | is_tied)
-        return use_all_cores(messages, self.log.folder)
+        file = F.col("_metadata.file_path").alias("file")
+        skipped = SnapshotTable(self.spark, (checkpoint / "skipped").path, "file string")
+        skipped.replace(self.log.read().select(file).distinct(), version=0)
+        return messages.select("*", file).join(skipped.read(), "file", "left_anti").drop("file")
 
     def publish(self, messages: DataFrame, write_id: str) -> None:
-        def with_envelope(first_offset: int) -> DataFrame:
-            row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-            placed = messages.select(
-                F.spark_partition_id().alias("partition_no"),
-                (row_in_task + first_offset).alias("log_offset"),
-                F.current_timestamp().alias("arrived_at"),
-                "msg_key",
-                "msg_value",
-            )
-            return placed.select("*", _message_id("partition_no", "log_offset"))
+        placed = messages.select("msg_key", "msg_value", F.monotonically_increasing_id().alias("id"))
+        task, row_in_task = F.shiftright("id", 33).cast("int"), F.col("id").bitwiseAND((1 << 33) - 1)
 
-        self._offsets.append(with_envelope, write_id)
+        def with_envelope(first_offset: int) -> DataFrame:
+            sizes = dict(placed.persist().groupBy(task).count().collect())
+            firsts = itertools.accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=first_offset)
+            offset = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")[task] + row_in_task
+            envelope = {"partition_no": F.lit(0), "log_offset": offset, "arrived_at": F.current_timestamp()}
+            return placed.withColumns(envelope).select("*", _message_id("partition_no", "log_offset"))
+
+        try:
+            self._offsets.append(with_envelope, write_id)
+        finally:
+            placed.unpersist()
+
+    def append_in_order(self, messages: DataFrame, write_id: str) -> None:
+        """Add whole messages as slices of arrival time, one per file, which a stream then takes up in that order."""
+        target = self.log.folder / f"batch={write_id}"
+        if target.exists():
+            return
+        slice_size = self.spark.conf.get(SLICE_SETTING, str(_BATCH_MESSAGES_PER_CORE))
+        with staging(self.log.folder) as staged:
+            in_order = messages.orderBy("arrived_at", "message_id")
+            in_order.write.option("maxRecordsPerFile", slice_size).parquet(staged.path)
+            # File names follow the sort, but the file source goes by modification time.
+            names = [name for name in staged.names() if name.endswith(".parquet")]
+            for millis, name in enumerate(sorted(names, key=_write_order), time.time_ns() // 10**6 - len(names)):
+                (staged / name).set_modified(millis)
+            staged.move_to(target)
 
     def _stream_path(self) -> str:
         folder = self.log.folder
-        if folder.file_size() is None:
+        if not folder.is_file():
             return folder.path
         # The file source accepts a single file only when it is named by a pattern.
         parent, separator, name = folder.path.rpartition("/")
         return f"{parent}{separator}{{{name}}}"
 
-    def _position(self, start: StartPosition) -> str:
-        """The arrival time and id of the last message that a new stream skips."""
-        if start == "earliest":
-            return _BEGINNING
-        newest_first = self.log.read().orderBy(F.desc("arrived_at"), F.desc("message_id"))
-        newest = newest_first.select(F.concat_ws("_", F.unix_micros("arrived_at"), "message_id")).first()
-        return newest[0] if newest else _BEGINNING
+
+def _write_order(name: str) -> tuple[int, int]:
+    """The task's and the file's number in a name like ``part-00012-<job>-c003.snappy.parquet``."""
+    parts = name.partition(".")[0].split("-")
+    return int(parts[1]), int(parts[-1].removeprefix("c"))
 
 
 class KafkaTopic:
     """A Kafka topic; needs Spark's ``spark-sql-kafka`` package.
 
     Settings under ``spark.postlytics.kafka.``, such as ``security.protocol``, are passed on to Kafka's clients.
-    Spark's Kafka writer has no transactions, so a batch that is repeated after a failure is sent twice.
+    Spark's Kafka writer has no transactions, so a repeated batch is sent twice. Both copies of a record carry the
+    same ``record-id`` header, and a bounded read keeps only the first.
     """
 
     connector = "kafka"
+    keeps_order = True
 
     def __init__(self, spark: SparkSession, servers: str, name: str):
         self.spark = spark
@@ -133,24 +161,32 @@ class KafkaTopic:
         self._options = {f"kafka.{key}": value for key, value in properties.items()}
 
     def read(self, since: datetime | None = None) -> DataFrame:
+        return _arrived_since(self.read_from(since), since)
+
+    def read_from(self, moment: datetime | None) -> DataFrame:
         reader = self.spark.read.format(self.connector).options(**self._options)
-        if since is None:
+        if moment is None:
             reader = reader.option("startingOffsets", "earliest")
         else:
             reader = reader.options(
-                startingTimestamp=int(since.timestamp()) * 1000, startingOffsetsByTimestampStrategy="latest"
+                startingTimestamp=int(moment.timestamp()) * 1000, startingOffsetsByTimestampStrategy="latest"
             )
-        return _arrived_since(self._envelope(reader.load(subscribe=self._name, endingOffsets="latest")), since)
-
-    def stream(self, start: StartPosition, checkpoint: Folder, batch_limit: int | None, in_order: bool) -> DataFrame:
-        """``batch_limit`` counts messages. Order always holds within a partition, and so for each author."""
-        reader = self.spark.readStream.format(self.connector).options(**self._options)
-        if batch_limit:
-            reader = reader.option("maxOffsetsPerTrigger", batch_limit)
+        records = reader.load(subscribe=self._name, endingOffsets="latest", includeHeaders=True)
+        header = F.get(F.filter("headers", lambda each: each.key == _RECORD_HEADER), 0).value.cast("string")
+        copies = Window.partitionBy(F.coalesce(header, F.concat_ws("@", "partition", "offset")))
+        numbered = records.withColumn("copy", F.row_number().over(copies.orderBy("timestamp", "partition", "offset")))
+        return self._envelope(numbered.where("copy = 1"))
+
+    def stream(self, start: StartPosition, checkpoint: Folder, batch_limit: int | None) -> DataFrame:
+        """``batch_limit`` counts messages; without one, a backlog is cut into batches that suit the cluster."""
+        limit = batch_limit or _BATCH_MESSAGES_PER_CORE * expected_cores(self.spark)
+        reader = self.spark.readStream.format(self.connector).options(maxOffsetsPerTrigger=limit, **self._options)
         return self._envelope(reader.load(subscribe=self._name, startingOffsets=start))
 
     def publish(self, messages: DataFrame, write_id: str) -> None:
-        records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+        record_id = F.concat_ws("/", F.lit(write_id), "record_id").cast("binary")
+        header = F.struct(F.lit(_RECORD_HEADER).alias("key"), record_id.alias("value"))
+        records = messages.select("msg_key", "msg_value", F.array(header)).toDF("key", "value", "headers")
         records.write.format(self.connector).options(topic=self._name, **self._options).mode("append").save()
 
     @staticmethod

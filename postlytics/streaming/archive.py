@@ -16,6 +16,7 @@ from postlytics.sources.topics import Topic
 from postlytics.streaming.runner import Batch, StreamSettings, start_job
 
 _IDENTITY = ["username", "text", "posted_at"]
+_FIELDS = ("user", "text", "hashtag", "timestamp")
 
 
 def archive_table(spark: SparkSession, path: str) -> AppendTable:
@@ -29,17 +30,17 @@ def import_archive(posts: DataFrame, archive: AppendTable) -> None:
 
 
 def unarchived_posts(posts: DataFrame, archived: DataFrame) -> DataFrame:
-    """The first message of each author, text and second that ``archived`` does not hold."""
-    first = F.min(F.struct("arrived_at", "message_id", "hashtag")).alias("first")
-    known = archived.select("username", "text", period_start("posted_at", 1).alias("posted_at"))
-    # Grouping both sides together pre-aggregates a heavily repeated post, which an anti join would not.
-    return (
-        known.unionByName(posts, allowMissingColumns=True)
-        .groupBy(_IDENTITY)
-        .agg(first)
-        .where("first.message_id IS NOT NULL")
-        .select(*_IDENTITY, F.array_compact(F.array("first.hashtag")).alias("hashtags"))
-    )
+    """The first message of each author, text and second that ``archived`` does not hold.
+
+    The archive is reduced to the fingerprints of these very posts before anything of it is shuffled.
+    """
+    identity = fingerprint(F.to_json(F.struct("username", "text", F.unix_seconds("posted_at").alias("second"))))
+    first = F.min(F.struct("arrived_at", "message_id", *_IDENTITY, "hashtag")).alias("first")
+    candidates = posts.groupBy(identity.alias("identity")).agg(first)
+    by_second = archived.withColumn("posted_at", period_start("posted_at", 1))
+    known = by_second.join(posts, ["username", "posted_at"], "left_semi").select(identity.alias("identity"))
+    fresh = candidates.join(known.distinct(), "identity", "left_anti").select("first.*")
+    return fresh.select(*_IDENTITY, F.array_compact(F.array("hashtag")).alias("hashtags"))
 
 
 def start_archive_merge(source: Topic, archive: AppendTable, settings: StreamSettings) -> StreamingQuery:
@@ -67,4 +68,4 @@ def start_archive_merge(source: Topic, archive: AppendTable, settings: StreamSet
 
             post_ids.append(as_archive_rows, batch.write_id)
 
-    return start_job("archive", source, settings, transform, write, in_order=True)
+    return start_job("archive", source, settings, transform, write, in_order=True, fields=_FIELDS)

@@ -7,11 +7,13 @@ table beside their checkpoint, and put them in front of the next batch, which di
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postlytics.functions.clock import DAY, period_no
+from postlytics.functions.clock import DAY, EPOCH, HOUR, period_no
 from postlytics.operators.alerts import alerts_and_mentions, first_mentions, first_responses, raise_alerts
 from postlytics.operators.authors import (
     SESSION_GAP_SECONDS,
@@ -20,43 +22,51 @@ from postlytics.operators.authors import (
     negative_streaks,
     open_streaks,
     session_pieces,
+    sessions,
 )
 from postlytics.operators.cooldown import apply_cooldown
-from postlytics.operators.skew import salted_join
-from postlytics.sources.partitioning import ByTime
+from postlytics.sources.keyed import KeyedTable
+from postlytics.sources.partitioning import ByHash, ByTime
 from postlytics.sources.scratch import Scratch
-from postlytics.sources.tables import AppendTable, KeyedTable, SnapshotTable
+from postlytics.sources.tables import AppendTable, SnapshotTable
 from postlytics.sources.topics import Topic
-from postlytics.streaming.core import DEFAULT_RULES, Rules
+from postlytics.streaming.core import ALERT_FIELDS, DEFAULT_RULES, Rules
 from postlytics.streaming.runner import Batch, StreamSettings, start_job
 
 _ARRIVAL = "message_id bigint, username string, arrived_at timestamp"
 _ACCOUNT_EVENT = "message_id bigint, account string, event_time timestamp"
-_BY_EVENT_DAY = ByTime("event_time", "day")
+_BY_EVENT_HOUR = ByTime("event_time", "hour")
 
 
-def session_piece_table(spark: SparkSession, path: str) -> AppendTable:
-    """The output of :func:`start_sessions`."""
+def session_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The output of :func:`start_sessions`. It is divided by the sessions' ends, so that old days need no reading."""
     schema = "username string, first_post_at timestamp, last_post_at timestamp, post_count bigint, total_likes bigint"
-    return AppendTable(spark, path, schema)
+    return KeyedTable(spark, path, schema, ["username", "last_post_at"], ByTime("last_post_at", "day"))
 
 
 def start_sessions(
-    source: Topic, pieces: AppendTable, settings: StreamSettings, gap_seconds: int = SESSION_GAP_SECONDS
+    source: Topic, table: KeyedTable, settings: StreamSettings, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> StreamingQuery:
-    """Append each batch's pieces of sessions, which :func:`postlytics.operators.authors.sessions` joins up.
+    """Keep one row per session, merging each batch's posts with their authors' neighbouring sessions.
 
-    Spark's session windows either drop late posts or rewrite all sessions with each batch. Pieces accept any
-    lateness without state, and a batch costs the same however long the job has run.
+    Spark's session windows either drop late posts or rewrite all sessions with each batch. Here a post counts however
+    late it is, and may join two stored sessions into one.
     """
 
     def transform(posts: DataFrame) -> DataFrame:
         return posts.select("username", "event_time", "likes").dropna(subset=["username", "event_time"])
 
     def write(batch: Batch) -> None:
-        pieces.append(session_pieces(batch.rows, gap_seconds), batch.write_id)
+        earliest = batch.rows.agg(F.unix_seconds(F.min("event_time"))).first()[0]
+        within_reach = EPOCH + timedelta(seconds=earliest - gap_seconds)
+        with Scratch(source.spark) as scratch:
+            stored = scratch.keep(table.read_since(within_reach, among=batch.rows.select("username").distinct()))
+            pieces = session_pieces(batch.rows, gap_seconds).select(stored.columns)
+            merged = scratch.keep(sessions(stored.union(pieces), gap_seconds))
+            superseded = stored.join(merged, ["username", "last_post_at"], "left_anti")
+            table.upsert(merged.subtract(stored), batch.write_id, deleted=superseded)
 
-    return start_job("sessions", source, settings, transform, write)
+    return start_job("sessions", source, settings, transform, write, fields=("user", "likes", "timestamp"))
 
 
 def cooldown_table(spark: SparkSession, path: str) -> AppendTable:
@@ -89,7 +99,7 @@ def start_cooldown(
             unexpired = latest.select("username", "notice.*").where(F.unix_seconds("arrived_at") >= expired_before)
             pauses.replace(unexpired, version=batch.number)
 
-    return start_job("cooldown", source, settings, transform, write, in_order=True)
+    return start_job("cooldown", source, settings, transform, write, in_order=True, fields=ALERT_FIELDS)
 
 
 def streak_table(spark: SparkSession, path: str) -> AppendTable:
@@ -105,23 +115,34 @@ def start_negative_streaks(
     length: int = STREAK_LENGTH,
 ) -> StreamingQuery:
     """Warn once when an author writes ``length`` negative posts in a row."""
-    tails = SnapshotTable(source.spark, settings.path("streaks", "open"), f"{_ARRIVAL}, is_negative boolean")
+    schema = "username string, posts array<struct<message_id bigint, arrived_at timestamp, is_negative boolean>>"
+    tails = KeyedTable(source.spark, settings.path("streaks", "open"), schema, ["username"], ByHash("username", 1))
+
+    def transform(posts: DataFrame) -> DataFrame:
+        return moods(posts, rules.lexicon)
 
     def write(batch: Batch) -> None:
-        carried = tails.read(before=batch.number)
-        posts = carried.unionByName(batch.rows)
+        # The open streaks are saved last, so a batch that got as far as that is done.
+        if tails.ends_with(batch.write_id):
+            return
         with Scratch(source.spark) as scratch:
+            stored = scratch.keep(tails.read(among=batch.rows.select("username").distinct()))
+            carried = stored.select("username", F.inline("posts"))
+            posts = batch.rows.unionByName(carried)
             streaks = negative_streaks(posts, scratch, length)
             table.append(streaks.join(carried, "message_id", "left_anti"), batch.write_id)
-        tails.replace(open_streaks(posts, length), version=batch.number)
 
-    return start_job("streaks", source, settings, lambda posts: moods(posts, rules.lexicon), write, in_order=True)
+            listed = F.collect_list(F.struct("message_id", "arrived_at", "is_negative")).alias("posts")
+            still_open = scratch.keep(open_streaks(posts, length).groupBy("username").agg(listed))
+            tails.upsert(still_open, batch.write_id, deleted=stored.join(still_open, "username", "left_anti"))
+
+    return start_job("streaks", source, settings, transform, write, in_order=True, fields=("user", "text"))
 
 
 def response_table(spark: SparkSession, path: str) -> KeyedTable:
     """The output of :func:`start_alert_responses`."""
     schema = f"{_ACCOUNT_EVENT}, response_message_id bigint, wait_seconds bigint"
-    return KeyedTable(spark, path, schema, ["message_id"], _BY_EVENT_DAY)
+    return KeyedTable(spark, path, schema, ["account", "message_id"], _BY_EVENT_HOUR)
 
 
 def start_alert_responses(
@@ -138,7 +159,7 @@ def start_alert_responses(
     """
     if not 0 < max_wait_seconds <= DAY:
         raise ValueError("The waiting time must be between a second and a day.")
-    mention_log = AppendTable(source.spark, settings.path("responses", "mentions"), _ACCOUNT_EVENT, _BY_EVENT_DAY)
+    mention_log = AppendTable(source.spark, settings.path("responses", "mentions"), _ACCOUNT_EVENT, _BY_EVENT_HOUR)
     event = mention_log.schema.names
     period = period_no("event_time", max_wait_seconds)
 
@@ -147,10 +168,11 @@ def start_alert_responses(
         if not stored.folder.exists():
             return stored.read().select(event)
         reach = F.timestamp_seconds(F.unix_seconds("event_time") + direction * max_wait_seconds)
-        days = stored.partitions_of(others.select(F.explode(F.array("event_time", reach)).alias("event_time")))
-        wanted = others.select("account", F.explode(F.array(period, period + direction)).alias("period"))
-        candidates = stored.read(days).select(*event, period.alias("period"))
-        return salted_join(candidates, wanted.distinct(), wanted.columns).select(event)
+        hours = others.select(F.explode(F.sequence(period_no("event_time", HOUR), period_no(reach, HOUR))).alias("no"))
+        names = stored.partitions_of(hours.select(F.timestamp_seconds(F.col("no") * HOUR).alias("event_time")))
+        wanted = others.select("account", F.explode(F.array(period, period + direction)).alias("period")).distinct()
+        candidates = stored.read(names, among=wanted.select("account")).select(*event, period.alias("period"))
+        return candidates.join(wanted, wanted.columns, "left_semi").select(event)
 
     def write(batch: Batch) -> None:
         with Scratch(source.spark) as scratch:
@@ -158,7 +180,10 @@ def start_alert_responses(
             new_mentions = scratch.keep(first_mentions(batch.rows.where("NOT is_alert")))
             alerts = scratch.keep(near(table, new_mentions, -1).unionByName(new_alerts).distinct())
             mentioning = near(mention_log, alerts, +1).unionByName(new_mentions)
-            table.upsert(first_responses(alerts, mentioning, max_wait_seconds))
+            table.upsert(first_responses(alerts, mentioning, max_wait_seconds), batch.write_id)
             mention_log.append(new_mentions, batch.write_id)
 
-    return start_job("responses", source, settings, lambda posts: alerts_and_mentions(posts, rules.phrases), write)
+    def transform(posts: DataFrame) -> DataFrame:
+        return alerts_and_mentions(posts, rules.phrases)
+
+    return start_job("responses", source, settings, transform, write, fields=ALERT_FIELDS)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +16,10 @@ from postlytics.operators.alerts import raise_alerts, with_notification_id, with
 from postlytics.operators.messages import alert_message, sentiment_message, trend_message
 from postlytics.operators.sentiment import label_posts
 from postlytics.operators.trends import DEFAULT_RULE, WINDOW_KEY, TrendRule, trending_windows, with_lateness_limit
+from postlytics.sources.jdbc import JdbcTable
 from postlytics.sources.serving import Outputs
+from postlytics.sources.tables import AppendTable
 from postlytics.sources.topics import Topic
-from postlytics.streaming.dedup import first_copies
 from postlytics.streaming.runner import Batch, StreamSettings, start_job, supervise
 
 
@@ -42,6 +44,11 @@ class Rules:
 
 DEFAULT_RULES = Rules()
 
+# The JSON fields of a post that each rule reads.
+TREND_FIELDS = ("hashtag", "likes", "timestamp")
+SENTIMENT_FIELDS = ("user", "text", "hashtag")
+ALERT_FIELDS = ("user", "text", "timestamp", "sensitive")
+
 
 def alert_table_rows(alerts: DataFrame, alerted_at: Column) -> DataFrame:
     """Alerts as rows of the alert table. The message's id is the row's, so a repeated batch gets the same."""
@@ -57,6 +64,16 @@ def alert_table_rows(alerts: DataFrame, alerted_at: Column) -> DataFrame:
     )
 
 
+def _append(table: AppendTable | JdbcTable, batch: Batch, rows: DataFrame) -> None:
+    table.append(rows, batch.write_id)
+    if batch.is_time_to_compact and isinstance(table, AppendTable):
+        table.compact()
+
+
+def _publish(topic: Topic, batch: Batch, message: list[Column], record_id: Column) -> None:
+    topic.publish(batch.rows.select(*message, record_id.alias("record_id")), batch.write_id)
+
+
 def start_trends(
     source: Topic, outputs: Outputs, settings: StreamSettings, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
@@ -74,10 +91,11 @@ def start_trends(
             "total_posts": F.col("post_count"),
             "created_at": F.current_timestamp(),
         }
-        outputs.trend_table.upsert(batch.rows.withColumns(table_columns))
-        outputs.trend_topic.publish(batch.rows.select(trend_message()), batch.write_id)
+        outputs.trend_table.upsert(batch.rows.withColumns(table_columns), batch.write_id)
+        window = F.concat_ws("/", F.unix_seconds("window_start"), "hashtag")
+        _publish(outputs.trend_topic, batch, trend_message(), window)
 
-    return start_job("trends", source, settings, transform, write, "update", in_order=drops_late_posts)
+    return start_job("trends", source, settings, transform, write, "update", drops_late_posts, TREND_FIELDS)
 
 
 def start_sentiment(
@@ -95,27 +113,24 @@ def start_sentiment(
             "scored_at": rules.write_time(),
             "created_at": F.current_timestamp(),
         }
-        outputs.sentiment_table.append(batch.rows.withColumns(table_columns), batch.write_id)
-        outputs.sentiment_topic.publish(batch.rows.select(sentiment_message()), batch.write_id)
+        _append(outputs.sentiment_table, batch, batch.rows.withColumns(table_columns))
+        _publish(outputs.sentiment_topic, batch, sentiment_message(), F.col("message_id"))
 
-    return start_job("sentiment", source, settings, transform, write)
+    return start_job("sentiment", source, settings, transform, write, fields=SENTIMENT_FIELDS)
 
 
 def start_alerts(
-    source: Topic, outputs: Outputs, settings: StreamSettings, rules: Rules = DEFAULT_RULES
+    source: Topic, outputs: Outputs, settings: StreamSettings, rules: Rules = DEFAULT_RULES, notify: bool = False
 ) -> StreamingQuery:
-    """Append every sensitive post to the alert table and publish it."""
-
-    def transform(posts: DataFrame) -> DataFrame:
-        return raise_alerts(posts, rules.phrases).select(
-            "message_id", "arrived_at", "username", "text", "alert_reason", "event_time", "raw_timestamp"
-        )
+    """Append every sensitive post to the alert table and publish it; with ``notify``, also fill the outbox."""
 
     def write(batch: Batch) -> None:
-        outputs.alert_table.append(alert_table_rows(batch.rows, rules.write_time()), batch.write_id)
-        outputs.alert_topic.publish(batch.rows.select(alert_message()), batch.write_id)
+        _append(outputs.alert_table, batch, alert_table_rows(batch.rows, rules.write_time()))
+        _publish(outputs.alert_topic, batch, alert_message(), F.col("message_id"))
+        if notify:
+            _notify(outputs.outbox, batch)
 
-    return start_job("alerts", source, settings, transform, write)
+    return start_job("alerts", source, settings, partial(_alerts, rules), write, fields=ALERT_FIELDS)
 
 
 def start_outbox(
@@ -125,22 +140,39 @@ def start_outbox(
 
     Nothing is sent from here; a mailer reads the outbox and can use ``notification_id`` to send only once.
     """
+    write = partial(_notify, outputs.outbox)
+    return start_job("outbox", source, settings, partial(_alerts, rules), write, fields=ALERT_FIELDS)
 
-    def transform(posts: DataFrame) -> DataFrame:
-        alerts = raise_alerts(posts, rules.phrases).select(
-            "message_id", "username", "text", "raw_timestamp", "event_time"
-        )
-        return first_copies(with_notification_id(alerts), "notification_id")
 
-    def write(batch: Batch) -> None:
-        outputs.outbox.append(with_notification_text(batch.rows), batch.write_id)
+def _alerts(rules: Rules, posts: DataFrame) -> DataFrame:
+    return raise_alerts(posts, rules.phrases).select(
+        "message_id", "arrived_at", "username", "text", "alert_reason", "event_time", "raw_timestamp"
+    )
 
-    return start_job("outbox", source, settings, transform, write)
+
+def _notify(outbox: AppendTable, batch: Batch) -> None:
+    """A resend has its original's time, so only the ids of the batch's own days are looked through."""
+    alerts = with_notification_id(batch.rows).dropDuplicates(["notification_id"])
+    if outbox.folder.exists():
+        same_days = outbox.read(outbox.partitions_of(batch.rows)).select("notification_id")
+        alerts = alerts.join(same_days.join(alerts, "notification_id", "left_semi"), "notification_id", "left_anti")
+    _append(outbox, batch, with_notification_text(alerts))
 
 
 CORE_JOBS = {"trends": start_trends, "sentiment": start_sentiment, "alerts": start_alerts, "outbox": start_outbox}
 
 
+def start_streams(
+    source: Topic, outputs: Outputs, settings: StreamSettings, rules: Rules, jobs: Sequence[str]
+) -> Iterator[StreamingQuery]:
+    """Start the named core streams one by one. Beside the alerts, the outbox is fed from their read."""
+    for job in jobs:
+        if job == "alerts":
+            yield start_alerts(source, outputs, settings, rules, notify="outbox" in jobs)
+        elif job != "outbox" or "alerts" not in jobs:
+            yield CORE_JOBS[job](source, outputs, settings, rules)
+
+
 def run_streams(
     source: Topic,
     outputs: Outputs,
@@ -149,4 +181,4 @@ def run_streams(
     jobs: Sequence[str] = tuple(CORE_JOBS),
 ) -> None:
     """Run the named core streams side by side until all finish; the first error stops them all."""
-    supervise(CORE_JOBS[job](source, outputs, settings, rules) for job in jobs)
+    supervise(start_streams(source, outputs, settings, rules, jobs))

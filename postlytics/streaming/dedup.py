@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -21,15 +20,15 @@ def first_copies(rows: DataFrame, key: str) -> DataFrame:
     """One row per ``key`` for the whole life of a stream, across batches and restarts.
 
     Streaming deduplication has no map-side step, so a flood of one message would all go to one task. Each
-    task therefore drops the copies within every Arrow batch before the shuffle. The state holds only keys.
+    task therefore drops the copies within every Arrow batch before the shuffle; only the keys go to Python for
+    that. The state holds only keys too.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column(key)
-            yield batch.take(pc.index_in(pc.unique(keys), keys))
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(keys: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(keys, keys), np.arange(len(keys)))
 
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
+    return rows.where(is_first_in_batch.asNondeterministic()(key)).dropDuplicates([key])
 
 
 def unique_post_table(spark: SparkSession, path: str) -> AppendTable:

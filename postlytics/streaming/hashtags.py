@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlytics.functions.clock import MINUTE
-from postlytics.operators.hashtags import known_tags, new_hashtags
+from postlytics.operators.hashtags import gaining_hashtags, known_tags
 from postlytics.operators.reports import top_hashtags
 from postlytics.operators.trends import WINDOW_KEY, trending_moods, trending_windows, with_lateness_limit
+from postlytics.sources.keyed import KeyedTable
 from postlytics.sources.partitioning import ByHash, ByTime
 from postlytics.sources.scratch import Scratch
-from postlytics.sources.tables import AppendTable, KeyedTable, SnapshotTable
+from postlytics.sources.tables import AppendTable, SnapshotTable
 from postlytics.sources.topics import Topic
-from postlytics.streaming.core import DEFAULT_RULES, Rules
+from postlytics.streaming.core import DEFAULT_RULES, TREND_FIELDS, Rules
 from postlytics.streaming.runner import Batch, StreamSettings, start_job
 
 
@@ -38,7 +39,7 @@ def start_closed_windows(
     def write(batch: Batch) -> None:
         table.append(batch.rows, batch.write_id)
 
-    return start_job("closed_windows", source, settings, transform, write, in_order=True)
+    return start_job("closed_windows", source, settings, transform, write, in_order=True, fields=TREND_FIELDS)
 
 
 def trend_mood_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -58,7 +59,11 @@ def start_trend_moods(
     def transform(posts: DataFrame) -> DataFrame:
         return trending_moods(posts, rules.trend, rules.lexicon, rules.phrases)
 
-    return start_job("trend_moods", source, settings, transform, lambda batch: table.upsert(batch.rows), "update")
+    def write(batch: Batch) -> None:
+        table.upsert(batch.rows, batch.write_id)
+
+    fields = ("text", "hashtag", "timestamp", "sensitive")
+    return start_job("trend_moods", source, settings, transform, write, "update", fields=fields)
 
 
 def leaderboard_table(spark: SparkSession, path: str) -> SnapshotTable:
@@ -84,7 +89,7 @@ def start_leaderboard(
         totals = contenders.groupBy("hashtag").agg(F.max(F.struct("total_posts", "total_likes")).alias("newest"))
         board.replace(top_hashtags(totals.select("hashtag", "newest.*"), count))
 
-    return start_job("leaderboard", source, settings, transform, write, "update")
+    return start_job("leaderboard", source, settings, transform, write, "update", fields=("hashtag", "likes"))
 
 
 def new_hashtag_table(spark: SparkSession, path: str, buckets: int = 4) -> KeyedTable:
@@ -100,6 +105,11 @@ def start_new_hashtags(
     known = Scratch(source.spark).keep(known_tags(archive))
 
     def transform(posts: DataFrame) -> DataFrame:
-        return new_hashtags(posts, known, threshold)
+        return gaining_hashtags(posts, threshold)
+
+    def write(batch: Batch) -> None:
+        # The known tags are narrowed to the batch's first, so that they are scanned but not shuffled.
+        seen_before = known.join(batch.rows, "hashtag", "left_semi")
+        table.upsert(batch.rows.join(seen_before, "hashtag", "left_anti"), batch.write_id)
 
-    return start_job("new_hashtags", source, settings, transform, lambda batch: table.upsert(batch.rows), "update")
+    return start_job("new_hashtags", source, settings, transform, write, "update", fields=("hashtag",))

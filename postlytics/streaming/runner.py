@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
@@ -14,11 +15,12 @@ from postlytics.operators.messages import decode_posts
 from postlytics.session import expected_cores
 from postlytics.sources.folders import Folder
 from postlytics.sources.tables import new_write_id
-from postlytics.sources.topics import StartPosition, Topic
+from postlytics.sources.topics import FileTopic, StartPosition, Topic
 
 _log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.2
+_ALL_FILES = 2**31 - 1
 
 _STREAM_DEFAULTS = {
     # A batch is cached only until its sinks are written, too briefly for compression to pay.
@@ -38,7 +40,8 @@ class StreamSettings:
 
     ``start_position`` applies to a job's first start only; later ones resume from the checkpoint. With
     ``drain`` the job works through what the topic holds and then stops, instead of running every
-    ``trigger_seconds``. ``batch_limit`` caps a batch, in Kafka messages or in files.
+    ``trigger_seconds``. ``batch_limit`` caps a batch, in Kafka messages or in files. The core jobs merge the
+    small files of their Parquet tables after ``compact_every`` batches, which is an hour's at the usual pace.
     """
 
     checkpoint_dir: str
@@ -46,10 +49,13 @@ class StreamSettings:
     start_position: StartPosition = "latest"
     drain: bool = False
     batch_limit: int | None = None
+    compact_every: int = 360
 
     def __post_init__(self) -> None:
         if self.start_position not in ("earliest", "latest"):
             raise ValueError(f"Unknown start position {self.start_position!r}; use 'earliest' or 'latest'.")
+        if self.compact_every < 1:
+            raise ValueError("There must be at least one batch between two compactions.")
 
     @classmethod
     def replay(cls, checkpoint_dir: str, batch_limit: int | None = None) -> StreamSettings:
@@ -68,6 +74,7 @@ class Batch:
     rows: DataFrame
     number: int
     write_id: str
+    is_time_to_compact: bool
 
 
 def start_job(
@@ -78,8 +85,9 @@ def start_job(
     write: Callable[[Batch], None],
     output_mode: str = "append",
     in_order: bool = False,
+    fields: Collection[str] | None = None,
 ) -> StreamingQuery:
-    """Stream ``transform`` of the decoded posts into ``write``.
+    """Stream ``transform`` of the posts, of which only the JSON ``fields`` are decoded, into ``write``.
 
     A batch is computed once however many sinks ``write`` feeds, and an empty one is not passed on. Any error
     stops the job with the batch unfinished, so that the next start repeats it. ``in_order`` is for jobs whose
@@ -88,29 +96,77 @@ def start_job(
     checkpoint = Folder(source.spark, settings.path(name))
     # Batch numbers restart with every new checkpoint, so alone they could be mistaken for earlier writes.
     writer = checkpoint.remember("writer", new_write_id)
+    written = itertools.count(1)
 
     def handle(rows: DataFrame, number: int) -> None:
         rows.persist()
         try:
             row_count = rows.count()
             if row_count:
-                write(Batch(rows, number, f"{writer}-{number:08d}"))
+                write(Batch(rows, number, f"{writer}-{number:08d}", next(written) % settings.compact_every == 0))
                 _log.info("%s: batch %d written, %d rows", name, number, row_count)
         finally:
             rows.unpersist()
 
-    messages = source.stream(settings.start_position, checkpoint, settings.batch_limit, in_order)
+    def start(messages: DataFrame) -> StreamingQuery:
+        rows = transform(decode_posts(messages, fields))
+        return _start_query(rows, handle, f"{name}-{writer}", settings.path(name, "stream"), settings, output_mode)
+
+    if source.keeps_order or not in_order:
+        return start(source.stream(settings.start_position, checkpoint, settings.batch_limit))
+
+    # Files are in no order, so all that are waiting are first sorted into slices, which the job takes a few at a time.
+    slices = FileTopic(source.spark, (checkpoint / "slices").create().path)
+    sorter = _start_query(
+        source.stream(settings.start_position, checkpoint, _ALL_FILES),
+        lambda messages, number: slices.append_in_order(messages, f"{number:08d}"),
+        f"{name}-sorter-{writer}",
+        settings.path(name, "sorter"),
+        settings,
+    )
+    with ExitStack() as on_failure:
+        on_failure.callback(sorter.stop)
+        if settings.drain:
+            sorter.awaitTermination()
+        query = start(slices.stream("earliest", checkpoint / "sliced", settings.batch_limit))
+        on_failure.pop_all()
+    return _SortedQuery(query, sorter)
+
+
+def _start_query(
+    rows: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    name: str,
+    checkpoint: str,
+    settings: StreamSettings,
+    output_mode: str = "append",
+) -> StreamingQuery:
     trigger = {"availableNow": True} if settings.drain else {"processingTime": f"{settings.trigger_seconds} seconds"}
-    with _stream_defaults(source.spark):
-        return (
-            transform(decode_posts(messages))
-            .writeStream.queryName(f"{name}-{writer}")
-            .outputMode(output_mode)
-            .option("checkpointLocation", settings.path(name, "stream"))
-            .trigger(**trigger)
-            .foreachBatch(handle)
-            .start()
-        )
+    writer = rows.writeStream.queryName(name).outputMode(output_mode).option("checkpointLocation", checkpoint)
+    with _stream_defaults(rows.sparkSession):
+        return writer.trigger(**trigger).foreachBatch(handle).start()
+
+
+class _SortedQuery:
+    """A job's query, which stops and fails together with the one that sorts its input."""
+
+    def __init__(self, query: StreamingQuery, sorter: StreamingQuery):
+        self._query, self._sorter = query, sorter
+
+    def __getattr__(self, name: str):
+        return getattr(self._query, name)
+
+    def awaitTermination(self, timeout: float | None = None) -> bool:
+        while True:
+            if error := self._sorter.exception():
+                raise error
+            has_ended = self._query.awaitTermination(timeout or _POLL_SECONDS)
+            if has_ended or timeout:
+                return has_ended
+
+    def stop(self) -> None:
+        self._sorter.stop()
+        self._query.stop()
 
 
 def supervise(queries: Iterable[StreamingQuery]) -> None:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from postlytics.operators.sketches import active_authors, frequent_tokens, token_sketches
+from postlytics.sources.keyed import KeyedTable
 from postlytics.sources.partitioning import ByTime
-from postlytics.sources.tables import KeyedTable, SnapshotTable
+from postlytics.sources.tables import SnapshotTable
 from postlytics.sources.topics import Topic
 from postlytics.streaming.runner import Batch, StreamSettings, start_job
 
@@ -26,7 +27,10 @@ def start_active_authors(
     def transform(posts: DataFrame) -> DataFrame:
         return active_authors(posts, window_seconds)
 
-    return start_job("active_authors", source, settings, transform, lambda batch: table.upsert(batch.rows), "update")
+    def write(batch: Batch) -> None:
+        table.upsert(batch.rows, batch.write_id)
+
+    return start_job("active_authors", source, settings, transform, write, "update", fields=("user", "timestamp"))
 
 
 def frequent_term_table(spark: SparkSession, path: str) -> SnapshotTable:
@@ -42,4 +46,4 @@ def start_frequent_terms(
     def write(batch: Batch) -> None:
         table.replace(frequent_tokens(batch.rows, min_share))
 
-    return start_job("frequent_terms", source, settings, token_sketches, write, "complete")
+    return start_job("frequent_terms", source, settings, token_sketches, write, "complete", fields=("text",))

@@ -7,6 +7,7 @@ from datetime import UTC, datetime, timedelta
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -38,6 +39,12 @@ def arrow_table(schema, records):
     return pa.Table.from_pylist(named, fields)
 
 
+def write_tables(folder, tables):
+    """Make ``folder`` a data folder with the given records of each stored table."""
+    for name, records in tables.items():
+        pq.write_table(arrow_table(STORED_TABLES[name], records), folder / f"{name}.parquet")
+
+
 def frame(spark, schema, records):
     """A DataFrame of ``records``; ``schema`` is DDL or the name of a stored table."""
     return spark.createDataFrame(arrow_table(STORED_TABLES.get(schema, schema), records))
@@ -65,6 +72,12 @@ def files_in(folder):
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+def rows_written(folder, since):
+    """The number of rows in the Parquet files that are not among the earlier :func:`files_in` ``folder``."""
+    new = files_in(folder).items() - since.items()
+    return sum(pq.read_metadata(path).num_rows for path, _ in new if path.suffix == ".parquet")
+
+
 class Feed:
     """A post topic that a test fills step by step, with a checkpoint folder for the jobs that read it."""
 

@@ -33,6 +33,11 @@ def test_streams_feed_the_reports_and_the_dashboard(spark, capsys, tmp_path):
         assert rows(spark.read.parquet(f"{out}/reports/top_hashtags"), "hashtag", "total_posts") == [("#x", 3)]
     assert "positivo" in capsys.readouterr().out
 
+    run(f"compact --output {out}")
+    for _ in range(2):
+        run(f"snapshot --output {out} --to {out}/snapshot")
+    assert rows(spark.read.parquet(f"{out}/snapshot"), "hashtag", "total_posts") == [("#x", 3)]
+
     run(f"dashboard --output {out} --as-of 2025-03-01T00:30")
     printed = capsys.readouterr().out
     assert all(word in printed for word in ("top_hashtags", "volume", "neutro", "eva"))
@@ -58,6 +63,7 @@ def test_training_saves_the_held_out_accuracy_with_the_model(spark, awkward_dir,
         ("sketch-authors --day 2025-02-28", ""),
         ("quarantine", "quarantine"),
         ("reconcile", ""),
+        ("repair", "alert_events"),
         ("import-archive", "archive"),
     ],
 )

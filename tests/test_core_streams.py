@@ -7,9 +7,17 @@ from pyspark.errors import StreamingQueryException
 
 from postlytics.operators.messages import decode_alerts, decode_trends
 from postlytics.sources.serving import Outputs
-from postlytics.streaming.core import CORE_JOBS, Rules, run_streams, start_alerts, start_outbox, start_trends
-from postlytics.streaming.runner import StreamSettings
-from tests.support import Feed, at, files_in, post, rows
+from postlytics.streaming.core import (
+    CORE_JOBS,
+    Rules,
+    run_streams,
+    start_alerts,
+    start_outbox,
+    start_streams,
+    start_trends,
+)
+from postlytics.streaming.runner import StreamSettings, supervise
+from tests.support import Feed, at, files_in, post, rows, rows_written
 
 
 class UnreachableTopic:
@@ -68,10 +76,10 @@ def test_a_batch_that_fails_between_two_sinks_is_repeated_without_doubling(feed,
     assert len({row[0] for row in rows(table.read().where("created_at IS NOT NULL"))}) == 3
 
 
-def test_a_new_job_skips_what_is_there_but_catches_up_after_an_outage(feed, outputs):
+def test_a_new_job_skips_what_is_there_but_no_later_message_however_old_its_stamp(feed, outputs):
     feed.settings = replace(feed.settings, start_position="latest")
-    for text in ("before the first start", "during an outage"):
-        feed.send([alert(text)])
+    for arrival, text in [(10, "before the first start"), (9, "during an outage")]:
+        feed.send([alert(text)], arrival)
         feed.run(start_alerts, outputs)
     assert rows(outputs.alert_table.read(), "text") == [("during an outage",)]
 
@@ -96,3 +104,25 @@ def test_one_failure_stops_all_live_streams(spark, feed, outputs, tmp_path):
     with pytest.raises(StreamingQueryException, match="broker unreachable"):
         run_streams(feed.topic, replace(outputs, alert_topic=UnreachableTopic()), live)
     assert not spark.streams.active
+
+
+def test_the_seven_outputs_take_three_reads_and_a_batch_writes_only_what_it_changes(feed, outputs, tmp_path):
+    feed.send([alert("a", hashtag=f"#{number // 6}") for number in range(600)])
+    queries = list(start_streams(feed.topic, outputs, feed.settings, Rules(), list(CORE_JOBS)))
+    supervise(queries)
+    assert sum(progress.numInputRows for query in queries for progress in query.recentProgress) == 3 * 600
+    assert (outputs.trend_table.read().count(), outputs.outbox.read().count()) == (300, 1)
+
+    before = files_in(tmp_path)
+    feed.send([post(hashtag="#7")])
+    feed.run(start_trends, outputs)
+    assert rows_written(tmp_path / "out" / "trending_hashtags", before) == 3
+
+
+def test_a_running_job_merges_its_small_files(feed, outputs):
+    feed.settings = replace(feed.settings, batch_limit=1, compact_every=3)
+    for text in "abcd":
+        feed.send([alert(text)])
+    feed.run(start_alerts, outputs, rules=Rules(stamp_with_arrival=True))
+    assert rows(outputs.alert_table.read(), "text") == [(text,) for text in "abcd"]
+    assert len(outputs.alert_table.read().inputFiles()) == 2

@@ -5,12 +5,21 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from postlytics.cli import main
 from postlytics.jobs.dashboard import read_dashboard
+from postlytics.jobs.reports import publish_top_hashtags, top_hashtag_table
 from postlytics.operators.alerts import raise_alerts
 from postlytics.plans.core import ALERT_STREAM_SQL, serving_database_append
-from postlytics.sources.serving import Outputs, configured_database, create_serving_tables, embedded_database
+from postlytics.sources.serving import (
+    DASHBOARD_NAMES,
+    TREND_ROW,
+    Outputs,
+    configured_database,
+    create_serving_tables,
+    embedded_database,
+)
 from postlytics.streaming.core import Rules, alert_table_rows, run_streams
-from tests.support import START, Feed, assert_matches_sql, at, post, posts, rows
+from tests.support import START, Feed, assert_matches_sql, at, frame, post, posts, rows
 
 
 @pytest.fixture
@@ -63,7 +72,7 @@ def test_an_existing_table_is_matched_by_column_name_and_keeps_its_defaults(spar
         'CREATE TABLE alert_events ("timestamp" TIMESTAMP, alert_reason VARCHAR(99), "Text" CLOB, '
         "id INT GENERATED ALWAYS AS IDENTITY, username VARCHAR(100), state VARCHAR(9) DEFAULT 'open')"
     )
-    table = Outputs.in_folder(spark, tmp_path).with_database(database, tmp_path, "id", "timestamp").alert_table
+    table = Outputs.in_folder(spark, tmp_path).with_database(database, tmp_path, DASHBOARD_NAMES).alert_table
     table.append(alerts_by(spark, "ana"), "a")
     stored = rows(table.read(), "alert_id", "username", "text", "alerted_at", "state")
     assert stored == [(1, "ana", "hola", at(0), "open")]
@@ -88,3 +97,38 @@ def test_the_connection_comes_from_the_session_settings(spark, configure):
     configure({"spark.postlytics.jdbc.url": "jdbc:postgresql://db/posts", "spark.postlytics.jdbc.user": "writer"})
     database = configured_database(spark)
     assert (database.url, database.properties) == ("jdbc:postgresql://db/posts", {"user": "writer"})
+
+
+def test_a_query_gets_tables_of_its_own_in_a_configured_database(spark, configure, database, outputs, awkward_dir):
+    configure({"spark.postlytics.jdbc.url": database.url})
+    first, second = (serving_database_append(spark, awkward_dir).count() for _ in range(2))
+    assert first == second > 0 == outputs.alert_table.read().count()
+
+
+def test_the_dashboards_sql_works_on_the_tables_made_in_an_empty_database(spark, configure, database, tmp_path):
+    configure({"spark.postlytics.jdbc.url": database.url})
+    Feed(spark, tmp_path).send([post("genial", sensitive="true")])
+    folders = f"--source {tmp_path}/posts --output {tmp_path}/out --checkpoints {tmp_path}/progress"
+    main(f"streams {folders} --start earliest --drain --id-column id --time-column timestamp".split())
+    database.execute("INSERT INTO raw_posts (username) VALUES ('ana')")
+    for table in ("raw_posts", "sentiment_analysis", "alert_events"):
+        assert database.number(f"SELECT MAX(id) FROM {table} WHERE timestamp >= '2025-01-01 00:00:00'") == 1
+
+
+def test_a_repeated_trend_batch_sets_its_rejects_aside_once(spark, outputs, tmp_path):
+    for _ in range(2):
+        outputs.trend_table.upsert(frame(spark, TREND_ROW, [{"hashtag": "#" * 256, "window_start": at(0)}]), "a")
+    assert spark.read.parquet(f"{tmp_path}/rejects/trending_hashtags").count() == 1
+
+
+def test_a_report_replaces_the_one_before_unless_it_fails(spark, database):
+    def publish(*hashtags):
+        schema = "hashtag string, total_posts bigint, total_likes bigint, windows_appeared bigint"
+        publish_top_hashtags(frame(spark, schema, [(tag, 1, None, 1) for tag in hashtags]), top_hashtag_table(database))
+
+    publish("#old")
+    publish("#Día ", None)
+    database.execute("ALTER TABLE top_hashtags ADD CHECK (place < 3)")
+    with pytest.raises(Exception, match="check constraint"):
+        publish("#a", "#b", "#c")
+    assert rows(top_hashtag_table(database).read(), "place", "hashtag") == [(1, "#Día "), (2, None)]

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from postlytics.jobs import maintenance, quality
+from postlytics.jobs.repair import repair_table, repaired_table
 from postlytics.jobs.reports import SavedReports, refresh_reports, running_totals_table
 from postlytics.operators.trends import TrendRule
 from postlytics.sources.topics import open_topic
@@ -91,3 +92,24 @@ def test_reconciling_saves_what_needs_repair(spark, tmp_path):
         (None, "lost", 0, 1),
         ("#x", None, 3, 1),
     ]
+
+
+def test_a_refresh_counts_a_message_that_lands_late_with_an_older_stamp_once(spark, tmp_path):
+    trends, sentiments = Feed(spark, tmp_path / "trends"), Feed(spark, tmp_path / "sentiments")
+    totals, reports, counted = running_totals_table(spark, tmp_path / "totals"), SavedReports(spark, tmp_path / "r"), []
+    sentiments.send(['{"sentiment":"neutro"}'], arrival=11)
+    for arrivals, until in [([30, 11], at(20)), ([10], at(20)), ([], None), ([9], at(5))]:
+        for arrival in arrivals:
+            trends.send([UPDATE], arrival)
+        refresh_reports(trends.topic, sentiments.topic, totals, reports, until)
+        counted += rows(reports.top_hashtags.read(), "windows_appeared")
+    assert counted == [(1,), (2,), (3,), (4,)]
+
+
+def test_a_second_repair_inserts_nothing(spark, tmp_path):
+    published, stored = messages(spark, [UPDATE] * 2), frame(spark, "trending_hashtags", [])
+    for _ in range(2):
+        before, table = files_in(tmp_path), repaired_table(spark, tmp_path, "trends")
+        repair_table("trends", published, stored, table)
+    assert rows(table.read(), "trend_id", "origin") == [(0, "restored"), (1, "restored")]
+    assert files_in(tmp_path) == before

@@ -1,6 +1,7 @@
 """Stopping a stream between batches and starting it again does not change what it arrives at."""
 
 import itertools
+import time
 from collections import Counter
 from dataclasses import replace
 
@@ -8,14 +9,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from postlytics.operators.authors import sessions
 from postlytics.plans.catalog import QUERIES, sql_of
 from postlytics.plans.shared_sql import ARCHIVE, POSTS, TOKENS
+from postlytics.sources.keyed import KeyedTable
 from postlytics.sources.stored import read_table
 from postlytics.sources.tables import SnapshotTable
+from postlytics.sources.topics import SLICE_SETTING
 from postlytics.streaming import archive, authors, dedup, hashtags, sketches
 from postlytics.streaming.core import Rules
-from tests.support import Feed, assert_matches_sql, at, post, rows, run_sql, sql_row
+from tests.support import Feed, assert_matches_sql, at, files_in, frame, post, rows, rows_written, run_sql, sql_row
 
 
 @pytest.fixture
@@ -60,20 +62,78 @@ def test_state_carries_over(in_three_runs, awkward_dir, query, start, open_table
     assert_matches_sql(in_three_runs(start, open_table), awkward_dir, sql_of(query))
 
 
-def test_a_batch_limit_splits_a_backlog_unless_the_job_depends_on_order(spark, feed, tmp_path):
+def test_a_batch_limit_splits_a_backlog(spark, feed, tmp_path):
     feed.settings = replace(feed.settings, batch_limit=1)
     for arrival in (10, 0):
-        feed.send([post(sensitive="true")], arrival)
-    board, table = hashtags.leaderboard_table(spark, tmp_path / "top"), authors.cooldown_table(spark, tmp_path / "out")
+        feed.send([post()], arrival)
+    board = hashtags.leaderboard_table(spark, tmp_path / "top")
     assert len(feed.run(hashtags.start_leaderboard, board).recentProgress) > 1
     assert rows(board.read()) == [(1, "#x", 2, 2)]
-    feed.run(authors.start_cooldown, table)
-    assert rows(table.read(), "message_id", "covered_by") == [(0, 1), (1, 1)]
+
+
+def test_a_job_that_depends_on_order_takes_a_shuffled_backlog_in_ordered_slices(spark, feed, configure, tmp_path):
+    configure({SLICE_SETTING: "6", "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"})
+    feed.settings = replace(feed.settings, batch_limit=1)
+    for second in (800, 0, 1200, 400):
+        feed.send([post(second=second, sensitive="true")] * 6, second)
+    notices, closed = authors.cooldown_table(spark, tmp_path / "a"), hashtags.closed_window_table(spark, tmp_path / "b")
+    assert [batch.numInputRows for batch in feed.run(authors.start_cooldown, notices).recentProgress] == [6] * 4
+    assert rows(notices.read().where("notified"), "message_id") == [(0,), (6,)]
+
+    batches = feed.run(hashtags.start_closed_windows, closed).recentProgress
+    assert rows(closed.read(), "post_count") == [(6,)] * 9
+    assert max(batch.stateOperators[0].numRowsTotal for batch in batches) == 6
+
+
+def test_a_live_job_that_depends_on_order_takes_up_new_files_and_stops_with_its_sorter(spark, feed, tmp_path):
+    feed.send([post()])
+    table = authors.cooldown_table(spark, tmp_path / "out")
+    query = authors.start_cooldown(feed.topic, table, replace(feed.settings, drain=False, trigger_seconds=1))
+    try:
+        feed.send([post(sensitive="true")])
+        deadline = time.monotonic() + 120
+        while not table.folder.values("batch") and time.monotonic() < deadline:
+            query.awaitTermination(0.2)
+    finally:
+        query.stop()
+    assert rows(table.read(), "message_id") == [(1,)] and not spark.streams.active
 
 
 def test_late_posts_join_sessions_of_earlier_batches(in_three_runs, awkward_dir):
-    pieces = in_three_runs(authors.start_sessions, authors.session_piece_table)
-    assert_matches_sql(sessions(pieces), awkward_dir, sql_of("author_sessions_stream"))
+    sessions = in_three_runs(authors.start_sessions, authors.session_table)
+    assert_matches_sql(sessions, awkward_dir, sql_of("author_sessions_stream"))
+
+
+def test_the_table_holds_whole_sessions_after_every_batch(spark, feed, tmp_path):
+    table, seen = authors.session_table(spark, f"{tmp_path}/out"), []
+    for seconds in ([-600, -300, 300, 601], [0]):
+        feed.send([post(second=second) for second in seconds])
+        feed.run(authors.start_sessions, table)
+        seen.append(rows(table.read(), "first_post_at", "last_post_at", "post_count"))
+    assert seen == [
+        [(at(-600), at(-300), 2), (at(300), at(300), 1), (at(601), at(601), 1)],
+        [(at(-600), at(300), 4), (at(601), at(601), 1)],
+    ]
+
+
+@pytest.mark.parametrize(
+    ("start", "open_table", "written_to"),
+    [
+        (hashtags.start_trend_moods, hashtags.trend_mood_table, "out"),
+        (hashtags.start_new_hashtags, hashtags.new_hashtag_table, "out"),
+        (authors.start_alert_responses, authors.response_table, "out"),
+        (authors.start_negative_streaks, authors.streak_table, "checkpoints/streaks/open"),
+    ],
+)
+def test_what_a_batch_writes_does_not_grow_with_the_table(spark, feed, tmp_path, start, open_table, written_to):
+    options = {"archive": frame(spark, "raw_posts", [])} if start is hashtags.start_new_hashtags else {}
+    written = []
+    for count in (600, 1):
+        before = files_in(tmp_path)
+        feed.send([post("odio", f"u{n // 6}", f"#{n // 6}", sensitive="true") for n in range(count)])
+        feed.run(start, open_table(spark, f"{tmp_path}/out"), **options)
+        written.append(rows_written(tmp_path / written_to, before))
+    assert written[0] >= 100 and 1 <= written[1] <= 3
 
 
 def test_responses_may_come_before_or_after_their_alert(in_three_runs, awkward_dir):
@@ -168,16 +228,17 @@ def test_token_sketches_merge_across_batches(either_way, awkward_dir):
 
 
 @pytest.mark.parametrize(
-    ("start", "open_table", "column", "expected"),
+    ("start", "open_table", "saving", "column", "expected"),
     [
-        (authors.start_cooldown, authors.cooldown_table, "covered_by", [(number, 0) for number in range(6)]),
-        (authors.start_negative_streaks, authors.streak_table, "first_message_id", [(2, 0)]),
+        (authors.start_cooldown, authors.cooldown_table, "replace", "covered_by", [(number, 0) for number in range(6)]),
+        (authors.start_negative_streaks, authors.streak_table, "upsert", "first_message_id", [(2, 0)]),
     ],
 )
 def test_a_batch_that_fails_after_saving_its_state_is_repeated_from_the_state_before(
-    spark, feed, monkeypatch, tmp_path, start, open_table, column, expected
+    spark, feed, monkeypatch, tmp_path, start, open_table, saving, column, expected
 ):
-    table, save = open_table(spark, f"{tmp_path}/out"), SnapshotTable.replace
+    state = KeyedTable if saving == "upsert" else SnapshotTable
+    table, save = open_table(spark, f"{tmp_path}/out"), getattr(state, saving)
     values = [post("odio", sensitive="true")] * 2
 
     def save_and_fail(*arguments, **options):
@@ -188,7 +249,7 @@ def test_a_batch_that_fails_after_saving_its_state_is_repeated_from_the_state_be
     feed.run(start, table)
     feed.send(values, arrival=1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(SnapshotTable, "replace", save_and_fail)
+        patch.setattr(state, saving, save_and_fail)
         feed.run(start, table)
     feed.send(values, arrival=2)
     feed.run(start, table)

@@ -1,9 +1,7 @@
 """Properties of the physical plans that small data cannot reveal and large data depends on."""
 
-import random
 import re
 
-import pyarrow.parquet as pq
 import pytest
 
 from postlytics.operators.alerts import raise_alerts
@@ -11,8 +9,7 @@ from postlytics.operators.sentiment import label_posts
 from postlytics.operators.trends import trending_windows
 from postlytics.plans.catalog import QUERIES
 from postlytics.plans.inputs import live_posts
-from postlytics.schemas import MESSAGE
-from tests.support import arrow_table
+from postlytics.sources.scratch import Scratch
 
 
 @pytest.fixture
@@ -31,16 +28,23 @@ def steps(plan, name):
 @pytest.mark.parametrize(("operator", "shuffles"), [(label_posts, 0), (raise_alerts, 0), (trending_windows, 1)])
 def test_the_core_rules_parse_each_message_once_and_stay_in_the_jvm(spark, stored_dir, explain, operator, shuffles):
     plan = explain(operator(live_posts(spark, stored_dir)))
-    assert (plan.count("from_json"), steps(plan, "Exchange")) == (1, shuffles)
+    assert (plan.count("from_json(StructField(items"), steps(plan, "Exchange")) == (1, shuffles)
+    # The only other parse checks the syntax of doubtful values.
+    assert plan.count("from_json") == 2 and re.search(r"NOT Contains\(msg_value#\d+, ]\)\) OR \(from_json", plan)
     assert "Python" not in plan
 
 
-@pytest.mark.parametrize("row_groups", [1, 10])
-def test_a_lone_file_is_spread_only_if_it_has_too_few_row_groups(spark, tmp_path, explain, row_groups):
-    records = [{"message_id": n, "msg_value": random.Random(n).randbytes(1000).hex()} for n in range(1000)]
-    pq.write_table(arrow_table(MESSAGE, records), tmp_path / "post_messages.parquet", 1000 // row_groups)
-    is_spread = row_groups == 1 and spark.sparkContext.defaultParallelism > 2
-    assert steps(explain(live_posts(spark, tmp_path)), "Exchange") == is_spread
+def test_a_report_parses_only_its_own_fields(spark, stored_dir, explain):
+    plan = explain(QUERIES["report_sentiment_by_hashtag"](spark, stored_dir))
+    assert "StructField(sentiment," in plan and "StructField(text," not in plan
+
+
+@pytest.mark.parametrize("name", ["hashtag_clusters", "alerts_custom_watchlists"])
+def test_no_step_of_a_search_runs_python(spark, awkward_dir, explain, monkeypatch, name):
+    plans, keep = [], Scratch.keep
+    monkeypatch.setattr(Scratch, "keep", lambda scratch, rows: plans.append(explain(rows)) or keep(scratch, rows))
+    plans.append(explain(QUERIES[name](spark, awkward_dir)))
+    assert not re.search("Python|Arrow|Pandas", "".join(plans))
 
 
 @pytest.mark.parametrize("name", ["report_top_hashtags", "report_sentiment_by_hashtag"])

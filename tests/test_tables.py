@@ -7,10 +7,12 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from postlytics.sources.folders import Folder, OwnedFolder
+from postlytics.sources.keyed import KeyedTable
 from postlytics.sources.partitioning import ByHash, ByTime
 from postlytics.sources.scratch import Scratch, shared_root
-from postlytics.sources.tables import AppendTable, KeyedTable, PartitionedTable, SnapshotTable
-from tests.support import at, files_in, frame, rows
+from postlytics.sources.tables import AppendTable, PartitionedTable, SnapshotTable
+from tests.support import at, files_in, frame, rows, rows_written
 
 SCHEMA = "id bigint, time timestamp, note string"
 BY_DAY = ByTime("time", "day")
@@ -53,22 +55,71 @@ def test_a_failed_append_leaves_no_trace_and_can_be_repeated(spark, tmp_path):
     assert table.read().count() == 2
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
+def test_an_upsert_writes_only_its_own_rows(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, SCHEMA, ["id"], BY_DAY)
     table.upsert(notes(spark, "old", 0, 1).union(frame(spark, SCHEMA, [(8, at(DAY), "old"), (9, None, "old")])))
-    untouched = files_in(tmp_path / "day=2025-03-01")
-    table.upsert(notes(spark, "new", 1, 2))
-    assert rows(table.read(), "id", "note") == [(0, "old"), (1, "new"), (2, "new"), (8, "old"), (9, "old")]
-    assert untouched and files_in(tmp_path / "day=2025-03-01") == untouched
-
-
-def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
-    table = PartitionedTable(spark, tmp_path, SCHEMA, ByHash("id", 2))
-    table.replace(notes(spark, "old", 0, 1))
+    before = files_in(tmp_path)
+    for note in ("new", "repeat"):
+        table.upsert(notes(spark, note, 1, 2), "a", deleted=notes(spark, "old", 0))
+    assert rows(table.read(), "id", "note") == [(1, "new"), (2, "new"), (8, "old"), (9, "old")]
+    assert rows(table.read(["2025-03-02"], among=spark.range(5)), "id", "note") == [(1, "new")]
+    assert before.items() <= files_in(tmp_path).items() and rows_written(tmp_path, before) == 3
+
+
+def test_merging_a_keyed_tables_folders_changes_no_row_and_disturbs_no_reader(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, SCHEMA, ["id"], ByHash("id", 1))
+    for number in range(11):
+        reader = table.read()
+        table.upsert(notes(spark, str(number), 50, number), str(number), deleted=notes(spark, "", number - 2))
+        assert number != 9 or reader.count() == 3
+    expected = [(9, "9"), (10, "10"), (50, "10")]
+    assert (rows(table.read(), "id", "note"), len(table.read().inputFiles())) == (expected, 2)
+    table.compact()
+    assert rows(spark.read.parquet(*table.read().inputFiles()), "id", "note") == expected
+    assert table.ends_with("10") and len(list(tmp_path.glob("writes=*"))) == 3
+
+
+def test_an_upsert_of_many_partitions_takes_one_rename_so_a_failure_leaves_the_old_table(spark, monkeypatch, tmp_path):
+    table, renames, move = KeyedTable(spark, tmp_path, SCHEMA, ["id"], BY_DAY), [], Folder.move_to
+    monkeypatch.setattr(Folder, "move_to", lambda folder, target: renames.append(target) or move(folder, target))
+    table.upsert(notes(spark, "old", 0, 1, 2))
     before = files_in(tmp_path)
     with pytest.raises(Exception, match="disk full"):
-        table.merge(notes(spark, "new", 1, 2, 3), lambda _, new: failing(new))
-    assert files_in(tmp_path) == before
+        table.upsert(failing(notes(spark, "new", 1, 2, 3)))
+    assert files_in(tmp_path) == before and len(renames) == 1
+
+
+def test_compacting_merges_only_the_partitions_with_new_rows(spark, tmp_path):
+    table = AppendTable(spark, tmp_path, SCHEMA, BY_DAY)
+    for number in range(3):
+        table.append(notes(spark, str(number), 0, 1), f"w-{number}")
+    table.compact()
+    (first_day,) = tmp_path.glob("*/day=2025-03-01/*.parquet")
+    for number in (2, 3):
+        table.append(notes(spark, str(number), 1), f"w-{number}")
+    table.compact()
+    assert first_day.exists() and len(list(tmp_path.rglob("*.parquet"))) == 2
+    assert [folder.name for folder in tmp_path.glob("batch=w*")] == ["batch=w-3"]
+    assert rows(spark.read.parquet(str(tmp_path)), "id", "note") == [(d, str(n)) for d in (0, 1) for n in range(3 + d)]
+
+
+def test_an_interrupted_compaction_doubles_nothing_and_the_next_run_finishes_it(spark, monkeypatch, tmp_path):
+    table, delete = AppendTable(spark, tmp_path, SCHEMA, BY_DAY), OwnedFolder.delete
+
+    def fail_at_second_write(folder):
+        if "w-1" in folder.path:
+            raise OSError("power cut")
+        delete(folder)
+
+    for number in range(3):
+        table.append(notes(spark, str(number), 0), f"w-{number}")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(OwnedFolder, "delete", fail_at_second_write)
+        table.compact()
+    reopened = AppendTable(spark, tmp_path, SCHEMA, BY_DAY)
+    assert rows(reopened.read(), "note") == [("0",), ("1",), ("2",)]
+    reopened.compact()
+    assert rows(spark.read.parquet(str(tmp_path)), "note") == [("0",), ("1",), ("2",)]
 
 
 def test_replacing_named_partitions_empties_those_without_rows_and_refuses_others(spark, tmp_path):
@@ -84,10 +135,10 @@ def test_replacing_named_partitions_empties_those_without_rows_and_refuses_other
 def test_recent_rows_are_read_to_the_microsecond(spark, tmp_path, unit):
     records = frame(spark, SCHEMA, [(0, None, ""), (1, at(99.999999), ""), (2, at(100), ""), (3, at(9 * DAY), "")])
     appended = AppendTable(spark, f"{tmp_path}/a", SCHEMA, ByTime("time", unit))
-    replaced = PartitionedTable(spark, f"{tmp_path}/r", SCHEMA, ByTime("time", unit))
+    keyed = KeyedTable(spark, f"{tmp_path}/k", SCHEMA, ["id"], ByTime("time", unit))
     appended.append(records, "a")
-    replaced.replace(records)
-    assert rows(appended.read_since(at(100)), "id") == rows(replaced.read_since(at(100)), "id") == [(2,), (3,)]
+    keyed.upsert(records)
+    assert rows(appended.read_since(at(100)), "id") == rows(keyed.read_since(at(100)), "id") == [(2,), (3,)]
 
 
 def test_a_reader_survives_one_replacement(spark, tmp_path):
@@ -104,7 +155,7 @@ def test_versions_of_an_earlier_run_are_hidden_but_not_deleted(spark, tmp_path):
     for note in ("first", "second"):
         SnapshotTable(spark, tmp_path, SCHEMA, keep=0).replace(notes(spark, note, 0))
     assert rows(spark.read.parquet(str(tmp_path)), "note") == [("second",)]
-    assert files_in(tmp_path / "_superseded-0")
+    assert files_in(tmp_path / "_superseded")
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

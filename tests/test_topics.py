@@ -26,11 +26,11 @@ def keyed(spark, *values):
 
 @pytest.fixture
 def kafka(spark, configure, monkeypatch, tmp_path):
-    """A topic whose only record holds the options that it was read with, and which writes records to files."""
+    """A topic whose only record, sent twice, holds the options that it was read with. It writes records to files."""
     arrival = at(0)
 
     def records(options):
-        return [(b"key", json.dumps(dict(options)).encode(), 2, 7, arrival)]
+        return [(b"key", json.dumps(dict(options)).encode(), 2, n, arrival, [("record-id", b"a/1")]) for n in (7, 8)]
 
     class Reader(DataSourceReader):
         def __init__(self, options):
@@ -47,7 +47,7 @@ def kafka(spark, configure, monkeypatch, tmp_path):
             return {"read": 0}
 
         def read(self, start):
-            return iter(records(self.options)[start["read"] :]), {"read": 1}
+            return iter(records(self.options)[start["read"] :]), {"read": 2}
 
     class Writer(DataSourceWriter):
         def __init__(self, options):
@@ -55,12 +55,15 @@ def kafka(spark, configure, monkeypatch, tmp_path):
 
         def write(self, iterator):
             for record in iterator:
-                Path(tmp_path, f"{uuid.uuid4()}.json").write_text(json.dumps([self.topic, record.asDict()]))
+                headers = {header.key: header.value.decode() for header in record.headers}
+                content = json.dumps([self.topic, record.key, record.value, headers])
+                Path(tmp_path, f"{uuid.uuid4()}.json").write_text(content)
             return WriterCommitMessage()
 
     class StandIn(DataSource):
         def schema(self):
-            return "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+            headers = "headers array<struct<key string, value binary>>"
+            return f"key binary, value binary, partition int, offset bigint, timestamp timestamp, {headers}"
 
         def reader(self, schema):
             return Reader(self.options)
@@ -77,14 +80,14 @@ def kafka(spark, configure, monkeypatch, tmp_path):
     return open_topic(spark, "kafka://one:9092,two:9092/raw-posts")
 
 
-def test_offsets_grow_from_write_to_write_and_across_restarts(spark, tmp_path):
+def test_offsets_grow_without_gaps_from_write_to_write_and_across_restarts(spark, tmp_path):
     topic = FileTopic(spark, f"{tmp_path}/t")
     for write_id in ("a", "a", "b"):
         topic.publish(keyed(spark, *[write_id] * 20), write_id)
     FileTopic(spark, f"{tmp_path}/t").publish(keyed(spark, "c"), "c")
     published = rows(topic.read(), "message_id", "msg_value")
     assert "".join(value for _, value in published) == "a" * 20 + "b" * 20 + "c"
-    assert len(dict(published)) == 41
+    assert rows(topic.read(), "partition_no", "log_offset") == [(0, offset) for offset in range(41)]
 
 
 def test_a_kafka_topic_is_read_from_earliest_to_latest_with_the_configured_properties(kafka):
@@ -96,6 +99,7 @@ def test_a_kafka_topic_is_read_from_earliest_to_latest_with_the_configured_prope
         "subscribe": "raw-posts",
         "startingoffsets": "earliest",
         "endingoffsets": "latest",
+        "includeheaders": "true",
     }
 
 
@@ -113,13 +117,13 @@ def test_a_new_kafka_stream_starts_at_the_latest_offsets(kafka, tmp_path):
     assert (options["startingoffsets"], options["maxoffsetspertrigger"]) == ("latest", "500")
 
 
-def test_a_stream_publishes_to_kafka_as_key_and_value(spark, kafka, tmp_path):
+def test_a_stream_publishes_to_kafka_as_key_and_value_under_a_lasting_record_id(spark, kafka, tmp_path):
     feed = Feed(spark, tmp_path)
     feed.send([post("genial", hashtag=None)])
     feed.run(start_sentiment, Outputs.in_folder(spark, tmp_path / "out").with_kafka("one:9092"))
-    sent = [json.loads(file.read_text()) for file in tmp_path.glob("*.json")]
+    ((*sent, headers),) = [json.loads(file.read_text()) for file in tmp_path.glob("*.json")]
     value = '{"user":"ana","sentiment":"positivo","score":1.0,"text":"genial"}'
-    assert sent == [["sentiment-events", {"key": "ana", "value": value}]]
+    assert sent == ["sentiment-events", "ana", value] and headers["record-id"].endswith("-00000000/0")
 
 
 def test_a_kafka_address_needs_a_topic(spark):
