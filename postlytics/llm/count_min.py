@@ -106,7 +106,7 @@ def _merge_and_answer(
 
     def cells(records: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         keys = records["key"].to_numpy()
-        return ((row, (mix(keys, depth) >> 64 - width_bits).view(np.int64)) for depth, row in enumerate(counters))
+        return ((row, (mix(keys, depth) >> (64 - width_bits)).view(np.int64)) for depth, row in enumerate(counters))
 
     def answers(records: pa.RecordBatch, counts: np.ndarray, least: int) -> pa.RecordBatch:
         chosen = records.select(["doc_id", "place"]).append_column("count", pa.array(counts)).filter(counts >= least)

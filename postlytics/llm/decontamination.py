@@ -120,6 +120,5 @@ def _verified(alignments: DataFrame, rule: OverlapRule) -> DataFrame:
         spans = F.transform(places, lambda place, nth: F.get(places, nth + needed - 1) - place)
         return F.when(F.array_min(spans) < rule.window, F.size(places))
 
-    return alignments.select(
-        "doc_id", "item_id", "offset", once(agreeing, count_if_dense).alias("matched_words"), item_words.alias("item_words")
-    ).where("matched_words IS NOT NULL")
+    counts = once(agreeing, count_if_dense).alias("matched_words"), item_words.alias("item_words")
+    return alignments.select("doc_id", "item_id", "offset", *counts).where("matched_words IS NOT NULL")

@@ -30,7 +30,7 @@ class OnePermutationMinHash:
 
     def __post_init__(self):
         if self.bits not in (1, 2, 4, 8, 16) or self.bins.bit_count() != 1 or self.bins * self.bits < _WORD_BITS:
-            raise ValueError("Bins and bits must be powers of two that fill 32 bits or more, with at most 16 bits each.")
+            raise ValueError("Bins and bits must be powers of two, with at most 16 bits a bin and at least 32 in all.")
         if self.shingle_words < 1:
             raise ValueError("A shingle needs at least one word.")
 

@@ -29,11 +29,16 @@ from postlytics.sources.scratch import Scratch
 _TOKENS_PER_BLOCK = 1 << 18
 # Small sets count as this large, which bounds the number of sets in a block too.
 _LEAST_WEIGHT = 256
+_FINGERPRINT = ["high", "low"]
 _SETS = "doc_id bigint, size bigint, high bigint, low bigint, tokens array<bigint>, counts array<tinyint>"
 
 
 def near_duplicate_groups(
-    docs: DataFrame, scratch: Scratch, shingle_words: int = 5, min_percent: int = 80, block_tokens: int = _TOKENS_PER_BLOCK
+    docs: DataFrame,
+    scratch: Scratch,
+    shingle_words: int = 5,
+    min_percent: int = 80,
+    block_tokens: int = _TOKENS_PER_BLOCK,
 ) -> DataFrame:
     """Each ``doc_id`` with ``n_shingles`` and ``component_id``, the smallest id that chains of links reach from it.
 
@@ -47,23 +52,34 @@ def near_duplicate_groups(
     docs = texts(docs)
     with Scratch(docs.sparkSession) as steps:
         sets = _shingle_sets(docs, shingle_words, min_percent, steps)
-        linkable = sets.where(F.col("high").isNotNull()).select("doc_id", "high", "low")
-        originals = linkable.groupBy("high", "low").agg(F.min("doc_id").alias("node"))
-        copies = steps.keep(salted_join(linkable, originals, ["high", "low"]).where("doc_id != node").drop("high", "low"))
-        distinct = steps.keep(sets.where(F.col("high").isNotNull()).join(copies, "doc_id", "left_anti").drop("high", "low"))
+        copies, distinct = _fold_copies(sets.dropna(subset=_FINGERPRINT), steps)
+        components = connected_components(_spanning_links(distinct, min_percent, block_tokens, steps), steps)
+        nodes = sets.join(copies, "doc_id", "left").selectExpr("doc_id", "size", "coalesce(node, doc_id) AS node")
+        grouped = HotKeys(copies, ["node"]).join(nodes, components, "left")
+        named = grouped.selectExpr("doc_id", "size AS n_shingles", "coalesce(component, node) AS component_id")
+        return scratch.keep(named)
 
-        schema = "doc_id bigint, oddity double, signature bigint"
-        postings = steps.keep(distinct.mapInArrow(partial(_post_signatures, percent=min_percent), schema))
-        hot_signatures = HotKeys(postings, ["signature"])
-        members = _verify_against_hubs(postings, hot_signatures, distinct, min_percent, steps)
-        to_hubs = members.where("cohort.is_linked AND cohort.hub != doc_id").select("doc_id", "cohort.hub")
-        meetings = steps.keep(_cohorts_that_meet(postings, hot_signatures, members, steps))
-        others = _verify_in_blocks(meetings, members, distinct, min_percent, block_tokens, steps)
 
-        links = to_hubs.union(others).selectExpr("least(doc_id, hub) AS low", "greatest(doc_id, hub) AS high")
-        nodes = sets.join(copies, "doc_id", "left").withColumn("node", F.coalesce("node", "doc_id"))
-        grouped = HotKeys(copies, ["node"]).join(nodes.select("doc_id", "size", "node"), connected_components(links, steps), "left")
-        return scratch.keep(grouped.selectExpr("doc_id", "size AS n_shingles", "coalesce(component, node) AS component_id"))
+def _fold_copies(sets: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Each ``doc_id`` whose set also has a smaller id, with the smallest as its ``node``; and all the other sets."""
+    originals = sets.groupBy(_FINGERPRINT).agg(F.min("doc_id").alias("node"))
+    paired = salted_join(sets.select("doc_id", *_FINGERPRINT), originals, _FINGERPRINT)
+    copies = scratch.keep(paired.where("doc_id != node").select("doc_id", "node"))
+    return copies, scratch.keep(sets.join(copies, "doc_id", "left_anti").drop(*_FINGERPRINT))
+
+
+def _spanning_links(sets: DataFrame, percent: int, block_tokens: int, scratch: Scratch) -> DataFrame:
+    """Links between the ids ``low`` and ``high`` that connect the same sets as all links together would."""
+    schema = "doc_id bigint, oddity double, signature bigint"
+    postings = scratch.keep(sets.mapInArrow(partial(_post_signatures, percent=percent), schema))
+    members = _verify_against_hubs(postings, sets, percent, scratch)
+    to_hubs = members.where("cohort.is_linked AND cohort.hub != doc_id").select("doc_id", "cohort.hub")
+
+    cohorts = members.groupBy("cohort").agg(F.ceil(F.sum("weight") / block_tokens).alias("blocks"))
+    block = "xxhash64(cohort, pmod(xxhash64(doc_id), blocks)) AS block"
+    members = scratch.keep(salted_join(members, cohorts, ["cohort"]).selectExpr("doc_id", "cohort", block))
+    others = _verify_in_blocks(_blocks_that_meet(postings, members, scratch), members, sets, percent)
+    return to_hubs.union(others).selectExpr("least(doc_id, hub) AS low", "greatest(doc_id, hub) AS high")
 
 
 def _distinct_shingles(chunk: Chunk, width: int) -> Items:
@@ -107,59 +123,60 @@ def _order_tokens(chunk: Chunk, width: int, percent: int) -> dict:
 
 
 def _post_signatures(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Each set's signatures, with its ``oddity``: the share of its tokens that no other set holds."""
+    """Each set's signatures, with its ``oddity``: the mean over its tokens of one by the sets that hold the token."""
     for batch in batches:
         for rows in slices(batch, flatten(batch["counts"])[1], _TOKENS_PER_BLOCK):
-            (tokens, listed), (counts, _), sizes = flatten(rows["tokens"]), flatten(rows["counts"]), rows["size"].to_numpy()
+            (tokens, listed), (counts, _) = flatten(rows["tokens"]), flatten(rows["counts"])
+            doc_ids, sizes = rows["doc_id"].to_numpy(), rows["size"].to_numpy()
+            oddities = (sizes - listed + np.add.reduceat(1 / counts, offsets_of(listed)[:-1])) / sizes
             owners, signatures = prefix_signatures(tokens.view(np.uint64), counts, listed, sizes, percent)
-            doc_ids, oddities = rows["doc_id"].to_numpy()[owners], (1 - listed / sizes)[owners]
-            yield pa.record_batch({"doc_id": doc_ids, "oddity": oddities, "signature": signatures.view(np.int64)})
+            yield pa.record_batch(
+                {"doc_id": doc_ids[owners], "oddity": oddities[owners], "signature": signatures.view(np.int64)}
+            )
 
 
-def _verify_against_hubs(postings: DataFrame, hot: HotKeys, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+def _verify_against_hubs(postings: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """The ``weight`` and ``cohort`` of each set with a candidate: its ``hub``, and whether it ``is_linked`` to that.
 
     The hub is the least odd of the set and its candidates, which for edited copies is their original.
     """
-    by_signature = postings.groupBy("signature").agg(F.min(F.struct("oddity", "doc_id")).alias("best"), F.count("*").alias("sets"))
-    choices = hot.join(postings.drop("oddity"), by_signature.where("sets > 1"))
+    summaries = F.expr("min(struct(oddity, doc_id)) AS best"), F.expr("count(*) AS sets")
+    shared = postings.groupBy("signature").agg(*summaries).where("sets > 1")
+    choices = salted_join(postings.drop("oddity"), shared, ["signature"])
     hubs = scratch.keep(choices.groupBy("doc_id").agg(F.min("best")["doc_id"].alias("hub")))
+
     hub_sets = sets.selectExpr("doc_id AS hub", "size AS hub_size", "tokens AS hub_tokens")
-    is_linked = f"doc_id = hub OR {100 + percent}L * size(array_intersect(tokens, hub_tokens)) >= {percent} * (size + hub_size)"
-    return scratch.keep(
-        salted_join(hubs, hub_sets, ["hub"])
-        .join(sets, "doc_id")
-        .selectExpr("doc_id", f"greatest(size, {_LEAST_WEIGHT}) AS weight", f"struct(hub, {is_linked} AS is_linked) AS cohort")
+    overlap = "bigint(size(array_intersect(tokens, hub_tokens)))"
+    is_linked = f"doc_id = hub OR {100 + percent} * {overlap} >= {percent} * (size + hub_size)"
+    verified = salted_join(hubs, hub_sets, ["hub"]).join(sets, "doc_id").selectExpr(
+        "doc_id", f"greatest(size, {_LEAST_WEIGHT}) AS weight", f"struct(hub, {is_linked} AS is_linked) AS cohort"
     )
+    return scratch.keep(verified)
 
 
-def _cohorts_that_meet(postings: DataFrame, hot: HotKeys, members: DataFrame, scratch: Scratch) -> DataFrame:
-    """The pairs of cohorts, ``left`` and ``right``, between whose sets a link may still be found."""
-    present = postings.join(members, "doc_id").select("signature", "cohort").distinct()
-    present = scratch.keep(present)
-    pairs = hot.join(present.toDF("signature", "left"), present.toDF("signature", "right"))
-    return pairs.where("left < right OR (left = right AND NOT left.is_linked)").select("left", "right").distinct()
+def _blocks_that_meet(postings: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
+    """The pairs of blocks, ``left`` and ``right``, that share a signature and are not known to be linked.
 
-
-def _verify_in_blocks(
-    meetings: DataFrame, members: DataFrame, sets: DataFrame, percent: int, block_tokens: int, scratch: Scratch
-) -> DataFrame:
-    """Enough links to connect whatever can be connected between the cohorts that meet. A task holds two blocks."""
-    cohorts = members.groupBy("cohort").agg(F.ceil(F.sum("weight") / block_tokens).alias("blocks"))
-    placed = salted_join(members, cohorts, ["cohort"]).selectExpr("doc_id", "cohort", "pmod(xxhash64(doc_id), blocks) AS block")
-    for side in ("left", "right"):
-        blocks = cohorts.selectExpr(f"cohort AS {side}", f"explode(sequence(0, blocks - 1)) AS {side}_block")
-        meetings = meetings.join(blocks, side)
-    seats = meetings.where("left != right OR left_block <= right_block").selectExpr(
-        "xxhash64(left, left_block, right, right_block) AS meeting",
-        "stack(2, true, left, left_block, false, right, right_block) AS (is_left, cohort, block)",
-    )
-    seats = scratch.keep(seats)
-    invited = placed.join(seats.select("cohort", "block").distinct(), ["cohort", "block"]).join(sets.drop("counts"), "doc_id")
+    Blocks are paired with cohorts first, so the blocks of one linked cohort never meet each other.
+    """
+    present = scratch.keep(postings.join(members, "doc_id").select("signature", "cohort", "block").distinct())
+    hot = HotKeys(present, ["signature"])
+    partners = hot.join(present.toDF("signature", "own", "left"), present.select("signature", "cohort").distinct())
+    open_partners = partners.where("own < cohort OR (own = cohort AND NOT own.is_linked)")
+    pairs = hot.spread(open_partners).join(hot.replicate(present), [*hot.join_keys, "cohort"])
+    unordered = pairs.where("own < cohort OR left <= block").selectExpr("left", "block AS right")
+    return scratch.keep(unordered.distinct())
+
+
+def _verify_in_blocks(meetings: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Enough links to connect whatever can be connected between the blocks that meet. A task holds two at a time."""
+    seats = meetings.selectExpr("left", "right", "stack(2, true, left, false, right) AS (is_left, block)")
     return (
-        invited.join(seats, ["cohort", "block"])
-        .selectExpr("meeting", "is_left", "if(cohort.is_linked, cohort.hub, doc_id) AS node", "size", "tokens")
-        .groupBy("meeting")
+        members.join(seats, "block", "left_semi")
+        .join(sets.drop("counts"), "doc_id")
+        .join(seats, "block")
+        .selectExpr("left", "right", "is_left", "if(cohort.is_linked, cohort.hub, doc_id) AS node", "size", "tokens")
+        .groupBy("left", "right")
         .applyInArrow(lambda table: _join_groups(table, percent), "one bigint, other bigint")
     )
 

@@ -31,7 +31,7 @@ _FILTER_SHIFTS = (32, 38, 44)
 
 @dataclass(frozen=True)
 class _Summary:
-    """What every task knows of the table: its most frequent n-grams, and a Bloom filter of all. Both have fixed sizes."""
+    """What every task knows of the table, in a fixed size: its most frequent n-grams, and a Bloom filter of all."""
 
     grams: np.ndarray
     weights: np.ndarray
@@ -42,8 +42,8 @@ class _Summary:
         return pd.Index(self.grams)
 
     def may_hold(self, grams: np.ndarray) -> np.ndarray:
-        bits = reduce(np.bitwise_or, (1 << (grams >> shift & 63) for shift in _FILTER_SHIFTS))
-        return self.filter_words[grams & _FILTER_WORDS - 1] & bits == bits
+        bits = reduce(np.bitwise_or, (1 << ((grams >> shift) & 63) for shift in _FILTER_SHIFTS))
+        return (self.filter_words[grams & (_FILTER_WORDS - 1)] & bits) == bits
 
 
 @dataclass(frozen=True)
@@ -66,15 +66,13 @@ class KneserNeyModel:
             lambda chunk: _score_chunk(chunk, shared.value, order),
             "doc_id bigint, n_words bigint, known double, grams array<bigint>",
         )
-        # A document's own sums ride on its first row, so that its text is read once.
+        # A document's own sums ride on its first row, so that its text is read once. Without any n-gram to look up,
+        # that row gets a key that matches nothing, since nulls would all go to one task.
         lookups = scored.selectExpr("*", "posexplode_outer(grams) AS (number, gram)").selectExpr(
             "doc_id", "coalesce(gram, xxhash64(doc_id)) AS gram", "if(number > 0, NULL, struct(n_words, known)) AS own"
         )
-        sums = (
-            lookups.join(self.table, "gram", "left")
-            .groupBy("doc_id")
-            .agg(F.sum("own.n_words").alias("n_words"), (F.sum("own.known") + F.zeroifnull(F.sum("weight"))).alias("sum"))
-        )
+        totals = F.sum("own.n_words"), F.sum("own.known") + F.zeroifnull(F.sum("weight"))
+        sums = lookups.join(self.table, "gram", "left").groupBy("doc_id").agg(*totals).toDF("doc_id", "n_words", "sum")
         log_perplexity = -self.log_unknown - F.col("sum") / (F.col("n_words") + 1)
         return sums.select("doc_id", "n_words", log_perplexity.alias("log_perplexity"))
 
@@ -88,14 +86,14 @@ class KneserNeyModel:
 
 
 def train_kneser_ney(docs: DataFrame, scratch: Scratch, order: int = 3) -> KneserNeyModel:
-    """The model of ``docs``, which have a ``doc_id`` and a ``text`` that is not null. Without any, all texts score alike."""
+    """The model of ``docs``, with ``doc_id`` and a ``text`` that is not null. Without any, all texts score alike."""
     if order < 2:
         raise ValueError("The order must be at least 2.")
     with Scratch(docs.sparkSession) as steps:
         counts = steps.keep(_adjusted_counts(docs, order))
         counts = counts.withColumn("discount", _discount(counts))
-        contexts = counts.groupBy("context").agg(F.sum("count").alias("total"), F.sum("discount").alias("taken"), F.count("*").alias("size"))
-        contexts = steps.keep(contexts.selectExpr("context", "total", "size", "taken / total AS backoff"))
+        measures = "sum(count) AS total", "count(*) AS size", "sum(discount) / sum(count) AS backoff"
+        contexts = steps.keep(counts.groupBy("context").agg(*map(F.expr, measures)))
 
         root = contexts.where(F.col("context") == _EMPTY).first()
         # The start is never predicted, so its place among the words goes to the unknown word.

@@ -2,7 +2,8 @@
 
 Tokens are the words with A to Z in lower case, and one end per document. The most frequent ones have a slot of the
 :class:`SlotModel` to themselves. All others share slots by their first two bytes, and divide a slot's probability by
-their add-one counts; one more unit in each such slot stands for its unknown words. Words are told apart by 64-bit hashes.
+their add-one counts; one more unit in each such slot stands for its unknown words. Words are told apart by 64-bit
+hashes.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ from postlytics.sources.scratch import Scratch
 _OWN_SLOTS = SLOTS // 2
 _END = np.uint64(1)
 _CHANGES = [f"change_{column}" for column in range(WIDTH)]
+_PARTIAL_SCORES = (
+    "doc_id bigint, n_tokens bigint, log_counts double, log_shares double, n_rare bigint, rare array<bigint>"
+)
 
 
 @dataclass(frozen=True)
@@ -67,8 +71,8 @@ class LanguageModel:
         just an end. For null or repeated ids, other columns and empty tables, see :mod:`postlytics.llm.documents`.
         """
         shared = docs.sparkSession.sparkContext.broadcast((self.frequent, self.slots))
-        schema = "doc_id bigint, n_tokens bigint, log_counts double, log_shares double, n_rare bigint, rare array<bigint>"
-        scored = scratch.keep(map_chunks(texts(docs), lambda chunk: _score_chunk(chunk, *shared.value), schema))
+        scored = map_chunks(texts(docs), lambda chunk: _score_chunk(chunk, *shared.value), _PARTIAL_SCORES)
+        scored = scratch.keep(scored)
         shared.destroy()
 
         rare_words = scored.select("doc_id", F.explode("rare").alias("word"))

@@ -38,12 +38,7 @@ class LineIndex:
 
     def runs(self) -> list[range]:
         """The batch numbers in each current run, oldest and largest first."""
-        stored = [range(*map(int, name.split("-"))) for name in self._folder.values("batches")]
-        current = []
-        for run in sorted(stored, key=lambda run: (run.start, -run.stop)):
-            if not current or run.start >= current[-1].stop:
-                current.append(run)
-        return current
+        return self._folder.outermost_ranges("batches")
 
     def add(self, lines: DataFrame, batch_no: int) -> None:
         """Count the hashed ``lines`` of the next batch. Batches are numbered from 0; a repeated one is ignored."""

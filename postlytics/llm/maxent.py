@@ -91,7 +91,7 @@ class SlotModel:
         for start in range(0, len(tokens.slots), _TOKENS_PER_STEP):
             batch = slice(start, start + _TOKENS_PER_STEP)
             classes, members = np.divmod(tokens.slots[batch], WIDTH)
-            member_rows = (features[:, batch] + classes & _ROWS_PER_FEATURE - 1) + TABLE_ROWS // 2
+            member_rows = ((features[:, batch] + classes) & (_ROWS_PER_FEATURE - 1)) + TABLE_ROWS // 2
             yield batch, self._softmax(first_rows + features[:, batch], class_bias, classes)
             yield batch, self._softmax(first_rows + member_rows, member_bias[classes], members)
 
@@ -109,5 +109,6 @@ def _features(tokens: Tokens) -> np.ndarray:
 
     slots = [back(tokens.slots, distance, SLOTS) for distance in (1, 2, 3)]
     n_grams = [back(tokens.hashes, 1, 0), mix(slots[0] * (SLOTS + 1) + slots[1])]
+    hashed_rows = [hashed.view(np.int64) & (_ROWS_PER_FEATURE - 1) for hashed in n_grams]
     # Single slots are few enough to get rows of their own.
-    return np.stack([*(hashed.view(np.int64) & _ROWS_PER_FEATURE - 1 for hashed in n_grams), *(WIDTH * s for s in slots)])
+    return np.stack(hashed_rows + [WIDTH * earlier for earlier in slots])

@@ -1,4 +1,4 @@
-"""Mixing a corpus to target weights when a document's domain is only a probability. Only built-in functions are used."""
+"""Mixing a corpus to target weights when a document's domain is only a probability, with built-in functions alone."""
 
 from __future__ import annotations
 
@@ -63,33 +63,44 @@ def classify(docs: DataFrame, labelled: DataFrame, domains: Sequence[str], scrat
     The classifier is naive Bayes on hashed words. Words are not independent, so a document's evidence counts by the
     square root of its length, which leaves short and mixed texts with shares in several domains.
     """
-    numbers = range(len(domains) + 1)
-    bucket = F.pmod(F.xxhash64("word"), _WORD_BUCKETS).alias("bucket")
-    number = F.pmod(F.array_position(F.lit(list(domains)), F.col("domain").cast("string")) - 1, len(numbers))
-    examples = labelled.where(F.col("domain").isNotNull()).select(number.alias("number"), F.explode(words("text")).alias("word"))
-    counts = scratch.keep(examples.groupBy(bucket).agg(*[F.count_if(F.col("number") == n).alias(f"in_{n}") for n in numbers]))
-    *totals, used_buckets = counts.agg(*[F.zeroifnull(F.sum(f"in_{n}")) for n in numbers], F.count("*")).first()
-
-    # Each domain's counts are smoothed towards those of all domains, so that a small one is not favoured by rare words.
-    overall = sum(F.col(f"in_{n}") for n in numbers) / max(sum(totals), 1)
-    likelihoods = [F.log((F.col(f"in_{n}") + used_buckets * overall) / (totals[n] + used_buckets)) for n in numbers]
-    model = counts.select("bucket", *[likelihood.alias(f"in_{n}") for n, likelihood in enumerate(likelihoods)])
+    model, priors = _train_classifier(labelled, domains, scratch)
+    columns = model.columns[1:]
     summed = (
         docs.select("doc_id", F.explode_outer(words("text")).alias("word"))
-        .select("doc_id", "word", bucket)
+        .withColumn("bucket", _bucket())
         .join(F.broadcast(model), "bucket", "left")
         .groupBy("doc_id")
-        .agg(F.count("word").alias("n_tokens"), *[F.zeroifnull(F.sum(f"in_{n}")).alias(f"in_{n}") for n in numbers])
+        .agg(F.count("word").alias("n_tokens"), *[F.zeroifnull(F.sum(column)).alias(column) for column in columns])
     )
-    priors = [math.log(total) if total else -math.inf for total in totals[:-1]]
-    priors.append(math.log(totals[-1]) if totals[-1] else -math.inf if any(totals) else 0.0)
-    evidence = [F.col(f"in_{n}") / F.sqrt(F.greatest("n_tokens", F.lit(1))) + priors[n] for n in numbers]
-    return summed.select("doc_id", "n_tokens", once(F.array(*evidence), _softmax).alias("posteriors"))
+    damping = F.sqrt(F.greatest("n_tokens", F.lit(1)))
+    logits = F.array(*[F.col(column) / damping + prior for column, prior in zip(columns, priors, strict=True)])
+    return summed.select("doc_id", "n_tokens", once(logits, _softmax).alias("posteriors"))
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("word"), _WORD_BUCKETS).alias("bucket")
+
+
+def _train_classifier(labelled: DataFrame, domains: Sequence[str], scratch: Scratch) -> tuple[DataFrame, list[float]]:
+    """Each ``bucket`` with its log likelihood in every domain, and the domains' log priors."""
+    columns = [f"domain_{number}" for number in range(len(domains) + 1)]
+    number = F.pmod(F.array_position(F.lit(list(domains)), F.col("domain").cast("string")) - 1, len(columns))
+    examples = labelled.dropna(subset="domain").select(number.alias("number"), F.explode(words("text")).alias("word"))
+    uses = [F.count_if(F.col("number") == number).alias(column) for number, column in enumerate(columns)]
+    counts = scratch.keep(examples.groupBy(_bucket()).agg(*uses))
+    *totals, buckets = counts.agg(*[F.zeroifnull(F.sum(column)) for column in columns], F.count("*")).first()
+
+    # Each domain's counts are smoothed towards those of all, so that rare words do not favour a small domain.
+    smoothing = buckets * sum(map(F.col, columns)) / max(sum(totals), 1)
+    likelihoods = {name: F.log((F.col(name) + smoothing) / (total + buckets)) for name, total in zip(columns, totals)}
+    # Without any example, everything belongs to the other domains.
+    sizes = totals if any(totals) else [*totals[:-1], 1]
+    return counts.withColumns(likelihoods), [math.log(size) if size else -math.inf for size in sizes]
 
 
 def _softmax(logits: Column) -> Column:
     odds = F.transform(logits, lambda logit: F.exp(logit - F.array_max(logits)))
-    return once(odds, lambda known: F.transform(known, lambda one: one / F.aggregate(known, F.lit(0.0), lambda a, b: a + b)))
+    return F.aggregate(odds, F.lit(0.0), lambda a, b: a + b, lambda total: F.transform(odds, lambda one: one / total))
 
 
 def fit_rates(docs: DataFrame, weights: Sequence[float], target: MixTarget, scratch: Scratch) -> DataFrame:

@@ -34,7 +34,9 @@ class QualityRule:
             raise ValueError("The quantile must lie in (0, 1], and the margin and the sample must be positive.")
 
 
-def judge_quality(docs: DataFrame, trusted: DataFrame, scratch: Scratch, rule: QualityRule = QualityRule()) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, trusted: DataFrame, scratch: Scratch, rule: QualityRule = QualityRule()
+) -> DataFrame:
     """Each ``doc_id`` with ``lang``, ``n_words``, ``perplexity``, its language's ``max_perplexity``, and ``keep``.
 
     ``trusted`` holds the ``doc_id`` of the documents known to be good. A language without any left for the quantile
@@ -74,5 +76,5 @@ def _quantiles(scored: DataFrame, quantile: float) -> DataFrame:
     language = Window.partitionBy("language")
     counted = F.when(F.sum("trusted").over(language) > 0, F.col("trusted")).otherwise(F.col("documents"))
     share_so_far = F.sum("counted").over(language.orderBy("edge")) / F.sum("counted").over(language)
-    reached = histogram.withColumn("counted", counted).withColumn("share", share_so_far).where(F.col("share") >= quantile)
-    return reached.groupBy("language").agg(F.min("edge").alias("quantile"))
+    shares = histogram.withColumn("counted", counted).withColumn("share", share_so_far)
+    return shares.where(F.col("share") >= quantile).groupBy("language").agg(F.min("edge").alias("quantile"))

@@ -7,6 +7,7 @@ weigh next to nothing and are pruned (Seewald and Kleedorfer, 2007), which makes
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -71,7 +72,8 @@ class SubsequenceKernel:
             matches = bounds[features + 1] - bounds[features]
             at = np.repeat(bounds[features], matches) + places_in_groups(matches)
             products = np.repeat(own_values, matches) * values[at]
-            part[:] = np.bincount(np.repeat(rows * width, matches) + owners[at], products, part.size).reshape(part.shape)
+            cells = np.repeat(rows * width, matches) + owners[at]
+            part[:] = np.bincount(cells, products, part.size).reshape(part.shape)
         return result
 
     def _entries(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,9 +95,9 @@ class SubsequenceKernel:
 
         def extend(hashes: np.ndarray, length: int, offset: int) -> Iterator[tuple[np.ndarray, float]]:
             hashes = hashes[: len(letters[offset])]
-            hashes = ((hashes ^ hashes >> 15) + letters[offset]) * _MULTIPLIER
+            hashes = ((hashes ^ (hashes >> 15)) + letters[offset]) * _MULTIPLIER
             if length in self.lengths:
-                yield hashes >> 32 - _FEATURE_BITS, self.decay ** (offset + 1 - length)
+                yield hashes >> (32 - _FEATURE_BITS), self.decay ** (offset + 1 - length)
             if length < max(self.lengths):
                 for following in range(offset + 1, length + self.max_skipped + 1):
                     yield from extend(hashes, length + 1, following)
@@ -105,9 +107,8 @@ class SubsequenceKernel:
 
     def _norms(self, words: Words) -> np.ndarray:
         """The length of each word's feature vector, if no subsequence occurs twice in it."""
-        squares = sum(
-            math.comb(length - 2 + skipped, skipped) * self.decay ** (2 * skipped) * (words.sizes - length - skipped + 1).clip(0)
-            for length in self.lengths
-            for skipped in range(self.max_skipped + 1)
-        )
+        squares = np.zeros(len(words.sizes))
+        for length, skipped in itertools.product(self.lengths, range(self.max_skipped + 1)):
+            patterns, places = math.comb(length - 2 + skipped, skipped), (words.sizes - length - skipped + 1).clip(0)
+            squares += patterns * self.decay ** (2 * skipped) * places
         return np.sqrt(np.maximum(squares, 1))

@@ -117,7 +117,8 @@ def _cut_into_phrases(chunk: Chunk, shape: _WindowShape) -> dict:
     is_inside = firsts + shape.reach < chunk.offsets[owners + 1]
     firsts, owners = firsts[is_inside], owners[is_inside]
 
-    anchors, text_starts, text_ends = chosen[firsts].astype(np.int64), chunk.offsets[owners], chunk.offsets[owners + 1] - 1
+    anchors = chosen[firsts].astype(np.int64)
+    text_starts, text_ends = chunk.offsets[owners], chunk.offsets[owners + 1] - 1
     is_last = np.diff(owners, append=-1) != 0
     ends = np.where(is_last, text_ends, np.roll(anchors, -1) + shape.gram)
     owned_until = np.where(is_last, text_ends - shape.reach + 1, np.roll(firsts, -1))

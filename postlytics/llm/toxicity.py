@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlytics.llm.chunks import Chunk, as_lists, flatten, map_chunks
@@ -56,7 +56,9 @@ class ToxicityModel:
         return _worst_margins(texts(docs), self.svm).select("doc_id", (1 / (1 + F.exp(-log_odds))).alias("score"))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
+) -> ToxicityModel:
     """Learn from the ``docs`` whose ``doc_id`` has a label ``toxic``, 0 or 1, in ``labels``.
 
     Null labels are ignored, and of conflicting ones 1 wins. Without both labels, every text gets about the same
@@ -64,13 +66,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
     """
     docs = texts(docs)
     with Scratch(docs.sparkSession) as steps:
-        known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+        known = labels.groupBy("doc_id").agg(F.expr("max(boolean(toxic)) AS toxic")).dropna()
         known = steps.keep(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
-        clean, toxic = (sample_ids(known.where(F.col("toxic") == label), settings.max_documents // 2) for label in (False, True))
-        sample = docs.join(F.broadcast(clean.withColumn("toxic", F.lit(False)).union(toxic.withColumn("toxic", F.lit(True)))), "doc_id")
-        # Copies would make every word of one text look like a mark of its label.
-        sample = steps.keep(sample.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")))
-
+        sample = steps.keep(_balanced_sample(docs, known, settings.max_documents))
         svm = train_on_sentences(label_sentences(sample, steps), settings)
         judged = _worst_margins(sample, svm).join(sample.drop("text"), "doc_id").toArrow().sort_by("doc_id")
         toxic_count, count = known.agg(F.count_if("toxic"), F.count("*")).first()
@@ -78,6 +76,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
     return ToxicityModel(svm, _calibrate(margins, judged["toxic"].to_numpy(), (toxic_count + 0.1) / (count + 1)))
 
 
+def _balanced_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    clean, toxic = (
+        sample_ids(labels.where(F.col("toxic") == label), limit // 2).withColumn("toxic", F.lit(label))
+        for label in (False, True)
+    )
+    sample = docs.join(F.broadcast(clean.union(toxic)), "doc_id")
+    # Copies would make every word of one text look like a mark of its label.
+    return sample.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+
+
 def label_sentences(sample: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``doc_id``, ``text`` and label ``toxic`` of sentences from documents with the same three columns.
 
@@ -86,26 +94,33 @@ def label_sentences(sample: DataFrame, scratch: Scratch) -> DataFrame:
     """
     split = sample.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(_SENTENCE), 0)).alias("text"), "toxic")
     sentences = scratch.keep(split)
-    beginnings = (F.regexp_extract_all(F.lower("text"), F.lit(rf"(?<!\S)\p{{L}}{{{n}}}"), 0) for n in _STEM_LENGTHS)
-    stem = F.explode(F.array_distinct(F.concat(*beginnings))).alias("stem")
-
-    toxic_count, count = sample.agg(F.count_if("toxic"), F.count("*")).first()
-    uses = sample.select("toxic", stem).groupBy("stem").agg(F.count_if("toxic").alias("hits"), F.count_if(~F.col("toxic")).alias("misses"))
-    expected = (F.col("misses") + 1) * (toxic_count / max(count - toxic_count, 1))
-    telling = uses.where("hits > 1").select("stem", ((F.col("hits") - 1) / (expected + 1)).alias("evidence"))
-    telling = F.broadcast(telling.orderBy(F.desc("evidence"), "stem").limit(_MAX_STEMS))
-
-    suspects = sentences.where("toxic").select("*", stem).join(telling, "stem").groupBy(sentences.columns).agg(F.max("evidence").alias("evidence"))
+    marked = sentences.where("toxic").select("*", _each_stem()).join(F.broadcast(_telling_stems(sample)), "stem")
+    suspects = marked.groupBy(sentences.columns).agg(F.max("evidence").alias("evidence"))
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("evidence"), "text"))
     blamed = suspects.withColumn("rank", rank).where(F.col("rank") <= _SENTENCES_PER_TOXIC_DOCUMENT)
     return scratch.keep(blamed.select(sentences.columns)).union(sentences.where("NOT toxic"))
 
 
+def _each_stem() -> Column:
+    stems = [F.regexp_extract_all(F.lower("text"), F.lit(rf"(?<!\S)\p{{L}}{{{n}}}"), 0) for n in _STEM_LENGTHS]
+    return F.explode(F.array_distinct(F.concat(*stems))).alias("stem")
+
+
+def _telling_stems(sample: DataFrame) -> DataFrame:
+    """The word beginnings with the most ``evidence``: how much more often than expected toxic documents hold them."""
+    toxic_count, count = sample.agg(F.count_if("toxic"), F.count("*")).first()
+    tallies = F.expr("count_if(toxic) AS hits"), F.expr("count_if(NOT toxic) AS misses")
+    uses = sample.select("toxic", _each_stem()).groupBy("stem").agg(*tallies).where("hits > 1")
+    expected = (F.col("misses") + 1) * (toxic_count / max(count - toxic_count, 1))
+    rated = uses.select("stem", ((F.col("hits") - 1) / (expected + 1)).alias("evidence"))
+    return rated.orderBy(F.desc("evidence"), "stem").limit(_MAX_STEMS)
+
+
 def train_on_sentences(sentences: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> InsultSvm:
     """Fit the machine to at most ``max_sentences`` rows with a ``text`` and a boolean label ``toxic``."""
     shuffled = sentences.select(F.xxhash64("text").alias("doc_id"), "text", "toxic").dropna().distinct()
-    halves = [shuffled.where(F.col("toxic") == label).orderBy("doc_id").limit(settings.max_sentences // 2).toArrow() for label in (False, True)]
-    rows = pa.concat_tables(halves)
+    halves = (shuffled.where(F.col("toxic") == label).orderBy("doc_id") for label in (False, True))
+    rows = pa.concat_tables(half.limit(settings.max_sentences // 2).toArrow() for half in halves)
     rows = pa.record_batch([column.combine_chunks() for column in rows.columns], rows.column_names)
     is_toxic = rows["toxic"].to_numpy(zero_copy_only=False)
     return fit_svm(read_spellings(Chunk(rows)), is_toxic, settings.kernel, settings.landmarks, settings.cost)

@@ -76,11 +76,14 @@ class InsultSvm:
         return self.kernel.project(words, self.direction) + self.bias
 
 
-def fit_svm(sentences: Spellings, is_toxic: np.ndarray, kernel: SubsequenceKernel, landmarks: int, cost: float) -> InsultSvm:
+def fit_svm(
+    sentences: Spellings, is_toxic: np.ndarray, kernel: SubsequenceKernel, landmarks: int, cost: float
+) -> InsultSvm:
     """Fit to sentences with one label each. Unless both labels have words of their own, nothing is an insult."""
     words, in_toxic = sentences.words, is_toxic[sentences.owners]
     toxic = Spellings(words, sentences.numbers[in_toxic], sentences.owners[in_toxic])
-    toxic_uses, clean_uses = (np.bincount(sentences.numbers[part], minlength=len(words.sizes)) for part in (in_toxic, ~in_toxic))
+    toxic_uses = np.bincount(toxic.numbers, minlength=len(words.sizes))
+    clean_uses = np.bincount(sentences.numbers[~in_toxic], minlength=len(words.sizes))
     if not toxic_uses.any() or not clean_uses.any():
         return InsultSvm(kernel, kernel.combine(words, np.zeros(len(words.sizes))), -1.0)
 

@@ -138,7 +138,8 @@ def test_insults_are_found_in_held_out_texts_even_in_disguise_or_far_into_a_long
 
     labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(300)]
     training = documents(spark, [text(str if toxic else None) for _, toxic in labels])
-    model = train_toxicity(training, frame(spark, "doc_id bigint, toxic int", [*labels, (1, None), (None, 1), (999, 1)]))
+    odd_labels = [(1, None), (None, 1), (999, 1)]
+    model = train_toxicity(training, frame(spark, "doc_id bigint, toxic int", labels + odd_labels))
 
     disguises = [str, str.upper, ".".join, " ".join, lambda word: f"{word[:3]}x{word[3:]}", lambda word: f"{word}s!"]
     toxic = [text(disguise) for disguise in disguises * 3] + [text(str, length=2000)]
@@ -169,7 +170,8 @@ def test_the_drawn_copies_have_the_target_shares_and_unnamed_domains_go(spark, s
     examples = [(writer.text(200, lang), lang) for lang in ("en", "de", "es") * 5] + [("th", None), (None, "fr")]
     docs = documents(spark, [writer.text(100, lang) for lang in langs] + [None])
     target = MixTarget({"en": 1, "de": 2, "fr": 5})
-    *plan, empty = rows(plan_mixture(docs, frame(spark, "text string, domain string", examples), target, scratch), "doc_id", "copies")
+    labelled = frame(spark, "text string, domain string", examples)
+    *plan, empty = rows(plan_mixture(docs, labelled, target, scratch), "doc_id", "copies")
     drawn = Counter(langs[doc_id] for doc_id, copies in plan for _ in range(copies))
     assert drawn == pytest.approx({"en": 300, "de": 600}, rel=0.1)
     assert empty == (len(langs), 0)

@@ -19,7 +19,7 @@ from tests.llm.corpus import Writer
 from tests.support import arrow_table, frame, rows
 
 DOCUMENT = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-CLASHING = ["row", "place", "places", "count", "word", "words", "keep", "rate", "copies", "size", "score", "offset", "a.b"]
+CLASHING = "row place places count word words keep rate copies size score offset a.b".split()
 TWIN, LONG = Writer(1).text(150), " ".join(f"w{number}" for number in range(160_000))
 ODD = [
     (None, "no id", "en", "a", 5),
@@ -37,6 +37,10 @@ def labels_of(docs):
     return docs.selectExpr("doc_id", "int(doc_id = 5) AS toxic")
 
 
+def benchmark_of(docs):
+    return docs.where("doc_id < 4").selectExpr("doc_id AS item_id", "text")
+
+
 # Each operator, an expression over its result, and that expression's value for the documents 1 to 6.
 OPERATORS = {
     "language model": (
@@ -50,16 +54,24 @@ OPERATORS = {
         "min(doc_id) OVER (PARTITION BY fingerprint)",
         [1, 1, 3, 3, 5, 6],
     ),
-    "common lines": (lambda docs, scratch: remove_common_lines(docs, scratch, 2), "text", ["", "", "", "", "of two", LONG]),
+    "common lines": (
+        lambda docs, scratch: remove_common_lines(docs, scratch, min_documents=2),
+        "text",
+        ["", "", "", "", "of two", LONG],
+    ),
     "near duplicates": (near_duplicate_groups, "component_id", [1, 2, 3, 3, 5, 6]),
-    "toxicity": (lambda docs, _: train_toxicity(docs, labels_of(docs)).score(docs), "score BETWEEN 0 AND 1", [True] * 6),
+    "toxicity": (
+        lambda docs, _: train_toxicity(docs, labels_of(docs)).score(docs),
+        "score BETWEEN 0 AND 1",
+        [True] * 6,
+    ),
     "quality": (
         lambda docs, scratch: judge_quality(docs, docs.where("doc_id = 3"), scratch),
         "keep",
         [False, False, True, True, True, True],
     ),
     "decontamination": (
-        lambda docs, scratch: flag_contaminated(docs, docs.where("doc_id < 4").selectExpr("doc_id item_id", "text"), scratch),
+        lambda docs, scratch: flag_contaminated(docs, benchmark_of(docs), scratch),
         "item_ids",
         [[], [], [3], [3], [], []],
     ),
@@ -84,7 +96,7 @@ def odd_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd")
     tables = {
         "documents": arrow_table(DOCUMENT, ODD),
-        "labels": arrow_table("doc_id bigint, quality int, toxic int", [(3, 1, 0), (3, 1, 0), (4, None, None), (None, 1, 1)]),
+        "labels": arrow_table("doc_id bigint, quality int", [(3, 1), (3, 1), (4, None), (None, 1)]),
         "benchmark": arrow_table("item_id bigint, text string", [(1, TWIN), (2, None), (None, None)]),
     }
     for name, table in tables.items():

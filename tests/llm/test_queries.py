@@ -25,7 +25,7 @@ def sql(stored_dir):
 @pytest.mark.parametrize("name", ["common_lines_removed", "near_duplicate_components", "repeated_windows_removed"])
 def test_a_query_returns_what_its_sql_does(spark, stored_dir, sql, name):
     result, statement = getattr(queries, name)(spark, stored_dir), getattr(queries, f"{name.upper()}_SQL")
-    assert sorted(sql("FROM result", result=result)) == sorted(sql(f"SELECT {', '.join(result.columns)} FROM ({statement})"))
+    assert sorted(sql("FROM result", result=result)) == sorted(sql(statement))
 
 
 def test_held_out_texts_are_likelier_under_the_model_than_under_unigrams(spark, stored_dir, sql):
@@ -46,7 +46,8 @@ def test_long_copies_lose_every_byte_and_short_texts_none(spark, stored_dir, sql
 
 def test_held_out_toxic_documents_are_found(spark, stored_dir, sql):
     statement = """
-        SELECT 2 * sum(toxic * predicted) / sum(toxic + predicted) FROM scores JOIN labels USING (doc_id) WHERE held_out"""
+        SELECT 2 * sum(toxic * predicted) / sum(toxic + predicted)
+        FROM scores JOIN labels USING (doc_id) WHERE held_out"""
     assert sql(statement, scores=queries.toxicity_scores(spark, stored_dir))[0][0] > 0.75
 
 

@@ -41,7 +41,7 @@ def patchwork(seed, count, piece):
 def test_the_sketch_never_underestimates_and_treats_equal_items_alike(spark, configure, expected_items):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     chance = random.Random(1)
-    items = {doc_id: [int(chance.paretovariate(0.2)) % 10**15 for _ in range(doc_id % 40)] for doc_id in range(-50, 150)}
+    items = {n: [int(chance.paretovariate(0.2)) % 10**15 for _ in range(n % 40)] for n in range(-50, 150)}
 
     def read(batches):
         for batch in batches:

@@ -19,10 +19,11 @@ from tests.support import frame, rows
 
 
 def signatures_of(sets, counts, percent):
-    ordered = [sorted((token for token in tokens if counts[token] > 1), key=lambda t: (counts[t], t)) for tokens in sets]
+    ordered = [[token for count, token in sorted((counts[t], t) for t in tokens) if count > 1] for tokens in sets]
     tokens = [token for listed in ordered for token in listed]
     sizes = (np.array([len(each) for each in collection]) for collection in (ordered, sets))
-    owners, hashes = prefix_signatures(np.array(tokens, np.uint64), np.array([counts[t] for t in tokens]), *sizes, percent)
+    frequencies = np.array([counts[token] for token in tokens])
+    owners, hashes = prefix_signatures(np.array(tokens, np.uint64), frequencies, *sizes, percent)
     return [set(hashes[owners == number]) for number in range(len(sets))]
 
 
@@ -60,7 +61,8 @@ def test_groups_are_the_components_of_all_links(spark, scratch, configure, width
     texts = chain + [writer.edited(template, changes % 7) for changes in range(90)]
     texts += [f"{passage} {writer.text(extra)}" for extra in range(0, 120, 6)] + [writer.text(n) for n in range(40)]
     counted = [f"w{number}" for number in range(width + 9)]
-    texts += [" ".join(counted[: width - 1 + size]) for size in (10, percent // 10)] + ["A b", "a\nB", "É", "é", None, " "]
+    texts += [" ".join(counted[: width - 1 + size]) for size in (10, percent // 10)]
+    texts += ["A b", "a\nB", "É", "é", None, " "]
     writer.chance.shuffle(texts)
 
     sets, components = [shingles(text, width) for text in texts], list(range(len(texts)))
@@ -78,7 +80,8 @@ def test_fingerprints_estimate_the_jaccard_similarity_without_bias(spark, words,
     for _ in range(120):
         original, cut = writer.words(words), writer.chance.randint(words // 2 + 1, words)
         pairs.append((" ".join(original), " ".join(original[:cut] + writer.words(words - cut))))
-    printed = frame(spark, "one string, other string", pairs).withColumns({side: scheme.fingerprint(side) for side in ("one", "other")})
+    both = frame(spark, "one string, other string", pairs)
+    printed = both.withColumns({side: scheme.fingerprint(side) for side in both.columns})
     estimates = printed.select(scheme.similarity("one", "other")).toArrow()[0].to_numpy()
     errors = estimates - [jaccard(shingles(one, 5), shingles(other, 5)) for one, other in pairs]
     assert abs(errors.mean()) < 0.015 and errors.std() < 0.07
