@@ -1,14 +1,13 @@
 """Text classifiers for sentiment and for sensitive content, as Spark ML pipelines.
 
 A fitted pipeline scores batches and streams without a shuffle, and can be saved and loaded by other jobs.
-Every term counts, however many there are: they are hashed to a fixed number of ``features``, which bounds a model.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,17 +16,21 @@ from postlytics.functions.sentiment import LABELS, sentiment_label, sentiment_sc
 from postlytics.functions.text import terms
 from postlytics.sources.scratch import Scratch
 
+# Terms are hashed to this many buckets. That bounds a model, which is sent to every task, without leaving a term out.
+TERM_BUCKETS = 1 << 20
+
 # A term that only one post holds says nothing about others.
 _MIN_POSTS = 2
 _DIGITS = 6
 
 
 def _with_terms(posts: DataFrame) -> DataFrame:
-    """Add the text's ``terms``, and among them the word-list verdict, a head start when examples are few."""
+    """Add the text's hashed ``terms``, and among them the word-list verdict, a head start when examples are few."""
     verdict = F.concat(F.lit("rule:"), sentiment_label(word_balance(F.col("terms"))))
     # A model fails on null terms, and the optimizer may run it ahead of the filter that drops null texts.
     text = F.coalesce("text", F.lit(""))
-    return posts.withColumn("terms", terms(text)).withColumn("terms", F.array_append("terms", verdict))
+    buckets = F.transform(F.array_append("terms", verdict), lambda term: F.pmod(F.xxhash64(term), TERM_BUCKETS))
+    return posts.withColumn("terms", terms(text)).withColumn("terms", buckets.cast("array<string>"))
 
 
 def _examples(labelled: DataFrame, label: Column, classes: int) -> DataFrame:
@@ -37,9 +40,12 @@ def _examples(labelled: DataFrame, label: Column, classes: int) -> DataFrame:
     return _with_terms(rows.union(prior)).drop("text")
 
 
-def _fit(examples: DataFrame, classifier: Estimator, features: int) -> PipelineModel:
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True)
-    return Pipeline(stages=[hasher, classifier]).fit(examples)
+def _fit(examples: DataFrame, classifier: Estimator, min_rows: int) -> PipelineModel:
+    """Only the buckets in use get a weight, which keeps the model of a small sample small and quick to fit."""
+    vectorizer = CountVectorizer(
+        inputCol="terms", outputCol="features", vocabSize=TERM_BUCKETS, minDF=min_rows, binary=True
+    )
+    return Pipeline(stages=[vectorizer, classifier]).fit(examples)
 
 
 def _with_chances(posts: DataFrame, model: PipelineModel) -> DataFrame:
@@ -47,9 +53,7 @@ def _with_chances(posts: DataFrame, model: PipelineModel) -> DataFrame:
     return scored.select(*posts.columns, vector_to_array(F.col("probability")).alias("chances"))
 
 
-def train_sentiment_model(
-    reviewed: DataFrame, penalty: float = 2.0, iterations: int = 25, features: int = 1 << 17
-) -> PipelineModel:
+def train_sentiment_model(reviewed: DataFrame, penalty: float = 2.0, iterations: int = 25) -> PipelineModel:
     """Fit a sparse multinomial logistic regression to the ``text`` and ``reviewed`` label of posts."""
     label = F.array_position(F.lit(list(LABELS)), F.col("reviewed")) - 1
     with Scratch(reviewed.sparkSession) as scratch:
@@ -58,7 +62,7 @@ def train_sentiment_model(
         classifier = LogisticRegression(
             regParam=penalty / examples.count(), elasticNetParam=0.75, standardization=False, maxIter=iterations
         )
-        return _fit(examples, classifier, features)
+        return _fit(examples, classifier, _MIN_POSTS)
 
 
 def predict_sentiment(posts: DataFrame, model: PipelineModel) -> DataFrame:
@@ -84,31 +88,23 @@ def sentiment_accuracy(reviewed: DataFrame, model: PipelineModel) -> DataFrame:
     )
 
 
-def train_risk_model(posts: DataFrame, features: int = 1 << 20) -> PipelineModel:
+def train_risk_model(posts: DataFrame) -> PipelineModel:
     """Learn the source's ``sensitive`` flag from the text of decoded posts that are clearly flagged either way.
 
     Nearly every post is an example, so this uses naive Bayes. It needs only how often each term occurs under
     each flag, so the posts are read once and the model is fitted to those counts.
     """
-    judged = posts.where("text IS NOT NULL AND sensitive IN ('true', 'false')")
+    flagged = posts.where("text IS NOT NULL AND sensitive IN ('true', 'false')")
     counts = (
-        _examples(judged, F.col("sensitive") == "true", 2)
+        _examples(flagged, F.col("sensitive") == "true", 2)
         .select("label", F.explode(F.array_distinct("terms")).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("posts"), F.sum("label").alias("flagged"))
         .where(F.col("posts") >= _MIN_POSTS)
+        .selectExpr("array(term) AS terms", "stack(2, 0D, posts - flagged, 1D, flagged) AS (label, weight)")
     )
     with Scratch(posts.sparkSession) as scratch:
-        counts = scratch.keep(counts.selectExpr("array(term) AS terms", "posts - flagged AS cleared", "flagged"))
-        cleared, flagged = counts.agg(F.sum("cleared"), F.sum("flagged")).first()
-        # Both flags' counts are scaled to one total, so that a term never seen favours neither. Rows without terms
-        # then give each flag its share back.
-        total = min(cleared, flagged)
-        scaled = counts.select("terms", F.col("cleared") * (total / cleared), F.col("flagged") * (total / flagged))
-        shares = posts.sparkSession.range(1).select(F.array(), F.lit(cleared - total), F.lit(flagged - total))
-        weighted = scaled.union(shares).toDF(*counts.columns)
-        examples = weighted.selectExpr("terms", "stack(2, 0D, cleared, 1D, flagged) AS (label, weight)")
-        return _fit(examples, NaiveBayes(smoothing=0.5, weightCol="weight"), features)
+        return _fit(scratch.keep(counts), NaiveBayes(smoothing=0.5, weightCol="weight"), min_rows=1)
 
 
 def predict_risk(posts: DataFrame, model: PipelineModel) -> DataFrame:

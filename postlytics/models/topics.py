@@ -181,10 +181,10 @@ def describe_topics(archive: DataFrame, model: TopicModel, words: int = 10, nami
             (F.zeroifnull(F.max(F.when(is_tag, F.col("count")))) / F.max("count")).alias("top_hashtag_share"),
         )
     )
-    listed = F.element_at(F.lit([" ".join(leading) for leading in model.leading_words(words)]), F.col("topic"))
+    listed = F.lit(["", *map(" ".join, model.leading_words(words))])[F.zeroifnull("topic")]
     return summaries.select(
         "topic",
-        F.array_remove(F.split(F.concat_ws("", listed), " "), "").alias("leading_words"),
+        F.array_remove(F.split(listed, " "), "").alias("leading_words"),
         "post_count",
         "top_hashtag",
         "top_hashtag_share",
