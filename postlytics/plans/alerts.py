@@ -60,7 +60,7 @@ WHERE NOT is_alert AND contains(folded, strip_accents(phrase)) GROUP BY ALL
 
 def alert_trigger_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many alerts the flag and each phrase set off, and how many depend on it alone."""
-    return alerts.trigger_counts(live_posts(spark, sf_dir))
+    return alerts.trigger_counts(live_posts(spark, sf_dir, "user", "text", "sensitive"))
 
 
 ALERT_TRIGGER_COUNTS_SQL = f"""

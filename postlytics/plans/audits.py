@@ -115,7 +115,7 @@ TOPIC_KEY_LOAD_SQL = " UNION ALL ".join(
 
 def late_posts_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many posts each candidate lateness limit of the trend job would put at risk."""
-    return lateness_audit(live_posts(spark, sf_dir), Scratch(spark))
+    return lateness_audit(live_posts(spark, sf_dir, "timestamp"), Scratch(spark))
 
 
 LATE_POSTS_AUDIT_SQL = f"""

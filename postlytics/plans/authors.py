@@ -28,7 +28,7 @@ GROUP BY username
 
 def repeated_text_campaigns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Texts posted more than five times in five minutes; with few authors behind one, it is being pushed."""
-    return authors.repeated_texts(live_posts(spark, sf_dir))
+    return authors.repeated_texts(live_posts(spark, sf_dir, "user", "text", "timestamp"))
 
 
 REPEATED_TEXT_CAMPAIGNS_SQL = f"""

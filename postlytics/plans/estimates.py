@@ -25,7 +25,7 @@ def hashtag_audience_overlap_approx(spark: SparkSession, sf_dir: str) -> DataFra
 
 def likes_quantiles_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Typical and exceptional like counts for every hashtag."""
-    return likes_quantiles(live_posts(spark, sf_dir))
+    return likes_quantiles(live_posts(spark, sf_dir, "hashtag", "likes"))
 
 
 def active_authors_stream_approx(spark: SparkSession, sf_dir: str) -> DataFrame:

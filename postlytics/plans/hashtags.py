@@ -15,7 +15,7 @@ from postlytics.streaming.hashtags import leaderboard_table, new_hashtag_table,
 
 def hashtags_from_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All hashtags written in posts, and how many of their uses the single hashtag field misses."""
-    return hashtags.tags_in_text(live_posts(spark, sf_dir))
+    return hashtags.tags_in_text(live_posts(spark, sf_dir, "text", "hashtag"))
 
 
 HASHTAGS_FROM_TEXT_SQL = rf"""

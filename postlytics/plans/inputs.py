@@ -21,9 +21,9 @@ def stored_topic(spark: SparkSession, sf_dir: str, name: str = "post_messages")
     return open_topic(spark, table_path(sf_dir, name))
 
 
-def live_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All messages of the post topic, decoded."""
-    return decode_posts(read_table(spark, sf_dir, "post_messages"))
+def live_posts(spark: SparkSession, sf_dir: str, *fields: str) -> DataFrame:
+    """All messages of the post topic, with the named JSON ``fields`` decoded, or all of them."""
+    return decode_posts(read_table(spark, sf_dir, "post_messages"), fields)
 
 
 def archived_posts(spark: SparkSession, sf_dir: str) -> DataFrame:

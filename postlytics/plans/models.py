@@ -36,7 +36,7 @@ def sentiment_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sensitive_model_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The risk of each post in the stream's last hour, by a saved model of what the source flagged before."""
     model_dir = Scratch(spark).path("risk")
-    save_risk_model(live_posts(spark, sf_dir), STREAM_SPLIT, model_dir)
+    save_risk_model(live_posts(spark, sf_dir, "text", "sensitive"), STREAM_SPLIT, model_dir)
     start = partial(start_risk_scoring, model=load_model(spark, model_dir), since=STREAM_SPLIT)
     return replay_posts(spark, sf_dir, start, risk_table)
 

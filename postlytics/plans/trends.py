@@ -120,7 +120,7 @@ GROUP BY hashtag, episode
 
 def trend_updates_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The trend job's sequence of 10-second updates: when each window first trended and how it grew."""
-    return trends.replay_updates(live_posts(spark, sf_dir))
+    return trends.replay_updates(live_posts(spark, sf_dir, "hashtag", "likes", "timestamp"))
 
 
 TREND_UPDATES_REPLAY_SQL = f"""
@@ -156,7 +156,7 @@ FROM originals QUALIFY place <= 3
 
 def trend_author_concentration(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which trending windows are pushed by a few accounts rather than by a crowd."""
-    return trends.author_concentration(live_posts(spark, sf_dir))
+    return trends.author_concentration(live_posts(spark, sf_dir, "user", "hashtag", "timestamp"))
 
 
 TREND_AUTHOR_CONCENTRATION_SQL = f"""

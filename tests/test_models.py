@@ -151,7 +151,8 @@ def test_planted_topics_are_found_also_where_no_hashtag_names_them(spark):
     archive = frame(spark, "raw_posts", [*map(written, list(themes) * 80), {"text": ""}, {}])
     model = topics.fit_topics(archive, topics=3)
     described = topics.describe_topics(archive, model, words=4)
-    found = rows(described, "top_hashtag", "sort_array(leading_words)", "is_named")
+    empty_text, *found = rows(described, "top_hashtag", "sort_array(leading_words)", "is_named")
+    assert empty_text == (None, [], False)
     assert found == [(tag, sorted(themes[tag].split()), tag is not None) for tag in (None, "#Cocina", "#Futbol")]
 
     unseen = frame(spark, "raw_posts", map(written, list(themes) * 10))
