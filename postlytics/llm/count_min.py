@@ -8,7 +8,6 @@ the keys that it touched; a shard merges those into its counters and answers wit
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +26,7 @@ _REMEMBERED_KEYS = 1 << 20
 
 _QUESTIONS = "shard int, doc_id array<bigint>, place array<int>, key array<int>, weight array<tinyint>"
 _ANSWERS = "shard int, doc_id array<bigint>, place array<int>, count array<tinyint>"
+_REPEATS = "doc_id bigint, places array<int>, counts array<tinyint>"
 
 
 class Items(NamedTuple):
@@ -50,15 +50,15 @@ def estimate_repeats(docs: DataFrame, items_of: ItemReader, expected_items: int,
         raise ValueError("The ceiling must lie between 2 and 127.")
     shards = max(shuffle_tasks(docs.sparkSession), expected_items // _ITEMS_PER_SHARD + 1)
     width_bits = (_COUNTERS_PER_ITEM * max(expected_items // shards, 1)).bit_length()
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _merge_and_answer(batches, shards, width_bits, ceiling)
+
     # What a task sends where depends on the order of its rows, which must be the same if it is run again.
     ordered = docs.sortWithinPartitions("doc_id")
-    return (
-        map_batches(ordered, lambda batches: _sketch_partition(items_of(batches), shards, ceiling), _QUESTIONS)
-        .repartitionById(shards, "shard")
-        .mapInArrow(partial(_merge_and_answer, shards=shards, width_bits=width_bits, ceiling=ceiling), _ANSWERS)
-        .repartitionById(shards, "shard")
-        .mapInArrow(_list_by_document, "doc_id bigint, places array<int>, counts array<tinyint>")
-    )
+    questions = map_batches(ordered, lambda batches: _sketch_partition(items_of(batches), shards, ceiling), _QUESTIONS)
+    answers = questions.groupBy("shard").applyInArrow(answer, _ANSWERS)
+    return answers.groupBy("shard").applyInArrow(_list_by_document, _REPEATS)
 
 
 def _pack(records: pa.RecordBatch, hashes: np.ndarray, shards: int) -> pa.RecordBatch:
@@ -125,12 +125,10 @@ def _merge_and_answer(
         yield answers(waiting, estimates, 2)
 
 
-def _list_by_document(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = [_unpack(batch) for batch in batches]
-    if parts:
-        records = pa.concat_batches(parts)
-        codes, doc_ids = pd.factorize(records["doc_id"].to_numpy())
-        records = records.take(np.argsort(codes << 32 | records["place"].to_numpy()))
-        offsets = offsets_of(np.bincount(codes))
-        places, counts = as_lists(records["place"], offsets), as_lists(records["count"], offsets)
-        yield pa.record_batch({"doc_id": doc_ids, "places": places, "counts": counts})
+def _list_by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    records = pa.concat_batches([_unpack(batch) for batch in batches])
+    codes, doc_ids = pd.factorize(records["doc_id"].to_numpy())
+    records = records.take(np.argsort((codes << 32) | records["place"].to_numpy()))
+    offsets = offsets_of(np.bincount(codes))
+    places, counts = as_lists(records["place"], offsets), as_lists(records["count"], offsets)
+    yield pa.record_batch({"doc_id": doc_ids, "places": places, "counts": counts})
