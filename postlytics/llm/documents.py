@@ -57,8 +57,3 @@ def texts(docs: DataFrame, *columns: str) -> DataFrame:
 def expected_words(docs: DataFrame) -> int:
     """About how many words all texts have together, judging by their size."""
     return (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
-
-
-def sample_ids(ids: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` of the distinct values of ``doc_id``, the same ones in every run, ready to be broadcast."""
-    return F.broadcast(ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))

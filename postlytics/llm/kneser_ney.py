@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlytics.llm.bounded import most_frequent
 from postlytics.llm.chunks import Chunk, as_lists, map_chunks
 from postlytics.llm.hashing import mix, offsets_of, places_in_groups
 from postlytics.operators.skew import HotKeys, salted_join
@@ -77,7 +78,7 @@ class KneserNeyModel:
         return sums.select("doc_id", "n_words", log_perplexity.alias("log_perplexity"))
 
     def _summary(self, frequent_grams: int) -> _Summary:
-        head = self.table.where("occurrences > 1").orderBy(F.desc("occurrences")).limit(frequent_grams).toArrow()
+        head = most_frequent(self.table.where("occurrences > 1"), "occurrences", frequent_grams).toArrow()
         bits = " | ".join(f"shiftleft(1L, int(shiftright(gram, {shift}) & 63))" for shift in _FILTER_SHIFTS)
         used = self.table.groupBy(F.pmod("gram", _FILTER_WORDS)).agg(F.expr(f"bit_or({bits})")).toArrow()
         filter_words = np.zeros(_FILTER_WORDS, np.int64)

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlytics.llm.documents import sample_ids, texts
+from postlytics.llm.bounded import sample_ids
+from postlytics.llm.documents import texts
 from postlytics.llm.kneser_ney import train_kneser_ney
 from postlytics.operators.skew import salted_join
 from postlytics.sources.scratch import Scratch

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlytics.llm.bounded import sample_ids
 from postlytics.llm.decontamination import flag_contaminated
-from postlytics.llm.documents import sample_ids
 from postlytics.llm.jaccard_join import near_duplicate_groups
 from postlytics.llm.language_model import train_language_model
 from postlytics.llm.line_dedup import remove_common_lines

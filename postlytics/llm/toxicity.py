@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlytics.llm.bounded import sample_ids
 from postlytics.llm.chunks import Chunk, as_lists, flatten, map_chunks
-from postlytics.llm.documents import sample_ids, texts
+from postlytics.llm.documents import texts
 from postlytics.llm.string_kernel import SubsequenceKernel
 from postlytics.llm.toxicity_svm import InsultSvm, fit_svm, read_spellings
 from postlytics.sources.scratch import Scratch
