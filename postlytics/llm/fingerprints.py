@@ -48,17 +48,19 @@ class OnePermutationMinHash:
 
         Unrelated bins agree in their stored bits by chance, so that share of agreement is taken off.
         """
+        estimate = 1 - once(F.array(left, right), self._differing_bins) / self.bins / (1 - 0.5**self.bits)
+        return once(estimate, lambda value: F.when(value < 0, 0.0).otherwise(value))
+
+    def _differing_bins(self, pair: Column) -> Column:
         lowest_bits = sum(1 << shift for shift in range(0, _WORD_BITS, self.bits))
 
-        def differing_bins(word: Column) -> Column:
-            digits = (F.substring(side, word * _WORD_DIGITS + 1, _WORD_DIGITS) for side in (left, right))
+        def in_word(word: Column) -> Column:
+            digits = (F.substring(pair[side], word * _WORD_DIGITS + 1, _WORD_DIGITS) for side in (0, 1))
             first, second = (F.conv(part, 16, 10).cast("bigint") for part in digits)
             shifted = (F.shiftright(first.bitwiseXOR(second), shift) for shift in range(self.bits))
             return F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), shifted).bitwiseAND(lowest_bits))
 
-        differing = F.aggregate(self._word_numbers(), F.lit(0), lambda total, word: total + differing_bins(word))
-        estimate = 1 - differing / self.bins / (1 - 0.5**self.bits)
-        return once(estimate, lambda value: F.when(value < 0, 0.0).otherwise(value))
+        return F.aggregate(self._word_numbers(), F.lit(0), lambda total, word: total + in_word(word))
 
     def _word_numbers(self) -> Column:
         return F.sequence(F.lit(0), F.lit(self.bins * self.bits // _WORD_BITS - 1))
