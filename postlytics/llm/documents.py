@@ -54,6 +54,14 @@ def texts(docs: DataFrame, *columns: str) -> DataFrame:
     return one_row_per_document(docs.select(F.col("doc_id").cast("bigint"), text, *columns))
 
 
+def join_by_id(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Merge-join ``docs`` with what was found about them.
+
+    Findings grow with the corpus, and compress so well that their files understate them, so they are never broadcast.
+    """
+    return docs.join(findings.hint("merge"), "doc_id", how)
+
+
 def expected_words(docs: DataFrame) -> int:
     """About how many words all texts have together, judging by their size."""
     return (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from postlytics.llm.chunks import Chunk, as_lists, chunks, flatten, map_chunks, slices
 from postlytics.llm.count_min import Items, estimate_repeats
-from postlytics.llm.documents import expected_words, texts
+from postlytics.llm.documents import expected_words, join_by_id, texts
 from postlytics.llm.hashing import hash_windows, mix, offsets_of
 from postlytics.llm.signatures import CLASS_LIMITS, least_overlap, prefix_signatures
 from postlytics.operators.graphs import connected_components
@@ -98,7 +98,7 @@ def _shingle_sets(docs: DataFrame, width: int, percent: int, scratch: Scratch) -
             expected_words(docs),
             ceiling=CLASS_LIMITS[-1],
         )
-        counted = docs.join(steps.keep(shared), "doc_id", "left")
+        counted = join_by_id(docs, steps.keep(shared), "left")
         return scratch.keep(map_chunks(counted, partial(_order_tokens, width=width, percent=percent), _SETS))
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from postlytics.llm.chunks import Chunk, as_binaries, as_lists, covered, flatten, map_chunks
 from postlytics.llm.count_min import Items, estimate_repeats
-from postlytics.llm.documents import texts
+from postlytics.llm.documents import join_by_id, texts
 from postlytics.llm.hashing import hash_ranges, hash_windows, mix, offsets_of
 from postlytics.llm.suffix_array import rank_suffixes
 from postlytics.sources.scratch import Scratch
@@ -59,7 +59,7 @@ def remove_repeated_spans(docs: DataFrame, scratch: Scratch, min_bytes: int = 40
         verdicts = scratch.keep(_judge_windows(_compare_neighbours(ranks, phrases), phrases, shape))
 
     edges = map_chunks(
-        docs.join(verdicts.where(F.size("edge_starts") > 0).drop("sure_starts", "sure_ends"), "doc_id"),
+        join_by_id(docs, verdicts.where(F.size("edge_starts") > 0).drop("sure_starts", "sure_ends")),
         partial(_fingerprint_edges, length=min_bytes),
         "high bigint, low bigint, doc_id bigint, start int",
     )
@@ -67,7 +67,7 @@ def remove_repeated_spans(docs: DataFrame, scratch: Scratch, min_bytes: int = 40
     alone = grouped.toDF("high", "low", "count", "doc_id", "start").where("count = 1")
     alone = scratch.keep(alone.groupBy("doc_id").agg(F.collect_list("start").alias("unique_edges")))
     return map_chunks(
-        docs.join(verdicts, "doc_id", "left").join(alone, "doc_id", "left"),
+        join_by_id(docs, join_by_id(verdicts, alone, "left"), "left"),
         partial(_cut_out_repeats, length=min_bytes),
         "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary",
     )

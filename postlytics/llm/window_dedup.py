@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from postlytics.llm.chunks import Chunk, as_binaries, chunks, covered, map_chunks
 from postlytics.llm.count_min import Items, estimate_repeats
-from postlytics.llm.documents import expected_words, texts
+from postlytics.llm.documents import expected_words, join_by_id, texts
 from postlytics.llm.hashing import hash_windows, offsets_of
 from postlytics.sources.scratch import Scratch
 
@@ -35,7 +35,7 @@ def remove_repeated_windows(docs: DataFrame, scratch: Scratch, window_words: int
     suspects = scratch.keep(suspects.select("doc_id", "places"))
 
     fingerprints = map_chunks(
-        docs.join(suspects, "doc_id"),
+        join_by_id(docs, suspects),
         partial(_fingerprints, width=window_words),
         "high bigint, low bigint, doc_id bigint, place int",
     )
@@ -43,7 +43,7 @@ def remove_repeated_windows(docs: DataFrame, scratch: Scratch, window_words: int
     firsts = scratch.keep(firsts.groupBy("first.doc_id").agg(F.collect_list("first.place").alias("firsts")))
 
     cut = map_chunks(
-        docs.join(suspects, "doc_id", "left").join(firsts, "doc_id", "left"),
+        join_by_id(docs, join_by_id(suspects, firsts, "left"), "left"),
         partial(_cut, width=window_words),
         "doc_id bigint, n_words bigint, n_removed bigint, text binary",
     )
