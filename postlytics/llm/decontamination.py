@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlytics.llm.documents import once, texts
+from postlytics.llm.documents import join_by_id, once, texts
 from postlytics.operators.skew import salted_join
 from postlytics.sources.scratch import Scratch
 
@@ -64,8 +64,8 @@ def find_overlaps(
 
         aligned = salted_join(hits, item_seeds, ["seed"]).selectExpr("doc_id", "item", "start - item_start AS offset")
         alignments = salted_join(steps.keep(aligned.distinct()), items, ["item"])
-        suspects = corpus.join(hits, "doc_id", "left_semi").select("doc_id", _word_hashes("text").alias("doc_words"))
-        return scratch.keep(_verified(alignments.join(suspects, "doc_id"), rule))
+        suspects = join_by_id(corpus, hits, "left_semi").select("doc_id", _word_hashes("text").alias("doc_words"))
+        return scratch.keep(_verified(join_by_id(suspects, alignments), rule))
 
 
 def flag_contaminated(
