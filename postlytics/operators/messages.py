@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,12 @@ _WIRE_FORMAT = {
 }
 
 
-def with_payload(messages: DataFrame, payload_type: str, value: Column | str = "msg_value") -> DataFrame:
+def with_payload(
+    messages: DataFrame,
+    payload_type: str,
+    value: Column | str = "msg_value",
+    revise: Callable[[Column], Column] = lambda payload: payload,
+) -> DataFrame:
     """Add ``payload``: the ``value`` read as ``payload_type``, or null unless it is exactly one JSON object.
 
     ``from_json`` alone is too lenient. It ignores whatever follows the first object, so the value is wrapped in an
@@ -35,27 +42,31 @@ def with_payload(messages: DataFrame, payload_type: str, value: Column | str = "
     is_beyond_doubt = F.expr("_json.error IS NULL AND NOT contains(msg_value, ']')")
     passes_check = parse("", "", "") == F.expr("named_struct('ended', true, 'error', string(NULL))")
     is_one_object = F.expr("_json.ended AND array_size(_json.items) = 1") & (is_beyond_doubt | passes_check)
-    payload = F.when(is_one_object, F.expr("_json.items[0]"))
+    payload = F.when(is_one_object, revise(F.expr("_json.items[0]")))
     # The one-row explode keeps the optimizer from copying the parse into every filter that mentions a field.
     return parsed.select(*messages.columns, F.explode(F.array(payload)).alias("payload"))
 
 
-def _with_fractions_quoted(names: Collection[str]) -> Column:
-    """``msg_value`` with quotes around the fractions in the named fields, or the parser would make ``1.50`` ``1.5``.
+def _with_fractions_as_written(payload_type: str, names: Collection[str], payload: Column) -> Column:
+    """The parser makes ``1.5`` of an unquoted ``1.50``. Where a text field looks like that, it is quoted and reread.
 
     A name between two unescaped quotes cannot be part of a string, so no text is ever changed.
     """
+    # Digits and the minus sign sort before the colon.
+    may_be_fraction = ((payload[name] < ":") & payload[name].contains(".") for name in names)
     field = rf'("(?<!\\")(?:{"|".join(names)})"\s*:\s*)'
-    fraction = r"(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)"
-    return F.regexp_replace("msg_value", field + fraction, '$1"$2"')
+    fraction = r"(-?\d++[.eE][\d.eE+-]++)"
+    reread = F.from_json(F.regexp_replace("msg_value", field + fraction, '$1"$2"'), payload_type, _STRICT_JSON)
+    return F.when(reduce(or_, may_be_fraction, F.lit(False)), reread).otherwise(payload)
 
 
 def _with_fields(messages: DataFrame, declared: str, only: Collection[str] | None) -> DataFrame:
     """The ``declared`` fields as columns. Those that ``only`` leaves out are skipped by the parser, and are null."""
     types = dict(field.split() for field in declared.split(","))
     wanted = {name: types[name] for name in only or types}
-    value = _with_fractions_quoted([name for name, kind in wanted.items() if kind == "string"])
-    parsed = with_payload(messages, f"struct<{', '.join(map(' '.join, wanted.items()))}>", value)
+    payload_type = f"struct<{', '.join(map(' '.join, wanted.items()))}>"
+    texts = [name for name, kind in wanted.items() if kind == "string"]
+    parsed = with_payload(messages, payload_type, revise=partial(_with_fractions_as_written, payload_type, texts))
     fields = [f"payload.{name}" if name in wanted else f"CAST(NULL AS {kind}) {name}" for name, kind in types.items()]
     return parsed.selectExpr("* EXCEPT (payload)", *fields, "payload IS NOT NULL AS readable")
 

@@ -29,8 +29,9 @@ def steps(plan, name):
 def test_the_core_rules_parse_each_message_once_and_stay_in_the_jvm(spark, stored_dir, explain, operator, shuffles):
     plan = explain(operator(live_posts(spark, stored_dir)))
     assert (plan.count("from_json(StructField(items"), steps(plan, "Exchange")) == (1, shuffles)
-    # The only other parse checks the syntax of doubtful values.
-    assert plan.count("from_json") == 2 and re.search(r"NOT Contains\(msg_value#\d+, ]\)\) OR \(from_json", plan)
+    # The only other parses stand behind a condition: that of doubtful syntax, and that of an unquoted fraction.
+    guarded = re.findall(r"NOT Contains\(msg_value#\d+, ]\)\) OR \(from_json|, \.\)\)\) THEN from_json", plan)
+    assert plan.count("from_json") == 1 + len(guarded)
     assert "Python" not in plan
 
 
