@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlytics.llm.documents import WHITE_SPACE, lower_ascii, once, texts
+from postlytics.llm.documents import WHITE_SPACE, join_by_id, lower_ascii, once, texts
 from postlytics.llm.line_index import LINE_KEY, LineIndex
 from postlytics.operators.skew import salted_join
 from postlytics.sources.scratch import Scratch
@@ -49,7 +49,7 @@ def drop_lines(docs: DataFrame, lines: DataFrame, unwanted: DataFrame, scratch:
     """``docs`` without the lines whose hashes are ``unwanted``. ``lines`` are their stored :func:`hash_lines`."""
     dropped = salted_join(lines, unwanted.hint("merge"), LINE_KEY, "left_semi")
     dropped = scratch.keep(dropped.groupBy("doc_id").agg(F.collect_list("line_no").alias("dropped")))
-    split = docs.join(dropped, "doc_id", "left").select(
+    split = join_by_id(docs, dropped, "left").select(
         "doc_id", F.split("text", "\n").alias("lines"), F.coalesce("dropped", F.array()).alias("dropped")
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
