@@ -20,6 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlytics.llm.bounded import most_frequent
 from postlytics.llm.chunks import Chunk, as_lists, chunks, map_chunks
 from postlytics.llm.documents import texts
 from postlytics.llm.hashing import mix, offsets_of, places_in_groups
@@ -106,7 +107,9 @@ def train_language_model(
     docs = texts(docs)
     counted = map_chunks(docs, _count_chunk, "word bigint, slot bigint, count bigint")
     vocabulary = scratch.keep(counted.groupBy("word", "slot").agg(F.sum("count").alias("count")))
-    head = vocabulary.orderBy(F.desc("count"), "word").limit(frequent_words).toArrow()
+    with_own_slots = vocabulary.orderBy(F.desc("count"), "word").limit(_OWN_SLOTS)
+    head = most_frequent(vocabulary, "count", frequent_words).union(with_own_slots).distinct().toArrow()
+    head = head.sort_by([("count", "descending"), ("word", "ascending")])
     frequent = FrequentWords(head["word"].to_numpy().view(np.uint64), head["count"].to_numpy())
 
     by_slot = vocabulary.groupBy("slot").agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).collect()
