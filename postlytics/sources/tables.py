@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -124,19 +125,20 @@ class AppendTable(ParquetTable):
         if not self.folder.exists():
             return
         self._remove_replaced()
-        key = self._partitioning.key
-        files = self._current(F.lit(True)).select(key, "batch", "_metadata.file_name", "_metadata.file_size")
+        key, writes = self._partitioning.key, self.folder.values("batch")
+        stored = self._current(F.col("batch").isin(writes))
+        files = stored.select(key, "batch", "_metadata.file_name", "_metadata.file_size")
         sizes = files.distinct().groupBy(key).agg(F.sum("file_size"), F.expr("every(batch LIKE 'merged%') AS is_done"))
         wanted_files = {name: -(-size // target_bytes) for name, size, _ in sizes.where("NOT is_done").collect()}
         if not wanted_files:
             return
-        counts = self.spark.createDataFrame(wanted_files.items(), f"{key} string, _files bigint")
-        rows = self._current(F.col(key).isin(*wanted_files)).join(F.broadcast(counts), key)
+        counts = self.spark.createDataFrame(pa.table({key: list(wanted_files), "_files": list(wanted_files.values())}))
+        rows = stored.where(F.col(key).isin(*wanted_files)).join(F.broadcast(counts), key)
         dealt = rows.repartition(sum(wanted_files.values()), key, F.pmod(F.xxhash64(*self.schema.names), "_files"))
         with staging(self.folder) as staged:
             dealt.select(*self.schema.names, key).write.partitionBy(key).parquet(staged.path)
             merged = f"merged{time.time_ns()}"
-            (staged / "_replaces").write_bytes("\n".join(self.folder.values("batch")).encode())
+            (staged / "_replaces").write_bytes("\n".join(writes).encode())
             with staging(self.folder) as note:
                 self._install(note.create(), self.folder / f"_tidying={merged}")
             self._install(staged, self._batch(merged))
