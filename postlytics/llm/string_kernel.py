@@ -19,7 +19,7 @@ from postlytics.llm.hashing import offsets_of, places_in_groups
 
 _FEATURE_BITS = 22
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_WORDS_PER_STEP = 1024
+_WORDS_PER_STEP = 128
 
 
 class Words(NamedTuple):
@@ -63,7 +63,9 @@ class SubsequenceKernel:
         owners, features, values = self._entries(landmarks)
         order = np.argsort(features)
         owners, values, width = owners[order], values[order], len(landmarks.sizes)
-        bounds = offsets_of(np.bincount(features, minlength=1 << _FEATURE_BITS)).astype(np.int32)
+        bounds = np.zeros((1 << _FEATURE_BITS) + 1, np.int32)
+        np.add.at(bounds, features + 1, 1)
+        np.cumsum(bounds, out=bounds)
 
         result = np.empty((len(words.sizes), width), np.float32)
         for start in range(0, len(result), _WORDS_PER_STEP):

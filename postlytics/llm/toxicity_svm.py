@@ -20,6 +20,7 @@ from postlytics.llm.string_kernel import SubsequenceKernel, Words
 _ALTERNATIONS = 3
 _NEW_CLEAN_WORDS = 4000
 _MAX_NEWTON_STEPS = 30
+_ROWS_PER_STEP = 2048
 _BLANK = ord(" ")
 
 
@@ -99,11 +100,9 @@ def fit_svm(
         harmless = np.flatnonzero(is_example)
 
         chosen = words.take(pd.unique(np.append(insults[: landmarks // 2], hardest))[:landmarks])
-        whitening = _inverse_root(kernel.matrix(chosen, chosen))
-        features = kernel.matrix(words.take(np.append(insults, harmless)), chosen) @ whitening
         signs = np.repeat([1.0, -1.0], [len(insults), len(harmless)])
-        *weights, bias = _fit_linear(features, signs, cost * np.sqrt(np.append(blamed[insults], clean_uses[harmless])))
-        svm = InsultSvm(kernel, kernel.combine(chosen, whitening @ weights), bias)
+        costs = cost * np.sqrt(np.append(blamed[insults], clean_uses[harmless]))
+        svm = _fit_words(words.take(np.append(insults, harmless)), signs, costs, kernel, chosen)
         margins = svm.margins(words)
     return svm
 
@@ -119,6 +118,15 @@ def _first_guess(words: Words, uses: np.ndarray, expected_uses: np.ndarray, kern
     return log_ratio(uses, expected_uses) + kernel.project(words, by_feature) / total_weights
 
 
+def _fit_words(
+    examples: Words, signs: np.ndarray, costs: np.ndarray, kernel: SubsequenceKernel, landmarks: Words
+) -> InsultSvm:
+    """In the landmarks' whitened coordinates, the kernel machine is a linear one."""
+    whitening = _inverse_root(kernel.matrix(landmarks, landmarks))
+    *weights, bias = _fit_linear(kernel.matrix(examples, landmarks) @ whitening, signs, costs)
+    return InsultSvm(kernel, kernel.combine(landmarks, whitening @ weights), bias)
+
+
 def _inverse_root(gram: np.ndarray) -> np.ndarray:
     values, vectors = np.linalg.eigh(gram.astype(float))
     is_sound = values > 1e-4 * values[-1]
@@ -127,13 +135,16 @@ def _inverse_root(gram: np.ndarray) -> np.ndarray:
 
 def _fit_linear(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """The weights and, last, the bias that minimise the squared hinge loss, by Newton steps (Chapelle, 2007)."""
-    rows = np.column_stack([features, np.ones(len(features), np.float32)])
-    is_support = np.ones(len(rows), bool)
+    is_support, size = np.ones(len(features), bool), features.shape[1] + 1
     for _ in range(_MAX_NEWTON_STEPS):
-        scaled = rows[is_support] * np.sqrt(costs[is_support], dtype=np.float32)[:, None]
-        targets = (signs * np.sqrt(costs))[is_support].astype(np.float32)
-        weights = np.linalg.solve(scaled.T @ scaled + np.eye(rows.shape[1]), scaled.T @ targets)
-        is_support, was_support = signs * (rows @ weights.astype(np.float32)) < 1, is_support
+        curvature, pull = np.eye(size), np.zeros(size)
+        for part in np.array_split(np.flatnonzero(is_support), len(features) // _ROWS_PER_STEP + 1):
+            roots = np.sqrt(costs[part], dtype=np.float32)
+            scaled = np.column_stack([features[part] * roots[:, None], roots])
+            curvature += scaled.T @ scaled
+            pull += scaled.T @ (signs[part] * roots)
+        weights = np.linalg.solve(curvature, pull)
+        is_support, was_support = signs * (features @ weights[:-1].astype(np.float32) + weights[-1]) < 1, is_support
         if (is_support == was_support).all():
             break
     return weights
