@@ -30,8 +30,8 @@ class HotKeys:
     A shard is a quarter of a shuffle partition's even share of ``rows``, and at least ``rowsPerShard`` rows. So
     whatever the data, there are at most four hot keys per partition, which is what gets collected and broadcast.
 
-    Finding them takes one pass over ``rows``. Where counts are at hand already, pass those instead, with the
-    aggregate that reads them as ``size``.
+    Finding them takes a count of ``rows`` and a pass over their keys. Where counts are at hand already, pass those
+    instead, with the aggregate that reads them as ``size``.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], size: Column | None = None):
@@ -40,13 +40,15 @@ class HotKeys:
 
         # Hashed as text, so that both sides of a join agree even if their integers differ in width.
         self._key_hash = F.xxhash64(*[F.col(name).cast("string") for name in keys])
-        counts = rows.groupBy(self._key_hash).agg(F.count("*") if size is None else size).toDF(_KEY_HASH, "size")
-        even_share = counts.select(F.sum("size") / (_SHARDS_PER_TASK * shuffle_tasks(spark))).scalar()
-        shards = F.ceil(F.col("size") / F.greatest(even_share, F.lit(least_rows)))
-        hot = counts.select(_KEY_HASH, shards.alias(_SHARD)).where(F.col(_SHARD) > 1).toArrow()
-
-        self._hot = spark.createDataFrame(hot) if hot.num_rows else None
-        self.join_keys = [*keys, _SHARD] if hot.num_rows else list(keys)
+        self._hot, self.join_keys = None, list(keys)
+        size = F.count("*") if size is None else size
+        total = rows.agg(size).first()[0] or 0
+        shard_rows = max(total / (_SHARDS_PER_TASK * shuffle_tasks(spark)), least_rows)
+        # No key can fill more than a shard unless all of them together do.
+        if total > shard_rows:
+            shards = rows.groupBy(self._key_hash).agg(F.ceil(size / shard_rows)).toDF(_KEY_HASH, _SHARD)
+            if hot := shards.where(F.col(_SHARD) > 1).toArrow():
+                self._hot, self.join_keys = spark.createDataFrame(hot), [*keys, _SHARD]
 
     def _with_shard(self, rows: DataFrame, shard_among: Callable[[Column], Column]) -> DataFrame:
         if self._hot is None:
