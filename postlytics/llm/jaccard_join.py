@@ -182,22 +182,25 @@ def _verify_in_blocks(meetings: DataFrame, members: DataFrame, sets: DataFrame,
 
 
 def _join_groups(table: pa.Table, percent: int) -> pa.Table:
-    """Verify each left set against all right ones at once. ``node`` names a group that a set is known to be in."""
+    """Verify each left set against all right ones at once. ``node`` names a group that a set is known to be in.
+
+    Each group is linked straight to the smallest that it reaches, which leaves no chains to be flattened later.
+    """
     tokens, listed = flatten(table["tokens"].combine_chunks())
     is_left, sizes, nodes = table["is_left"].to_numpy(), table["size"].to_numpy(), table["node"].to_numpy().copy()
     (codes, distinct), offsets = pd.factorize(tokens), offsets_of(listed)
     rights = np.flatnonzero(~is_left)
     right_codes, right_offsets = codes[np.repeat(~is_left, listed)], offsets_of(listed[rights])[:-1]
 
-    is_held, links = np.zeros(len(distinct), bool), []
+    is_held = np.zeros(len(distinct), bool)
     for left in np.flatnonzero(is_left):
-        if (nodes[rights] == nodes[left]).all():
+        if (nodes[rights] == (own := nodes[left])).all():
             continue
         own_codes = codes[offsets[left] : offsets[left + 1]]
         is_held[own_codes] = True
         overlaps = np.add.reduceat(is_held[right_codes], right_offsets, dtype=np.int64)
         is_held[own_codes] = False
-        reached = np.unique(nodes[rights[(100 + percent) * overlaps >= percent * (sizes[left] + sizes[rights])]])
-        links += [(nodes[left], other) for other in reached if other != nodes[left]]
-        nodes[np.isin(nodes, reached)] = nodes[left]
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["one", "other"])
+        reached = np.append(nodes[rights[(100 + percent) * overlaps >= percent * (sizes[left] + sizes[rights])]], own)
+        nodes[np.isin(nodes, reached)] = reached.min()
+    links = np.unique(np.stack([table["node"].to_numpy(), nodes]), axis=1)
+    return pa.table(list(links[:, links[0] != links[1]]), ["one", "other"])
