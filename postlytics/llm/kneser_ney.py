@@ -113,10 +113,11 @@ def train_kneser_ney(docs: DataFrame, scratch: Scratch, order: int = 3) -> Knese
                 "(count - discount) / total + backoff * lower AS chance",
                 "log10(chance / (backoff * lower)) AS gain",
             )
-            orders.append(steps.keep(interpolated))
+            orders.append(steps.keep(interpolated) if n < order else interpolated)
 
         as_context = contexts.selectExpr("context AS gram", "log10(backoff) AS cost")
-        weighted = reduce(DataFrame.union, orders).join(as_context, "gram", "left")
+        shorter = reduce(DataFrame.union, orders[:-1]).join(as_context, "gram", "left")
+        weighted = shorter.unionByName(orders[-1], allowMissingColumns=True)
         table = scratch.keep(weighted.selectExpr("gram", "occurrences", "gain + coalesce(cost, 0) AS weight"))
     return KneserNeyModel(table, order, math.log10(root_backoff * uniform))
 
