@@ -57,10 +57,10 @@ def learn_tag_rules(archive: DataFrame, scratch: Scratch, min_gain: float = 0.02
     return scratch.keep(rules.withColumn("strength", (F.col("strength") * _SCALE).cast("bigint")))
 
 
-def suggest_tags(posts: DataFrame, rules: DataFrame, count: int = 3) -> DataFrame:
+def suggest_tags(posts: DataFrame, rules: DataFrame, scratch: Scratch, count: int = 3) -> DataFrame:
     """The ``count`` tags with the greatest summed strength for each post that has a text."""
     votes = (
-        salted_join(posts.select("post_id", _each_word()), rules, ["word"])
+        salted_join(scratch.keep(posts.select("post_id", _each_word())), rules, ["word"])
         .groupBy("post_id", "hashtag")
         .agg(F.sum("strength").alias("strength"))
     )

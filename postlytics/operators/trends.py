@@ -148,20 +148,27 @@ def top_posts(posts: DataFrame, rule: TrendRule = DEFAULT_RULE, count: int = 3)
     """The ``count`` most liked posts with different texts behind each trending window.
 
     A window's best texts are among the best of its panes, so posts are thinned out per pane before they
-    are copied into overlapping windows.
+    are copied into overlapping windows. Every post also counts under the null text, whose row carries the
+    pane's size along, so that the posts are read once.
     """
-    order = [F.desc_nulls_last("likes"), "event_time", "message_id"]
-
-    def best_texts(rows: DataFrame, keys: list[str]) -> DataFrame:
-        return top_per_group(top_per_group(rows, [*keys, "text"], order, 1), keys, order, count)
-
-    pane = period_no("event_time", rule.pane_seconds)
-    with_text = _countable(posts).where("text IS NOT NULL").withColumn("pane", pane)
-    first_pane, end_pane = (period_no(bound, rule.pane_seconds) for bound in ("window_start", "window_end"))
-    trending = _trending(posts, rule).select(*WINDOW_KEY, F.explode(F.sequence(first_pane, end_pane - 1)).alias("pane"))
-    # Only a few candidates per window are left, so both ranking steps can share one shuffle.
-    candidates = best_texts(with_text, ["hashtag", "pane"]).join(trending, ["hashtag", "pane"]).repartition(*WINDOW_KEY)
-    return best_texts(candidates, WINDOW_KEY).select(*WINDOW_KEY, "place", "message_id", "username", "text", "likes")
+    pane = F.timestamp_seconds(period_no("event_time", rule.pane_seconds) * rule.pane_seconds)
+    most_liked_first = F.isnull("likes"), -F.col("likes").cast("bigint")
+    post = F.struct(*most_liked_first, "event_time", "message_id", "username", "likes")
+    texts = (
+        _countable(posts)
+        .withColumn("text", F.explode(F.array_distinct(F.array(F.lit(None), "text"))))
+        .groupBy("hashtag", pane.alias("pane"), "text")
+        .agg(F.count_if(F.isnull("text")).alias("pane_posts"), F.min(post).alias("best"))
+    )
+    leaders = top_per_group(texts, ["hashtag", "pane"], [F.isnotnull("text"), "best"], count + 1)
+    # Only a few rows per window are left, so all further steps can share one shuffle.
+    candidates = (
+        leaders.withColumn("window_start", rule.windows("pane").start)
+        .withColumn("post_count", F.sum("pane_posts").over(Window.partitionBy(*WINDOW_KEY)))
+        .where((F.col("post_count") > rule.threshold) & F.isnotnull("text"))
+    )
+    ranked = top_per_group(top_per_group(candidates, [*WINDOW_KEY, "text"], ["best"], 1), WINDOW_KEY, ["best"], count)
+    return ranked.select(*WINDOW_KEY, "place", "best.message_id", "best.username", "text", "best.likes")
 
 
 def author_concentration(posts: DataFrame, rule: TrendRule = DEFAULT_RULE) -> DataFrame:

@@ -56,7 +56,8 @@ def hashtag_volume_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
 def hashtag_suggestions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Three likely tags for each post of the last week, from its words alone."""
     earlier, later = _split(archived_posts(spark, sf_dir), "posted_at", ARCHIVE_SPLIT)
-    return suggestions.suggest_tags(later, suggestions.learn_tag_rules(earlier, Scratch(spark)))
+    scratch = Scratch(spark)
+    return suggestions.suggest_tags(later, suggestions.learn_tag_rules(earlier, scratch), scratch)
 
 
 def post_topics(spark: SparkSession, sf_dir: str) -> DataFrame:

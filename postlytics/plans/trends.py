@@ -138,7 +138,7 @@ WHERE post_count > 5
 
 def trend_top_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The three most liked different posts behind every trending window."""
-    return trends.top_posts(live_posts(spark, sf_dir))
+    return trends.top_posts(live_posts(spark, sf_dir, "user", "text", "hashtag", "likes", "timestamp"))
 
 
 TREND_TOP_POSTS_SQL = f"""

@@ -40,6 +40,16 @@ def test_a_report_parses_only_its_own_fields(spark, stored_dir, explain):
     assert "StructField(sentiment," in plan and "StructField(text," not in plan
 
 
+def test_top_posts_are_read_once_and_thinned_out_before_a_pane_meets_in_one_task(spark, stored_dir, explain):
+    plan = explain(QUERIES["trend_top_posts"](spark, stored_dir))
+    assert (plan.count("from_json(StructField(items"), steps(plan, "Scan"), steps(plan, "Exchange")) == (1, 1, 3)
+    assert "partial_min" in plan and "row_number(), 4, Partial" in plan
+
+
+def test_suggestions_split_the_training_posts_and_the_new_ones_into_words_once(spark, awkward_dir, explain):
+    assert "regexp_extract_all" not in explain(QUERIES["hashtag_suggestions"](spark, awkward_dir))
+
+
 @pytest.mark.parametrize("name", ["hashtag_clusters", "alerts_custom_watchlists"])
 def test_no_step_of_a_search_runs_python(spark, awkward_dir, explain, monkeypatch, name):
     plans, keep = [], Scratch.keep
