@@ -13,18 +13,23 @@ from postlytics.operators.messages import alert_message, sentiment_message, tren
 from postlytics.operators.sentiment import label_posts
 from postlytics.operators.trends import DEFAULT_RULE, TrendRule, trending_windows
 from postlytics.schemas import ALERTS_TOPIC, SENTIMENT_TOPIC, TRENDS_TOPIC
+from postlytics.sources.scratch import Scratch
 
 
 def derived_messages(
     posts: DataFrame,
+    scratch: Scratch,
     rule: TrendRule = DEFAULT_RULE,
     lexicon: Lexicon = DEFAULT_LEXICON,
     phrases: Sequence[str] = SENSITIVE_PHRASES,
 ) -> DataFrame:
     """``topic``, ``msg_key`` and ``msg_value`` of every label, every alert and each trend's final counts.
 
-    Every alert is also a labelled post, so one pass yields the messages of both.
+    Every alert is also a labelled post, so one pass yields the messages of both. The posts are stored first, so
+    that the trends read three of their columns instead of parsing every message again.
     """
+    fields = "username", "text", "hashtag", "likes", "event_time", "raw_timestamp", "sensitive"
+    posts = scratch.keep(posts.select(*fields))
 
     def addressed(topic: str, message: list[Column]) -> Column:
         return F.struct(F.lit(topic).alias("topic"), *message)

@@ -49,7 +49,7 @@ POSTS_ENCODE_SQL = f"SELECT post_id, username AS msg_key, {_ARCHIVED_JSON} AS ms
 
 def derived_messages_encode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The messages that the trend, sentiment and alert topics get for the posts, with final trend counts."""
-    return derived_messages(live_posts(spark, sf_dir))
+    return derived_messages(live_posts(spark, sf_dir), Scratch(spark))
 
 
 _TREND_JSON = _json_sql(

@@ -46,8 +46,11 @@ def test_top_posts_are_read_once_and_thinned_out_before_a_pane_meets_in_one_task
     assert "partial_min" in plan and "row_number(), 4, Partial" in plan
 
 
-def test_suggestions_split_the_training_posts_and_the_new_ones_into_words_once(spark, awkward_dir, explain):
-    assert "regexp_extract_all" not in explain(QUERIES["hashtag_suggestions"](spark, awkward_dir))
+@pytest.mark.parametrize(
+    ("name", "costly"), [("hashtag_suggestions", "regexp_extract_all"), ("derived_messages_encode", "from_json")]
+)
+def test_posts_that_are_read_twice_are_parsed_beforehand(spark, awkward_dir, explain, name, costly):
+    assert costly not in explain(QUERIES[name](spark, awkward_dir))
 
 
 @pytest.mark.parametrize("name", ["hashtag_clusters", "alerts_custom_watchlists"])
