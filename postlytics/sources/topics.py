@@ -149,6 +149,8 @@ class KafkaTopic:
     Settings under ``spark.postlytics.kafka.``, such as ``security.protocol``, are passed on to Kafka's clients.
     Spark's Kafka writer has no transactions, so a repeated batch is sent twice. Both copies of a record carry the
     same ``record-id`` header, and a bounded read keeps only the first.
+
+    Reads are cut into offset ranges, so a topic with few partitions, or with one hot key, still uses all cores.
     """
 
     connector = "kafka"
@@ -159,12 +161,14 @@ class KafkaTopic:
         self._name = name
         properties = {**settings_under(spark, KAFKA_SETTINGS), "bootstrap.servers": servers}
         self._options = {f"kafka.{key}": value for key, value in properties.items()}
+        ranges = {"minPartitions": expected_cores(spark), "maxRecordsPerPartition": _BATCH_MESSAGES_PER_CORE}
+        self._read_options = {**self._options, **ranges}
 
     def read(self, since: datetime | None = None) -> DataFrame:
         return _arrived_since(self.read_from(since), since)
 
     def read_from(self, moment: datetime | None) -> DataFrame:
-        reader = self.spark.read.format(self.connector).options(**self._options)
+        reader = self.spark.read.format(self.connector).options(**self._read_options)
         if moment is None:
             reader = reader.option("startingOffsets", "earliest")
         else:
@@ -180,7 +184,7 @@ class KafkaTopic:
     def stream(self, start: StartPosition, checkpoint: Folder, batch_limit: int | None) -> DataFrame:
         """``batch_limit`` counts messages; without one, a backlog is cut into batches that suit the cluster."""
         limit = batch_limit or _BATCH_MESSAGES_PER_CORE * expected_cores(self.spark)
-        reader = self.spark.readStream.format(self.connector).options(maxOffsetsPerTrigger=limit, **self._options)
+        reader = self.spark.readStream.format(self.connector).options(maxOffsetsPerTrigger=limit, **self._read_options)
         return self._envelope(reader.load(subscribe=self._name, startingOffsets=start))
 
     def publish(self, messages: DataFrame, write_id: str) -> None:

@@ -100,6 +100,8 @@ def test_a_kafka_topic_is_read_from_earliest_to_latest_with_the_configured_prope
         "startingoffsets": "earliest",
         "endingoffsets": "latest",
         "includeheaders": "true",
+        "minpartitions": str(kafka.spark.sparkContext.defaultParallelism),
+        "maxrecordsperpartition": "1000000",
     }
 
 
@@ -115,6 +117,7 @@ def test_a_new_kafka_stream_starts_at_the_latest_offsets(kafka, tmp_path):
     supervise([query])
     options = json.loads(seen[0].msg_value)
     assert (options["startingoffsets"], options["maxoffsetspertrigger"]) == ("latest", "500")
+    assert int(options["minpartitions"]) == kafka.spark.sparkContext.defaultParallelism
 
 
 def test_a_stream_publishes_to_kafka_as_key_and_value_under_a_lasting_record_id(spark, kafka, tmp_path):
