@@ -6,6 +6,7 @@ see half of one. Each table expects one writer at a time.
 
 from __future__ import annotations
 
+import itertools
 import time
 import uuid
 from collections.abc import Callable, Collection, Sequence
@@ -132,9 +133,12 @@ class AppendTable(ParquetTable):
         wanted_files = {name: -(-size // target_bytes) for name, size, _ in sizes.where("NOT is_done").collect()}
         if not wanted_files:
             return
-        counts = self.spark.createDataFrame(pa.table({key: list(wanted_files), "_files": list(wanted_files.values())}))
-        rows = stored.where(F.col(key).isin(*wanted_files)).join(F.broadcast(counts), key)
-        dealt = rows.repartition(sum(wanted_files.values()), key, F.pmod(F.xxhash64(*self.schema.names), "_files"))
+        *firsts, tasks = itertools.accumulate(wanted_files.values(), initial=0)
+        numbers = pa.table({key: list(wanted_files), "_first": firsts, "_files": list(wanted_files.values())})
+        rows = stored.where(F.col(key).isin(*wanted_files)).join(F.broadcast(self.spark.createDataFrame(numbers)), key)
+        # Every file has a task of its own. Hashing would pile several on one task, and merge them beyond the target.
+        file_no = F.col("_first") + F.pmod(F.xxhash64(*self.schema.names), "_files")
+        dealt = rows.repartitionById(tasks, file_no.cast("int"))
         with staging(self.folder) as staged:
             dealt.select(*self.schema.names, key).write.partitionBy(key).parquet(staged.path)
             merged = f"merged{time.time_ns()}"

@@ -103,6 +103,17 @@ def test_compacting_merges_only_the_partitions_with_new_rows(spark, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path)), "id", "note") == [(d, str(n)) for d in (0, 1) for n in range(3 + d)]
 
 
+def test_compacting_gives_every_file_its_own_task_and_about_the_target_size(spark, tmp_path):
+    table, target = AppendTable(spark, tmp_path, SCHEMA, BY_DAY), 100_000
+    records = spark.range(30_000).selectExpr("id", f"timestamp_seconds(id % 3 * {DAY}) time", "sha(string(id)) note")
+    table.append(records, "w-0")
+    table.compact(target)
+    files = list(tmp_path.rglob("*.parquet"))
+    assert all(0.7 * target < file.stat().st_size < 1.2 * target for file in files)
+    assert len({file.name.split("-")[1] for file in files}) == len(files) > 10
+    assert rows(table.read()) == rows(records)
+
+
 def test_an_interrupted_compaction_doubles_nothing_and_the_next_run_finishes_it(spark, monkeypatch, tmp_path):
     table, delete = AppendTable(spark, tmp_path, SCHEMA, BY_DAY), OwnedFolder.delete
 
