@@ -3,6 +3,7 @@
 import itertools
 import math
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from postlytics.llm.kneser_ney import train_kneser_ney
 from postlytics.llm.language_model import train_language_model
 from postlytics.llm.maxent import SLOTS, SlotModel, Tokens
 from postlytics.llm.mixing import MixTarget, fit_rates, plan_mixture
+from postlytics.llm.packing import Abbreviated, Packing, Runs, SortedHashes
 from postlytics.llm.quality import QualityRule, judge_quality
 from postlytics.llm.string_kernel import SubsequenceKernel, Words
 from postlytics.llm.toxicity import train_toxicity
@@ -131,6 +133,44 @@ def test_perplexities_are_the_same_in_many_shards_and_sweeps(spark, scratch, mon
     assert found == pytest.approx([log_perplexity(text) for text in scored])
 
 
+def test_a_model_takes_few_bytes_for_each_n_gram(spark, scratch):
+    words = np.random.default_rng(7).integers(0, 20_000, (3000, 1000))
+    pairs = words[:, :-1] * 20_000 + words[:, 1:]
+    grams = sum(len(np.unique(each)) for each in (words, pairs, pairs[:, :-1] * 20_000 + words[:, 2:]))
+    train_kneser_ney(documents(spark, [" ".join(map(str, text)) for text in words.tolist()]), scratch)
+    assert grams < sum(file.stat().st_size for file in Path(scratch.path("")).rglob("*.parquet")) < 12 * grams
+
+
+def test_a_small_model_scores_far_more_text_than_it_learnt_from(spark, scratch, monkeypatch):
+    writer = Writer(2)
+    training = [writer.text(count) for count in range(120)]
+    scored = documents(spark, [writer.text(300) for _ in range(50)] + ["th " * 1000, ""])
+    model = train_kneser_ney(texts(documents(spark, training)), scratch)
+    expected = rows(model.perplexities(scored))
+    monkeypatch.setattr(kneser_ney, "_WORDS_PER_SHARD", 100)
+    assert np.allclose(rows(model.perplexities(scored)), expected, rtol=1e-12)
+    assert [n_words for _, n_words, _ in expected] == [300] * 50 + [1000, 0]
+
+
+@pytest.mark.parametrize("coding", [Abbreviated(np.arange(255, dtype=np.uint64)), Runs(), SortedHashes()])
+@pytest.mark.parametrize("values", [[], [0, 0, 0, 254, 255, 255, 2**63, 2**63 + 1, 2**64 - 1, 7]])
+def test_coded_values_come_back_unchanged_in_their_shards(coding, values):
+    packing, values, shards = Packing(value=coding), np.array(values, np.uint64), np.arange(len(values)) // 2 % 3
+    packed = packing.pack(shards, values)
+    for shard in range(3):
+        assert packing.unpack(packed.slice(shard, 1))[0].view(np.uint64).tolist() == values[shards == shard].tolist()
+
+
+def test_bucketed_parts_are_grouped_without_a_shuffle_and_leave_no_table_behind(spark, scratch, capsys):
+    before = spark.catalog.listTables()
+    parts = [spark.range(size).selectExpr("id % 3 AS key") for size in (6, 0, 3)]
+    sizes = scratch.keep_bucketed(parts, "key", 2).groupBy("key").count()
+    sizes.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert rows(sizes) == [(0, 3), (1, 3), (2, 3)]
+    assert spark.catalog.listTables() == before
+
+
 def test_every_trusted_document_is_learnt_from_and_counts_for_the_limit(spark, scratch):
     # Each trusted text has a word and a language of its own. Its probes repeat that word, its controls an unseen one.
     trusted = spark.range(4100).selectExpr("id AS doc_id", "concat('own', id) AS text", "string(id) AS lang")
