@@ -1,14 +1,18 @@
 """The trained operators, against textbook formulas and on held-out texts. The insults are made up for the tests."""
 
+import gc
 import itertools
 import math
 from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from postlytics.llm import kneser_ney
+from postlytics.llm.chunks import map_batches
 from postlytics.llm.documents import texts
 from postlytics.llm.kneser_ney import train_kneser_ney
 from postlytics.llm.language_model import train_language_model
@@ -161,6 +165,42 @@ def test_coded_values_come_back_unchanged_in_their_shards(coding, values):
         assert packing.unpack(packed.slice(shard, 1))[0].view(np.uint64).tolist() == values[shards == shard].tolist()
 
 
+@pytest.mark.parametrize("kind", [pa.binary(), pa.large_binary()])
+def test_values_are_unpacked_in_place_from_a_slice_and_in_order_from_several_batches(kind):
+    packing = Packing(value=np.int64)
+    packed = pa.record_batch({"value_0": packing.pack(np.arange(8) // 2, np.arange(8))["value_0"].cast(kind)})
+    (values,) = packing.unpack(packed.slice(1, 2))
+    assert values.tolist() == [2, 3, 4, 5]
+    assert np.shares_memory(values, np.frombuffer(packed["value_0"].buffers()[2], np.uint8))
+    several = pa.Table.from_batches([packed.slice(3), packed.slice(2, 0), packed.slice(0, 1)])
+    assert packing.unpack(several)[0].tolist() == [6, 7, 0, 1]
+
+
+def test_a_worker_does_not_search_its_modules_for_garbage(spark):
+    def look(batches):
+        for _ in batches:
+            yield pa.record_batch({"is_searched": [any(each is np for each in gc.get_objects())]})
+
+    assert rows(map_batches(spark.range(1), look, "is_searched boolean")) == [(False,)]
+
+
+def test_the_trusted_texts_of_a_fold_leave_the_disk_before_its_model_is_stored(spark, scratch, monkeypatch):
+    shared, store_weights, on_disk = Path(scratch.path("")).parent, kneser_ney._store_weights, []
+    earlier = set(shared.rglob("*.parquet"))
+
+    def count_stored_texts(*arguments):
+        files = [pq.read_metadata(file) for file in set(shared.rglob("*.parquet")) - earlier]
+        on_disk.append(sum(file.num_rows for file in files if "text" in file.schema.names))
+        return store_weights(*arguments)
+
+    monkeypatch.setattr(kneser_ney, "_store_weights", count_stored_texts)
+    docs = spark.range(60).selectExpr("id AS doc_id", "concat('own', id, ' tail') AS text", "'en' AS lang")
+    named_twice = spark.range(80).selectExpr("id div 2 AS doc_id")
+    assert rows(judge_quality(docs, named_twice, scratch), "doc_id", "n_words") == [(each, 2) for each in range(60)]
+    beside_first, beside_second = on_disk
+    assert 0 == beside_second < beside_first < 40
+
+
 def test_bucketed_parts_are_grouped_without_a_shuffle_and_leave_no_table_behind(spark, scratch, capsys):
     before = spark.catalog.listTables()
     parts = [spark.range(size).selectExpr("id % 3 AS key") for size in (6, 0, 3)]
