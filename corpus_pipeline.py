@@ -16,6 +16,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlytics.llm.chunks import small_buffers
 from postlytics.llm.decontamination import find_overlaps
 from postlytics.llm.documents import join_by_id, one_row_per_document
 from postlytics.llm.jaccard_join import near_duplicate_groups
@@ -44,7 +45,8 @@ def strip_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Documents that are left without words go, as do those whose text was null or empty.
     """
     docs = one_row_per_document(docs)
-    cleaned = remove_common_lines(docs, Scratch(spark)).select("doc_id", "text")
+    with small_buffers(spark):
+        cleaned = remove_common_lines(docs, Scratch(spark)).select("doc_id", "text")
     rewritten = join_by_id(docs.drop("text"), cleaned).where(F.col("text").rlike(r"\S"))
     return rewritten.withColumn("n_chars", F.length("text")).to(docs.schema.toNullable())
 
@@ -55,14 +57,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null and empty texts link with nothing, and stay.
     """
     docs = one_row_per_document(docs)
-    groups = near_duplicate_groups(docs, Scratch(spark), shingle_words=5, min_percent=80)
+    with small_buffers(spark):
+        groups = near_duplicate_groups(docs, Scratch(spark), shingle_words=5, min_percent=80)
     return join_by_id(docs, groups.where("doc_id != component_id"), "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark. Null and empty texts stay."""
     docs = one_row_per_document(docs)
-    overlaps = find_overlaps(docs, read_corpus_table(spark, sf_dir, "benchmark"), Scratch(spark))
+    with small_buffers(spark):
+        overlaps = find_overlaps(docs, read_corpus_table(spark, sf_dir, "benchmark"), Scratch(spark))
     return join_by_id(docs, overlaps, "left_anti")
 
 
@@ -72,7 +76,8 @@ def mix_to_target(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     ``copy_no`` numbers a document's rows from 1, and replaces any column of that name.
     """
     docs = one_row_per_document(docs.drop("copy_no"))
-    plan = plan_mixture(docs, domain_examples(spark, sf_dir), LANGUAGE_MIX, Scratch(spark))
+    with small_buffers(spark):
+        plan = plan_mixture(docs, domain_examples(spark, sf_dir), LANGUAGE_MIX, Scratch(spark))
     copies = plan.where("copies > 0").selectExpr("doc_id", "explode(sequence(1, copies)) AS copy_no")
     return join_by_id(docs, copies)
 
