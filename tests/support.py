@@ -2,6 +2,7 @@
 
 import json
 import math
+import uuid
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 
@@ -78,6 +79,18 @@ def rows_written(folder, since):
     return sum(pq.read_metadata(path).num_rows for path, _ in new if path.suffix == ".parquet")
 
 
+def jobs_run(spark, action):
+    """The number of Spark jobs that calling ``action`` takes."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context._jsc.sc().statusTracker().getJobIdsForTag(tag))
+
+
 class Feed:
     """A post topic that a test fills step by step, with a checkpoint folder for the jobs that read it."""
 

@@ -12,7 +12,7 @@ from postlytics.sources.keyed import KeyedTable
 from postlytics.sources.partitioning import ByHash, ByTime
 from postlytics.sources.scratch import Scratch, shared_root
 from postlytics.sources.tables import AppendTable, PartitionedTable, SnapshotTable
-from tests.support import at, files_in, frame, rows, rows_written
+from tests.support import at, files_in, frame, jobs_run, rows, rows_written
 
 SCHEMA = "id bigint, time timestamp, note string"
 BY_DAY = ByTime("time", "day")
@@ -114,6 +114,36 @@ def test_compacting_gives_every_file_its_own_task_and_about_the_target_size(spar
     assert rows(table.read()) == rows(records)
 
 
+def test_finding_nothing_to_compact_and_counting_files_read_no_rows(spark, tmp_path):
+    table = AppendTable(spark, tmp_path, SCHEMA, BY_DAY)
+    table.append(notes(spark, "a", 0, 1), "w-0")
+    assert jobs_run(spark, table.compact) > 0
+    assert jobs_run(spark, table.compact) == 0
+    assert jobs_run(spark, table.file_counts) == 0
+
+
+def test_compacting_keeps_undated_and_repeated_rows_and_passes_over_empty_writes(spark, tmp_path):
+    table = AppendTable(spark, tmp_path / "my table", SCHEMA, BY_DAY)
+    assert table.file_counts() == {}
+    odd = [(None, None, None), (1, at(0), ""), (1, at(0), "")]
+    for number, records in enumerate([odd, [], odd]):
+        table.append(frame(spark, SCHEMA, records), f"w-{number}")
+    assert table.file_counts() == {"1970-01-01": 2, "2025-03-01": 2}
+    table.compact()
+    assert table.file_counts() == {"1970-01-01": 1, "2025-03-01": 1}
+    assert rows(table.read()) == rows(frame(spark, SCHEMA, odd * 2))
+
+
+def test_files_merged_earlier_count_towards_a_partitions_size(spark, tmp_path):
+    table, target = AppendTable(spark, tmp_path, SCHEMA, BY_DAY), 20_000
+    table.append(spark.range(2_000).select("id", F.lit(at(0)).alias("time"), F.expr("sha(string(id)) note")), "w-0")
+    table.compact()
+    table.append(notes(spark, "late", 0), "w-1")
+    size = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    table.compact(target)
+    assert table.file_counts() == {"2025-03-01": -(-size // target)}
+
+
 def test_an_interrupted_compaction_doubles_nothing_and_the_next_run_finishes_it(spark, monkeypatch, tmp_path):
     table, delete = AppendTable(spark, tmp_path, SCHEMA, BY_DAY), OwnedFolder.delete
 
