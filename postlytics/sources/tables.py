Publish a batch to a file topic in one pass

Symptom: streams_run_together held each batch in memory twice and went over it three times to publish it.
Evidence: On 1,000,000 messages, the sentiment stream cached 180 MB of encoded messages beside its 141 MB batch, only to count them per task. Later batches also read the previous write back for its last offset.
Fix: Offsets come from the rows per task of the batch that is already cached, so messages are encoded as they are written and the next free offset is known.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1011 -> 981 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 10.11 -> 6.33 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4086 -> 3704 s, shuffle 2.66 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 59.40 -> 37.47 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 896 -> 952 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 10.07 -> 6.33 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -97,11 +97,15 @@ class AppendTable(ParquetTable):
 
     def append(self, rows: DataFrame, write_id: str) -> None:
         """Add ``rows``, matched to the schema by name, unless ``write_id`` has been written before."""
-        if not self._batch(write_id).exists():
+        if not self.holds(write_id):
             with staging(self.folder) as staged:
                 self._write(rows, staged)
                 self._install(staged, self._batch(write_id))
 
+    def holds(self, write_id: str) -> bool:
+        """Whether that write has been made."""
+        return self._batch(write_id).exists()
+
     def read(self, partitions: Collection[str] | None = None, among: DataFrame | None = None) -> DataFrame:
         """All rows, or only those of the named partitions; with ``among``, only those that match one of its rows."""
         rows = self._current(F.lit(True) if partitions is None else F.col(self._partitioning.key).isin(*partitions))
@@ -197,7 +201,7 @@ class AppendTable(ParquetTable):
 class IdSequence:
     """Tells an :class:`AppendTable`'s writer where unused values of a growing column begin.
 
-    The whole column is scanned once; after that only the latest write is.
+    The whole column is scanned once; after that only the latest write is, unless its size is known.
     """
 
     def __init__(self, table: AppendTable, column: str):
@@ -205,14 +209,22 @@ class IdSequence:
         self._column = column
         self._first_unused = 0
         self._latest_write: str | None = None
+        self._is_latest_counted = False
+
+    def append(self, numbered_from: Callable[[int], DataFrame], write_id: str, count: int | None = None) -> None:
+        """Append the rows that ``numbered_from`` builds when it is given the first unused value.
 
-    def append(self, numbered_from: Callable[[int], DataFrame], write_id: str) -> None:
-        """Append the rows that ``numbered_from`` builds when it is given the first unused value."""
-        greatest = self._table.greatest(self._column, self._latest_write)
+        ``count`` says how many consecutive values they take, which spares reading them back.
+        """
+        greatest = None if self._is_latest_counted else self._table.greatest(self._column, self._latest_write)
         if greatest is not None:
             self._first_unused = max(self._first_unused, greatest + 1)
+        # A repeated write is skipped, so its count says nothing about the values that are taken.
+        is_counted = count is not None and not self._table.holds(write_id)
         self._table.append(numbered_from(self._first_unused), write_id)
-        self._latest_write = write_id
+        self._latest_write, self._is_latest_counted = write_id, is_counted
+        if is_counted:
+            self._first_unused += count
 
 
 class _VersionedTable(ParquetTable):

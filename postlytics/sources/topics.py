@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import itertools
 import time
+from collections.abc import Sequence
 from datetime import datetime
 from typing import Literal, Protocol
 
@@ -51,6 +52,12 @@ class Topic(Protocol):
         """
 
 
+def cached_task_sizes(cached: DataFrame) -> list[int]:
+    """How many of the ``cached`` rows each task holds, in task order."""
+    sizes = dict(cached.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect())
+    return [sizes.get(task, 0) for task in range(max(sizes, default=0) + 1)]
+
+
 def _message_id(partition: str, offset: str) -> Column:
     return (F.col(offset) * _MAX_PARTITIONS + F.col(partition)).alias("message_id")
 
@@ -97,21 +104,31 @@ class FileTopic:
         skipped.replace(self.log.read().select(file).distinct(), version=0)
         return messages.select("*", file).join(skipped.read(), "file", "left_anti").drop("file")
 
-    def publish(self, messages: DataFrame, write_id: str) -> None:
+    def publish(self, messages: DataFrame, write_id: str, task_sizes: Sequence[int] | None = None) -> None:
+        """Offsets follow from the number of messages in each task, so the messages are cached and counted first.
+
+        If they derive one to one from cached rows, passing those rows' :func:`cached_task_sizes` spares both.
+        """
+        if task_sizes is not None:
+            self._append_counted(messages, write_id, task_sizes)
+            return
+        cached = messages.select("msg_key", "msg_value").persist()
+        try:
+            self._append_counted(cached, write_id, cached_task_sizes(cached))
+        finally:
+            cached.unpersist()
+
+    def _append_counted(self, messages: DataFrame, write_id: str, task_sizes: Sequence[int]) -> None:
         placed = messages.select("msg_key", "msg_value", F.monotonically_increasing_id().alias("id"))
         task, row_in_task = F.shiftright("id", 33).cast("int"), F.col("id").bitwiseAND((1 << 33) - 1)
 
         def with_envelope(first_offset: int) -> DataFrame:
-            sizes = dict(placed.persist().groupBy(task).count().collect())
-            firsts = itertools.accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=first_offset)
+            firsts = itertools.accumulate(task_sizes[:-1], initial=first_offset)
             offset = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")[task] + row_in_task
             envelope = {"partition_no": F.lit(0), "log_offset": offset, "arrived_at": F.current_timestamp()}
             return placed.withColumns(envelope).select("*", _message_id("partition_no", "log_offset"))
 
-        try:
-            self._offsets.append(with_envelope, write_id)
-        finally:
-            placed.unpersist()
+        self._offsets.append(with_envelope, write_id, sum(task_sizes))
 
     def append_in_order(self, messages: DataFrame, write_id: str) -> None:
         """Add whole messages as slices of arrival time, one per file, which a stream then takes up in that order."""

@@ -19,7 +19,7 @@ from postlytics.operators.trends import DEFAULT_RULE, WINDOW_KEY, TrendRule, tre
 from postlytics.sources.jdbc import JdbcTable
 from postlytics.sources.serving import Outputs
 from postlytics.sources.tables import AppendTable
-from postlytics.sources.topics import Topic
+from postlytics.sources.topics import FileTopic, Topic, cached_task_sizes
 from postlytics.streaming.runner import Batch, StreamSettings, start_job, supervise
 
 
@@ -71,7 +71,11 @@ def _append(table: AppendTable | JdbcTable, batch: Batch, rows: DataFrame) -> No
 
 
 def _publish(topic: Topic, batch: Batch, message: list[Column], record_id: Column) -> None:
-    topic.publish(batch.rows.select(*message, record_id.alias("record_id")), batch.write_id)
+    messages = batch.rows.select(*message, record_id.alias("record_id"))
+    if isinstance(topic, FileTopic):
+        topic.publish(messages, batch.write_id, batch.task_sizes or cached_task_sizes(batch.rows))
+    else:
+        topic.publish(messages, batch.write_id)
 
 
 def start_trends(
@@ -95,6 +99,7 @@ def start_trends(
         window = F.concat_ws("/", F.unix_seconds("window_start"), "hashtag")
         _publish(outputs.trend_topic, batch, trend_message(), window)
 
+    # The first count runs in the tasks that update the state, where counting by task would take more memory.
     return start_job("trends", source, settings, transform, write, "update", drops_late_posts, TREND_FIELDS)
 
 
@@ -116,7 +121,7 @@ def start_sentiment(
         _append(outputs.sentiment_table, batch, batch.rows.withColumns(table_columns))
         _publish(outputs.sentiment_topic, batch, sentiment_message(), F.col("message_id"))
 
-    return start_job("sentiment", source, settings, transform, write, fields=SENTIMENT_FIELDS)
+    return start_job("sentiment", source, settings, transform, write, fields=SENTIMENT_FIELDS, count_by_task=True)
 
 
 def start_alerts(
@@ -130,7 +135,8 @@ def start_alerts(
         if notify:
             _notify(outputs.outbox, batch)
 
-    return start_job("alerts", source, settings, partial(_alerts, rules), write, fields=ALERT_FIELDS)
+    transform = partial(_alerts, rules)
+    return start_job("alerts", source, settings, transform, write, fields=ALERT_FIELDS, count_by_task=True)
 
 
 def start_outbox(

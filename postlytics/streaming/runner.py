@@ -15,7 +15,7 @@ from postlytics.operators.messages import decode_posts
 from postlytics.session import expected_cores
 from postlytics.sources.folders import Folder
 from postlytics.sources.tables import new_write_id
-from postlytics.sources.topics import FileTopic, StartPosition, Topic
+from postlytics.sources.topics import FileTopic, StartPosition, Topic, cached_task_sizes
 
 _log = logging.getLogger(__name__)
 
@@ -69,12 +69,16 @@ class StreamSettings:
 
 @dataclass(frozen=True)
 class Batch:
-    """A cached, non-empty micro-batch. ``number`` and ``write_id`` stay the same when it is repeated."""
+    """A cached, non-empty micro-batch. ``number`` and ``write_id`` stay the same when it is repeated.
+
+    ``task_sizes`` has the number of rows in each task, if the job asked for it.
+    """
 
     rows: DataFrame
     number: int
     write_id: str
     is_time_to_compact: bool
+    task_sizes: list[int] | None = None
 
 
 def start_job(
@@ -86,12 +90,14 @@ def start_job(
     output_mode: str = "append",
     in_order: bool = False,
     fields: Collection[str] | None = None,
+    count_by_task: bool = False,
 ) -> StreamingQuery:
     """Stream ``transform`` of the posts, of which only the JSON ``fields`` are decoded, into ``write``.
 
     A batch is computed once however many sinks ``write`` feeds, and an empty one is not passed on. Any error
     stops the job with the batch unfinished, so that the next start repeats it. ``in_order`` is for jobs whose
-    result depends on batches following the order of arrival.
+    result depends on batches following the order of arrival, and ``count_by_task`` for those that number
+    the rows, as publishing does.
     """
     checkpoint = Folder(source.spark, settings.path(name))
     # Batch numbers restart with every new checkpoint, so alone they could be mistaken for earlier writes.
@@ -101,9 +107,11 @@ def start_job(
     def handle(rows: DataFrame, number: int) -> None:
         rows.persist()
         try:
-            row_count = rows.count()
+            task_sizes = cached_task_sizes(rows) if count_by_task else None
+            row_count = sum(task_sizes) if count_by_task else rows.count()
             if row_count:
-                write(Batch(rows, number, f"{writer}-{number:08d}", next(written) % settings.compact_every == 0))
+                is_time_to_compact = next(written) % settings.compact_every == 0
+                write(Batch(rows, number, f"{writer}-{number:08d}", is_time_to_compact, task_sizes))
                 _log.info("%s: batch %d written, %d rows", name, number, row_count)
         finally:
             rows.unpersist()

@@ -119,6 +119,18 @@ def test_the_seven_outputs_take_three_reads_and_a_batch_writes_only_what_it_chan
     assert rows_written(tmp_path / "out" / "trending_hashtags", before) == 3
 
 
+def test_publishing_a_batch_caches_no_second_copy_of_it(spark, feed, outputs, monkeypatch):
+    log, cached_ids = outputs.alert_topic.log, lambda: set(spark.sparkContext._jsc.getPersistentRDDs())
+    append, before, copies = log.append, cached_ids(), []
+    monkeypatch.setattr(log, "append", lambda *write: copies.append(len(cached_ids() - before)) or append(*write))
+    for values in ([alert("a"), post(None), alert("a")], [post(), alert("b", user=None)]):
+        feed.send(values)
+        feed.run(start_alerts, outputs)
+    assert copies == [1, 1]
+    published = rows(decode_alerts(outputs.alert_topic.read()), "log_offset", "msg_key", "text")
+    assert published == [(0, "ana", "a"), (1, "ana", "a"), (2, None, "b")]
+
+
 def test_a_running_job_merges_its_small_files(feed, outputs):
     feed.settings = replace(feed.settings, batch_limit=1, compact_every=3)
     for text in "abcd":

@@ -14,10 +14,10 @@ from pyspark.sql.datasource import (
 )
 
 from postlytics.sources.serving import Outputs
-from postlytics.sources.topics import FileTopic, KafkaTopic, open_topic
+from postlytics.sources.topics import FileTopic, KafkaTopic, cached_task_sizes, open_topic
 from postlytics.streaming.core import start_sentiment
 from postlytics.streaming.runner import StreamSettings, start_job, supervise
-from tests.support import Feed, at, frame, post, rows
+from tests.support import Feed, at, frame, jobs_run, post, rows
 
 
 def keyed(spark, *values):
@@ -90,6 +90,26 @@ def test_offsets_grow_without_gaps_from_write_to_write_and_across_restarts(spark
     assert rows(topic.read(), "partition_no", "log_offset") == [(0, offset) for offset in range(41)]
 
 
+def test_counted_messages_are_published_in_one_job_whatever_tasks_are_empty(spark, tmp_path):
+    topic = FileTopic(spark, f"{tmp_path}/t")
+    topic.publish(keyed(spark, "first"), "a")
+    cached = spark.range(0, 50, 1, 5).where("id IN (11, 12, 30)").persist()
+    sizes = cached_task_sizes(cached)
+    messages = cached.selectExpr("'k' AS msg_key", "string(id) AS msg_value")
+    assert jobs_run(spark, lambda: topic.publish(messages, "b", sizes)) == 1
+    cached.unpersist()
+    assert rows(topic.read(), "log_offset", "msg_value") == list(enumerate(["first", "11", "12", "30"]))
+
+
+def test_null_messages_empty_writes_and_a_repeat_after_a_restart_leave_no_gaps(spark, tmp_path):
+    nulls = frame(spark, "msg_key string, msg_value string", [(None, None)] * 2)
+    FileTopic(spark, f"{tmp_path}/t").publish(nulls, "a")
+    topic = FileTopic(spark, f"{tmp_path}/t")
+    for write_id, messages in [("a", nulls), ("b", keyed(spark)), ("c", keyed(spark, ""))]:
+        topic.publish(messages, write_id)
+    assert rows(topic.read(), "log_offset", "msg_value") == [(0, None), (1, None), (2, "")]
+
+
 def test_a_kafka_topic_is_read_from_earliest_to_latest_with_the_configured_properties(kafka):
     ((*envelope, value),) = rows(kafka.read(), "partition_no", "log_offset", "arrived_at", "msg_key", "msg_value")
     assert envelope == [2, 7, at(0), "key"]
